@@ -5,13 +5,15 @@ The rules are the same everywhere in the library:
 * Text that is not exactly one well-formed JSON object yields null, not even its readable start.
 * A null member is absent. So is one that should be an object or an array and is not.
 * An array element that should be an object and is not has no members, but keeps its place.
-* A non-string read as text gives its compact JSON. Of a repeated member the last counts.
+* A non-string read as text gives its compact JSON, in which characters above U+FFFF are escaped.
+* Of a repeated member the last counts.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType
 
+from lawloom.functions.nested import struct_of
 from lawloom.functions.text import ColumnLike, as_column
 from lawloom.operators.frames import with_computed
 from lawloom.schemas import TEXT, record
@@ -27,9 +29,8 @@ def with_json(frame: DataFrame, name: str, text: ColumnLike, schema: StructType
     """
     text = as_column(text)
     parsed = F.col("_parsed")
-    value = F.when(_fits(parsed), F.get(parsed["values"], 0)).when(
-        _fits(_parse_framed(text, ANY_OBJECT)), _parse_forgivingly(text, schema)
-    )
+    forgiving = _parse_by_level(text, F.regexp_replace(text, r"[{\[]", "$0 "), schema)
+    value = F.when(_fits(parsed), F.get(parsed["values"], 0)).when(_fits(_parse_framed(text, ANY_OBJECT)), forgiving)
     return with_computed(frame.withColumn("_parsed", _parse_framed(text, schema)), name, value).drop("_parsed")
 
 
@@ -43,35 +44,28 @@ def _fits(framed: Column) -> Column:
     return framed["_misfit"].isNull() & framed["closed"] & (F.size(framed["values"]) == 1)
 
 
-def _parse_forgivingly(text: Column, schema: DataType) -> Column:
-    """Parse arrays element by element, because one misfit makes ``from_json`` drop a whole array."""
-    loose = _with_text_elements(schema)
-    spaced = F.replace(text, F.lit("{"), F.lit("{ "))
-    return _parse_elements(F.from_json(text, loose, _STRICT), F.from_json(spaced, loose, _STRICT), schema)
+def _parse_by_level(text: Column, probe: Column, schema: DataType) -> Column:
+    """Parse well-formed JSON one level at a time, so that a misfit spoils nothing around it.
 
+    ``probe`` is the same value taken from a copy of the text with a space after every opening bracket.
+    Those spaces survive only inside strings, which tells a quoted object from a real one.
+    """
+    if isinstance(schema, MapType):
+        return F.from_json(text, schema, _STRICT)
+    flat = ArrayType(TEXT) if isinstance(schema, ArrayType) else record(" ".join(schema.names))
+    parts, probes = F.from_json(text, flat, _STRICT), F.from_json(probe, flat, _STRICT)
+    if isinstance(schema, ArrayType):
+        return F.zip_with(parts, probes, lambda part, its_probe: _parse_part(part, its_probe, schema.elementType))
 
-def _with_text_elements(schema: DataType) -> DataType:
-    if isinstance(schema, StructType):
-        return StructType([StructField(field.name, _with_text_elements(field.dataType)) for field in schema])
-    return ArrayType(TEXT) if isinstance(schema, ArrayType) else schema
+    def assemble(members: Column, their_probes: Column) -> Column:
+        return struct_of(**{f.name: _parse_part(members[f.name], their_probes[f.name], f.dataType) for f in schema})
 
+    # As arguments of a lambda, the two are parsed once instead of once per field.
+    return F.zip_with(F.array(parts), F.array(probes), assemble)[0]
 
-def _parse_elements(value: Column, spaced: Column, schema: DataType) -> Column:
-    """Turn the text elements within ``value`` into the objects that ``schema`` declares.
 
-    ``spaced`` is the same value parsed with a space after each opening brace. The space survives
-    only inside strings, which tells a quoted object from a real one.
-    """
-    if schema == _with_text_elements(schema):
-        return value
-    if isinstance(schema, ArrayType):
-        return F.zip_with(
-            value,
-            spaced,
-            lambda element, probe: F.when(probe.rlike(r"\A\{[^ ]"), F.from_json(element, schema.elementType, _STRICT)),
-        )
-    for field in schema:
-        if field.dataType != _with_text_elements(field.dataType):
-            inner = _parse_elements(value[field.name], spaced[field.name], field.dataType)
-            value = value.withField(f"`{field.name}`", inner)
-    return value
+def _parse_part(text: Column, probe: Column, schema: DataType) -> Column:
+    if schema == TEXT:
+        return text
+    bracket = "[" if isinstance(schema, ArrayType) else "{"
+    return F.when(probe.startswith(bracket) & ~probe.startswith(f"{bracket} "), _parse_by_level(text, probe, schema))

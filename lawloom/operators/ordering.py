@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from lawloom.functions.nested import named, struct_of
 from lawloom.functions.text import ColumnLike, or_default
+from lawloom.operators.frames import with_computed
 
 MIN_RANGE_ROWS = 25_000
 MAX_RANGE_ROWS = 2_000_000
@@ -44,7 +45,7 @@ def with_row_number(
     group = F.struct(*keys) if keys else F.lit(0)
     place = struct_of(group=group, **{f"by_{index}": column for index, column in enumerate(order)})
     cuts, cut_count = _sample_cuts(frame.select(place.alias("place")))
-    ranged = _with_range(frame.withColumn("_place", place), cuts, cut_count).drop("_place")
+    ranged = with_computed(frame.withColumn("_place", place), "_range", _range_of(F.col("_place"), cuts, cut_count))
 
     in_range = Window.partitionBy(*keys, "_range").orderBy(*order)
     earlier = in_range.rowsBetween(Window.unboundedPreceding, -1)
@@ -112,14 +113,14 @@ def _sample_cuts(places: DataFrame) -> tuple[Column, int]:
     return F.from_json(F.lit(as_json), ArrayType(places.schema["place"].dataType), _EXACT_TIMES), count
 
 
-def _with_range(frame: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
-    """Add ``_range``, the number of cuts at or before ``_place``, by binary search."""
-    frame = frame.withColumn("_range", F.lit(0))
-    for bit in reversed(range(cut_count.bit_length())):
-        further = F.col("_range") + 2**bit
-        reached = F.get(cuts, further - 1) <= F.col("_place")
-        frame = frame.withColumn("_range", F.when(reached, further).otherwise(F.col("_range")))
-    return frame
+def _range_of(place: Column, cuts: Column, cut_count: int) -> Column:
+    """The number of cuts at or before a place, by binary search."""
+    strides = F.lit([2**bit for bit in reversed(range(max(cut_count.bit_length(), 1)))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def _earlier_ranges(ranged: DataFrame, cuts: Column, maxima: Mapping[str, ColumnLike]) -> DataFrame:

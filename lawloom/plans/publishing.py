@@ -185,7 +185,10 @@ def store_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blue_green_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row that only one copy has or that differs between them, which counts alone would miss."""
+    """Every row that only one copy has or that differs between them, which counts alone would miss.
+
+    Rows are paired by id, which a full sync keeps. Rows that each copy inserted itself do not pair up.
+    """
     store = LawStore.open(spark, data_dir)
 
     def differences_in(table: str) -> DataFrame:
