@@ -52,7 +52,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                first_parameters = list(inspect.signature(function).parameters)[:2]
+                if not name.startswith("_") and first_parameters == ["spark", "data_dir"]:
                     found[name] = function
     return dict(sorted(found.items()))
 
@@ -74,7 +75,7 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
                 hint = None if default is None else "default: %(default)s"
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help=hint, **form)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-        command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to a new folder instead")
+        command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder instead")
     return parser
 
 

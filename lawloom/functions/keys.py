@@ -16,10 +16,11 @@ MEDIUM_TEXT = 10_000
 def md5_mod(text: ColumnLike, modulus: Column | int) -> Column:
     """The MD5 of the text, as an unsigned 128-bit number, modulo a number below 2**31."""
     digest = F.md5(text)
-    remainder = F.lit(0).cast("long")
-    for start in range(1, 32, 8):
-        word = F.conv(F.substring(digest, start, 8), 16, 10).cast("long")
-        remainder = (remainder * 2**32 + word) % modulus
+    # The 32 hex digits are read as 2, 15 and 15, since 15 digits (60 bits) are the most that fit a long.
+    parts = (F.substring(digest, start, length) for start, length in ((1, 2), (3, 15), (18, 15)))
+    remainder, *words = (F.conv(part, 16, 10).cast("long") for part in parts)
+    for word in words:
+        remainder = (remainder * (F.lit(2**60) % modulus) + word) % modulus
     return remainder
 
 

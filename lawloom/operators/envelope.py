@@ -104,7 +104,9 @@ def payload_defect() -> Column:
     return F.when(F.col("data").isNull(), "no_data").when(lacks_law_id, "no_law_id")
 
 
-def encode(event_id: ColumnLike, event_type: ColumnLike, time: ColumnLike, data: Column, **others: ColumnLike) -> Column:
+def encode(
+    event_id: ColumnLike, event_type: ColumnLike, time: ColumnLike, data: Column, **others: ColumnLike
+) -> Column:
     """An envelope with all its members around the JSON text ``data``.
 
     ``others`` overrides the defaults of the remaining members, such as ``correlation_id``.

@@ -7,7 +7,6 @@ whole table with an ``action`` column: 'inserted', 'updated' or 'kept'.
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -82,28 +81,28 @@ def article_writes(decoded: DataFrame) -> DataFrame:
     )
 
 
-def upsert_laws(stored: DataFrame, writes: DataFrame, now: datetime, highest_id: int) -> DataFrame:
+def upsert_laws(stored: DataFrame, writes: DataFrame, key: Sequence[str], now: datetime, highest_id: int) -> DataFrame:
     """Update every stored row of a law in place from its last write, and insert the new laws."""
-    changes = writes.groupBy("law_id").agg(
+    changes = writes.groupBy(*key).agg(
         F.max_by(F.struct(*LAW_UPDATE_COLUMNS), "write_order").alias("latest"),
         F.min_by("promulgation_date", "write_order").alias("promulgation_date"),
     )
-    changes = _with_stored_row(changes, stored, ["law_id"])
+    changes = _with_stored_row(changes, stored, key)
     stamp = time_literal(now)
 
     is_updated = F.col("latest").isNotNull()
     new_values = {column: F.col("latest")[column] for column in LAW_UPDATE_COLUMNS} | {"updated_at": stamp}
-    updates = changes.where(F.col("id").isNotNull()).select("law_id", "latest")
-    in_place = join_by_key(stored, updates, ["law_id"]).withColumns(
+    updates = changes.where(F.col("id").isNotNull()).select(*key, "latest")
+    in_place = join_by_key(stored, updates, key).withColumns(
         {column: F.when(is_updated, value).otherwise(F.col(column)) for column, value in new_values.items()}
         | {"action": F.when(is_updated, "updated").otherwise("kept")}
     )
-    new_laws = changes.select("id", "law_id", "promulgation_date", "latest.*")
-    return union_all([in_place.drop("latest"), _inserts(new_laws, ["law_id"], stamp, highest_id)])
+    new_laws = changes.select("id", *key, "promulgation_date", "latest.*")
+    return union_all([in_place.drop("latest"), _inserts(new_laws, key, stamp, highest_id)])
 
 
 def upsert_whole_rows(
-    stored: DataFrame, writes: DataFrame, now: datetime, highest_id: int, key: Sequence[str]
+    stored: DataFrame, writes: DataFrame, key: Sequence[str], now: datetime, highest_id: int
 ) -> DataFrame:
     """Let each key's last write replace all its stored rows, under the lowest of their ids."""
     changes = _with_stored_row(last_per_key(writes, key, ["write_order"]).drop("write_order"), stored, key)
@@ -132,22 +131,16 @@ class TableFeed(NamedTuple):
     payload: StructType
     key: Sequence[str]
     writes: Callable[[DataFrame], DataFrame]
-    upsert: Callable[[DataFrame, DataFrame, datetime, int], DataFrame]
+    merge: Callable[[DataFrame, DataFrame, Sequence[str], datetime, int], DataFrame]
 
     def events(self, log: DataFrame) -> DataFrame:
         return events(log, [self.topic], self.payload, "data")
 
+    def upsert(self, stored: DataFrame, writes: DataFrame, now: datetime, highest_id: int) -> DataFrame:
+        return self.merge(stored, writes, self.key, now, highest_id)
+
 
 LAW_FEED = TableFeed("law_list", LAW_TOPIC, LAW_PAYLOAD, ["law_id"], law_writes, upsert_laws)
-CONTENT_FEED = TableFeed(
-    "law_content", CONTENT_TOPIC, CONTENT_PAYLOAD, ["law_id"], content_writes, partial(upsert_whole_rows, key=["law_id"])
-)
-ARTICLE_FEED = TableFeed(
-    "law_articles",
-    ARTICLE_TOPIC,
-    ARTICLE_PAYLOAD,
-    ARTICLE_KEY,
-    article_writes,
-    partial(upsert_whole_rows, key=ARTICLE_KEY),
-)
+CONTENT_FEED = TableFeed("law_content", CONTENT_TOPIC, CONTENT_PAYLOAD, ["law_id"], content_writes, upsert_whole_rows)
+ARTICLE_FEED = TableFeed("law_articles", ARTICLE_TOPIC, ARTICLE_PAYLOAD, ARTICLE_KEY, article_writes, upsert_whole_rows)
 FEEDS = (LAW_FEED, CONTENT_FEED, ARTICLE_FEED)

@@ -11,6 +11,7 @@ materialized frame. Orders are ascending with nulls first and must leave no ties
 see :func:`lawloom.functions.times.newest_first` for descending times.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +26,7 @@ MIN_RANGE_ROWS = 25_000
 MAX_RANGE_ROWS = 2_000_000
 MAX_RANGES = 16_384
 _RANGES_PER_CORE = 4
-_SAMPLES_PER_RANGE = 20
+_SAMPLES_PER_RANGE = 32
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -44,8 +45,9 @@ def with_row_number(
     maxima = dict(earlier_maxima or {})
     group = F.struct(*keys) if keys else F.lit(0)
     place = struct_of(group=group, **{f"by_{index}": column for index, column in enumerate(order)})
-    cuts, cut_count = _sample_cuts(frame.select(place.alias("place")))
-    ranged = with_computed(frame.withColumn("_place", place), "_range", _range_of(F.col("_place"), cuts, cut_count))
+    placed = frame.withColumn("_place", place)
+    cuts = _Cuts(placed.select("_place"))
+    ranged = cuts.with_range(placed)
 
     in_range = Window.partitionBy(*keys, "_range").orderBy(*order)
     earlier = in_range.rowsBetween(Window.unboundedPreceding, -1)
@@ -53,7 +55,7 @@ def with_row_number(
         {name: F.row_number().over(in_range).cast("long")}
         | {column: F.max(value).over(earlier) for column, value in maxima.items()}
     )
-    if cut_count:
+    if cuts:
         carried = _earlier_ranges(ranged.withColumn("_group", group), cuts, maxima)
         # At most two groups per range touch a cut, so this side has at most 2 * MAX_RANGES rows.
         numbered = numbered.withColumn("_group", group).join(F.broadcast(carried), ["_group", "_range"], "left")
@@ -99,34 +101,45 @@ def _range_count(rows: int, cores: int) -> int:
     return min(wanted, rows // MIN_RANGE_ROWS, MAX_RANGES)
 
 
-def _sample_cuts(places: DataFrame) -> tuple[Column, int]:
-    """A constant sorted array of the places at which a new range starts, and its length."""
-    rows = places.count()
-    ranges = _range_count(rows, places.sparkSession.sparkContext.defaultParallelism)
-    as_json, count = "[]", 0
-    if ranges > 1:
-        per_range = min(_SAMPLES_PER_RANGE, rows // ranges)
-        sample = places.sample(ranges * per_range / rows, seed=0)
-        spaced = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: (index + 1) % per_range == 0)
-        cuts = sample.agg(F.slice(spaced, 1, ranges - 1).alias("cuts"))
-        as_json, count = cuts.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts")).first()
-    return F.from_json(F.lit(as_json), ArrayType(places.schema["place"].dataType), _EXACT_TIMES), count
+class _Cuts:
+    """The sorted places at which a new range starts, chosen from a sample of all places."""
 
+    def __init__(self, places: DataFrame) -> None:
+        self._place_type = places.schema["_place"].dataType
+        self._places: list[dict] = []
+        rows = places.count()
+        ranges = _range_count(rows, places.sparkSession.sparkContext.defaultParallelism)
+        if ranges > 1:
+            per_range = min(_SAMPLES_PER_RANGE, rows // ranges)
+            sample = places.sample(ranges * per_range / rows, seed=0)
+            spaced = F.filter(F.sort_array(F.collect_list("_place")), lambda _, index: (index + 1) % per_range == 0)
+            self._places = json.loads(sample.agg(F.to_json(F.slice(spaced, 1, ranges - 1), _EXACT_TIMES)).first()[0])
 
-def _range_of(place: Column, cuts: Column, cut_count: int) -> Column:
-    """The number of cuts at or before a place, by binary search."""
-    strides = F.lit([2**bit for bit in reversed(range(max(cut_count.bit_length(), 1)))])
+    def __len__(self) -> int:
+        return len(self._places)
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+    def with_range(self, frame: DataFrame) -> DataFrame:
+        """Add ``_range``, the number of cuts at or before ``_place``, by a binary search of one step per bit."""
+        frame = frame.withColumn("_range", F.lit(0))
+        for bit in reversed(range(len(self).bit_length())):
+            middles = self._constant(self._places[2**bit - 1 :: 2 ** (bit + 1)])
+            passes = F.when(F.get(middles, "_range") <= F.col("_place"), 1).otherwise(0)
+            narrowed = with_computed(frame, "_narrowed", F.col("_range") * 2 + passes)
+            frame = narrowed.drop("_range").withColumnRenamed("_narrowed", "_range")
+        return frame
 
-    return F.aggregate(strides, F.lit(0), advance)
+    def group_at(self, index: Column) -> Column:
+        """The group within which a cut lies, or null if there is no such cut."""
+        return F.get(self._constant(self._places)["group"], index)
 
+    def _constant(self, places: list[dict]) -> Column:
+        return F.from_json(F.lit(json.dumps(places)), ArrayType(self._place_type), _EXACT_TIMES)
 
-def _earlier_ranges(ranged: DataFrame, cuts: Column, maxima: Mapping[str, ColumnLike]) -> DataFrame:
+
+def _earlier_ranges(ranged: DataFrame, cuts: _Cuts, maxima: Mapping[str, ColumnLike]) -> DataFrame:
     """For the groups that span several ranges: their row count and maxima before each range."""
-    bordering = [F.get(cuts, F.col("_range") + side)["group"] for side in (-1, 0)]
-    spanning = ranged.where((F.col("_group") == bordering[0]) | (F.col("_group") == bordering[1]))
+    before, after = cuts.group_at(F.col("_range") - 1), cuts.group_at(F.col("_range"))
+    spanning = ranged.where((F.col("_group") == before) | (F.col("_group") == after))
     totals = spanning.groupBy("_group", "_range").agg(
         *named(_rows=F.count("*"), **{column: F.max(value) for column, value in maxima.items()})
     )

@@ -21,7 +21,6 @@ from lawloom.operators.api_payloads import (
     latest_rows,
     unreadable,
 )
-from lawloom.operators.frames import union_all
 from lawloom.operators.job_status import last_incremental_sync
 from lawloom.operators.law_messages import LAW_MESSAGE_INPUT, law_messages
 from lawloom.operators.laws import newest_rows
@@ -103,7 +102,9 @@ def api_full_load(
         run.processed_laws, _, run.processed_articles = loaded
         run.error_count = sum(errors)
 
-    listed = store.copy("law_list", standby).select("law_id", struct_of("law_name_korean", "enforcement_date").alias("entry"))
+    listed = store.copy("law_list", standby).select(
+        "law_id", F.struct("law_name_korean", "enforcement_date").alias("entry")
+    )
     texts = store.copy("law_content", standby).select(
         "law_id", struct_of(length=text_length("article_content")).alias("text")
     )

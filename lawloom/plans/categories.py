@@ -1,7 +1,7 @@
 """Proposing categories for documents from their text."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from lawloom.functions.nested import named
 from lawloom.sources.warehouse import Warehouse
 
-# The model holds one weight per category and word bucket, whatever the size of the corpus.
+# The model has one weight per category and word. These limits hold whatever the size of the corpus.
 MAX_MODEL_WEIGHTS = 2**24
-MAX_WORD_BUCKETS = 2**16
-MIN_WORD_BUCKETS = 2**8
+MAX_CATEGORIES = 2**14
+MAX_WORDS = 2**15
+SMOOTHING = 0.3
+
+# A run of more than 40 letters or digits counts as several words.
+_WORD = r"[\p{L}\p{M}\p{N}]{1,40}"
 
 
 def document_category_predict(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -22,7 +26,7 @@ def document_category_predict(spark: SparkSession, data_dir: str, *, out_dir: st
     accuracy on them is reported. Predictions are written to ``category_predictions``.
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
-    documents = warehouse.read("legal_documents").select("id", *named(split=_split(), category="category", words=_words()))
+    documents = warehouse.read("legal_documents").select("id", "category", *named(split=_split(), words=_words()))
     columns = ("id", "split", "category", "predicted_category", "confidence")
     predictions = warehouse.save("category_predictions", _with_predictions(documents).select(*columns))
 
@@ -40,22 +44,23 @@ def _split() -> Column:
 def _words() -> Column:
     """Each word once, so that a few very long documents cannot dominate their category."""
     text = F.lower(F.concat_ws(" ", "title", "content"))
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))
 
 
 def _with_predictions(documents: DataFrame) -> DataFrame:
     training = documents.where(F.col("split") == "train")
     categories = _categories(training)
     if not categories:
-        unknown = F.lit(None)
-        return documents.withColumns({"predicted_category": unknown.cast("string"), "confidence": unknown.cast("double")})
+        return documents.withColumns(
+            {"predicted_category": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        )
 
     names = F.lit(categories)
-    buckets = min(MAX_WORD_BUCKETS, MAX_MODEL_WEIGHTS // len(categories))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
+    vocabulary = _commonest_words(training, min(MAX_WORDS, MAX_MODEL_WEIGHTS // len(categories)))
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     labelled = training.withColumn("label", (F.array_position(names, F.col("category")) - 1).cast("double"))
-    model = NaiveBayes(smoothing=0.1).fit(hashing.transform(labelled))
-    return model.transform(hashing.transform(documents)).withColumns(
+    model = NaiveBayes(smoothing=SMOOTHING).fit(counter.transform(labelled))
+    return model.transform(counter.transform(documents)).withColumns(
         {
             "predicted_category": names[F.col("prediction").cast("int")],
             "confidence": F.array_max(vector_to_array(F.col("probability"))),
@@ -64,8 +69,13 @@ def _with_predictions(documents: DataFrame) -> DataFrame:
 
 
 def _categories(training: DataFrame) -> list[str]:
-    most = MAX_MODEL_WEIGHTS // MIN_WORD_BUCKETS
-    rows = training.select("category").distinct().take(most + 1)
-    if len(rows) > most:
-        raise ValueError(f"The documents have more than {most} categories, too many for one model")
+    rows = training.select("category").distinct().take(MAX_CATEGORIES + 1)
+    if len(rows) > MAX_CATEGORIES:
+        raise ValueError(f"The documents have more than {MAX_CATEGORIES} categories, too many for one model")
     return sorted(row["category"] for row in rows)
+
+
+def _commonest_words(training: DataFrame, size: int) -> list[str]:
+    """The words in the most documents. If there is none, one that never occurs, leaving only the priors."""
+    counts = training.select(F.explode("words").alias("word")).groupBy("word").count()
+    return [row["word"] for row in counts.orderBy(F.desc("count"), "word").take(size)] or [""]

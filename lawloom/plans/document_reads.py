@@ -10,7 +10,7 @@ from pyspark.sql.types import MapType
 
 from lawloom.clock import AS_OF
 from lawloom.functions.nested import json_entries, named
-from lawloom.functions.text import contains_text, or_default
+from lawloom.functions.text import contains_text, or_default, translate_values
 from lawloom.functions.times import iso_time, newest_first, time_literal
 from lawloom.operators.documents import with_tags
 from lawloom.operators.frames import union_all
@@ -144,6 +144,37 @@ def document_stats(spark: SparkSession, data_dir: str, *, days: int = 7, now: da
     return total.unionByName(counted.groupBy("dimension", "label").agg(row_count))
 
 
+def source_sync_status(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:
+    """How loading the stored documents of one source, or of each, has gone according to the log.
+
+    ``status`` is 'completed' or 'failed' after the source's last finished entry, and 'idle' without one.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    documents = warehouse.read("legal_documents")
+    if source is not None:
+        documents = documents.where(F.col("source") == source)
+    finished = warehouse.read("processing_logs").where(F.col("status").isin("success", "error"))
+    per_document = finished.groupBy("document_id").agg(
+        *named(
+            logged_at=F.max("logged_at"),
+            successes=F.count_if(F.col("status") == "success"),
+            errors=F.count_if(F.col("status") == "error"),
+            last=F.max(F.struct("id", "status")),
+        )
+    )
+    successes, errors = or_default(F.sum("successes"), 0), or_default(F.sum("errors"), 0)
+    logged = documents.select(F.col("id").alias("document_id"), "source").join(per_document, "document_id", "left")
+    return logged.groupBy("source").agg(
+        *named(
+            last_sync_at=F.max("logged_at"),
+            total_processed=successes + errors,
+            successful_count=successes,
+            error_count=errors,
+            status=translate_values(F.max("last")["status"], {"success": "completed", "error": "failed"}, "idle"),
+        )
+    )
+
+
 def _published_at() -> Column:
     return iso_time("published_date").alias("published_at")
 

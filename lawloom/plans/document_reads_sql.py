@@ -4,7 +4,9 @@ import string
 
 from lawloom.shared_sql import iso_time, json_object, tags_of
 
-_DOCUMENTS = f"(SELECT *, {iso_time('published_date')} AS published_at, {tags_of('d.id')} AS tags FROM legal_documents d)"
+_DOCUMENTS = f"""(
+    SELECT *, {iso_time("published_date")} AS published_at, {tags_of("d.id")} AS tags FROM legal_documents d
+)"""
 _NEWEST = "ORDER BY published_at DESC NULLS LAST, id"
 _MENTIONS = " OR ".join(
     f"contains(translate({column}, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), 'qorvanet')"
@@ -57,3 +59,11 @@ UNION ALL SELECT 'status', status, count(*) FROM legal_documents GROUP BY status
 UNION ALL
 SELECT 'recent_action', action, count(*) FROM processing_logs WHERE logged_at >= TIMESTAMP '2025-06-24' GROUP BY action
 """
+
+SOURCE_SYNC_STATUS = """
+SELECT source, max(logged_at) AS last_sync_at, count(l.id) AS total_processed,
+    count(*) FILTER (l.status = 'success') AS successful_count, count(*) FILTER (l.status = 'error') AS error_count,
+    CASE arg_max(l.status, l.id) WHEN 'success' THEN 'completed' WHEN 'error' THEN 'failed' ELSE 'idle' END AS status
+FROM legal_documents d LEFT JOIN processing_logs l ON l.document_id = d.id AND l.status IN ('success', 'error')
+GROUP BY source
+"""

@@ -79,7 +79,8 @@ def document_bulk_load(
     former = stored.select("id", F.lit(True).alias("was_stored"))
     outcome = F.when(F.col("is_loaded").isNull(), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
     outline = _outline(warehouse, "published_date")
-    return outline.join(loaded, "id", "left").join(former, "id", "left").select(*outline.columns, *named(outcome=outcome))
+    compared = outline.join(loaded, "id", "left").join(former, "id", "left")
+    return compared.select(*outline.columns, outcome.alias("outcome"))
 
 
 def document_patch(

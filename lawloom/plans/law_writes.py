@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
 from lawloom.operators.envelope import POSITION, payload_defect
-from lawloom.operators.law_upserts import ARTICLE_FEED, ARTICLE_MEMBERS, CONTENT_FEED, LAW_FEED, TableFeed
+from lawloom.operators.law_upserts import (
+    ARTICLE_FEED,
+    ARTICLE_MEMBERS,
+    CONTENT_FEED,
+    LAW_FEED,
+    LAW_UPDATE_COLUMNS,
+    TableFeed,
+)
 from lawloom.schemas import ARTICLE_KEY
 from lawloom.sources.law_store import LawStore, copy_name
 from lawloom.sources.scratch import materialize
@@ -45,12 +52,25 @@ def article_upsert(
     )
 
 
+def law_rows_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The law events that name a law as rows of the law list, with the record that each came in."""
+    return _sent_rows(Warehouse(spark, data_dir), LAW_FEED, "law_id", *LAW_UPDATE_COLUMNS, "promulgation_date")
+
+
+def content_rows_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The content events that have data as rows of the law texts, with the record that each came in."""
+    columns = ("law_id", "law_name_korean", "article_content", "enforcement_date", "promulgation_date")
+    return _sent_rows(Warehouse(spark, data_dir), CONTENT_FEED, *columns)
+
+
 def article_rows_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested article events as one flat row per article, with the record it came in."""
-    writes = ARTICLE_FEED.writes(ARTICLE_FEED.events(Warehouse(spark, data_dir).read("topic_log")))
-    return writes.select("*", "write_order.*").select(
-        "partition_no", "offset_no", "item_index", "law_key", "law_id", *ARTICLE_MEMBERS, "event_time"
-    )
+    """The nested article events as one flat row per article, with the record that it came in."""
+    return _sent_rows(Warehouse(spark, data_dir), ARTICLE_FEED, "item_index", "law_key", "law_id", *ARTICLE_MEMBERS)
+
+
+def _sent_rows(warehouse: Warehouse, feed: TableFeed, *columns: str) -> DataFrame:
+    writes = feed.writes(feed.events(warehouse.read("topic_log")))
+    return writes.select("*", "write_order.*").select("partition_no", "offset_no", *columns, "event_time")
 
 
 def _merge(warehouse: Warehouse, feed: TableFeed, now: datetime) -> DataFrame:

@@ -63,6 +63,21 @@ CONTENT_UPSERT = f"WITH {log_terms(CONTENT_TOPIC)}, {MERGED_CONTENTS}"
 
 ARTICLE_UPSERT = f"WITH {log_terms(ARTICLE_TOPIC)}, {MERGED_ARTICLES}"
 
+LAW_ROWS_FROM_EVENTS = f"""
+WITH {log_terms(LAW_TOPIC)}
+SELECT partition_no, offset_no, law_id, payload->>'law_name' AS law_name_korean, payload->>'law_type' AS law_type_name,
+    payload->>'ministry_name' AS ministry_name, payload->>'enforcement_date' AS enforcement_date,
+    payload->>'promulgation_date' AS promulgation_date, event_time
+FROM events WHERE law_id <> ''
+"""
+
+CONTENT_ROWS_FROM_EVENTS = f"""
+WITH {log_terms(CONTENT_TOPIC)}
+SELECT partition_no, offset_no, law_id, payload->>'law_name' AS law_name_korean, payload->>'content' AS article_content,
+    payload->>'enforcement_date' AS enforcement_date, payload->>'promulgation_date' AS promulgation_date, event_time
+FROM events WHERE payload IS NOT NULL
+"""
+
 ARTICLE_ROWS_FROM_EVENTS = f"""
 WITH {log_terms(ARTICLE_TOPIC)}, {SENT_ARTICLES}
 SELECT partition_no, offset_no, item_index, law_id AS law_key, law_id, article_no, article_title, article_content,

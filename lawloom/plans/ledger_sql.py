@@ -32,7 +32,8 @@ FROM (
     SELECT sync_type, arg_max(job_id, place) AS latest_job_id, arg_max(status, place) AS latest_status
     FROM syncs GROUP BY sync_type
 ) LEFT JOIN (
-    SELECT sync_type, job_id AS synced_job_id, last_sync_date, coalesce({whole("processed_laws")}, 0) AS total_laws_count,
+    SELECT sync_type, job_id AS synced_job_id, last_sync_date,
+        coalesce({whole("processed_laws")}, 0) AS total_laws_count,
         coalesce({whole("processed_articles")}, 0) AS total_articles_count
     FROM syncs WHERE status = 'SUCCESS' AND last_sync_date IS NOT NULL
     QUALIFY place = max(place) OVER (PARTITION BY sync_type)

@@ -33,7 +33,8 @@ def law_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
         materialize(changes), "event_no", EVENT_ORDER, ["law_id"], {"previous": F.struct(*EVENT_ORDER, "state")}
     )
     opens = ~F.col("state").eqNullSafe(F.col("previous.state"))
-    marked = materialize(numbered.select("law_id", "event_no", "event_time", F.when(opens, F.col("state")).alias("state")))
+    new_state = F.when(opens, F.col("state")).alias("state")
+    marked = materialize(numbered.select("law_id", "event_no", "event_time", new_state))
 
     # A boundary is the first event of a version, or the place after a law's last event. Each closes
     # the version that the boundary before it opened.

@@ -9,14 +9,17 @@ states AS (
         json_extract_string(payload, ['law_name', 'law_type', 'ministry_name', 'enforcement_date']) AS state
     FROM events WHERE law_id <> ''
 ),
-marked AS (SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY law_id ORDER BY event_no) AS opens FROM states),
+marked AS (
+    SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY law_id ORDER BY event_no) AS opens FROM states
+),
 versions AS (
     SELECT law_id, version_no, any_value(state) AS state, min(event_time) AS valid_from, count(*) AS event_count
     FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY law_id ORDER BY event_no) AS version_no FROM marked)
     GROUP BY law_id, version_no
 )
 SELECT law_id, version_no, state[1] AS law_name, state[2] AS law_type, state[3] AS ministry_name,
-    state[4] AS enforcement_date, valid_from, lead(valid_from) OVER (PARTITION BY law_id ORDER BY version_no) AS valid_to,
+    state[4] AS enforcement_date, valid_from,
+    lead(valid_from) OVER (PARTITION BY law_id ORDER BY version_no) AS valid_to,
     valid_to IS NULL AS is_current, event_count
 FROM versions
 """
@@ -27,7 +30,8 @@ arrivals AS (
     SELECT *, max(event_time) OVER (PARTITION BY law_id ORDER BY log_no) AS newest FROM events WHERE law_id <> ''
 )
 SELECT law_id, count(*) AS event_count, count(DISTINCT partition_no) AS partitions,
-    count(*) FILTER (newest > event_time) AS out_of_order, max({seconds("event_time", "newest")}) AS max_setback_seconds,
+    count(*) FILTER (newest > event_time) AS out_of_order,
+    max({seconds("event_time", "newest")}) AS max_setback_seconds,
     arg_max(newest > event_time, log_no) AS stale_winner
 FROM arrivals GROUP BY law_id
 """

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.functions.nested import named, struct_of
-from lawloom.functions.text import ColumnLike, as_column, labels_that_apply, or_default, render, translate_values, utf8_size
+from lawloom.functions.text import labels_that_apply, or_default, render, translate_values, utf8_size
 from lawloom.operators.envelope import of_topics
 from lawloom.operators.keyed import top_per_key
 from lawloom.sources.warehouse import Warehouse
@@ -94,7 +94,7 @@ def topic_skew_analysis(
 
 
 def partition_health_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Judge each data topic 'good', 'warning' or 'critical', recommend changes, and report the worst."""
+    """Rate each data topic 'good', 'warning' or 'critical', recommend changes, and report the worst."""
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
     count, variance = F.col("total_partitions"), F.col("size_variance")
     is_critical, is_uneven = F.size("hot_partitions") > 0, variance > WARNING_VARIANCE
@@ -141,7 +141,7 @@ def partition_rebalance_plan(
     A topic whose count should change gets a ``new_topic``, and migration steps in the report.
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
-    recommended = partitions_needed("topic", "total_messages")
+    recommended = partitions_needed(F.col("topic"), F.col("total_messages"))
     proposal = _skew(warehouse, None if topic is None else [topic]).select(
         "topic",
         *named(
@@ -219,13 +219,13 @@ def distribution_score(count_variance: Column, total: Column) -> Column:
     return F.greatest(or_default(score, 100.0), F.lit(0.0))
 
 
-def partitions_needed(topic: ColumnLike, daily_messages: ColumnLike) -> Column:
+def partitions_needed(topic: Column, daily_messages: Column) -> Column:
     """The partitions that a topic needs for a day's volume, within its allowed range."""
     rate, fewest, most = (
         translate_values(topic, {name: capacity[index] for name, capacity in CAPACITIES.items()}, default)
         for index, default in enumerate(DEFAULT_CAPACITY)
     )
-    needed = F.floor(as_column(daily_messages) / (rate * BUSY_SECONDS_PER_DAY))
+    needed = F.floor(daily_messages / (rate * BUSY_SECONDS_PER_DAY))
     return F.least(F.greatest(needed, fewest), most)
 
 
@@ -263,6 +263,5 @@ def _skew(warehouse: Warehouse, topics: Sequence[str] | None) -> DataFrame:
     twice_count, total = 2 * F.col("total_partitions"), F.col("_total")
     hot = F.filter("_sizes", lambda part: part["size"] * twice_count > 3 * total)
     cold = F.filter("_sizes", lambda part: (part["size"] > 0) & (part["size"] * twice_count < total))
-    return per_topic.select(
-        "*", *named(hot_partitions=hot["partition_no"], cold_partitions=cold["partition_no"], distribution_score="_score")
-    ).drop("_total", "_sizes", "_score")
+    outliers = named(hot_partitions=hot["partition_no"], cold_partitions=cold["partition_no"])
+    return per_topic.select("*", *outliers, *named(distribution_score="_score")).drop("_total", "_sizes", "_score")

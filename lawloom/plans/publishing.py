@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from lawloom.clock import AS_OF
-from lawloom.functions.nested import named
-from lawloom.functions.text import labels_that_apply, or_default, text_length
+from lawloom.functions.nested import named, struct_of
+from lawloom.functions.text import or_default, text_length
 from lawloom.operators.frames import empty_frame, literal_rows, union_all
 from lawloom.schemas import LAW_TABLES, TABLES, record
 from lawloom.sources.law_store import BLUE, POINTER, LawStore, copy_name
@@ -193,19 +193,26 @@ def blue_green_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def differences_in(table: str) -> DataFrame:
         compared = sorted(set(TABLES[table].names) - set(_NOT_COMPARED))
-        pairs = store.active(table).alias("active").join(store.standby(table).alias("standby"), "id", "full")
-        in_active, in_standby = F.col("active.env").isNotNull(), F.col("standby.env").isNotNull()
-        changed = labels_that_apply({name: F.expr(f"NOT active.{name} <=> standby.{name}") for name in compared})
-        rows = pairs.select(
+        # The long texts are compared by digest, so that they need not be shuffled.
+        values = F.array(*(F.sha2(name, 256) if name.endswith("_content") else name for name in compared))
+        row = struct_of("law_id", values=values)
+        pairs = (
+            store.active(table)
+            .select("id", row.alias("active"))
+            .join(store.standby(table).select("id", row.alias("standby")), "id", "full")
+        )
+        active, standby = F.col("active.values"), F.col("standby.values")
+        unpaired = F.when(standby.isNull(), "only_active").when(active.isNull(), "only_standby")
+        changed = F.filter(F.lit(compared), lambda _, at: unpaired.isNull() & ~active[at].eqNullSafe(standby[at]))
+        return pairs.where(~active.eqNullSafe(standby)).select(
             *named(
                 table_name=F.lit(table),
                 id="id",
-                difference=F.when(~in_standby, "only_active").when(~in_active, "only_standby").otherwise("changed"),
-                law_id=F.when(in_active, F.col("active.law_id")).otherwise(F.col("standby.law_id")),
-                changed_columns=F.when(in_active & in_standby, changed).otherwise(F.array()),
+                difference=unpaired.otherwise("changed"),
+                law_id=F.when(active.isNull(), F.col("standby.law_id")).otherwise(F.col("active.law_id")),
+                changed_columns=changed,
             )
         )
-        return rows.where((F.col("difference") != "changed") | (F.size("changed_columns") > 0))
 
     return union_all(map(differences_in, LAW_TABLES))
 

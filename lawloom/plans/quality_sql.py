@@ -27,7 +27,9 @@ SELECT count(*) AS total_laws, count(*) FILTER (len(issues) = 0) AS valid_laws,
     coalesce(valid_laws / nullif(total_laws, 0), 0) AS quality_score, quality_score >= 0.95 AS is_valid,
     coalesce(sum(len(issues)), 0)::BIGINT AS total_issues,
     coalesce(flatten(list(lines ORDER BY log_no))[:10], []) AS first_issues
-FROM (SELECT *, list_transform(issues, lambda issue: coalesce(law_id, 'unknown') || ': ' || issue) AS lines FROM checked)
+FROM (
+    SELECT *, list_transform(issues, lambda issue: coalesce(law_id, 'unknown') || ': ' || issue) AS lines FROM checked
+)
 """
 
 DATA_FRESHNESS = f"""

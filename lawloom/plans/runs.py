@@ -8,7 +8,6 @@ from lawloom.functions.nested import named, struct_of
 from lawloom.functions.text import labels_that_apply, non_empty, or_default, render, utf8_size, whole_number
 from lawloom.functions.times import seconds_between
 from lawloom.operators.envelope import EVENT_ORDER, LOG_ORDER, POSITION, decode, events, sound_records
-from lawloom.operators.frames import union_all
 from lawloom.operators.keyed import first_per_key, top_per_key
 from lawloom.schemas import record
 from lawloom.sources.law_store import LawStore
@@ -100,6 +99,30 @@ def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_problem_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A notice for every run that does not reconcile.
+
+    It is an ERROR if the run ended with another number of events than arrived, and otherwise a
+    WARNING about its missing stages.
+    """
+    runs = run_reconciliation(spark, data_dir)
+    has_failed, lacks_stages = F.col("outcome") == "FAILED", F.size("missing_stages") > 0
+    values = {
+        "run": "correlation_id",
+        "expected": "expected_events",
+        "arrived": F.col("expected_events") - F.col("shortfall"),
+        "stages": F.array_join("missing_stages", ", "),
+    }
+    message = F.concat_ws(
+        "\n",
+        render("Run {run} needs attention", values),
+        F.when(has_failed, render("It reported {expected} events, but {arrived} arrived", values)),
+        F.when(lacks_stages, render("Missing stages: {stages}", values)),
+    )
+    level = F.when(has_failed, "ERROR").otherwise("WARNING")
+    return runs.where(has_failed | lacks_stages).select("correlation_id", *named(level=level, message=message))
+
+
 def run_summary_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's completion notice: new and updated laws and articles, duration and first warnings.
 
@@ -114,7 +137,8 @@ def run_summary_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     names_law = non_empty("law_id")
     writes_law = names_law & (F.col("topic") == LAW_TOPIC)
 
-    article_writes = arrived.where(names_law).withColumn("article_no", F.explode("article_nos")).fillna({"article_no": ""})
+    sent_articles = arrived.where(names_law).withColumn("article_no", F.explode("article_nos"))
+    article_writes = sent_articles.fillna({"article_no": ""})
     whole_articles = store.standby("law_articles").where(F.coalesce("paragraph_no", "item_no", "subitem_no").isNull())
     new_laws = _new_keys(arrived.where(writes_law), store.standby("law_list").select("law_id"), "new_laws")
     new_articles = _new_keys(
@@ -159,8 +183,9 @@ def system_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A tombstone has no envelope, and is no failure.
     failed = F.coalesce(F.col("defect") != "null_value", F.col("message_status") == "FAILED")
-    log = decode(warehouse.read("topic_log")).groupBy(health_window("produced_at"))
-    windows = api.join(log.agg(*named(log_records=F.count("*"), log_failures=F.count_if(failed))), "window_start", "full")
+    records = decode(warehouse.read("topic_log")).groupBy(health_window("produced_at"))
+    log = records.agg(*named(log_records=F.count("*"), log_failures=F.count_if(failed)))
+    windows = api.join(log, "window_start", "full")
 
     def status(total: str, failures: str) -> Column:
         degraded = is_degraded(F.col(failures), F.col(total))

@@ -52,6 +52,16 @@ SELECT * EXCLUDE (starts), expected_events - law_events - content_events - artic
 FROM runs
 """
 
+RUN_PROBLEM_MESSAGES = f"""
+SELECT correlation_id, CASE outcome WHEN 'FAILED' THEN 'ERROR' ELSE 'WARNING' END AS level, concat_ws(
+    chr(10),
+    'Run ' || correlation_id || ' needs attention',
+    'It reported ' || expected_events || ' events, but ' || expected_events - nullif(shortfall, 0) || ' arrived',
+    'Missing stages: ' || nullif(array_to_string(missing_stages, ', '), '')
+) AS message
+FROM ({RUN_RECONCILIATION}) WHERE outcome = 'FAILED' OR len(missing_stages) > 0
+"""
+
 RUN_SUMMARY_FIGURES = f"""
 WITH {log_terms(DATA_TOPICS)}, {SENT_ARTICLES},
 writes AS (
@@ -81,7 +91,8 @@ FROM runs LEFT JOIN writes USING (correlation_id) GROUP BY correlation_id, proce
 
 
 def _status(total: str, failures: str) -> str:
-    return f"CASE WHEN {total} IS NULL THEN 'unhealthy' WHEN {failures} > 0.1 * {total} THEN 'degraded' ELSE 'healthy' END"
+    return f"""CASE WHEN {total} IS NULL THEN 'unhealthy' WHEN {failures} > 0.1 * {total} THEN 'degraded'
+        ELSE 'healthy' END"""
 
 
 SYSTEM_HEALTH_CHECK = f"""

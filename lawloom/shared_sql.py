@@ -48,7 +48,8 @@ def whole(text: str) -> str:
 
 def iso_time(text: str) -> str:
     zone = rf"regexp_extract({text}, 'T.*([+-])(\d\d):(\d\d)$', ['sign', 'hours', 'minutes'])"
-    offset = f"TRY_CAST({zone}.sign || '1' AS INT) * (TRY_CAST({zone}.hours AS INT) * 60 + TRY_CAST({zone}.minutes AS INT))"
+    minutes = f"TRY_CAST({zone}.hours AS INT) * 60 + TRY_CAST({zone}.minutes AS INT)"
+    offset = f"TRY_CAST({zone}.sign || '1' AS INT) * ({minutes})"
     local = rf"TRY_CAST(regexp_replace({text}, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)"
     return f"""(CASE WHEN regexp_full_match({text}, '{_ISO_TIME}') AND NOT starts_with({text}, '0000')
         THEN {local} - to_minutes(coalesce({offset}, 0)) END)"""

@@ -1,4 +1,4 @@
-"""Nested documents as JSON files."""
+"""Reading nested documents from JSON files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,11 +7,6 @@ from lawloom.schemas import SOURCE_DOCUMENTS
 from lawloom.sources.files import SharedPath
 
 
-def write_documents(documents: DataFrame, folder: str) -> None:
-    """Write one document per line to a new folder, with nulls kept and non-ASCII text unescaped."""
-    documents.write.json(folder, ignoreNullFields=False)
-
-
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder whose files each hold one document per line, or one JSON array of documents.
 

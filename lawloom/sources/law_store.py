@@ -110,4 +110,5 @@ class LawStore:
         is_set = F.col("config_key").isin(*values)
         descriptions = stored.where(is_set).select("config_key", "description")
         changed = literal_rows(self.warehouse.spark, rows, BLUE_GREEN_CONFIG).drop("description")
-        transaction.replace(SETTINGS, stored.where(~is_set).unionByName(changed.join(descriptions, "config_key", "left")))
+        described = changed.join(descriptions, "config_key", "left")
+        transaction.replace(SETTINGS, stored.where(~is_set).unionByName(described))

@@ -134,7 +134,8 @@ class Warehouse:
     def _require(self, name: str) -> _Table:
         table = self._find(name)
         if table is None:
-            raise MissingTableError(f"No table {name} in {self.root}" + (f" or {self._base.root}" if self._base else ""))
+            searched = f"{self.root} or {self._base.root}" if self._base else self.root
+            raise MissingTableError(f"No table {name} in {searched}")
         return table
 
     def _commit_file(self, name: int | str) -> SharedPath:

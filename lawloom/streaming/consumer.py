@@ -102,10 +102,10 @@ def _counters(records: DataFrame, admission: Admission) -> DataFrame:
         .when(F.col("topic").isin(*HANDLERS), "processed")
         .otherwise("unknown")
     )
-    names = {kind: f"{kind}_count" for kind in ("processed", "unknown", "failed")}
+    kinds = ("processed", "unknown", "failed")
 
     def tallied(events: DataFrame, weight: int) -> DataFrame:
-        return events.select(*_PARTITION, *(F.when(outcome == kind, weight).alias(name) for kind, name in names.items()))
+        return events.select(*_PARTITION, *(F.when(outcome == kind, weight).alias(f"{kind}_count") for kind in kinds))
 
     read = records.select(*_PARTITION, *named(records=F.lit(1), next_offset=F.col("offset_no") + 1))
     return _summed(union_all([read, tallied(admission.new, 1), tallied(admission.withdrawn, -1)]))

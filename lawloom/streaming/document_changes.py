@@ -79,7 +79,7 @@ def _first_deletes(requests: DataFrame) -> DataFrame:
 
 
 def _with_outcome(requests: DataFrame) -> DataFrame:
-    """Judge all requests at once: only a document's first delete affects the requests after it."""
+    """Decide all requests at once: only a document's first delete affects the requests after it."""
     outcome = (
         F.when((F.col("action") == "UPDATE") & ~F.col("is_valid"), "invalid")
         .when(F.col("was_stored").isNull() | (F.col("request_id") > F.col("deleted_by")), "not_found")

@@ -101,7 +101,8 @@ def topic_archive_stream(
     folder = f"{warehouse.root}/archive"
     records = (log or incoming_log(warehouse)).stream().withColumn("archive_date", F.col("produced_at").cast("date"))
     writer = records.writeStream.partitionBy("topic", "archive_date").trigger(availableNow=True)
-    writer.start(folder, "parquet", checkpointLocation=f"{warehouse.root}/streams/archive/checkpoint").awaitTermination()
+    query = writer.start(folder, "parquet", checkpointLocation=f"{warehouse.root}/streams/archive/checkpoint")
+    query.awaitTermination()
 
     archive = spark.read.schema(combined(TOPIC_LOG, record(archive_date=DATE))).parquet(folder)
     # A folder name cannot tell '' from null, and no record lacks a topic.

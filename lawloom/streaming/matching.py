@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lawloom.functions.text import non_empty
 from lawloom.functions.times import epoch_hour, exact_seconds, seconds_between
+from lawloom.operators.block_join import join_in_blocks
 from lawloom.operators.envelope import EVENT_ORDER, sound_records
 from lawloom.operators.frames import union_all
 from lawloom.sources.topic_log import TopicLog, incoming_log
@@ -62,8 +63,10 @@ def _pairs(laws: DataFrame, contents: DataFrame, hours: int) -> DataFrame:
     A slot is as wide as a law event's window, which therefore touches exactly two slots.
     """
     slots = (F.floor((epoch_hour("law_time") + shift) / (2 * hours)) for shift in (-hours, hours))
-    nearby = laws.withColumn("slot", F.explode(F.array(*slots))).join(
-        contents.withColumn("slot", F.floor(epoch_hour("content_time") / (2 * hours))), [*_MATCH_KEY, "slot"]
+    nearby = join_in_blocks(
+        laws.withColumn("slot", F.explode(F.array(*slots))),
+        contents.withColumn("slot", F.floor(epoch_hour("content_time") / (2 * hours))),
+        [*_MATCH_KEY, "slot"],
     )
     return nearby.where(F.abs(exact_seconds("law_time", "content_time")) <= hours * 3600).select(
         "law_partition",

@@ -120,10 +120,9 @@ def consume_to_standby(
     def written(feed: TableFeed, **columns: str) -> DataFrame:
         return loader.written(feed).select(F.lit(feed.table).alias("table_name"), *named(**columns), "action")
 
-    return union_all(
-        [
-            written(ARTICLE_FEED, law_id="law_key", article_no="article_no", title="article_title", body="article_content"),
-            written(CONTENT_FEED, law_id="law_id", title="law_name_korean", body="article_content"),
-            written(LAW_FEED, law_id="law_id", title="law_name_korean").distinct(),
-        ]
+    articles = written(
+        ARTICLE_FEED, law_id="law_key", article_no="article_no", title="article_title", body="article_content"
     )
+    texts = written(CONTENT_FEED, law_id="law_id", title="law_name_korean", body="article_content")
+    laws = written(LAW_FEED, law_id="law_id", title="law_name_korean").distinct()
+    return union_all([articles, texts, laws])

@@ -62,10 +62,11 @@ class _Drawer(random.Random):
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """All input tables. The GREEN copy is active for odd seeds."""
     draw = _Drawer(seed)
+    declared = [*sorted(set(TOPICS[:-1])), "idle"]
     settings = {"ACTIVE_DATABASE": "green" if seed % 2 else "bLuE", "SWITCH_TIMESTAMP": "", "sync_status": "kept"}
     return {
         "topic_log": [_record(draw, number) for number in range(900)],
-        "topic_partitions": [_partition(draw, topic, n) for topic in [*sorted(set(TOPICS[:-1])), "idle"] for n in range(4)],
+        "topic_partitions": [_partition(draw, topic, n) for topic in declared for n in range(4)],
         "source_documents": _with_repeats(draw, [*(_arrival(draw, n) for n in range(-2, 90)), *_oversized()]),
         "api_responses": _with_repeats(draw, [_response(draw, number) for number in range(200)]),
         **{table: _law_rows(draw, table, 260 if table == "law_articles" else 50) for table in LAW_TABLES},
@@ -135,7 +136,8 @@ def _partition(draw: _Drawer, topic: str, number: int) -> dict:
 
 
 def _arrival(draw: _Drawer, number: int) -> dict:
-    long_texts = ["가나. " * 1300, "x" * 5000, "x" * 5001, "a\n . . " + "😀" * 5000, "x" * 4998 + ". y", "x" * 4999 + ". y"]
+    long_texts = ["가나. " * 1300, "x" * 5000, "x" * 5001, "a\n . . " + "😀" * 5000]
+    long_texts += ["x" * 4998 + ". y", "x" * 4999 + ". y"]
     article_texts = ["😀" * 500, "가" * 501, *TEXTS]
 
     def article() -> object:

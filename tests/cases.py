@@ -88,6 +88,7 @@ BATCH_CASES = [
     Case(document_reads.recent_documents, document_reads_sql.RECENT_DOCUMENTS),
     Case(document_reads.processing_log_latest, document_reads_sql.PROCESSING_LOG_LATEST),
     Case(document_reads.document_stats, document_reads_sql.DOCUMENT_STATS),
+    Case(document_reads.source_sync_status, document_reads_sql.SOURCE_SYNC_STATUS),
     Case(document_writes.document_bulk_load, document_writes_sql.DOCUMENT_BULK_LOAD),
     Case(document_writes.document_patch, document_writes_sql.DOCUMENT_PATCH),
     Case(document_writes.document_delete, document_writes_sql.DOCUMENT_DELETE),
@@ -107,6 +108,8 @@ BATCH_CASES = [
     Case(law_writes.law_upsert, law_writes_sql.LAW_UPSERT),
     Case(law_writes.content_upsert, law_writes_sql.CONTENT_UPSERT),
     Case(law_writes.article_upsert, law_writes_sql.ARTICLE_UPSERT),
+    Case(law_writes.law_rows_from_events, law_writes_sql.LAW_ROWS_FROM_EVENTS),
+    Case(law_writes.content_rows_from_events, law_writes_sql.CONTENT_ROWS_FROM_EVENTS),
     Case(law_writes.article_rows_from_events, law_writes_sql.ARTICLE_ROWS_FROM_EVENTS),
     Case(ledger.job_ledger_merge, ledger_sql.JOB_LEDGER_MERGE),
     Case(ledger.sync_status_upsert, ledger_sql.SYNC_STATUS_UPSERT),
@@ -145,6 +148,7 @@ BATCH_CASES = [
     Case(quality.store_integrity_audit, quality_sql.STORE_INTEGRITY_AUDIT),
     Case(runs.produce_stats, runs_sql.PRODUCE_STATS),
     Case(runs.run_reconciliation, runs_sql.RUN_RECONCILIATION),
+    Case(runs.run_problem_messages, runs_sql.RUN_PROBLEM_MESSAGES),
     Case(runs.run_summary_messages, runs_sql.RUN_SUMMARY_FIGURES, ["message"]),
     Case(runs.system_health_check, runs_sql.SYSTEM_HEALTH_CHECK),
     Case(sizing.content_sentence_truncate, sizing_sql.CONTENT_SENTENCE_TRUNCATE),

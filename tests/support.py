@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lawloom.schemas import TABLES
+from lawloom.sources.topic_log import TopicLog
 
 NOON = datetime(2025, 6, 30, 12)
 
@@ -48,6 +50,15 @@ def log_record(
     }
 
 
+class LossyLog(NamedTuple):
+    """A log that takes only one message of each send."""
+
+    log: TopicLog
+
+    def send(self, messages: DataFrame, now: datetime) -> int:
+        return self.log.send(messages.orderBy("send_order").limit(1), now)
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in frame.collect()]
 

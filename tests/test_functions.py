@@ -94,7 +94,8 @@ def test_message_keys_at_their_limits(check):
 
 
 def test_stable_ids_tell_their_parts_apart(spark):
-    parts = spark.createDataFrame([("a", "bc"), ("ab", "c"), ("abc", None), (None, "abc"), ("abc", "")], "x string, y string")
+    splits = [("a", "bc"), ("ab", "c"), ("abc", None), (None, "abc"), ("abc", "")]
+    parts = spark.createDataFrame(splits, "x string, y string")
     assert parts.select(stable_id("x", "y")).distinct().count() == 5
 
 

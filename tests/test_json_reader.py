@@ -50,10 +50,10 @@ def test_values_of_any_shape(spark):
 def test_damaged_text_yields_nothing(spark):
     # Made up for the test: a valid text, cut off or missing one character at every place.
     whole = '{"a": "x", "b": {"a": 1, "b": [{"a": 2}, {"b": [3]}], "c": ["y"]}, "c": {"z": {"a": null}}, "z": [true]}'
-    places = range(len(whole))
-    damaged = [*(whole[:n] for n in places), *(whole[n:] for n in places), *(whole[:n] + whole[n + 1 :] for n in places)]
+    damaged = [text for n in range(len(whole)) for text in (whole[:n], whole[n:], whole[:n] + whole[n + 1 :])]
+    damaged += ["{'a': 1}", '{"a": "\t"}', '{"a": 01}', '{"z": "\\x"}']
     followed = [whole + tail for tail in (" ", "x", "}", "]", ",", whole, "," + whole, "]}")]
-    assert_read_as_python_does(spark, [None, "{'a': 1}", '{"a": "\t"}', '{"a": 01}', '{"z": "\\x"}', *damaged, *followed])
+    assert_read_as_python_does(spark, [None, *damaged, *followed])
 
 
 def test_the_last_of_a_repeated_member_counts(spark):

@@ -20,10 +20,8 @@ def nulls_first(*values):
 def test_numbers_and_earlier_maxima(spark, size, keys):
     draw = random.Random(size)
     times = [None, *(datetime(2025, 3, 9, 2) + timedelta(microseconds=n) for n in range(5))]
-    rows = [
-        (draw.choice(["hot"] * 5 + ["", "😀", "ｚ", None]), draw.choice(times), n, draw.choice([None, draw.randrange(n + 1)]))
-        for n in range(size)
-    ]
+    names = ["hot"] * 5 + ["", "😀", "ｚ", None]
+    rows = [(draw.choice(names), draw.choice(times), n, draw.choice([None, draw.randint(0, n)])) for n in range(size)]
     frame = spark.createDataFrame(rows, "key string, time timestamp_ntz, id long, amount long")
     numbered = with_row_number(frame, "row_no", ["time", "id"], keys, {"highest": "amount"})
 

@@ -14,7 +14,7 @@ from lawloom.streaming.consumer import consume
 from lawloom.streaming.document_changes import document_change_stream
 from lawloom.streaming.intake import event_dedup_stream
 from lawloom.streaming.standby import consume_to_standby
-from lawloom.topics import ARTICLE_TOPIC, CONTENT_TOPIC, LAW_TOPIC, NOTIFICATION_TOPIC, STATUS_TOPIC
+from lawloom.topics import ARTICLE_TOPIC, CONTENT_TOPIC, DATA_TOPICS, LAW_TOPIC, NOTIFICATION_TOPIC, STATUS_TOPIC
 from tests.awkward import awkward_tables
 from tests.cases import STREAM_CASES
 from tests.support import add_file, assert_same_rows, log_record, rows_of, run_sql, values_of
@@ -54,7 +54,8 @@ def test_a_log_without_files_gives_an_empty_table(spark, tmp_path, out_dir):
 
 def test_late_first_copies_undo_what_their_resends_wrote(spark, tables, out_dir):
     def law(offset, law_id, name, **envelope):
-        return log_record(LAW_TOPIC, offset, {"law_id": law_id, "law_name": name, "promulgation_date": name}, **envelope)
+        data = {"law_id": law_id, "law_name": name, "promulgation_date": name}
+        return log_record(LAW_TOPIC, offset, data, **envelope)
 
     stored = [{"id": 1, "env": env, "law_id": "A", "law_name_korean": "stored"} for env in ("BLUE", "GREEN")]
     first_batch = [law(11, "A", "wrong", event_id="x"), law(12, "B", "wrong", event_id="y"), law(13, "C", "later")]
@@ -84,7 +85,7 @@ def test_late_first_copies_undo_what_their_resends_wrote(spark, tables, out_dir)
 
 def test_the_new_standby_catches_up_after_a_switch(spark, tables, out_dir):
     article = {"law_id": "A", "articles": [{"article_no": 1}]}
-    data_dir = tables(topic_log=[log_record(t, n, article) for n, t in enumerate([LAW_TOPIC, CONTENT_TOPIC, ARTICLE_TOPIC])])
+    data_dir = tables(topic_log=[log_record(topic, offset, article) for offset, topic in enumerate(DATA_TOPICS)])
     consume_to_standby(spark, data_dir, out_dir=out_dir)
     blue_green_switch(spark, data_dir, out_dir=out_dir)
     consume_to_standby(spark, data_dir, out_dir=out_dir)
@@ -125,7 +126,8 @@ def test_the_consumer_routes_its_topics_to_their_handlers(spark, tables, out_dir
 
     assert values_of(consume(spark, data_dir, out_dir=out_dir, group_id="g", topics=topics), "topic") == topics
     warehouse = Warehouse(spark, out_dir)
-    assert {table: warehouse.read(f"streams/consumer-g/{table}").count() for table in handled} == dict.fromkeys(handled, 1)
+    for table in handled:
+        assert warehouse.read(f"streams/consumer-g/{table}").count() == 1, table
 
 
 def test_document_changes_follow_request_order_not_arrival(spark, tables, out_dir):
