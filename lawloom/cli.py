@@ -8,6 +8,7 @@ import importlib
 import inspect
 import json
 import pkgutil
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from types import NoneType, UnionType
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lawloom import plans, streaming
 from lawloom.plans.document_reads import Search
 from lawloom.session import build_session
+from lawloom.sources.scratch import shared_folder
 from lawloom.sources.topic_log import FolderLog, KafkaLog, TopicLog
 
 _KAFKA_SCHEME = "kafka://"
@@ -74,15 +76,21 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
                 default = from_clock.get(parameter.name, parameter.default)
                 hint = None if default is None else "default: %(default)s"
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help=hint, **form)
+        if "log" in inspect.signature(job).parameters:
+            command.add_argument("--per-batch", type=int, help="files or Kafka records of --log per micro-batch")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder instead")
     return parser
 
 
-def run(spark: SparkSession, job: str, show: int, save: str | None, **options: Any) -> None:
+def run(
+    spark: SparkSession, job: str, show: int, save: str | None, per_batch: int | None = None, **options: Any
+) -> None:
     """Run a job with parsed options, and print or save its result."""
     if options.get("log"):
-        options["log"] = open_log(spark, options["log"])
+        options["log"] = open_log(spark, options["log"], per_batch)
+    if "out_dir" in options and options["out_dir"] is None:
+        print(f"No --out-dir: this is a trial run that writes under {shared_folder(spark)}", file=sys.stderr)
     result = jobs()[job](spark, **options)
     if save:
         result.write.parquet(save)
@@ -90,10 +98,10 @@ def run(spark: SparkSession, job: str, show: int, save: str | None, **options: A
         result.show(show, truncate=60)
 
 
-def open_log(spark: SparkSession, address: str) -> TopicLog:
+def open_log(spark: SparkSession, address: str, per_batch: int | None = None) -> TopicLog:
     if address.startswith(_KAFKA_SCHEME):
-        return KafkaLog(spark, address.removeprefix(_KAFKA_SCHEME))
-    return FolderLog(spark, address)
+        return KafkaLog(spark, address.removeprefix(_KAFKA_SCHEME), per_batch)
+    return FolderLog(spark, address, per_batch)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

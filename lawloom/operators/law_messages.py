@@ -1,6 +1,7 @@
 """Encoding rows of the law tables as keyed messages.
 
-Each function adds ``topic``, ``msg_key``, ``msg_value`` and the payload's derived columns.
+Each function adds ``topic``, ``msg_key``, ``msg_value`` and the payload's derived columns. A message
+without a law id is keyed by its event id.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lawloom.functions.keys import article_key, content_key, law_key, master_number, size_class
 from lawloom.functions.nested import json_omitting_null, named, struct_of
-from lawloom.functions.text import or_default, positive_number, text_length, whole_number
+from lawloom.functions.text import non_empty, or_default, positive_number, text_length, whole_number
 from lawloom.functions.times import law_date
 from lawloom.operators.envelope import encode
 from lawloom.schemas import ARTICLE_NUMBERS
@@ -107,4 +108,5 @@ def _enveloped(
     rows: DataFrame, topic: str, event_type: str, key: Column, data: Column, correlation_id: str | None = None
 ) -> DataFrame:
     value = encode("event_id", F.lit(event_type), "event_time", data, correlation_id=F.lit(correlation_id))
-    return rows.withColumns({"topic": F.lit(topic), "msg_key": key, "msg_value": value})
+    usable_key = F.when(non_empty("law_id"), key).otherwise(F.col("event_id"))
+    return rows.withColumns({"topic": F.lit(topic), "msg_key": usable_key, "msg_value": value})

@@ -12,6 +12,7 @@ see :func:`lawloom.functions.times.newest_first` for descending times.
 """
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,10 +23,11 @@ from lawloom.functions.nested import named, struct_of
 from lawloom.functions.text import ColumnLike, or_default
 from lawloom.operators.frames import with_computed
 
-MIN_RANGE_ROWS = 25_000
+# Fewer rows than this are not worth cutting.
+MIN_ROWS_TO_CUT = 25_000
 MAX_RANGE_ROWS = 2_000_000
 MAX_RANGES = 16_384
-_RANGES_PER_CORE = 4
+_RANGES_PER_CORE = 8
 _SAMPLES_PER_RANGE = 32
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -97,8 +99,9 @@ def top_rows(frame: DataFrame, order: Sequence[ColumnLike], limit: int, offset:
 
 
 def _range_count(rows: int, cores: int) -> int:
-    wanted = max(cores * _RANGES_PER_CORE, rows // MAX_RANGE_ROWS)
-    return min(wanted, rows // MIN_RANGE_ROWS, MAX_RANGES)
+    if rows < MIN_ROWS_TO_CUT:
+        return 1
+    return min(max(cores * _RANGES_PER_CORE, rows // MAX_RANGE_ROWS), math.isqrt(rows), MAX_RANGES)
 
 
 class _Cuts:

@@ -39,15 +39,18 @@ class CopyLoader:
         self._history = EventHistory(self.job)
 
     def load(self, log: TopicLog, now: datetime) -> None:
-        """Apply the backlog. Each batch changes the three tables and the dead letters in one commit."""
+        """Apply the backlog. Each batch commits its dead letters and the tables that it touches together."""
 
         def apply(batch: DataFrame, transaction: Transaction) -> None:
             transaction.notes[self.job.own("started_at_version")] = self._started_at_version
             admission = self._history.admit(transaction, batch)
             keep_dead_letters(self.job, transaction, admission.new, self._env.lower(), now)
-            tables = map_concurrently(batch.sparkSession, lambda feed: self._merged(feed, admission, now), FEEDS)
-            for feed, rows in zip(FEEDS, tables, strict=True):
-                self._store.replace_copy(transaction, feed.table, self._env, rows)
+            changed = admission.new.unionByName(admission.withdrawn).agg(F.collect_set("topic")).first()[0]
+
+            def merge(feed: TableFeed) -> None:
+                self._store.replace_copy(transaction, feed.table, self._env, self._merged(feed, admission, now))
+
+            map_concurrently(batch.sparkSession, merge, [feed for feed in FEEDS if feed.topic in changed])
 
         self.job.drain(with_failures(decode(log.stream(DATA_TOPICS), DATA_PAYLOAD), payload_defect()), apply)
 

@@ -21,6 +21,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
+        # The tests run thousands of tiny jobs, which gain nothing from deep compilation or checksum files.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("local[*]", settings)
     if session.sparkContext.getCheckpointDir() is None:
@@ -33,7 +36,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def small_ranges() -> Iterator[None]:
     """Split even tiny tables into several sort ranges, as large tables are."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(ordering, "MIN_RANGE_ROWS", 8)
+        patch.setattr(ordering, "MIN_ROWS_TO_CUT", 16)
         yield
 
 
