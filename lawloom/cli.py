@@ -106,7 +106,10 @@ def open_log(spark: SparkSession, address: str, per_batch: int | None = None) ->
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser(datetime.now(UTC).replace(tzinfo=None, microsecond=0)).parse_args(arguments)
-    run(build_session(), **vars(options))
+    try:
+        run(build_session(), **vars(options))
+    except FileNotFoundError as error:
+        sys.exit(f"lawloom: {error}")
 
 
 def _without_none(annotation: Any) -> Any:

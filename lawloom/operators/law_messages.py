@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lawloom.functions.keys import article_key, content_key, law_key, master_number, size_class
-from lawloom.functions.nested import json_omitting_null, named, struct_of
+from lawloom.functions.nested import json_omitting_null, json_text, named, struct_of
 from lawloom.functions.text import non_empty, or_default, positive_number, text_length, whole_number
 from lawloom.functions.times import law_date
 from lawloom.operators.envelope import encode
@@ -94,14 +94,9 @@ def article_messages(gathered: DataFrame, event_id: Column, event_time: Column)
         members = {member: row[member] for member in ("article_no", "article_title", "article_content")}
         return struct_of(**members, law_id="law_id")
 
-    data = struct_of(
-        *("law_id", "law_master_no", "article_count", "ministry_code"),
-        article_no="first_article_no",
-        articles=F.transform("rows", article),
-    )
+    data = struct_of("law_id", "law_master_no", "article_count", articles=F.transform("rows", article))
     key = article_key("law_master_no", "ministry_code", "first_article_no")
-    messages = _enveloped(described, ARTICLE_TOPIC, "ARTICLE_UPDATED", key, json_omitting_null(data, "ministry_code"))
-    return messages.drop("rows")
+    return _enveloped(described, ARTICLE_TOPIC, "ARTICLE_UPDATED", key, json_text(data)).drop("rows")
 
 
 def _enveloped(

@@ -123,7 +123,7 @@ class _Cuts:
 
     def with_range(self, frame: DataFrame) -> DataFrame:
         """Add ``_range``, the number of cuts at or before ``_place``, by a binary search of one step per bit."""
-        frame = frame.withColumn("_range", F.lit(0))
+        frame = with_computed(frame, "_range", F.lit(0))
         for bit in reversed(range(len(self).bit_length())):
             middles = self._constant(self._places[2**bit - 1 :: 2 ** (bit + 1)])
             passes = F.when(F.get(middles, "_range") <= F.col("_place"), 1).otherwise(0)

@@ -1,4 +1,8 @@
-"""The partition monitor: sizes, skew, health, lag and hot keys."""
+"""The partition monitor: sizes, skew, health, lag and hot keys.
+
+Each job looks at the table ``topic_log``, or at the live ``log`` if it is given one. The table
+``topic_partitions`` says which partitions exist, since empty ones leave no trace in the records.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -10,6 +14,7 @@ from lawloom.functions.nested import named, struct_of
 from lawloom.functions.text import labels_that_apply, or_default, render, translate_values, utf8_size
 from lawloom.operators.envelope import of_topics
 from lawloom.operators.keyed import top_per_key
+from lawloom.sources.topic_log import TopicLog
 from lawloom.sources.warehouse import Warehouse
 from lawloom.topics import (
     ARTICLE_TOPIC,
@@ -58,15 +63,15 @@ _MIGRATION_STEPS = (
 )
 
 
-def partition_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_metrics(spark: SparkSession, data_dir: str, *, log: TopicLog | None = None) -> DataFrame:
     """Offsets, record count and sizes of every partition that is declared or holds records.
 
     ``estimated_bytes`` is the guess from offsets alone, to compare with the real ``size_bytes``.
     """
     warehouse = Warehouse(spark, data_dir)
-    declared = warehouse.read("topic_partitions").select(*PARTITION, F.lit(True).alias("is_declared"))
+    declared = warehouse.read_or_empty("topic_partitions").select(*PARTITION, F.lit(True).alias("is_declared"))
     span = or_default(F.col("end_offset") - F.col("begin_offset"), 0)
-    return declared.join(_measured(warehouse.read("topic_log")), PARTITION, "full").select(
+    return declared.join(_measured(_records(warehouse, log)), PARTITION, "full").select(
         *PARTITION,
         *named(
             is_declared=or_default("is_declared", False),
@@ -82,18 +87,25 @@ def partition_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_skew_analysis(
-    spark: SparkSession, data_dir: str, *, topic: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topics: Sequence[str] | None = None,
+    out_dir: str | None = None,
+    log: TopicLog | None = None,
 ) -> DataFrame:
-    """Report how evenly one topic, or each topic, is spread over its declared partitions.
+    """Report how evenly the given topics, or all, are spread over their declared partitions.
 
     A partition is hot above 1.5 times the average size, and cold if it holds something but less
     than half the average.
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
-    return warehouse.report("topic_skew", _skew(warehouse, None if topic is None else [topic]))
+    return warehouse.report("topic_skew", _skew(warehouse, log, topics))
 
 
-def partition_health_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def partition_health_report(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, log: TopicLog | None = None
+) -> DataFrame:
     """Rate each data topic 'good', 'warning' or 'critical', recommend changes, and report the worst."""
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
     count, variance = F.col("total_partitions"), F.col("size_variance")
@@ -122,7 +134,7 @@ def partition_health_report(spark: SparkSession, data_dir: str, *, out_dir: str
         recommendations=F.when(F.size(advice) > 0, advice).otherwise(F.lit(["ok"])),
         health=verdict(is_critical, is_uneven),
     )
-    report = _skew(warehouse, DATA_TOPICS).agg(
+    report = _skew(warehouse, log, DATA_TOPICS).agg(
         *named(
             overall_health=verdict(F.bool_or(is_critical), F.bool_or(is_uneven)),
             topics=F.sort_array(F.collect_list(topic)),
@@ -134,7 +146,12 @@ def partition_health_report(spark: SparkSession, data_dir: str, *, out_dir: str
 
 
 def partition_rebalance_plan(
-    spark: SparkSession, data_dir: str, *, topic: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topics: Sequence[str] | None = None,
+    out_dir: str | None = None,
+    log: TopicLog | None = None,
 ) -> DataFrame:
     """Propose a partition count and key strategy per topic, taking its records as one day's volume.
 
@@ -142,7 +159,7 @@ def partition_rebalance_plan(
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
     recommended = partitions_needed(F.col("topic"), F.col("total_messages"))
-    proposal = _skew(warehouse, None if topic is None else [topic]).select(
+    proposal = _skew(warehouse, log, topics).select(
         "topic",
         *named(
             current_partitions="total_partitions",
@@ -157,20 +174,21 @@ def partition_rebalance_plan(
     return warehouse.report("rebalance_plan", planned).drop("migration_steps")
 
 
-def consumer_lag(spark: SparkSession, data_dir: str, *, topic: str | None = None) -> DataFrame:
+def consumer_lag(
+    spark: SparkSession, data_dir: str, *, topics: Sequence[str] | None = None, log: TopicLog | None = None
+) -> DataFrame:
     """How far each consumer group is behind in every declared partition, in offsets, records and age.
 
     A group that has never committed stands at the partition's first record.
     """
-    warehouse, topics = Warehouse(spark, data_dir), None if topic is None else [topic]
+    warehouse = Warehouse(spark, data_dir)
     declared = of_topics(warehouse.read("topic_partitions"), topics)
     measures = {"begin_offset": F.min("offset_no"), "end_offset": F.max("offset_no") + 1}
     for group in CONSUMER_GROUPS:
         is_pending = or_default(F.col("offset_no") >= F.col(f"committed_{group}"), True)
         measures[f"pending_{group}"] = F.count_if(is_pending)
         measures[f"oldest_{group}"] = F.min(F.when(is_pending, F.col("produced_at")))
-    log = of_topics(warehouse.read("topic_log"), topics)
-    backlog = log.join(declared, PARTITION).groupBy(*PARTITION).agg(*named(**measures))
+    backlog = _records(warehouse, log, topics).join(declared, PARTITION).groupBy(*PARTITION).agg(*named(**measures))
 
     def lag_of(group: str) -> Column:
         position = F.coalesce(f"committed_{group}", "begin_offset")
@@ -187,11 +205,11 @@ def consumer_lag(spark: SparkSession, data_dir: str, *, topic: str | None = None
     return declared.join(backlog, PARTITION, "left").select(F.inline(F.array(*map(lag_of, CONSUMER_GROUPS))))
 
 
-def hot_keys(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def hot_keys(spark: SparkSession, data_dir: str, *, limit: int = 10, log: TopicLog | None = None) -> DataFrame:
     """The keys with the most records in each topic, which explain its hot partitions."""
-    log = Warehouse(spark, data_dir).read("topic_log")
+    records = _records(Warehouse(spark, data_dir), log)
     keys = (
-        log.where(F.col("msg_key").isNotNull())
+        records.where(F.col("msg_key").isNotNull())
         .groupBy("topic", "msg_key")
         .agg(
             *named(
@@ -202,7 +220,7 @@ def hot_keys(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFram
         )
     )
     heaviest = top_per_key(keys, ["topic"], [F.desc("records"), "msg_key"], limit)
-    return heaviest.join(log.groupBy("topic").count(), "topic").select(
+    return heaviest.join(records.groupBy("topic").count(), "topic").select(
         "topic",
         "msg_key",
         "rank_no",
@@ -229,8 +247,12 @@ def partitions_needed(topic: Column, daily_messages: Column) -> Column:
     return F.least(F.greatest(needed, fewest), most)
 
 
-def _measured(log: DataFrame) -> DataFrame:
-    return log.groupBy(*PARTITION).agg(
+def _records(warehouse: Warehouse, log: TopicLog | None, topics: Sequence[str] | None = None) -> DataFrame:
+    return log.read(topics) if log else of_topics(warehouse.read("topic_log"), topics)
+
+
+def _measured(records: DataFrame) -> DataFrame:
+    return records.groupBy(*PARTITION).agg(
         *named(
             record_count=F.count("*"),
             size_bytes=F.sum(utf8_size("msg_value")),
@@ -241,10 +263,10 @@ def _measured(log: DataFrame) -> DataFrame:
     )
 
 
-def _skew(warehouse: Warehouse, topics: Sequence[str] | None) -> DataFrame:
+def _skew(warehouse: Warehouse, log: TopicLog | None, topics: Sequence[str] | None) -> DataFrame:
     """One row per declared topic. Hot and cold are decided in whole bytes, so the limits are exact."""
     declared = of_topics(warehouse.read("topic_partitions"), topics)
-    partitions = declared.join(_measured(of_topics(warehouse.read("topic_log"), topics)), PARTITION, "left")
+    partitions = declared.join(_measured(_records(warehouse, log, topics)), PARTITION, "left")
     size, records = or_default("size_bytes", 0), or_default("record_count", 0)
     per_topic = partitions.groupBy("topic").agg(
         *named(

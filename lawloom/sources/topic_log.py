@@ -32,6 +32,9 @@ MESSAGE_COLUMNS = ("topic", "msg_key", "msg_value", "send_order")
 class TopicLog(Protocol):
     """What the jobs need from a message log."""
 
+    def read(self, topics: Sequence[str] | None = None) -> DataFrame:
+        """The records that the topics, or all topics, hold now."""
+
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         """A stream of the topics' records, or of all records, from the earliest one."""
 
@@ -57,8 +60,8 @@ class FolderLog:
     path: str
     files_per_batch: int | None = None
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(TOPIC_LOG).parquet(self.path)
+    def read(self, topics: Sequence[str] | None = None) -> DataFrame:
+        return of_topics(self.spark.read.schema(TOPIC_LOG).parquet(self.path), topics)
 
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         return of_topics(stream_files(self.spark, self.path, TOPIC_LOG, self.files_per_batch), topics)
@@ -97,6 +100,9 @@ class KafkaLog:
     def sink_options(self) -> dict[str, str]:
         return self._client({"acks": "all", "enable.idempotence": "true", "compression.type": "lz4"})
 
+    def read(self, topics: Sequence[str] | None = None) -> DataFrame:
+        return from_kafka_rows(self.spark.read.format("kafka").options(**self.source_options(topics)).load())
+
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         return from_kafka_rows(self.spark.readStream.format("kafka").options(**self.source_options(topics)).load())
 

@@ -95,10 +95,11 @@ def topic_archive_stream(
 ) -> DataFrame:
     """Copy every record into ``archive``, in folders by topic and day, and summarise each folder.
 
-    The file sink's own commit log makes each record appear exactly once across restarts.
+    The file sink's own commit log makes each record appear exactly once across restarts. ``archive``
+    can be the data folder of the batch jobs on the log, which then read only the topics that they need.
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
-    folder = f"{warehouse.root}/archive"
+    folder = f"{warehouse.root}/archive/topic_log.parquet"
     records = (log or incoming_log(warehouse)).stream().withColumn("archive_date", F.col("produced_at").cast("date"))
     writer = records.writeStream.partitionBy("topic", "archive_date").trigger(availableNow=True)
     query = writer.start(folder, "parquet", checkpointLocation=f"{warehouse.root}/streams/archive/checkpoint")

@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 
 from lawloom.plans import partitions
 from lawloom.plans.key_strategies import key_strategy_compare
+from lawloom.sources.topic_log import FolderLog
 from lawloom.sources.warehouse import Warehouse
 from lawloom.topics import ARTICLE_TOPIC, CONTENT_TOPIC, LAW_TOPIC
-from tests.support import log_record, rows_of, values_of
+from tests.support import add_file, log_record, rows_of, values_of
 
 
 def sized_topics(sizes_by_topic):
@@ -22,7 +23,14 @@ def test_hot_and_cold_are_strict(spark, tables):
     analysis = partitions.topic_skew_analysis(spark, data_dir)
     expected = [("at", [], []), ("beyond", [0], [1]), ("idle", [1], [])]
     assert values_of(analysis, "topic", "hot_partitions", "cold_partitions") == expected
-    assert values_of(partitions.topic_skew_analysis(spark, data_dir, topic="at"), "topic") == ["at"]
+    assert values_of(partitions.topic_skew_analysis(spark, data_dir, topics=["at"]), "topic") == ["at"]
+
+
+def test_the_monitor_can_look_at_another_log(spark, tables, tmp_path):
+    add_file(str(tmp_path), "topic_log", [log_record("live", 7)])
+    log = FolderLog(spark, str(tmp_path / "topic_log.parquet"))
+    metrics = partitions.partition_metrics(spark, tables(**sized_topics({"stored": [5]})), log=log)
+    assert values_of(metrics, "topic", "is_declared", "record_count") == [("live", False, 1), ("stored", True, 0)]
 
 
 def test_uneven_sizes_raise_warnings_and_proposals(spark, tables, out_dir, monkeypatch):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from lawloom.plans.law_writes import law_rows_from_events
 from lawloom.plans.publishing import blue_green_switch
 from lawloom.schemas import LAW_TABLES
 from lawloom.sources.law_store import LawStore
@@ -12,7 +13,7 @@ from lawloom.sources.topic_log import FolderLog
 from lawloom.sources.warehouse import Warehouse
 from lawloom.streaming.consumer import consume
 from lawloom.streaming.document_changes import document_change_stream
-from lawloom.streaming.intake import event_dedup_stream
+from lawloom.streaming.intake import event_dedup_stream, topic_archive_stream
 from lawloom.streaming.standby import consume_to_standby
 from lawloom.topics import ARTICLE_TOPIC, CONTENT_TOPIC, DATA_TOPICS, LAW_TOPIC, NOTIFICATION_TOPIC, STATUS_TOPIC
 from tests.awkward import awkward_tables
@@ -52,6 +53,11 @@ def test_a_log_without_files_gives_an_empty_table(spark, tmp_path, out_dir):
     assert values_of(event_dedup_stream(spark, str(tmp_path), out_dir=out_dir), "event_id") == ["event-1"]
 
 
+def test_the_archive_serves_as_a_data_folder(spark, tables, out_dir):
+    topic_archive_stream(spark, tables(topic_log=[log_record(LAW_TOPIC, 1, {"law_id": "A"})]), out_dir=out_dir)
+    assert values_of(law_rows_from_events(spark, f"{out_dir}/archive"), "law_id") == ["A"]
+
+
 def test_late_first_copies_undo_what_their_resends_wrote(spark, tables, out_dir):
     def law(offset, law_id, name, **envelope):
         data = {"law_id": law_id, "law_name": name, "promulgation_date": name}
