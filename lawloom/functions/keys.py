@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lawloom.functions.text import ColumnLike, as_column, or_default
+from lawloom.functions.columns import ColumnLike, as_column, or_default
 from lawloom.functions.times import epoch_hour
 
 KEY_SPACE = 1_000_000

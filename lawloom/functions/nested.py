@@ -3,12 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lawloom.functions.text import ColumnLike, as_column
-
-
-def named(**values: ColumnLike) -> list[Column]:
-    """Columns under the given names, for ``select``, ``agg`` and ``struct``."""
-    return [as_column(value).alias(name) for name, value in values.items()]
+from lawloom.functions.columns import ColumnLike, named
 
 
 def struct_of(*fields: ColumnLike, **named_fields: ColumnLike) -> Column:

@@ -1,4 +1,4 @@
-"""Reading and labelling text values. Nothing is trimmed and only ASCII case is ever folded."""
+"""Reading, measuring and rendering text values. Nothing is trimmed and only ASCII case is ever folded."""
 
 import string
 from collections.abc import Mapping
@@ -6,12 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnLike = Column | str
-
-
-def as_column(value: ColumnLike) -> Column:
-    """The column itself, or the column with that name."""
-    return F.col(value) if isinstance(value, str) else value
+from lawloom.functions.columns import ColumnLike, as_column
 
 
 def non_empty(text: ColumnLike) -> Column:
@@ -56,23 +51,6 @@ def contains_text(text: ColumnLike, wanted: str) -> Column:
     return as_column(text).rlike(f"(?i){literal}")
 
 
-def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
-    """The labels whose condition is true, in the given order."""
-    slots = F.array(*(F.when(condition, label).otherwise("") for label, condition in conditions.items()))
-    return F.array_remove(slots, "")
-
-
-def translate_values(value: ColumnLike, table: Mapping, default: object = None) -> Column:
-    """Look a value up in a small constant table."""
-    matches = (F.when(as_column(value) == key, F.lit(result)) for key, result in table.items())
-    return F.coalesce(*matches, F.lit(default))
-
-
-def or_default(value: ColumnLike, default: object) -> Column:
-    """The value, or a constant in place of null."""
-    return F.coalesce(value, F.lit(default))
-
-
 def render(template: str, values: Mapping[str, ColumnLike]) -> Column:
     """Fill the ``{name}`` placeholders of a template from columns. Nulls are shown as ''."""
     parts = []

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lawloom.functions.text import ColumnLike, as_column
+from lawloom.functions.columns import ColumnLike, as_column
 
 _HOUR_MINUTE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _ISO_TIME = (

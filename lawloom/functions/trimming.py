@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lawloom.functions.text import ColumnLike, as_column
+from lawloom.functions.columns import ColumnLike, as_column
 
 # The metadata entries that travel with a message.
 ESSENTIAL_METADATA = ("language", "bill_number", "case_number", "notice_number", "effective_date")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lawloom.functions.nested import named
+from lawloom.functions.columns import named
 from lawloom.functions.text import non_empty
 from lawloom.operators.json_reader import with_json
 from lawloom.operators.keyed import last_per_key

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lawloom.functions.text import or_default
+from lawloom.functions.columns import or_default
 from lawloom.operators.frames import union_all
 from lawloom.sources.scratch import materialize
 

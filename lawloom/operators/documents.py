@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lawloom.functions.nested import named, struct_of
-from lawloom.functions.text import or_default
+from lawloom.functions.columns import named, or_default
+from lawloom.functions.nested import struct_of
 from lawloom.functions.times import time_literal
 from lawloom.operators.frames import conform, with_computed
 from lawloom.operators.json_reader import ANY_OBJECT, with_json

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lawloom.functions.nested import json_text, named, struct_of, with_json_member
-from lawloom.functions.text import ColumnLike, as_column, non_empty, or_default, whole_number
+from lawloom.functions.columns import ColumnLike, as_column, named, or_default
+from lawloom.functions.nested import json_text, struct_of, with_json_member
+from lawloom.functions.text import non_empty, whole_number
 from lawloom.functions.times import iso_text, iso_time
 from lawloom.operators.frames import with_computed
 from lawloom.operators.json_reader import with_json
@@ -21,7 +22,8 @@ from lawloom.operators.keyed import first_per_key
 from lawloom.schemas import record
 from lawloom.topics import EVENT_TYPES, LAW_TOPIC, MESSAGE_STATUSES
 
-POSITION = ("topic", "partition_no", "offset_no")
+PARTITION = ["topic", "partition_no"]
+POSITION = (*PARTITION, "offset_no")
 LOG_ORDER = ("produced_at", *POSITION)
 EVENT_ORDER = ("event_time", *LOG_ORDER)
 

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lawloom.functions.nested import named, struct_of
+from lawloom.functions.columns import named
+from lawloom.functions.nested import struct_of
 from lawloom.operators.frames import union_all
 from lawloom.operators.keyed import join_by_key
 from lawloom.sources.scratch import materialize, materialize_counting

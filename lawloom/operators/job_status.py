@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lawloom.functions.columns import named, translate_values
 from lawloom.functions.keys import stable_id
-from lawloom.functions.nested import json_text, named, struct_of
-from lawloom.functions.text import non_empty, translate_values, whole_number
+from lawloom.functions.nested import json_text, struct_of
+from lawloom.functions.text import non_empty, whole_number
 from lawloom.operators.envelope import LOG_ORDER, encode
 from lawloom.operators.frames import conform
 from lawloom.schemas import SYNC_STATUS, record

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType
 
+from lawloom.functions.columns import ColumnLike, as_column
 from lawloom.functions.nested import struct_of
-from lawloom.functions.text import ColumnLike, as_column
 from lawloom.operators.frames import with_computed
 from lawloom.schemas import TEXT, record
 

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lawloom.functions.text import ColumnLike
+from lawloom.functions.columns import ColumnLike
 
 
 def _one_per_key(

@@ -7,9 +7,10 @@ without a law id is keyed by its event id.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lawloom.functions.columns import named, or_default
 from lawloom.functions.keys import article_key, content_key, law_key, master_number, size_class
-from lawloom.functions.nested import json_omitting_null, json_text, named, struct_of
-from lawloom.functions.text import non_empty, or_default, positive_number, text_length, whole_number
+from lawloom.functions.nested import json_omitting_null, json_text, struct_of
+from lawloom.functions.text import non_empty, positive_number, text_length, whole_number
 from lawloom.functions.times import law_date
 from lawloom.operators.envelope import encode
 from lawloom.schemas import ARTICLE_NUMBERS
@@ -43,8 +44,15 @@ def law_messages(laws: DataFrame, event_id: Column, event_time: Column, correlat
         }
     )
     data = F.struct(
-        *("law_id", "law_master_no", "law_name", "enforcement_date", "promulgation_date"),
-        *("law_type", "ministry_name", "revision_type", "ministry_code"),
+        "law_id",
+        "law_master_no",
+        "law_name",
+        "enforcement_date",
+        "promulgation_date",
+        "law_type",
+        "ministry_name",
+        "revision_type",
+        "ministry_code",
     )
     key = law_key("law_id", "ministry_code", "event_time")
     return _enveloped(cleaned, LAW_TOPIC, "LAW_UPDATED", key, json_omitting_null(data, "ministry_code"), correlation_id)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lawloom.functions.nested import named
-from lawloom.functions.text import non_empty, or_default
+from lawloom.functions.columns import named, or_default
+from lawloom.functions.text import non_empty
 from lawloom.functions.times import time_literal
 from lawloom.operators.envelope import LOG_ORDER, events
 from lawloom.operators.frames import union_all

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lawloom.functions.text import ColumnLike, non_empty, or_default
+from lawloom.functions.columns import ColumnLike, or_default
+from lawloom.functions.text import non_empty
 from lawloom.operators.keyed import join_by_key, last_per_key
 
 

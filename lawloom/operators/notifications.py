@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from lawloom.functions.columns import translate_values
 from lawloom.functions.keys import notification_key, stable_id
 from lawloom.functions.nested import json_text, struct_of
-from lawloom.functions.text import ascii_upper, translate_values
+from lawloom.functions.text import ascii_upper
 from lawloom.operators.envelope import DEFAULT_EVENT_TYPE, POSITION, encode
 from lawloom.schemas import TEXT, record
 from lawloom.topics import NOTIFICATION_TOPIC

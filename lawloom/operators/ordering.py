@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lawloom.functions.nested import named, struct_of
-from lawloom.functions.text import ColumnLike, or_default
+from lawloom.functions.columns import ColumnLike, as_column, named, or_default, whole_quotient
+from lawloom.functions.nested import struct_of
 from lawloom.operators.frames import with_computed
 
 # Fewer rows than this are not worth cutting.
@@ -80,12 +80,12 @@ def highest_id(frame: DataFrame) -> int:
 
 def page_index(row_no: ColumnLike, page_size: int) -> Column:
     """The page, counted from 0, of a row that is numbered from 1."""
-    return F.call_function("div", F.try_subtract(row_no, F.lit(1)), F.lit(page_size))
+    return whole_quotient(as_column(row_no) - 1, page_size)
 
 
 def index_in_page(row_no: ColumnLike, page_size: int) -> Column:
     """The place within its page, counted from 0, of a row that is numbered from 1."""
-    return (F.try_subtract(row_no, F.lit(1)) % page_size).cast("int")
+    return ((as_column(row_no) - 1) % page_size).cast("int")
 
 
 def top_rows(frame: DataFrame, order: Sequence[ColumnLike], limit: int, offset: int = 0) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lawloom.functions.columns import or_default
 from lawloom.functions.nested import json_text, struct_of
-from lawloom.functions.text import or_default, text_length, utf8_size
+from lawloom.functions.text import text_length, utf8_size
 from lawloom.functions.trimming import cut_at_sentence, essential_metadata, leading_tags, shortened_articles
 from lawloom.schemas import SOURCE_DOCUMENTS
 

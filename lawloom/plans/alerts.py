@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
-from lawloom.functions.nested import named
-from lawloom.functions.text import ColumnLike, as_column, or_default, render, whole_number
+from lawloom.functions.columns import ColumnLike, as_column, named, or_default
+from lawloom.functions.measures import health_window, is_degraded
+from lawloom.functions.text import render, whole_number
 from lawloom.functions.times import exact_seconds
 from lawloom.operators.api_payloads import failed_calls
 from lawloom.operators.envelope import POSITION, events
 from lawloom.operators.frames import union_all
 from lawloom.operators.job_status import job_time
 from lawloom.operators.notifications import NOTIFICATION_PAYLOAD, notification_messages, notifications
-from lawloom.plans.messages import send_and_return
-from lawloom.plans.runs import health_window, is_degraded
-from lawloom.sources.topic_log import TopicLog
+from lawloom.sources.producer import send_and_return
+from lawloom.sources.topic_log import TopicLog, outgoing_log
 from lawloom.sources.warehouse import Warehouse
 from lawloom.topics import NOTIFICATION_TOPIC
 
@@ -117,8 +117,9 @@ def error_alert_events(
             )
         )
     )
-    columns = "origin origin_id job_name severity detail raised_at msg_key msg_value"
-    return send_and_return(warehouse, log, notification_messages(union_all([api, store, jobs])), columns, now)
+    columns = ["origin", "origin_id", "job_name", "severity", "detail", "raised_at", "msg_key", "msg_value"]
+    messages = notification_messages(union_all([api, store, jobs]))
+    return send_and_return(log or outgoing_log(warehouse), messages, columns, now)
 
 
 def alert_template_render(

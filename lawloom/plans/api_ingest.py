@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
 from lawloom.concurrency import map_concurrently
+from lawloom.functions.columns import labels_that_apply, named, or_default
 from lawloom.functions.keys import stable_id
-from lawloom.functions.nested import named, struct_of
-from lawloom.functions.text import labels_that_apply, non_empty, or_default, text_length
+from lawloom.functions.nested import struct_of
+from lawloom.functions.text import non_empty, text_length
 from lawloom.functions.times import law_date, time_literal
 from lawloom.operators.api_payloads import (
     ARTICLE_ENDPOINT,
@@ -49,29 +50,59 @@ _WATCHED_DATES = ("promulgation_date", "enforcement_date")
 
 def api_list_parse(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """One row per law in the list responses. Unreadable bodies are quarantined."""
-    columns = """
-        response_id item_index fetched_at law_id law_serial_no law_name_korean law_type_name ministry_name
-        ministry_code revision_type promulgation_date enforcement_date total_cnt
-    """
-    return _parsed_rows(Warehouse.for_job(spark, data_dir, out_dir), LIST_ENDPOINT, columns.split())
+    columns = [
+        "response_id",
+        "item_index",
+        "fetched_at",
+        "law_id",
+        "law_serial_no",
+        "law_name_korean",
+        "law_type_name",
+        "ministry_name",
+        "ministry_code",
+        "revision_type",
+        "promulgation_date",
+        "enforcement_date",
+        "total_cnt",
+    ]
+    return _parsed_rows(Warehouse.for_job(spark, data_dir, out_dir), LIST_ENDPOINT, columns)
 
 
 def api_content_parse(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """One row per response with a law's text. Unreadable bodies are quarantined."""
-    columns = """
-        response_id fetched_at law_id law_name_korean article_content law_type ministry_name revision_type
-        promulgation_date enforcement_date
-    """
-    return _parsed_rows(Warehouse.for_job(spark, data_dir, out_dir), CONTENT_ENDPOINT, columns.split())
+    columns = [
+        "response_id",
+        "fetched_at",
+        "law_id",
+        "law_name_korean",
+        "article_content",
+        "law_type",
+        "ministry_name",
+        "revision_type",
+        "promulgation_date",
+        "enforcement_date",
+    ]
+    return _parsed_rows(Warehouse.for_job(spark, data_dir, out_dir), CONTENT_ENDPOINT, columns)
 
 
 def api_article_parse(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """One row per article, paragraph, item or subitem in the responses. Unreadable bodies are quarantined."""
-    columns = """
-        response_id item_index fetched_at law_id article_no article_title article_content paragraph_no
-        paragraph_content item_no item_content subitem_no subitem_content
-    """
-    return _parsed_rows(Warehouse.for_job(spark, data_dir, out_dir), ARTICLE_ENDPOINT, columns.split())
+    columns = [
+        "response_id",
+        "item_index",
+        "fetched_at",
+        "law_id",
+        "article_no",
+        "article_title",
+        "article_content",
+        "paragraph_no",
+        "paragraph_content",
+        "item_no",
+        "item_content",
+        "subitem_no",
+        "subitem_content",
+    ]
+    return _parsed_rows(Warehouse.for_job(spark, data_dir, out_dir), ARTICLE_ENDPOINT, columns)
 
 
 def api_full_load(
@@ -193,7 +224,10 @@ def api_retry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     should_retry = (attempts < MAX_ATTEMPTS) & F.col("error_class").isin(*RETRYABLE_ERRORS)
     delay = F.least(FIRST_DELAY_SECONDS * F.pow(2, attempts), F.lit(MAX_DELAY_SECONDS)).cast("long")
     return failed_calls(Warehouse(spark, data_dir).read("api_responses")).select(
-        *("response_id", "endpoint", "request_law_id", "error_class"),
+        "response_id",
+        "endpoint",
+        "request_law_id",
+        "error_class",
         *named(
             attempts=attempts,
             should_retry=should_retry,

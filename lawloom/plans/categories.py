@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawloom.functions.nested import named
+from lawloom.functions.columns import named
 from lawloom.sources.warehouse import Warehouse
 
 # The model has one weight per category and word. These limits hold whatever the size of the corpus.

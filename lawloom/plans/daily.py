@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.clock import LAST_FULL_DAY
+from lawloom.functions.columns import named, or_default
 from lawloom.functions.keys import article_key, content_key, hourly_law_key, master_number, stable_id
-from lawloom.functions.nested import json_omitting_null, json_text, named, struct_of
-from lawloom.functions.text import non_empty, or_default, text_length
+from lawloom.functions.nested import json_omitting_null, json_text, struct_of
+from lawloom.functions.text import non_empty, text_length
 from lawloom.functions.times import time_literal
 from lawloom.operators.envelope import encode
 from lawloom.operators.sizing import fit_to_messages
@@ -45,8 +46,15 @@ def daily_produce_events(
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
     sent = _produce(warehouse, log or outgoing_log(warehouse), run_date, hooks)
     return sent.select(
-        *("feed_seq", "topic", "event_type", "event_id", "msg_key"),
-        *("law_id", "law_master_no", "content_size", "article_count"),
+        "feed_seq",
+        "topic",
+        "event_type",
+        "event_id",
+        "msg_key",
+        "law_id",
+        "law_master_no",
+        "content_size",
+        "article_count",
     )
 
 
@@ -69,22 +77,13 @@ def daily_load_and_publish(
     run = _run_name(run_date)
     end_of_day = datetime.combine(run_date + timedelta(days=1), time())
 
-    def remember(step: str, value: object) -> None:
-        with warehouse.transaction() as transaction:
-            transaction.notes[f"{run}/{step}"] = value
-
-    if warehouse.note(f"{run}/start") is None:
-        remember("start", [store.standby_env, warehouse.version])
-    standby, first_version = warehouse.note(f"{run}/start")
     if not warehouse.note(f"{run}/sent"):
         _produce(warehouse, log, run_date, hooks)
-    if warehouse.note(f"{run}/loaded") is None:
-        CopyLoader(store, standby, "daily").load(log, end_of_day)
-        remember("loaded", warehouse.version)
-    passed = switch_if_complete(store, run, end_of_day)
+    standby, version_before, version_after = _load_once(store, log, run, end_of_day)
+    # A later run may have published this copy already. Switching then would move readers off it.
+    passed = standby == store.active_env or switch_if_complete(store, run, end_of_day)
 
-    before = LawStore(warehouse.at(first_version)).row_counts()
-    after = LawStore(warehouse.at(warehouse.note(f"{run}/loaded"))).row_counts()
+    before, after = (LawStore(warehouse.at(version)).row_counts() for version in (version_before, version_after))
     return (
         before.select("table_name", *named(active_rows=other_env(standby), standby_rows_before=standby))
         .join(after.select("table_name", *named(standby_rows_after=standby)), "table_name")
@@ -176,3 +175,15 @@ def _produce(warehouse: Warehouse, log: TopicLog, run_date: date, hooks: Sequenc
         transaction.replace(f"quarantine/documents/{run_date}", set_aside)
         transaction.notes[f"{run}/sent"] = True
     return messages
+
+
+def _load_once(store: LawStore, log: TopicLog, run: str, now: datetime) -> tuple[str, int, int]:
+    """Load the standby, unless this run has. Returns the copy and the versions before and after."""
+    warehouse = store.warehouse
+    if warehouse.note(f"{run}/loaded") is None:
+        env = store.standby_env
+        version_before = warehouse.note(f"{run}/loading/{env}", warehouse.version)
+        warehouse.remember(f"{run}/loading/{env}", version_before)
+        CopyLoader(store, env, "daily").load(log, now)
+        warehouse.remember(f"{run}/loaded", [env, version_before, warehouse.version])
+    return tuple(warehouse.note(f"{run}/loaded"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from lawloom.clock import AS_OF
-from lawloom.functions.nested import json_entries, named
-from lawloom.functions.text import contains_text, or_default, translate_values
+from lawloom.functions.columns import named, or_default, translate_values
+from lawloom.functions.nested import json_entries
+from lawloom.functions.text import contains_text
 from lawloom.functions.times import iso_time, newest_first, time_literal
 from lawloom.operators.documents import with_tags
 from lawloom.operators.frames import union_all
@@ -46,6 +47,7 @@ class Search:
         return condition
 
 
+# The standing searches that run when none are given.
 SAVED_SEARCHES = (
     Search(text="QorvaNet"),
     Search(text="qorvanet", status="active", limit=20, offset=20),
@@ -61,7 +63,13 @@ def document_assemble(spark: SparkSession, data_dir: str, *, ids: Sequence[str]
         documents = documents.where(F.col("id").isin(list(ids)))
     tagged = with_tags(documents, warehouse.read("document_tags"))
     return with_json(tagged, "members", "metadata", MapType(TEXT, TEXT)).select(
-        *("id", "title", "content", "doc_type", "category", "source", "status"),
+        "id",
+        "title",
+        "content",
+        "doc_type",
+        "category",
+        "source",
+        "status",
         _published_at(),
         "tags",
         json_entries("members").alias("metadata"),
@@ -120,9 +128,14 @@ def processing_log_latest(
     wanted = logs if document_id is None else logs.where(F.col("document_id") == document_id)
     latest = top_per_key(wanted, ["document_id"], order, limit).join(overall, "id", "left")
     return with_json(latest, "detail", "details", record("title")).select(
-        *("id", "document_id", "rank_no"),
+        "id",
+        "document_id",
+        "rank_no",
         or_default("in_overall_top", False).alias("in_overall_top"),
-        *("action", "logged_at", "status", "error_message"),
+        "action",
+        "logged_at",
+        "status",
+        "error_message",
         F.col("detail.title").alias("detail_title"),
     )
 

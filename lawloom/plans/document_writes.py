@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
-from lawloom.functions.nested import json_text, named, struct_of
-from lawloom.functions.text import labels_that_apply, or_default, text_length
+from lawloom.functions.columns import labels_that_apply, named, or_default
+from lawloom.functions.nested import json_text, struct_of
+from lawloom.functions.text import text_length
 from lawloom.functions.times import time_literal
 from lawloom.operators.documents import (
     REQUIRED_FIELDS,

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
+from lawloom.functions.columns import named
 from lawloom.functions.keys import article_key, law_key, master_number, partition_of, sized_content_key
-from lawloom.functions.nested import named, struct_of
+from lawloom.functions.measures import distribution_score
+from lawloom.functions.nested import struct_of
 from lawloom.functions.text import non_empty, positive_number
 from lawloom.functions.times import time_literal
 from lawloom.operators.frames import union_all
-from lawloom.plans.partitions import distribution_score
 from lawloom.schemas import LAW_TABLES
 from lawloom.sources.law_store import LawStore
 from lawloom.sources.warehouse import Warehouse

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
-from lawloom.functions.nested import named, struct_of
-from lawloom.functions.text import contains_text, first_number, non_empty, or_default, translate_values
+from lawloom.functions.columns import named, or_default, translate_values
+from lawloom.functions.nested import struct_of
+from lawloom.functions.text import contains_text, first_number, non_empty
 from lawloom.functions.times import law_date, newest_first
 from lawloom.operators.job_status import last_incremental_sync
 from lawloom.operators.law_messages import READING_ORDER
@@ -18,6 +19,7 @@ from lawloom.schemas import ARTICLE_KEY, ARTICLE_NUMBERS
 from lawloom.sources.law_store import LawStore
 from lawloom.sources.scratch import materialize, materialize_counting
 
+# The standing search that runs when no text is given.
 DEFAULT_SEARCH_TEXT = "qorvanet"
 
 
@@ -148,7 +150,9 @@ def law_date_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = LawStore.open(spark, data_dir).all_rows("law_list").withColumns(dates)
     return rows.select(
-        *("env", "id", "law_id"),
+        "env",
+        "id",
+        "law_id",
         *dates,
         *named(
             promulgation_state=state("promulgation_date", "promulgated_on"),

@@ -28,8 +28,16 @@ def law_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None
     its first event.
     """
     return _merge(Warehouse.for_job(spark, data_dir, out_dir), LAW_FEED, now).select(
-        *("stored_id", "law_id", "law_name_korean", "law_abbr_name", "law_type_name", "ministry_name"),
-        *("enforcement_date", "promulgation_date", "updated_at", "action"),
+        "stored_id",
+        "law_id",
+        "law_name_korean",
+        "law_abbr_name",
+        "law_type_name",
+        "ministry_name",
+        "enforcement_date",
+        "promulgation_date",
+        "updated_at",
+        "action",
     )
 
 
@@ -38,8 +46,14 @@ def content_upsert(
 ) -> DataFrame:
     """Merge the content events into the standby texts, leaving one current text for each law sent."""
     return _merge(Warehouse.for_job(spark, data_dir, out_dir), CONTENT_FEED, now).select(
-        *("stored_id", "law_id", "law_name_korean", "article_content"),
-        *("enforcement_date", "promulgation_date", "updated_at", "action"),
+        "stored_id",
+        "law_id",
+        "law_name_korean",
+        "article_content",
+        "enforcement_date",
+        "promulgation_date",
+        "updated_at",
+        "action",
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
-from lawloom.functions.nested import named
-from lawloom.functions.text import labels_that_apply, non_empty, or_default, whole_number
+from lawloom.functions.columns import labels_that_apply, named, or_default
+from lawloom.functions.text import non_empty, whole_number
 from lawloom.functions.times import newest_first, seconds_between, time_literal
 from lawloom.operators.envelope import events
 from lawloom.operators.frames import union_all
@@ -71,7 +71,11 @@ def job_ledger_merge(
         transaction.replace("batch_jobs", merged.where(is_accepted).drop("action"))
         transaction.replace("quarantine/status_events", unnamed.unionByName(untyped))
     return merged.where(is_accepted).select(
-        *("job_id", "job_type", "status", "start_time", "end_time"),
+        "job_id",
+        "job_type",
+        "status",
+        "start_time",
+        "end_time",
         *(whole_number(counter).alias(counter) for counter in ("processed_laws", "error_count")),
         "action",
     )
@@ -97,7 +101,9 @@ def job_metrics(spark: SparkSession, data_dir: str, *, job_ids: Sequence[str] |
         "bad_counter": F.greatest(*unreadable),
     }
     return jobs.select(
-        *("job_id", "job_type", "status"),
+        "job_id",
+        "job_type",
+        "status",
         *named(
             duration_seconds=seconds_between("start_time", "end_time"),
             is_completed=F.col("status").isin(*FINAL_STATUSES),

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawloom.functions.nested import named
-from lawloom.functions.text import non_empty, or_default
+from lawloom.functions.columns import named, or_default
+from lawloom.functions.text import non_empty
 from lawloom.functions.times import seconds_between
 from lawloom.operators.envelope import EVENT_ORDER, LAW_ID_ONLY, LOG_ORDER, events
 from lawloom.operators.frames import union_all

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
+from lawloom.functions.columns import named, or_default, translate_values
 from lawloom.functions.keys import partition_of
-from lawloom.functions.nested import named
-from lawloom.functions.text import or_default, translate_values, utf8_size
+from lawloom.functions.text import utf8_size
 from lawloom.functions.times import exact_seconds, time_literal
-from lawloom.operators.envelope import POSITION, of_topics
+from lawloom.operators.envelope import PARTITION, POSITION, of_topics
 from lawloom.operators.ordering import with_row_number
-from lawloom.plans.partitions import PARTITION
 from lawloom.sources.warehouse import CountMismatchError, Warehouse
 from lawloom.topics import DATA_TOPICS, PARTITION_COUNTS, SUCCESSOR_SUFFIX
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
+from lawloom.functions.columns import named, translate_values
 from lawloom.functions.keys import stable_id
-from lawloom.functions.nested import named, struct_of
-from lawloom.functions.text import non_empty, translate_values, whole_number
+from lawloom.functions.nested import struct_of
+from lawloom.functions.text import non_empty, whole_number
 from lawloom.functions.times import time_literal
 from lawloom.operators.envelope import LOG_ORDER, POSITION, dead_letters, encode, sound_records
 from lawloom.operators.job_status import FINAL_STATUSES, job_time, status_messages
@@ -26,20 +27,37 @@ from lawloom.operators.laws import with_article_count
 from lawloom.operators.ordering import page_index, with_row_number
 from lawloom.schemas import record
 from lawloom.sources.law_store import LawStore
+from lawloom.sources.producer import send_and_return
 from lawloom.sources.scratch import materialize
-from lawloom.sources.topic_log import MESSAGE_COLUMNS, TopicLog, outgoing_log
+from lawloom.sources.topic_log import TopicLog, outgoing_log
 from lawloom.sources.warehouse import Warehouse
 from lawloom.topics import BATCH_COMPLETED, BATCH_FAILED, BATCH_STARTED
 
-_ARTICLE_MESSAGE = "law_master_no article_count article_nos first_article_no ministry_code msg_key msg_value"
+_ARTICLE_MESSAGE = [
+    "law_master_no",
+    "article_count",
+    "article_nos",
+    "first_article_no",
+    "ministry_code",
+    "msg_key",
+    "msg_value",
+]
 
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound record of the log as typed envelope columns, with defaults for absent members."""
     return sound_records(Warehouse(spark, data_dir).read("topic_log")).select(
         *POSITION,
-        *("event_id", "event_type", "event_time", "source", "version", "correlation_id", "causation_id"),
-        *("message_status", "retry_count", "max_retries"),
+        "event_id",
+        "event_type",
+        "event_time",
+        "source",
+        "version",
+        "correlation_id",
+        "causation_id",
+        "message_status",
+        "retry_count",
+        "max_retries",
         *named(has_data=F.col("data").isNotNull(), law_id="data.law_id"),
     )
 
@@ -56,10 +74,19 @@ def law_event_build(
     store = LawStore(Warehouse.for_job(spark, data_dir, out_dir))
     laws = store.active("law_list").where(non_empty("law_id")).withColumn("send_order", F.col("id"))
     messages = law_messages(laws, stable_id("id", "updated_at", *LAW_MESSAGE_INPUT), _changed_at(now))
-    columns = """
-        id law_id law_master_no law_name enforcement_date promulgation_date ministry_code event_time msg_key msg_value
-    """
-    return send_and_return(store.warehouse, log, messages, columns, now)
+    columns = [
+        "id",
+        "law_id",
+        "law_master_no",
+        "law_name",
+        "enforcement_date",
+        "promulgation_date",
+        "ministry_code",
+        "event_time",
+        "msg_key",
+        "msg_value",
+    ]
+    return send_and_return(log or outgoing_log(store.warehouse), messages, columns, now)
 
 
 def content_event_build(
@@ -76,8 +103,8 @@ def content_event_build(
     counted = with_article_count(texts, store.active("law_articles"))
     event_id = stable_id("id", "updated_at", "law_id", "article_count", F.xxhash64("article_content"))
     messages = content_messages(counted, event_id, _changed_at(now))
-    columns = "id law_id content_size size_class article_count msg_key msg_value"
-    return send_and_return(store.warehouse, log, messages, columns, now)
+    columns = ["id", "law_id", "content_size", "size_class", "article_count", "msg_key", "msg_value"]
+    return send_and_return(log or outgoing_log(store.warehouse), messages, columns, now)
 
 
 def article_event_build(
@@ -95,7 +122,7 @@ def article_event_build(
     store = LawStore(Warehouse.for_job(spark, data_dir, out_dir))
     gathered = gather_articles(store.active("law_articles").where(non_empty("law_id")))
     messages = article_messages(gathered, _articles_id(), _changed_at(now)).withColumn("send_order", F.col("law_id"))
-    return send_and_return(store.warehouse, log, messages, f"law_id {_ARTICLE_MESSAGE}", now)
+    return send_and_return(log or outgoing_log(store.warehouse), messages, ["law_id", *_ARTICLE_MESSAGE], now)
 
 
 def article_event_parts(
@@ -117,7 +144,8 @@ def article_event_parts(
     gathered = gather_articles(numbered.withColumn("part_no", page_index("row_no", rows_per_message)), "part_no")
     messages = article_messages(gathered, _articles_id(), _changed_at(now))
     ordered = messages.withColumn("send_order", F.struct("law_id", "part_no"))
-    return send_and_return(store.warehouse, log, ordered, f"law_id part_no {_ARTICLE_MESSAGE}", now)
+    columns = ["law_id", "part_no", *_ARTICLE_MESSAGE]
+    return send_and_return(log or outgoing_log(store.warehouse), ordered, columns, now)
 
 
 def batch_status_event_build(
@@ -140,8 +168,16 @@ def batch_status_event_build(
     )
     begun = warehouse.read("batch_jobs").where(F.col("status").isin("RUNNING", *FINAL_STATUSES))
     statuses = begun.select("job_id", "job_type", F.inline(F.array(start, end))).where(F.col("event_type").isNotNull())
-    columns = "job_id event_type job_type event_time processed_count error_count msg_value"
-    return send_and_return(warehouse, log, status_messages(statuses), columns, now)
+    columns = [
+        "job_id",
+        "event_type",
+        "job_type",
+        "event_time",
+        "processed_count",
+        "error_count",
+        "msg_value",
+    ]
+    return send_and_return(log or outgoing_log(warehouse), status_messages(statuses), columns, now)
 
 
 def message_retry_transition(
@@ -175,15 +211,6 @@ def message_retry_transition(
     return decided.select("event_id", "topic", "retry_count", "max_retries", *decisions)
 
 
-def send_and_return(
-    warehouse: Warehouse, log: TopicLog | None, messages: DataFrame, columns: str, now: datetime
-) -> DataFrame:
-    """Build the messages once, send them, and return the space-separated ``columns`` of what was sent."""
-    built = materialize(messages.select(*dict.fromkeys([*columns.split(), *MESSAGE_COLUMNS])))
-    (log or outgoing_log(warehouse)).send(built, now)
-    return built.select(*columns.split())
-
-
 def _changed_at(now: datetime) -> Column:
     return F.coalesce("updated_at", time_literal(now))
 

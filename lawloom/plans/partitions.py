@@ -10,9 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawloom.functions.nested import named, struct_of
-from lawloom.functions.text import labels_that_apply, or_default, render, translate_values, utf8_size
-from lawloom.operators.envelope import of_topics
+from lawloom.functions.columns import labels_that_apply, named, or_default, translate_values
+from lawloom.functions.measures import distribution_score
+from lawloom.functions.nested import struct_of
+from lawloom.functions.text import render, utf8_size
+from lawloom.operators.envelope import PARTITION, of_topics
 from lawloom.operators.keyed import top_per_key
 from lawloom.sources.topic_log import TopicLog
 from lawloom.sources.warehouse import Warehouse
@@ -26,7 +28,6 @@ from lawloom.topics import (
     SUCCESSOR_SUFFIX,
 )
 
-PARTITION = ["topic", "partition_no"]
 CONSUMER_GROUPS = ("blue", "green")
 BYTES_PER_MB = 1_048_576
 GUESSED_RECORD_BYTES = 1024
@@ -231,12 +232,6 @@ def hot_keys(spark: SparkSession, data_dir: str, *, limit: int = 10, log: TopicL
     )
 
 
-def distribution_score(count_variance: Column, total: Column) -> Column:
-    """100 for an even spread or no messages, down to 0 for the most uneven one."""
-    score = 100 - F.try_divide(400 * count_variance, F.pow(total, 2))
-    return F.greatest(or_default(score, 100.0), F.lit(0.0))
-
-
 def partitions_needed(topic: Column, daily_messages: Column) -> Column:
     """The partitions that a topic needs for a day's volume, within its allowed range."""
     rate, fewest, most = (

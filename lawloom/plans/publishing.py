@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from lawloom.clock import AS_OF
-from lawloom.functions.nested import named, struct_of
-from lawloom.functions.text import or_default, text_length
+from lawloom.functions.columns import named, or_default
+from lawloom.functions.nested import struct_of
+from lawloom.functions.text import text_length
 from lawloom.operators.frames import empty_frame, literal_rows, union_all
 from lawloom.schemas import LAW_TABLES, TABLES, record
 from lawloom.sources.law_store import BLUE, POINTER, LawStore, copy_name
@@ -141,7 +142,12 @@ def standby_full_sync(spark: SparkSession, data_dir: str, *, out_dir: str | None
         text = F.col("article_content") if "article_content" in TABLES[table].names else F.lit(None)
         return store.copy(table, standby).select(
             F.lit(table).alias("table_name"),
-            *("id", "env", "law_id", "law_name_korean", "enforcement_date", "updated_at"),
+            "id",
+            "env",
+            "law_id",
+            "law_name_korean",
+            "enforcement_date",
+            "updated_at",
             text_length(text).alias("content_length"),
         )
 

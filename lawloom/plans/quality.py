@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
-from lawloom.functions.nested import named, struct_of
-from lawloom.functions.text import ColumnLike, labels_that_apply, non_empty, or_default
+from lawloom.functions.columns import ColumnLike, labels_that_apply, named, or_default
+from lawloom.functions.nested import struct_of
+from lawloom.functions.text import non_empty
 from lawloom.functions.times import law_date, seconds_between, time_literal
 from lawloom.operators.envelope import LOG_ORDER, events
 from lawloom.operators.frames import union_all

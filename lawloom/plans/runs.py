@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lawloom.functions.nested import named, struct_of
-from lawloom.functions.text import labels_that_apply, non_empty, or_default, render, utf8_size, whole_number
+from lawloom.functions.columns import labels_that_apply, named, or_default
+from lawloom.functions.measures import health_window, is_degraded
+from lawloom.functions.nested import struct_of
+from lawloom.functions.text import non_empty, render, utf8_size, whole_number
 from lawloom.functions.times import seconds_between
 from lawloom.operators.envelope import EVENT_ORDER, LOG_ORDER, POSITION, decode, events, sound_records
 from lawloom.operators.keyed import first_per_key, top_per_key
@@ -24,8 +26,6 @@ from lawloom.topics import (
     STATUS_TOPIC,
 )
 
-HEALTH_WINDOW = "30 minutes"
-TOLERATED_FAILURE_PERCENT = 10
 SHOWN_WARNINGS = 5
 
 _SUMMARY = """\
@@ -34,16 +34,6 @@ Laws: {new_laws} new, {updated_laws} updated
 Articles: {new_articles} new, {updated_articles} updated{warnings}"""
 
 
-def is_degraded(failures: Column, total: Column) -> Column:
-    """Whether more than the tolerated share failed, in exact arithmetic."""
-    return failures * 100 > total * TOLERATED_FAILURE_PERCENT
-
-
-def health_window(time: str) -> Column:
-    """The start of the half hour in which a time lies."""
-    return F.window(time, HEALTH_WINDOW)["start"].alias("window_start")
-
-
 def produce_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The producer's counters for every run: messages, failures, bytes, throughput and health."""
     records = sound_records(Warehouse(spark, data_dir).read("topic_log")).where(F.col("correlation_id").isNotNull())

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawloom.functions.nested import named, sorted_entries
-from lawloom.functions.text import or_default
+from lawloom.functions.columns import named, or_default, whole_quotient
+from lawloom.functions.nested import sorted_entries
 from lawloom.operators.sizing import (
     CONTENT_LIMIT,
     SAFE_BYTES,
@@ -72,4 +72,4 @@ def message_size_savings(spark: SparkSession, data_dir: str, *, safe_bytes: int
 
 
 def _whole_average(total: Column, count: Column) -> Column:
-    return F.when(count > 0, F.call_function("div", total, count)).otherwise(0)
+    return F.when(count > 0, whole_quotient(total, count)).otherwise(0)

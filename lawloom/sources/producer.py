@@ -1,4 +1,4 @@
-"""Sending a job's messages between the batch status events that frame them."""
+"""Sending a job's messages, by themselves or between the batch status events that frame them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from lawloom.operators.frames import literal_rows
 from lawloom.operators.job_status import status_messages
 from lawloom.schemas import LONG, TIME, record
-from lawloom.sources.topic_log import TopicLog
+from lawloom.sources.scratch import materialize
+from lawloom.sources.topic_log import MESSAGE_COLUMNS, TopicLog
 from lawloom.topics import BATCH_COMPLETED, BATCH_FAILED, BATCH_STARTED
 
 _STATUS = record("job_id job_type event_type", event_time=TIME, processed_count=LONG, error_count=LONG)
@@ -68,3 +69,10 @@ class BatchProducer:
         }
         rows = literal_rows(messages.sparkSession, [status], _STATUS)
         self.log.send(status_messages(rows, self.correlation_id), self.now)
+
+
+def send_and_return(log: TopicLog, messages: DataFrame, columns: Sequence[str], now: datetime) -> DataFrame:
+    """Build the messages once, send them without status events, and return ``columns`` of what was sent."""
+    built = materialize(messages.select(*dict.fromkeys([*columns, *MESSAGE_COLUMNS])))
+    log.send(built, now)
+    return built.select(*columns)

@@ -11,15 +11,14 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lawloom.functions.columns import named, or_default, translate_values
 from lawloom.functions.keys import partition_of
-from lawloom.functions.nested import named
-from lawloom.functions.text import or_default, translate_values
 from lawloom.functions.times import time_literal
-from lawloom.operators.envelope import of_topics
+from lawloom.operators.envelope import PARTITION, of_topics
 from lawloom.operators.ordering import with_row_number
 from lawloom.schemas import TOPIC_LOG
 from lawloom.sources.files import SharedPath
@@ -67,20 +66,25 @@ class FolderLog:
         return of_topics(stream_files(self.spark, self.path, TOPIC_LOG, self.files_per_batch), topics)
 
     def send(self, messages: DataFrame, now: datetime) -> int:
-        partition = ["topic", "partition_no"]
+        """Append the messages, each to its key's partition under the next free offset."""
         partition_count = translate_values("topic", PARTITION_COUNTS, DEFAULT_PARTITION_COUNT)
         placed = messages.select(*MESSAGE_COLUMNS, partition_of("msg_key", partition_count).alias("partition_no"))
-        records = with_row_number(placed, "row_no", ["send_order"], partition)
-        last_offset = F.lit(-1)
-        if SharedPath(self.spark, self.path).exists():
-            ends = self.read().groupBy(*partition).agg(F.max("offset_no").alias("last_offset"))
-            by_partition = F.map_from_entries(F.collect_list(F.struct(F.struct(*partition), "last_offset")))
-            last_offset = or_default(F.try_element_at(ends.agg(by_partition).scalar(), F.struct(*partition)), -1)
-        records = records.withColumns({"offset_no": last_offset + F.col("row_no"), "produced_at": time_literal(now)})
+        records = with_row_number(placed, "row_no", ["send_order"], PARTITION).withColumns(
+            {"offset_no": self._last_offset() + F.col("row_no"), "produced_at": time_literal(now)}
+        )
         sent = Observation()
         records.select(*TOPIC_LOG.names).observe(sent, F.count("*").alias("rows")).write.parquet(self.path, "append")
         return sent.get["rows"]
 
+    def _last_offset(self) -> Column:
+        """The highest offset in a row's partition, or -1, from a map with one entry per partition."""
+        if not SharedPath(self.spark, self.path).exists():
+            return F.lit(-1)
+        partition = F.struct(*PARTITION)
+        ends = self.read().groupBy(*PARTITION).agg(F.max("offset_no").alias("last_offset"))
+        by_partition = ends.agg(F.map_from_entries(F.collect_list(F.struct(partition, "last_offset")))).scalar()
+        return or_default(F.try_element_at(by_partition, partition), -1)
+
 
 @dataclass(frozen=True)
 class KafkaLog:

@@ -78,6 +78,10 @@ class Warehouse:
         """The warehouse as it was after an earlier commit; 0 is before the first."""
         return Warehouse(self.spark, self.root, self._base and self._base.root, version)
 
+    def written_tables(self) -> list[str]:
+        """The names of the tables that jobs have committed to this folder."""
+        return sorted(self._tables)
+
     def has(self, name: str) -> bool:
         return self._find(name) is not None
 
@@ -102,6 +106,10 @@ class Warehouse:
         """A small value that was committed together with tables, such as a job's progress."""
         return self._notes.get(key, default)
 
+    def remember(self, key: str, value: Any) -> None:
+        """Commit a note by itself."""
+        self._commit(self._tables, self._notes | {key: value})
+
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Commit the block's writes together, or none of them if the block or a write fails."""

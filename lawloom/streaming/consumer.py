@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
-from lawloom.functions.nested import named, struct_of
-from lawloom.functions.text import or_default
-from lawloom.operators.envelope import POSITION, decode, payload_defect
+from lawloom.functions.columns import named, or_default
+from lawloom.functions.nested import struct_of
+from lawloom.operators.envelope import PARTITION, POSITION, decode, payload_defect
 from lawloom.operators.frames import union_all
 from lawloom.operators.job_status import STATUS_PAYLOAD, status_changes
 from lawloom.operators.law_upserts import article_writes, content_writes, law_writes
@@ -38,7 +38,6 @@ HANDLERS = {
     NOTIFICATION_TOPIC: ("alerts", outbox_rows),
 }
 _PAYLOAD = combined(DATA_PAYLOAD, STATUS_PAYLOAD, NOTIFICATION_PAYLOAD)
-_PARTITION = ("topic", "partition_no")
 
 
 class _ConsumerRun:
@@ -105,9 +104,9 @@ def _counters(records: DataFrame, admission: Admission) -> DataFrame:
     kinds = ("processed", "unknown", "failed")
 
     def tallied(events: DataFrame, weight: int) -> DataFrame:
-        return events.select(*_PARTITION, *(F.when(outcome == kind, weight).alias(f"{kind}_count") for kind in kinds))
+        return events.select(*PARTITION, *(F.when(outcome == kind, weight).alias(f"{kind}_count") for kind in kinds))
 
-    read = records.select(*_PARTITION, *named(records=F.lit(1), next_offset=F.col("offset_no") + 1))
+    read = records.select(*PARTITION, *named(records=F.lit(1), next_offset=F.col("offset_no") + 1))
     return _summed(union_all([read, tallied(admission.new, 1), tallied(admission.withdrawn, -1)]))
 
 
@@ -115,7 +114,7 @@ def _summed(counters: DataFrame) -> DataFrame:
     records, processed, unknown, failed = (
         or_default(F.sum(name), 0) for name in ("records", "processed_count", "unknown_count", "failed_count")
     )
-    return counters.groupBy(*_PARTITION).agg(
+    return counters.groupBy(*PARTITION).agg(
         *named(
             records=records,
             processed_count=processed,
@@ -143,7 +142,8 @@ def consume(
 
     ``max_messages`` is exact. After ``max_seconds`` no further batch is begun. Each topic's events go
     to its handler's table, failures to the dead letters, and each run's counters to ``counters``.
-    Returns the group's counters over all its runs, per partition.
+    A group should keep its ``topics``, since it never goes back to records that it has passed. Returns
+    the group's counters over all its runs, per partition.
     """
     job = StreamJob(Warehouse.for_job(spark, data_dir, out_dir), f"consumer-{group_id}")
     run = _ConsumerRun(job, group_id, max_messages, max_seconds, now)

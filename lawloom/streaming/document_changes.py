@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
-from lawloom.functions.nested import named
+from lawloom.functions.columns import named
 from lawloom.operators.documents import (
     applied_entries,
     audit_rows,

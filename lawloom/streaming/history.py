@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lawloom.functions.text import ColumnLike, as_column
+from lawloom.functions.columns import ColumnLike, as_column
 from lawloom.operators.envelope import LOG_ORDER, POSITION, without_resends
 from lawloom.sources.scratch import materialize, materialize_counting
 from lawloom.sources.warehouse import Transaction

@@ -6,17 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
-from lawloom.functions.nested import named
-from lawloom.functions.text import or_default, utf8_size
+from lawloom.functions.columns import named, or_default
+from lawloom.functions.text import utf8_size
 from lawloom.functions.times import time_literal
-from lawloom.operators.envelope import (
-    EVENT_ORDER,
-    POSITION,
-    dead_letters,
-    decode,
-    payload_defect,
-    sound_records,
-)
+from lawloom.operators.envelope import EVENT_ORDER, POSITION, dead_letters, decode, payload_defect, sound_records
 from lawloom.schemas import DATE, TOPIC_LOG, combined, record
 from lawloom.sources.topic_log import TopicLog, incoming_log
 from lawloom.sources.warehouse import Transaction, Warehouse

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
 from lawloom.concurrency import map_concurrently
-from lawloom.functions.nested import named
+from lawloom.functions.columns import named
 from lawloom.operators.envelope import decode, payload_defect
 from lawloom.operators.frames import union_all
 from lawloom.operators.keyed import having_keys, join_by_key, lacking_keys

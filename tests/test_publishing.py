@@ -115,6 +115,12 @@ def test_a_failed_gate_keeps_readers_on_the_old_copy(spark, tables, out_dir):
     assert set(values_of(outcome, "gate_passed", "serving_env")) == {(False, "BLUE")}
     assert LawStore.open(spark, out_dir).setting("SYNC_STATUS") == "FAILED"
 
+    # Once an operator has repaired and published that copy, retrying the day must not leave it again.
+    standby_full_sync(spark, data_dir, out_dir=out_dir)
+    blue_green_switch(spark, data_dir, out_dir=out_dir)
+    daily.daily_load_and_publish(spark, data_dir, out_dir=out_dir)
+    assert LawStore.open(spark, out_dir).active_env == "GREEN"
+
 
 class Recorder(SendHook):
     def __init__(self):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lawloom.plans.table_upkeep import consolidate_tables
 from lawloom.sources import scratch
 from lawloom.sources.warehouse import ConcurrentCommitError, MissingTableError, Warehouse
 from tests.support import values_of
@@ -36,6 +37,18 @@ def test_every_earlier_version_stays_readable(spark, out_dir):
     assert not warehouse.at(0).has("numbers")
 
 
+def test_consolidation_merges_folders_and_keeps_rows(spark, out_dir):
+    for number in range(3):
+        with Warehouse(spark, out_dir).transaction() as transaction:
+            transaction.append("numbers", spark.range(number, number + 1, numPartitions=1))
+            transaction.replace("latest", spark.range(1, numPartitions=1))
+    merged = consolidate_tables(spark, out_dir, max_folders=2)
+    assert values_of(merged, "table_name", "former_folders") == [("numbers", 3)]
+    warehouse = Warehouse(spark, out_dir)
+    assert len(warehouse.folders("numbers")) == 1
+    assert values_of(warehouse.read("numbers"), "id") == [0, 1, 2]
+
+
 def test_the_second_of_two_writers_is_refused(spark, out_dir):
     first, second = Warehouse(spark, out_dir), Warehouse(spark, out_dir)
     first.save("numbers", spark.range(1))
