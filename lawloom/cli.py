@@ -7,6 +7,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Mapping, Sequence
@@ -106,6 +107,8 @@ def open_log(spark: SparkSession, address: str, per_batch: int | None = None) ->
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser(datetime.now(UTC).replace(tzinfo=None, microsecond=0)).parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("lawloom").setLevel(logging.INFO)
     try:
         run(build_session(), **vars(options))
     except FileNotFoundError as error:

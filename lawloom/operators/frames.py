@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from lawloom.functions.nested import struct_of
 
@@ -36,7 +36,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], sche
         values = {name: value.isoformat() if isinstance(value, date) else value for name, value in row.items()}
         return struct_of(**{field.name: F.lit(values.get(field.name)).cast(field.dataType) for field in schema})
 
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*map(as_struct, rows))))
+    structs = F.array(*map(as_struct, rows)).cast(ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(structs))
 
 
 def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:

@@ -1,4 +1,6 @@
-"""The alerts for failures in DuckDB SQL, without ``msg_value``."""
+"""Which alerts are raised, in DuckDB SQL, without their message texts."""
+
+from lawloom.shared_sql import NOTIFICATION_TOPIC, log_terms
 
 ERROR_ALERT_FIELDS = """
 SELECT *, CASE severity WHEN 'error' THEN '0' ELSE '1' END AS msg_key FROM (
@@ -14,3 +16,20 @@ SELECT *, CASE severity WHEN 'error' THEN '0' ELSE '1' END AS msg_key FROM (
     FROM batch_jobs WHERE status = 'FAILED'
 )
 """
+
+RENDERED_ALERT_FIELDS = f"""
+WITH {log_terms(NOTIFICATION_TOPIC)},
+calls AS (SELECT DISTINCT *, time_bucket(INTERVAL 30 MINUTE, fetched_at) AS half_hour FROM api_responses)
+SELECT 'error_alert' AS template, response_id::VARCHAR AS origin_id, 'ERROR' AS level, fetched_at AS raised_at
+FROM calls WHERE error_class IS NOT NULL
+UNION ALL
+SELECT 'batch_success', job_id, 'INFO', coalesce(end_time, start_time) FROM batch_jobs WHERE status = 'SUCCESS'
+UNION ALL
+SELECT 'batch_failure', job_id, 'ERROR', coalesce(end_time, start_time) FROM batch_jobs WHERE status = 'FAILED'
+UNION ALL
+SELECT 'critical_alert', concat_ws(':', topic, partition_no, offset_no), 'CRITICAL', event_time
+FROM events WHERE translate(payload->>'severity', 'CRITAL', 'crital') = 'critical'
+UNION ALL
+SELECT 'api_health_warning', endpoint || '@' || half_hour, 'WARNING', half_hour
+FROM calls GROUP BY endpoint, half_hour HAVING count(error_class) > 0.1 * count(*)
+"""

@@ -1,5 +1,6 @@
 """Publishing the law store: checking the standby copy, and moving readers between the two copies."""
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -16,6 +17,8 @@ from lawloom.schemas import LAW_TABLES, TABLES, record
 from lawloom.sources.law_store import BLUE, POINTER, LawStore, copy_name
 from lawloom.sources.warehouse import CountMismatchError, Warehouse
 
+logger = logging.getLogger(__name__)
+
 COMPLETE_PERCENT = 95
 
 _STORE_TABLES = (*LAW_TABLES, "batch_jobs", "sync_status", "legal_documents", "document_tags", "processing_logs")
@@ -57,6 +60,7 @@ def switch_if_complete(store: LawStore, request_id: str, now: datetime) -> bool:
     finally:
         if not switched:
             commit(_REFUSED)
+            logger.warning("Readers stay on %s: %s could not be shown to be complete", active, standby)
     return switched
 
 

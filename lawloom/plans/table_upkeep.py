@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lawloom.operators.frames import literal_rows
 from lawloom.schemas import LONG, record
 from lawloom.sources.warehouse import Warehouse
 
@@ -18,4 +19,5 @@ def consolidate_tables(spark: SparkSession, data_dir: str, *, max_folders: int =
     with warehouse.transaction() as transaction:
         for name in scattered:
             transaction.replace(name, warehouse.read(name))
-    return spark.createDataFrame(list(scattered.items()), record("table_name", former_folders=LONG))
+    rewritten = [{"table_name": name, "former_folders": count} for name, count in scattered.items()]
+    return literal_rows(spark, rewritten, record("table_name", former_folders=LONG))

@@ -1,5 +1,6 @@
 """Sending a job's messages, by themselves or between the batch status events that frame them."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -13,6 +14,8 @@ from lawloom.sources.scratch import materialize
 from lawloom.sources.topic_log import MESSAGE_COLUMNS, TopicLog
 from lawloom.topics import BATCH_COMPLETED, BATCH_FAILED, BATCH_STARTED
 
+logger = logging.getLogger(__name__)
+
 _STATUS = record("job_id job_type event_type", event_time=TIME, processed_count=LONG, error_count=LONG)
 
 
@@ -69,6 +72,7 @@ class BatchProducer:
         }
         rows = literal_rows(messages.sparkSession, [status], _STATUS)
         self.log.send(status_messages(rows, self.correlation_id), self.now)
+        logger.info("%s: %s with %d messages sent and %d failed", self.job_id, event_type, processed, errors)
 
 
 def send_and_return(log: TopicLog, messages: DataFrame, columns: Sequence[str], now: datetime) -> DataFrame:

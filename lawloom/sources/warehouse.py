@@ -6,6 +6,7 @@ names the folders that now make up each table. A job that stops before that has
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from lawloom.schemas import TABLES
 from lawloom.sources.files import SharedPath
 from lawloom.sources.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
@@ -117,6 +120,7 @@ class Warehouse:
         yield transaction
         transaction.flush()
         self._commit(self._tables | transaction.tables, self._notes | transaction.notes)
+        logger.info("Version %d of %s changes %s", self.version, self.root, sorted(transaction.tables))
 
     def save(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()

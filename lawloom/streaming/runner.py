@@ -1,5 +1,7 @@
 """Running a stream into a warehouse so that each micro-batch takes effect exactly once."""
 
+import logging
+import time
 from collections.abc import Callable
 from concurrent.futures import Future
 from typing import NoReturn
@@ -11,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lawloom.operators.frames import empty_frame
 from lawloom.sources.warehouse import Transaction, Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class StreamJob:
     """A named stream, with its checkpoint, tables and notes under ``streams/<name>`` of a warehouse."""
@@ -50,10 +54,13 @@ class StreamJob:
             if batch_no <= self.warehouse.note(progress, -1):
                 # Stateful operators rebuild their state only while their output is read.
                 batch.write.format("noop").mode("append").save()
+                logger.info("Stream %s skips batch %d, which it had committed before a stop", self.name, batch_no)
                 return
+            began = time.monotonic()
             with self.warehouse.transaction() as transaction:
                 apply(batch, transaction)
                 transaction.notes[progress] = batch_no - 1 if self._pausing else batch_no
+            logger.info("Stream %s applied batch %d in %.1f s", self.name, batch_no, time.monotonic() - began)
             if self._pausing:
                 _stop_within_batch(started.result())
 

@@ -10,6 +10,8 @@ from lawloom.plans import (
     alerts_sql,
     api_ingest,
     api_ingest_sql,
+    categories,
+    categories_sql,
     daily,
     daily_sql,
     document_reads,
@@ -42,6 +44,8 @@ from lawloom.plans import (
     runs_sql,
     sizing,
     sizing_sql,
+    traffic,
+    traffic_sql,
 )
 from lawloom.streaming import (
     consumer,
@@ -60,11 +64,11 @@ from lawloom.streaming import (
 
 
 class Case(NamedTuple):
-    """A job and its SQL. ``free_text`` names columns that the SQL leaves to other tests."""
+    """A job and its SQL. ``unstated`` names columns that the SQL leaves to other tests."""
 
     job: Callable[..., DataFrame]
     sql: str
-    free_text: Sequence[str] = ()
+    unstated: Sequence[str] = ()
 
     def __str__(self) -> str:
         return self.job.__name__
@@ -72,6 +76,7 @@ class Case(NamedTuple):
 
 BATCH_CASES = [
     Case(alerts.error_alert_events, alerts_sql.ERROR_ALERT_FIELDS, ["msg_value"]),
+    Case(alerts.alert_template_render, alerts_sql.RENDERED_ALERT_FIELDS, ["summary", "text"]),
     Case(api_ingest.api_list_parse, api_ingest_sql.API_LIST_PARSE),
     Case(api_ingest.api_content_parse, api_ingest_sql.API_CONTENT_PARSE),
     Case(api_ingest.api_article_parse, api_ingest_sql.API_ARTICLE_PARSE),
@@ -80,6 +85,7 @@ BATCH_CASES = [
     Case(api_ingest.law_change_detect, api_ingest_sql.LAW_CHANGE_DETECT),
     Case(api_ingest.api_retry_schedule, api_ingest_sql.API_RETRY_SCHEDULE),
     Case(api_ingest.fetch_batch_assign, api_ingest_sql.FETCH_BATCH_ASSIGN),
+    Case(categories.document_category_predict, categories_sql.DOCUMENT_SPLITS, ["predicted_category", "confidence"]),
     Case(daily.daily_produce_events, daily_sql.DAILY_PRODUCE_EVENTS),
     Case(daily.daily_load_and_publish, daily_sql.DAILY_LOAD_AND_PUBLISH),
     Case(document_reads.document_assemble, document_reads_sql.DOCUMENT_ASSEMBLE),
@@ -155,6 +161,7 @@ BATCH_CASES = [
     Case(sizing.document_trim, sizing_sql.DOCUMENT_TRIM),
     Case(sizing.message_size_tiers, sizing_sql.MESSAGE_SIZE_TIERS),
     Case(sizing.message_size_savings, sizing_sql.MESSAGE_SIZE_SAVINGS),
+    Case(traffic.topic_volume_forecast, traffic_sql.ACTUAL_AND_AVERAGE_VOLUMES, ["predicted_messages"]),
 ]
 
 STREAM_CASES = [
