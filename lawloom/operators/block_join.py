@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lawloom.functions.columns import or_default
 from lawloom.operators.frames import union_all
-from lawloom.sources.scratch import materialize
+from lawloom.sources.scratch import materialize_counting
 
 BLOCK_ROWS = 500
 _BLOCK_PAIRS_PER_TASK = 40
@@ -27,12 +27,12 @@ def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
         *(F.ceil(F.count_if(F.col("side") == side) / BLOCK_ROWS).alias(f"_{side}_blocks") for side in sides)
     )
     combinations = F.col("_left_blocks") * F.col("_right_blocks")
-    hot = blocks.where(combinations > 1)
-    hot_combinations = hot.agg(F.sum(combinations)).first()[0]
-    if not hot_combinations:
+    hot, hot_keys = materialize_counting(blocks.where(combinations > 1))
+    if not hot_keys:
         return left.join(right, list(keys))
 
-    hot, salted_keys = materialize(hot), [*keys, "_left_block", "_right_block"]
+    salted_keys = [*keys, "_left_block", "_right_block"]
+    hot_combinations = hot.agg(F.sum(combinations)).first()[0]
     usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(usual_tasks + hot_combinations // _BLOCK_PAIRS_PER_TASK, _MAX_TASKS)
 

@@ -1,4 +1,4 @@
-"""Changing the document store: patches, deletes, tags and the audit log."""
+"""Documents and their tags, and reading and applying requests to change them."""
 
 from datetime import datetime
 
@@ -6,19 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lawloom.functions.columns import named, or_default
+from lawloom.functions.columns import or_default
 from lawloom.functions.nested import struct_of
 from lawloom.functions.times import time_literal
-from lawloom.operators.frames import conform, with_computed
+from lawloom.operators.frames import with_computed
 from lawloom.operators.json_reader import ANY_OBJECT, with_json
-from lawloom.operators.keyed import lacking_keys
-from lawloom.operators.ordering import highest_id, with_new_ids
-from lawloom.schemas import DOCUMENT_TAGS, PROCESSING_LOGS, TEXT, record
+from lawloom.schemas import TEXT, record
 
 REQUIRED_FIELDS = ("title", "content", "doc_type")
 DOCUMENT_FIELDS = (*REQUIRED_FIELDS, "category", "source", "published_date", "status", "metadata")
 PATCH_FIELDS = (*DOCUMENT_FIELDS, "tags")
-DELETE_DETAILS = '{"deleted":true}'
 
 _PATCH = record(" ".join(PATCH_FIELDS), tags=ArrayType(TEXT))
 
@@ -59,16 +56,15 @@ def _names(field: str) -> Column:
     return F.array_contains("fields", field)
 
 
-def fold_patches(patches: DataFrame, already_applied: Column | None = None) -> DataFrame:
+def fold_patches(patches: DataFrame, already_applied: Column) -> DataFrame:
     """Reduce valid patches to one row per document, in which the last request for each field wins.
 
     ``set_<field>`` is a struct around the new value, or null if the field stays. A patch that is
     ``already_applied`` still overrules earlier ones, but sets nothing again.
     """
-    sets_now = F.lit(True) if already_applied is None else ~already_applied
 
     def last_value(field: str) -> Column:
-        value = F.when(sets_now, struct_of(value=F.col("patch")[field]))
+        value = F.when(~already_applied, struct_of(value=F.col("patch")[field]))
         return F.max_by(value, F.when(_names(field), F.col("request_id"))).alias(f"set_{field}")
 
     return patches.groupBy("document_id").agg(F.count("*").alias("patches"), *map(last_value, PATCH_FIELDS))
@@ -83,35 +79,3 @@ def patched_documents(documents: DataFrame, folded: DataFrame, now: datetime) ->
     changes["updated_at"] = F.when(F.col("patches").isNull(), F.col("updated_at")).otherwise(time_literal(now))
     joined = documents.join(folded.withColumnRenamed("document_id", "id"), "id", "left")
     return joined.withColumns(changes).select(*documents.columns)
-
-
-def patched_tags(tags: DataFrame, folded: DataFrame, now: datetime) -> DataFrame:
-    """The tag table after the folded patches, whose tags replace all of a document's."""
-    retagged = folded.where(F.col("set_tags").isNotNull())
-    pairs = retagged.select("document_id", F.explode(F.array_distinct("set_tags.value")).alias("tag"))
-    added = new_tag_rows(pairs.where(F.col("tag").isNotNull()), tags, now)
-    return lacking_keys(tags, retagged, ["document_id"]).unionByName(added)
-
-
-def new_tag_rows(pairs: DataFrame, tags: DataFrame, now: datetime) -> DataFrame:
-    """Distinct ``document_id`` and ``tag`` pairs as rows that can be added to ``tags``."""
-    numbered = with_new_ids(pairs, ["document_id", "tag"], highest_id(tags))
-    return conform(numbered.withColumn("created_at", time_literal(now)), DOCUMENT_TAGS)
-
-
-def without_documents(documents: DataFrame, deletes: DataFrame) -> DataFrame:
-    """The document table without the ``document_id`` values of ``deletes``."""
-    return documents.join(deletes.select(F.col("document_id").alias("id")), "id", "left_anti")
-
-
-def audit_rows(entries: DataFrame, order: str, last_id: int, now: datetime) -> DataFrame:
-    """Log rows that follow ``last_id``. An entry with an ``error_message`` is logged as an error."""
-    rows = conform(with_new_ids(entries, [order], last_id), PROCESSING_LOGS)
-    status = F.when(F.col("error_message").isNull(), "success").otherwise("error")
-    return rows.withColumns({"logged_at": time_literal(now), "status": status})
-
-
-def applied_entries(requests: DataFrame) -> DataFrame:
-    """Audit entries for requests that were carried out."""
-    details = F.when(F.col("action") == "DELETE", DELETE_DETAILS).otherwise(F.col("details"))
-    return requests.select("request_id", "document_id", "action", *named(details=details))

@@ -122,9 +122,9 @@ def api_full_load(
             table, key = endpoint.name, _LOAD_KEYS[endpoint.name]
             parsed = materialize(endpoint.parse(responses))
             rows = endpoint.rows(parsed)
-            latest, loaded = materialize_counting(latest_rows(rows, key), F.lit(True))
+            latest, loaded = materialize_counting(latest_rows(rows, key))
             store.replace_copy(run.transaction, table, standby, _stamped(with_new_ids(latest, key, 0), now))
-            bodies, errors = materialize_counting(unreadable(parsed).distinct(), F.lit(True))
+            bodies, errors = materialize_counting(unreadable(parsed).distinct())
             run.transaction.replace(f"quarantine/{table}_bodies", bodies)
             run.transaction.replace(f"quarantine/{table}_without_id", rows.where(~non_empty("law_id")).distinct())
             return loaded, errors
@@ -177,7 +177,7 @@ def incremental_collect_publish(
         listed = latest_listings(warehouse.read("api_responses"), LAW_MESSAGE_INPUT)
         published = LawStore(warehouse).active("law_list").select("law_id", F.lit(False).alias("is_new")).distinct()
         recent = listed.where(law_date("promulgation_date") > since).join(published, "law_id", "left")
-        recent, run.processed_laws = materialize_counting(recent.fillna({"is_new": True}), F.lit(True))
+        recent, run.processed_laws = materialize_counting(recent.fillna({"is_new": True}))
         numbered = materialize(with_row_number(recent, "send_order", ["law_id"]))
 
         event_id = stable_id(F.lit(since), *LAW_MESSAGE_INPUT)

@@ -9,29 +9,16 @@ from lawloom.clock import AS_OF
 from lawloom.functions.columns import labels_that_apply, named, or_default
 from lawloom.functions.nested import json_text, struct_of
 from lawloom.functions.text import text_length
-from lawloom.functions.times import time_literal
-from lawloom.operators.documents import (
-    REQUIRED_FIELDS,
-    applied_entries,
-    audit_rows,
-    fold_patches,
-    new_tag_rows,
-    patched_documents,
-    patched_tags,
-    pending_requests,
-    with_patch,
-    with_tags,
-    without_documents,
-)
-from lawloom.operators.frames import conform, union_all
+from lawloom.operators.documents import REQUIRED_FIELDS, with_patch, with_tags
+from lawloom.operators.frames import union_all
 from lawloom.operators.json_reader import with_json
-from lawloom.operators.keyed import first_per_key, join_by_key, lacking_keys, last_per_key, replace_by_key
-from lawloom.operators.ordering import highest_id
+from lawloom.operators.keyed import first_per_key, join_by_key, last_per_key
 from lawloom.operators.sizing import once_per_arrival
-from lawloom.schemas import LEGAL_DOCUMENTS, record
+from lawloom.schemas import record
+from lawloom.sources.document_store import DocumentStore
 from lawloom.sources.json_documents import read_documents
 from lawloom.sources.scratch import materialize
-from lawloom.sources.warehouse import Transaction, Warehouse
+from lawloom.sources.warehouse import Warehouse
 
 
 def document_bulk_load(
@@ -48,7 +35,7 @@ def document_bulk_load(
     document that lacks a required field is logged as an error and does not stop the others.
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
-    stored, tags = warehouse.read_or_empty("legal_documents"), warehouse.read_or_empty("document_tags")
+    stored = warehouse.read_or_empty("legal_documents")
     feed = read_documents(spark, json_dir) if json_dir else warehouse.read("source_documents")
 
     missing = labels_that_apply({field: F.col(field).isNull() for field in ("id", *REQUIRED_FIELDS)})
@@ -59,9 +46,7 @@ def document_bulk_load(
     accepted = arrivals.where(is_accepted)
 
     latest = last_per_key(accepted.drop("tags"), ["id"], ["feed_seq"])
-    stamped = latest.withColumns(dict.fromkeys(("created_at", "updated_at"), time_literal(now)))
     pairs = accepted.select(F.col("id").alias("document_id"), F.explode("tags").alias("tag")).dropna().distinct()
-    new_pairs = materialize(pairs.join(tags, ["document_id", "tag"], "left_anti"))
     details = F.when(is_accepted, json_text(F.struct("title"))).otherwise(json_text(struct_of(error="error_message")))
     entries = arrivals.select(
         "feed_seq",
@@ -69,10 +54,9 @@ def document_bulk_load(
         *named(document_id=or_default("id", "unknown"), action=F.lit("INSERT"), details=details),
     )
     with warehouse.transaction() as transaction:
-        transaction.replace("legal_documents", replace_by_key(stored, conform(stamped, LEGAL_DOCUMENTS), ["id"]))
-        transaction.append("document_tags", new_tag_rows(new_pairs, tags, now))
-        last_id = highest_id(warehouse.read_or_empty("processing_logs"))
-        transaction.append("processing_logs", audit_rows(entries, "feed_seq", last_id, now))
+        store = DocumentStore(warehouse, transaction, now)
+        store.put(latest, pairs)
+        store.log(entries, order="feed_seq")
         counts = named(accepted=F.count_if(is_accepted), rejected=F.count_if(~is_accepted))
         transaction.replace("reports/bulk_load", arrivals.agg(*counts), "json")
 
@@ -93,20 +77,17 @@ def document_patch(
     by one run only. Returns the store, with the number of patches that this run applied to each document.
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
-    documents, tags = warehouse.read("legal_documents"), warehouse.read("document_tags")
+    documents = warehouse.read("legal_documents")
     with warehouse.transaction() as transaction:
-        requests, last_id = _take_requests(warehouse, transaction, "UPDATE")
+        store = DocumentStore(warehouse, transaction, now)
+        requests = store.take_requests("UPDATE")
         problem = F.when(~F.col("is_valid"), "invalid").when(F.col("was_stored").isNull(), "not_found")
         judged = materialize(_with_presence(with_patch(requests), documents).withColumn("problem", problem))
         applied = judged.where(F.col("problem").isNull())
-        patches = materialize(fold_patches(applied))
-
-        transaction.replace("legal_documents", patched_documents(documents, patches, now))
-        transaction.replace("document_tags", patched_tags(tags, patches, now))
-        transaction.append("processing_logs", audit_rows(applied_entries(applied), "request_id", last_id, now))
+        store.carry_out(applied)
         transaction.append("quarantine/patches", judged.dropna(subset="problem").select(*requests.columns, "problem"))
 
-    counts = patches.select(F.col("document_id").alias("id"), "patches")
+    counts = applied.groupBy(F.col("document_id").alias("id")).agg(F.count("*").alias("patches"))
     described = with_json(_outline(warehouse, "metadata"), "parsed", "metadata", record("language"))
     return described.join(counts, "id", "left").select(
         *("id", "title", "doc_type", "category", "status", "content_length", "parsed.language", "tags"),
@@ -124,12 +105,11 @@ def document_delete(
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
     documents, tags = warehouse.read("legal_documents"), warehouse.read("document_tags")
     with warehouse.transaction() as transaction:
-        requests, last_id = _take_requests(warehouse, transaction, "DELETE")
-        deletes = materialize(_with_presence(first_per_key(requests, ["document_id"], ["request_id"]), documents))
-        transaction.replace("legal_documents", without_documents(documents, deletes))
-        transaction.replace("document_tags", lacking_keys(tags, deletes, ["document_id"]))
-        entries = applied_entries(deletes.where("was_stored"))
-        transaction.append("processing_logs", audit_rows(entries, "request_id", last_id, now))
+        store = DocumentStore(warehouse, transaction, now)
+        requests = first_per_key(store.take_requests("DELETE"), ["document_id"], ["request_id"])
+        deletes = materialize(_with_presence(requests, documents))
+        store.delete(deletes)
+        store.log_requests(deletes.where("was_stored"))
 
     seen = F.lit(True)
     sightings = union_all(
@@ -151,17 +131,6 @@ def document_delete(
     )
 
 
-def _take_requests(warehouse: Warehouse, transaction: Transaction, action: str) -> tuple[DataFrame, int]:
-    """The pending requests that no earlier run has taken, and the log's last id.
-
-    The log is append-only, so a request stays 'pending' there; a note records how far it was read.
-    """
-    logs, progress = warehouse.read("processing_logs"), f"requests/{action}"
-    last_id, taken_until = highest_id(logs), warehouse.note(progress)
-    transaction.notes[progress] = last_id
-    return pending_requests(logs if taken_until is None else logs.where(F.col("id") > taken_until), action), last_id
-
-
 def _with_presence(requests: DataFrame, documents: DataFrame) -> DataFrame:
     stored = documents.select(*named(document_id="id", was_stored=F.lit(True)))
     return join_by_key(requests, stored, ["document_id"])

@@ -82,7 +82,7 @@ def law_search(
     if law_type is not None:
         laws = laws.where(F.col("law_type_name") == law_type)
     shown = ("law_id", "law_name_korean", "law_type_name")
-    hits, total = materialize_counting(laws.select("id", *shown, _promulgated_on()), F.lit(True))
+    hits, total = materialize_counting(laws.select("id", *shown, _promulgated_on()))
     return with_row_number(hits, "hit_no", [newest_first("promulgated_on"), "id"]).select(
         "id",
         "hit_no",

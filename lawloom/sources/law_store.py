@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lawloom.operators.frames import conform, literal_rows, union_all
 from lawloom.operators.ordering import highest_id
 from lawloom.schemas import BLUE_GREEN_CONFIG, LAW_TABLES, TABLES, combined, record
-from lawloom.sources.warehouse import Transaction, Warehouse
+from lawloom.sources.warehouse import Change, Transaction, Warehouse
 
 BLUE = "BLUE"
 GREEN = "GREEN"
@@ -27,6 +27,11 @@ def copy_name(table: str, env: str) -> str:
     return f"{env.lower()}/{table}"
 
 
+def _as_stored(rows: DataFrame, table: str, env: str) -> DataFrame:
+    """The files of a copy also keep ``action``, what their write did to each row. Readers do not see it."""
+    return conform(rows.withColumn("env", F.lit(env)), combined(TABLES[table], record("action")))
+
+
 class LawStore:
     """Reads and writes the *active* copy, which readers use, and the *standby*, which jobs load."""
 
@@ -69,12 +74,16 @@ class LawStore:
         return union_all([plain, *(self.copy(table, env) for env in rewritten)])
 
     def replace_copy(self, transaction: Transaction, table: str, env: str, rows: DataFrame) -> None:
-        """Make ``rows`` one copy of a law table. Columns that they lack are null.
+        """Make ``rows`` one copy of a law table. Columns that they lack are null."""
+        transaction.replace(copy_name(table, env), _as_stored(rows, table, env))
+
+    def change_copy(self, transaction: Transaction, table: str, env: str, keys: DataFrame, change: Change) -> None:
+        """Change the rows with the given keys in one copy; see :meth:`Transaction.rewrite`."""
+
+        def changed(rows: DataFrame) -> DataFrame:
+            return _as_stored(change(rows.drop("action")), table, env)
 
-        The files also keep ``action``, what the write did to each row, which readers do not see.
-        """
-        schema = combined(TABLES[table], record("action"))
-        transaction.replace(copy_name(table, env), conform(rows.withColumn("env", F.lit(env)), schema))
+        transaction.rewrite(copy_name(table, env), keys, changed, initial=self.copy(table, env))
 
     def highest_id(self, table: str) -> int:
         """The greatest id in either copy, so that a new row never pairs up with an unrelated one."""

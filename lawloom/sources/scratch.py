@@ -44,8 +44,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def materialize_counting(frame: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """As :func:`materialize`, also counting the rows that meet ``condition`` while they are written."""
-    observation = Observation()
-    written = materialize(frame.observe(observation, F.count_if(condition).alias("rows")))
+def materialize_counting(frame: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """As :func:`materialize`, also counting the rows, or those that meet ``condition``, as they are written."""
+    observation, count = Observation(), F.count("*") if condition is None else F.count_if(condition)
+    written = materialize(frame.observe(observation, count.alias("rows")))
     return written, observation.get["rows"]

@@ -8,21 +8,28 @@ names the folders that now make up each table. A job that stops before that has
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lawloom.concurrency import map_concurrently
 from lawloom.operators.frames import empty_frame
+from lawloom.operators.keyed import having_keys
 from lawloom.schemas import TABLES
 from lawloom.sources.files import SharedPath
 from lawloom.sources.scratch import new_folder
 
 logger = logging.getLogger(__name__)
 
+Change = Callable[[DataFrame], DataFrame]
+
+# Once more of a table's files than this would be out of date, it is written afresh as a whole.
+MAX_REPLACED_FILES = 50_000
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
@@ -45,10 +52,15 @@ class _Table(NamedTuple):
     folders: list[str]
     schema: dict
     file_format: str = "parquet"
+    replaced_files: Sequence[str] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
         schema = StructType.fromJson(self.schema)
-        return spark.read.load(self.folders, self.file_format, schema, **_FORMAT_OPTIONS[self.file_format])
+        rows = spark.read.load(self.folders, self.file_format, schema, **_FORMAT_OPTIONS[self.file_format])
+        return rows.where(~_lies_in(self.replaced_files)) if self.replaced_files else rows
+
+    def added_to(self, earlier: "_Table | None") -> "_Table":
+        return earlier._replace(folders=earlier.folders + self.folders) if earlier else self
 
 
 class Warehouse:
@@ -97,7 +109,7 @@ class Warehouse:
         return table.read(self.spark) if table else empty_frame(self.spark, TABLES[name])
 
     def folders(self, name: str) -> list[str]:
-        """Where a table's files lie, for tools that read them directly."""
+        """The folders that a table needs. If there are several, some of their files may be out of date."""
         return list(self._require(name).folders)
 
     def feed_path(self, name: str) -> str:
@@ -177,38 +189,40 @@ class Warehouse:
         self.version, self._tables, self._notes = self.version + 1, tables, notes
 
 
-class _Write(NamedTuple):
-    name: str
-    rows: DataFrame
-    appends: bool
-    file_format: str = "parquet"
-    partition_by: Sequence[str] = ()
-
-
 class Transaction:
-    """Writes and notes that will be committed together. The writes run side by side at the end."""
+    """Notes, and one write per table, that will be committed together. The writes run side by side."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
-        self._waiting: list[_Write] = []
+        self._waiting: dict[str, Callable[[], _Table]] = {}
         self.tables: dict[str, _Table] = {}
         self.notes: dict[str, Any] = {}
 
     def replace(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> None:
-        self._waiting.append(_Write(name, rows, False, file_format, partition_by))
+        self._schedule(name, lambda: self._write(name, rows, file_format, partition_by))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._waiting.append(_Write(name, rows, True))
+        self._schedule(name, lambda: self._write(name, rows).added_to(self._warehouse._find(name)))
 
     def append_now(self, name: str, rows: DataFrame) -> DataFrame:
         """Append at once and return a reader of just these rows, for further steps to build on."""
-        write = _Write(name, rows, True)
-        written = self._run(write)
-        self._record(write, written)
+        written = self._write(name, rows)
+        self._schedule(name, lambda: written.added_to(self._warehouse._find(name)))
         return written.read(self._warehouse.spark)
 
+    def rewrite(self, name: str, keys: DataFrame, change: Change, initial: DataFrame | None = None) -> None:
+        """Apply a ``change`` that affects only rows with one of the distinct ``keys``.
+
+        Only the files that hold such a key are read whole and written again, so a small change to a
+        large table stays small. ``initial`` stands in for a table that does not exist yet.
+        """
+        if initial is not None and not self._warehouse.has(name):
+            self._schedule(name, lambda: self._write(name, change(initial)))
+        else:
+            self._schedule(name, lambda: self._rewritten(name, keys, change))
+
     def read(self, name: str) -> DataFrame:
         """A table that this transaction writes, as it will be once committed, for checking it."""
         self.flush()
@@ -216,16 +230,36 @@ class Transaction:
 
     def flush(self) -> None:
         """Run the waiting writes."""
-        waiting, self._waiting = self._waiting, []
-        for write, written in zip(waiting, map_concurrently(self._warehouse.spark, self._run, waiting), strict=True):
-            self._record(write, written)
-
-    def _run(self, write: _Write) -> _Table:
-        folder = f"{self._warehouse.root}/{write.name}/{uuid.uuid4().hex}"
-        writer = write.rows.write.options(**_FORMAT_OPTIONS[write.file_format])
-        writer.save(folder, write.file_format, partitionBy=list(write.partition_by) or None)
-        return _Table([folder], write.rows.schema.jsonValue(), write.file_format)
-
-    def _record(self, write: _Write, written: _Table) -> None:
-        earlier = (self.tables.get(write.name) or self._warehouse._find(write.name)) if write.appends else None
-        self.tables[write.name] = earlier._replace(folders=earlier.folders + written.folders) if earlier else written
+        waiting, self._waiting = self._waiting, {}
+        written = map_concurrently(self._warehouse.spark, lambda write: write(), waiting.values())
+        self.tables.update(zip(waiting, written, strict=True))
+
+    def _schedule(self, name: str, write: Callable[[], _Table]) -> None:
+        if name in self._waiting or name in self.tables:
+            raise ValueError(f"This transaction already writes {name}")
+        self._waiting[name] = write
+
+    def _write(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> _Table:
+        folder = f"{self._warehouse.root}/{name}/{uuid.uuid4().hex}"
+        writer = rows.write.options(**_FORMAT_OPTIONS[file_format])
+        writer.save(folder, file_format, partitionBy=list(partition_by) or None)
+        return _Table([folder], rows.schema.jsonValue(), file_format)
+
+    def _rewritten(self, name: str, keys: DataFrame, change: Change) -> _Table:
+        table = self._warehouse._require(name)
+        rows = table.read(self._warehouse.spark)
+        holders = having_keys(rows.select(*keys.columns, "_metadata.file_path"), keys, keys.columns)
+        room = MAX_REPLACED_FILES - len(table.replaced_files)
+        files = [row["file_path"] for row in holders.select("file_path").distinct().take(room + 1)]
+        if len(files) > room:
+            return self._write(name, change(rows))
+        rest = table._replace(replaced_files=[*table.replaced_files, *files])
+        return self._write(name, change(rows.where(_lies_in(files)))).added_to(rest)
+
+
+def _lies_in(files: Sequence[str]) -> Column:
+    """Whether a row comes from one of the files. Spark does not even open the files that fail this."""
+    paths = ", ".join("'{}'".format(path.replace("'", r"\'")) for path in files)
+    return F.expr(f"_metadata.file_path IN ({paths})") if files else F.lit(False)

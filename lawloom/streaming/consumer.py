@@ -79,7 +79,7 @@ class _ConsumerRun:
         transaction.notes[cursor] = None
         if self._allowance == math.inf:
             return waiting
-        positions, count = materialize_counting(waiting.select(*POSITION), F.lit(True))
+        positions, count = materialize_counting(waiting.select(*POSITION))
         allowed, self._allowance = self._allowance, self._allowance - count
         if count <= allowed:
             return waiting

@@ -7,20 +7,11 @@ from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
 from lawloom.functions.columns import named
-from lawloom.operators.documents import (
-    applied_entries,
-    audit_rows,
-    fold_patches,
-    patched_documents,
-    patched_tags,
-    pending_requests,
-    with_patch,
-    without_documents,
-)
+from lawloom.operators.documents import pending_requests, with_patch
 from lawloom.operators.frames import union_all
-from lawloom.operators.keyed import having_keys, join_by_key, lacking_keys
-from lawloom.operators.ordering import highest_id
+from lawloom.operators.keyed import having_keys, join_by_key
 from lawloom.schemas import PROCESSING_LOGS
+from lawloom.sources.document_store import DocumentStore
 from lawloom.sources.scratch import materialize
 from lawloom.sources.topic_log import stream_files
 from lawloom.sources.warehouse import Transaction, Warehouse
@@ -45,7 +36,7 @@ def document_change_stream(
     job = StreamJob(warehouse, "document-changes")
 
     def apply(batch: DataFrame, transaction: Transaction) -> None:
-        documents, tags = warehouse.read("legal_documents"), warehouse.read("document_tags")
+        documents = warehouse.read("legal_documents")
         earlier = job.read_like("requests", batch.withColumn("was_stored", F.lit(True)))
         ever_stored = union_all([documents.select(F.col("id").alias("document_id")), _first_deletes(earlier)])
         known = ever_stored.select("document_id").distinct().withColumn("was_stored", F.lit(True))
@@ -54,15 +45,7 @@ def document_change_stream(
         related = having_keys(earlier, new.select("document_id").distinct(), ["document_id"])
         requests = new.withColumn("is_new", F.lit(True)).unionByName(related.withColumn("is_new", F.lit(False)))
         applied = materialize(_with_outcome(requests).where(F.col("outcome") == "applied"))
-        deletes = applied.where(F.col("is_new") & (F.col("action") == "DELETE"))
-        patches = materialize(fold_patches(applied.where(F.col("action") == "UPDATE"), ~F.col("is_new")))
-
-        transaction.replace("legal_documents", without_documents(patched_documents(documents, patches, now), deletes))
-        transaction.replace("document_tags", lacking_keys(patched_tags(tags, patches, now), deletes, ["document_id"]))
-        last_id = highest_id(warehouse.read("processing_logs"))
-        transaction.append(
-            "processing_logs", audit_rows(applied_entries(applied.where("is_new")), "request_id", last_id, now)
-        )
+        DocumentStore(warehouse, transaction, now).carry_out(applied, already_applied=~F.col("is_new"))
 
     logs = stream_files(spark, warehouse.feed_path("processing_logs"), PROCESSING_LOGS, files_per_batch)
     job.drain(with_patch(pending_requests(logs, "UPDATE", "DELETE")), apply)

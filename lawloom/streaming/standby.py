@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
-from lawloom.concurrency import map_concurrently
 from lawloom.functions.columns import named
 from lawloom.operators.envelope import decode, payload_defect
 from lawloom.operators.frames import union_all
@@ -14,7 +13,7 @@ from lawloom.operators.keyed import having_keys, join_by_key, lacking_keys
 from lawloom.operators.law_upserts import ARTICLE_FEED, CONTENT_FEED, FEEDS, LAW_FEED, TableFeed
 from lawloom.schemas import combined
 from lawloom.sources.law_store import LawStore
-from lawloom.sources.scratch import materialize
+from lawloom.sources.scratch import materialize, materialize_counting
 from lawloom.sources.topic_log import TopicLog, incoming_log
 from lawloom.sources.warehouse import Transaction, Warehouse
 from lawloom.streaming.history import Admission, EventHistory
@@ -46,11 +45,9 @@ class CopyLoader:
             admission = self._history.admit(transaction, batch)
             keep_dead_letters(self.job, transaction, admission.new, self._env.lower(), now)
             changed = admission.new.unionByName(admission.withdrawn).agg(F.collect_set("topic")).first()[0]
-
-            def merge(feed: TableFeed) -> None:
-                self._store.replace_copy(transaction, feed.table, self._env, self._merged(feed, admission, now))
-
-            map_concurrently(batch.sparkSession, merge, [feed for feed in FEEDS if feed.topic in changed])
+            for feed in FEEDS:
+                if feed.topic in changed:
+                    self._merge(transaction, feed, admission, now)
 
         self.job.drain(with_failures(decode(log.stream(DATA_TOPICS), DATA_PAYLOAD), payload_defect()), apply)
 
@@ -75,24 +72,30 @@ class CopyLoader:
     def _before_loading(self, feed: TableFeed) -> DataFrame:
         return LawStore(self._store.warehouse.at(self._started_at_version)).copy(feed.table, self._env)
 
-    def _merged(self, feed: TableFeed, admission: Admission, now: datetime) -> DataFrame:
-        """The table after a batch. Earlier writes of its keys compete again, so a late event can lose."""
-        stored, writes = self._store.copy(feed.table, self._env), feed.writes(admission.new)
-        if self._store.warehouse.has(self.job.own("events")):
-            withdrawn = feed.writes(admission.withdrawn)
-            touched = writes.unionByName(withdrawn).select(*feed.key).distinct()
-            earlier = materialize(having_keys(feed.writes(admission.earlier), touched, feed.key))
-            stored = self._undone(feed, stored, _rewritten_keys(feed, writes, withdrawn, earlier))
-            writes = writes.unionByName(earlier)
-        return feed.upsert(stored, writes, now, self._store.highest_id(feed.table))
+    def _merge(self, transaction: Transaction, feed: TableFeed, admission: Admission, now: datetime) -> None:
+        """Apply a batch to one table. Earlier writes of its keys compete again, so a late event can lose."""
+        new, withdrawn, earlier = map(feed.writes, admission)
+        touched = new.unionByName(withdrawn).select(*feed.key).distinct()
+
+        def merged(stored: DataFrame) -> DataFrame:
+            writes = new
+            if self._store.warehouse.has(self.job.own("events")):
+                rivals = materialize(having_keys(earlier, touched, feed.key))
+                stored = self._undone(feed, stored, _keys_to_redo(feed, new, withdrawn, rivals))
+                writes = new.unionByName(rivals)
+            return feed.upsert(stored, writes, now, self._store.highest_id(feed.table))
+
+        self._store.change_copy(transaction, feed.table, self._env, touched, merged)
 
     def _undone(self, feed: TableFeed, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        """The table with the given keys as they were before this consumer first wrote."""
-        keys = materialize(keys)
+        """The rows, with those of the given keys as they were before this consumer first wrote."""
+        keys, count = materialize_counting(keys)
+        if not count:
+            return stored
         return lacking_keys(stored, keys, feed.key).unionByName(having_keys(self._before_loading(feed), keys, feed.key))
 
 
-def _rewritten_keys(feed: TableFeed, new: DataFrame, withdrawn: DataFrame, earlier: DataFrame) -> DataFrame:
+def _keys_to_redo(feed: TableFeed, new: DataFrame, withdrawn: DataFrame, earlier: DataFrame) -> DataFrame:
     """The keys whose first write, which created their row, is withdrawn or preceded by a late event."""
     firsts = {"new": new, "withdrawn": withdrawn, "earlier": earlier}
     per_key = (

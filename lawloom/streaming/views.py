@@ -64,8 +64,11 @@ def job_state_stream(
         new, withdrawn, earlier = map(status_changes, EventHistory(job).admit(transaction, batch))
         touched = new.unionByName(withdrawn).select("job_id").distinct()
         states = job_states(new.unionByName(having_keys(earlier, touched, ["job_id"]))).drop("first")
-        untouched = lacking_keys(job.read_like("states", states), touched, ["job_id"])
-        transaction.replace(job.own("states"), states.unionByName(untouched))
+
+        def refreshed(stored: DataFrame) -> DataFrame:
+            return states.unionByName(lacking_keys(stored, touched, ["job_id"]))
+
+        transaction.rewrite(job.own("states"), touched, refreshed, initial=states.limit(0))
 
     records = sound_records((log or incoming_log(job.warehouse)).stream([STATUS_TOPIC]), STATUS_PAYLOAD)
     job.drain(records.select("event_id", "event_type", *EVENT_ORDER, "data"), apply)
@@ -99,8 +102,11 @@ def law_cdc_apply_stream(
     def apply(batch: DataFrame, transaction: Transaction) -> None:
         batch, is_skipped = materialize(batch), F.col("skipped").isNotNull()
         changes = batch.where(~is_skipped).drop("skipped", "msg_value").withColumnRenamed("msg_key", "law_id")
-        versions = changes.unionByName(job.read_like("laws", changes))
-        transaction.replace(job.own("laws"), last_per_key(versions, ["law_id"], LOG_ORDER))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return last_per_key(changes.unionByName(stored), ["law_id"], LOG_ORDER)
+
+        transaction.rewrite(job.own("laws"), changes.select("law_id").distinct(), merged, initial=changes.limit(0))
         transaction.append(
             job.own("quarantine"), dead_letters(batch.where(is_skipped), "skipped", job.name, time_literal(now))
         )

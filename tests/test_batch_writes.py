@@ -18,7 +18,17 @@ from lawloom.sources.topic_log import FolderLog
 from lawloom.sources.warehouse import Warehouse
 from lawloom.topics import DATA_TOPICS, STATUS_TOPIC
 from tests.awkward import awkward_tables
-from tests.support import NOON, LossyLog, assert_same_rows, log_record, rows_of, run_sql, values_of, write_tables
+from tests.support import (
+    NOON,
+    LossyLog,
+    add_file,
+    assert_same_rows,
+    log_record,
+    rows_of,
+    run_sql,
+    values_of,
+    write_tables,
+)
 
 
 def response(number, endpoint, body):
@@ -135,6 +145,9 @@ def test_each_request_is_carried_out_and_logged_once(spark, tables, out_dir):
     assert values_of(done, "id", "document_id", "action") == [(7, "a", "UPDATE"), (8, "b", "DELETE")]
     assert values_of(read("quarantine/patches"), "request_id", "problem") == [(2, "invalid"), (3, "not_found")]
 
+    add_file(data_dir, "processing_logs", [{"id": 9, "document_id": "a", "action": "DELETE", "status": "pending"}])
+    assert values_of(document_delete(spark, data_dir, out_dir=out_dir), "id", "outcome") == [("a", "deleted")]
+
 
 def test_status_events_without_a_usable_job_are_quarantined(spark, tables, out_dir):
     payloads = [{"job_id": "new", "job_type": "VALIDATION"}, {"job_id": ""}, {"job_id": "odd"}]

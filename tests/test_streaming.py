@@ -142,15 +142,20 @@ def test_document_changes_follow_request_order_not_arrival(spark, tables, out_di
         return {"id": number, "document_id": document_id, "action": action, "details": details, "status": "pending"}
 
     data_dir = tables(
-        legal_documents=[{"id": name, "title": "old", "content": "", "doc_type": "act"} for name in "ab"],
+        legal_documents=[{"id": name, "title": "old", "content": "", "doc_type": "act"} for name in "abc"],
         document_tags=[{"id": n, "document_id": name, "tag": "old"} for n, name in enumerate("ab")],
-        processing_logs=[request(8, "a", '{"title": "newest", "tags": ["new"]}'), request(9, "b", '{"tags": ["x"]}')],
+        processing_logs=[
+            request(7, "c"),
+            request(8, "a", '{"title": "newest", "tags": ["new"]}'),
+            request(9, "b", '{"tags": ["x"]}'),
+        ],
     )
     document_change_stream(spark, data_dir, out_dir=out_dir)
-    add_file(data_dir, "processing_logs", [request(1, "a", '{"title": "older", "status": "draft"}'), request(2, "b")])
+    late = [request(1, "a", '{"title": "older", "status": "draft"}'), request(2, "b"), request(3, "c", '{"tags": [1]}')]
+    add_file(data_dir, "processing_logs", late)
     outcomes = document_change_stream(spark, data_dir, out_dir=out_dir)
 
     warehouse = Warehouse(spark, out_dir)
-    assert values_of(outcomes.where("outcome = 'applied'"), "request_id") == [1, 2, 8]
+    assert values_of(outcomes.where("outcome = 'applied'"), "request_id") == [1, 2, 3, 7, 8]
     assert values_of(warehouse.read("legal_documents"), "id", "title", "status") == [("a", "newest", "draft")]
     assert values_of(warehouse.read("document_tags"), "document_id", "tag") == [("a", "new")]

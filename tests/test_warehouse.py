@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lawloom.plans.table_upkeep import consolidate_tables
 from lawloom.sources import scratch
 from lawloom.sources.warehouse import ConcurrentCommitError, MissingTableError, Warehouse
-from tests.support import values_of
+from tests.support import add_file, values_of
 
 TAG = {"id": 1, "document_id": "a", "tag": "x"}
 
@@ -37,6 +37,27 @@ def test_every_earlier_version_stays_readable(spark, out_dir):
     assert not warehouse.at(0).has("numbers")
 
 
+@pytest.mark.parametrize(("allowed_files", "rows_written"), [(5, 2), (1, 6)])
+def test_a_keyed_change_rewrites_only_the_files_with_its_keys(
+    spark, tmp_path, out_dir, monkeypatch, allowed_files, rows_written
+):
+    monkeypatch.setattr("lawloom.sources.warehouse.MAX_REPLACED_FILES", allowed_files)
+    data_dir = str(tmp_path / "it's 100% 법")
+    for first in (0, 2, 4):
+        add_file(data_dir, "document_tags", [TAG | {"id": first}, TAG | {"id": first + 1}])
+
+    def marked(rows):
+        return rows.withColumn("tag", F.when(F.col("id") == 3, F.concat("tag", F.lit("!"))).otherwise(F.col("tag")))
+
+    for _ in range(2):
+        with Warehouse.for_job(spark, data_dir, out_dir).transaction() as transaction:
+            transaction.rewrite("document_tags", spark.range(3, 4), marked)
+
+    warehouse = Warehouse(spark, out_dir)
+    assert values_of(warehouse.read("document_tags"), "id", "tag") == [(n, "x!!" if n == 3 else "x") for n in range(6)]
+    assert spark.read.parquet(warehouse.folders("document_tags")[-1]).count() == rows_written
+
+
 def test_consolidation_merges_folders_and_keeps_rows(spark, out_dir):
     for number in range(3):
         with Warehouse(spark, out_dir).transaction() as transaction:
