@@ -29,6 +29,12 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnLi
     return _one_per_key(frame, keys, order, F.max_by)
 
 
+def first_and_last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
+    """Two rows per key, in one pass: its first and its last, which may be the same."""
+    ends = F.array(*(pick(F.struct(*frame.columns), F.struct(*order)) for pick in (F.min_by, F.max_by)))
+    return frame.groupBy(*keys).agg(ends.alias("_ends")).select(F.inline("_ends"))
+
+
 def top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], limit: int) -> DataFrame:
     """Each key's first ``limit`` rows, with ``rank_no`` from 1.
 

@@ -129,27 +129,11 @@ def api_full_load(
             run.transaction.replace(f"quarantine/{table}_without_id", rows.where(~non_empty("law_id")).distinct())
             return loaded, errors
 
-        loaded, errors = zip(*map_concurrently(spark, load, [LIST_ENDPOINT, CONTENT_ENDPOINT, ARTICLE_ENDPOINT]))
+        endpoints = [LIST_ENDPOINT, CONTENT_ENDPOINT, ARTICLE_ENDPOINT]
+        loaded, errors = zip(*map_concurrently(spark, load, endpoints), strict=True)
         run.processed_laws, _, run.processed_articles = loaded
         run.error_count = sum(errors)
-
-    listed = store.copy("law_list", standby).select(
-        "law_id", F.struct("law_name_korean", "enforcement_date").alias("entry")
-    )
-    texts = store.copy("law_content", standby).select(
-        "law_id", struct_of(length=text_length("article_content")).alias("text")
-    )
-    articles = store.copy("law_articles", standby).groupBy("law_id").count()
-    return (
-        listed.join(texts, "law_id", "full")
-        .join(articles, "law_id", "full")
-        .select(
-            "law_id",
-            *named(in_list=F.col("entry").isNotNull(), has_content=F.col("text").isNotNull()),
-            "entry.*",
-            *named(content_length="text.length", article_rows=or_default("count", 0)),
-        )
-    )
+    return _holdings(store, standby)
 
 
 def incremental_collect_publish(
@@ -258,5 +242,26 @@ def _parsed_rows(warehouse: Warehouse, endpoint: Endpoint, columns: list[str]) -
     return endpoint.rows(parsed).select(*columns)
 
 
+def _holdings(store: LawStore, env: str) -> DataFrame:
+    """What a copy with one row per key holds of each law."""
+    listed = store.copy("law_list", env).select(
+        "law_id", F.struct("law_name_korean", "enforcement_date").alias("entry")
+    )
+    texts = store.copy("law_content", env).select(
+        "law_id", struct_of(length=text_length("article_content")).alias("text")
+    )
+    articles = store.copy("law_articles", env).groupBy("law_id").count()
+    return (
+        listed.join(texts, "law_id", "full")
+        .join(articles, "law_id", "full")
+        .select(
+            "law_id",
+            *named(in_list=F.col("entry").isNotNull(), has_content=F.col("text").isNotNull()),
+            "entry.*",
+            *named(content_length="text.length", article_rows=or_default("count", 0)),
+        )
+    )
+
+
 def _stamped(rows: DataFrame, now: datetime) -> DataFrame:
     return rows.withColumns(dict.fromkeys(("created_at", "updated_at"), time_literal(now)))

@@ -70,7 +70,9 @@ class LawStore:
     def all_rows(self, table: str) -> DataFrame:
         """The rows of a law table under any ``env``, even one that is neither of the two copies."""
         rewritten = [env for env in ENVS if self.warehouse.has(copy_name(table, env))]
-        plain = self.warehouse.read(table).where(~F.col("env").isin(rewritten))
+        if not rewritten:
+            return self.warehouse.read(table)
+        plain = self.warehouse.read_or_empty(table).where(~F.col("env").isin(rewritten))
         return union_all([plain, *(self.copy(table, env) for env in rewritten)])
 
     def replace_copy(self, transaction: Transaction, table: str, env: str, rows: DataFrame) -> None:

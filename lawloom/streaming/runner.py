@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lawloom.operators.frames import empty_frame
+from lawloom.sources.files import SharedPath
 from lawloom.sources.warehouse import Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -47,7 +48,9 @@ class StreamJob:
         Spark records a batch as done only after ``apply``, so a crash in between delivers it again.
         The batch number is therefore committed with the writes, and a known batch is skipped.
         """
-        progress = self.own("last_batch")
+        progress, checkpoint = self.own("last_batch"), f"{self.warehouse.root}/{self.own('checkpoint')}"
+        if self.warehouse.note(progress, -1) >= 0 and not SharedPath(self.warehouse.spark, checkpoint).exists():
+            raise FileNotFoundError(f"{checkpoint} is gone, so new batches would be mistaken for known ones")
         started: Future[StreamingQuery] = Future()
 
         def run_batch(batch: DataFrame, batch_no: int) -> None:
@@ -66,7 +69,7 @@ class StreamJob:
 
         self._pausing = False
         writer = stream.writeStream.foreachBatch(run_batch).outputMode(output_mode).trigger(availableNow=True)
-        query = writer.start(checkpointLocation=f"{self.warehouse.root}/{self.own('checkpoint')}")
+        query = writer.start(checkpointLocation=checkpoint)
         started.set_result(query)
         query.awaitTermination()
         if self.warehouse.note(progress) is None:

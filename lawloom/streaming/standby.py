@@ -9,7 +9,7 @@ from lawloom.clock import AS_OF
 from lawloom.functions.columns import named
 from lawloom.operators.envelope import decode, payload_defect
 from lawloom.operators.frames import union_all
-from lawloom.operators.keyed import having_keys, join_by_key, lacking_keys
+from lawloom.operators.keyed import first_and_last_per_key, having_keys, join_by_key, lacking_keys
 from lawloom.operators.law_upserts import ARTICLE_FEED, CONTENT_FEED, FEEDS, LAW_FEED, TableFeed
 from lawloom.schemas import combined
 from lawloom.sources.law_store import LawStore
@@ -31,10 +31,10 @@ class CopyLoader:
     switch catches up on the events that only the other one has seen.
     """
 
-    def __init__(self, store: LawStore, env: str, source_name: str) -> None:
+    def __init__(self, store: LawStore, env: str, group_id: str) -> None:
         self._store = store
         self._env = env
-        self.job = StreamJob(store.warehouse, f"{source_name}-to-{env.lower()}")
+        self.job = StreamJob(store.warehouse, f"{group_id}-to-{env.lower()}")
         self._history = EventHistory(self.job)
 
     def load(self, log: TopicLog, now: datetime) -> None:
@@ -80,7 +80,8 @@ class CopyLoader:
         def merged(stored: DataFrame) -> DataFrame:
             writes = new
             if self._store.warehouse.has(self.job.own("events")):
-                rivals = materialize(having_keys(earlier, touched, feed.key))
+                related = having_keys(earlier, touched, feed.key)
+                rivals = materialize(first_and_last_per_key(related, feed.key, ["write_order"]))
                 stored = self._undone(feed, stored, _keys_to_redo(feed, new, withdrawn, rivals))
                 writes = new.unionByName(rivals)
             return feed.upsert(stored, writes, now, self._store.highest_id(feed.table))
@@ -113,14 +114,16 @@ def consume_to_standby(
     *,
     out_dir: str | None = None,
     log: TopicLog | None = None,
+    group_id: str = "log",
     now: datetime = AS_OF,
 ) -> DataFrame:
     """Load the backlog of the data topics into the standby copy, leaving readers undisturbed.
 
-    Returns one row per written key, read back from the store.
+    Progress is kept per ``group_id``, so give each log its own. Returns one row per written key, read
+    back from the store.
     """
     store = LawStore(Warehouse.for_job(spark, data_dir, out_dir))
-    loader = CopyLoader(store, store.standby_env, "log")
+    loader = CopyLoader(store, store.standby_env, group_id)
     loader.load(log or incoming_log(store.warehouse), now)
 
     def written(feed: TableFeed, **columns: str) -> DataFrame:

@@ -53,6 +53,12 @@ def test_a_log_without_files_gives_an_empty_table(spark, tmp_path, out_dir):
     assert values_of(event_dedup_stream(spark, str(tmp_path), out_dir=out_dir), "event_id") == ["event-1"]
 
 
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, tables, out_dir):
+    Warehouse(spark, out_dir).remember("streams/distinct-events/last_batch", 3)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        event_dedup_stream(spark, tables(), out_dir=out_dir)
+
+
 def test_the_archive_serves_as_a_data_folder(spark, tables, out_dir):
     topic_archive_stream(spark, tables(topic_log=[log_record(LAW_TOPIC, 1, {"law_id": "A"})]), out_dir=out_dir)
     assert values_of(law_rows_from_events(spark, f"{out_dir}/archive"), "law_id") == ["A"]
