@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lawloom.functions.columns import translate_values
 from lawloom.operators.frames import conform, literal_rows, union_all
 from lawloom.operators.ordering import highest_id
 from lawloom.schemas import BLUE_GREEN_CONFIG, LAW_TABLES, TABLES, combined, record
@@ -17,6 +18,15 @@ ENVS = (BLUE, GREEN)
 SETTINGS = "blue_green_config"
 POINTER = "ACTIVE_DATABASE"
 
+_DESCRIPTIONS = {
+    POINTER: "The copy that readers use",
+    "SWITCH_TIMESTAMP": "When readers last moved",
+    "DATA_VALIDATION_STATUS": "The verdict on the standby: PENDING, VALID or INVALID",
+    "BLUE_RECORD_COUNT": "The rows of BLUE when they were last counted",
+    "GREEN_RECORD_COUNT": "The rows of GREEN when they were last counted",
+    "SYNC_STATUS": "The state of the switch: IDLE, SYNCING, COMPLETED or FAILED",
+}
+
 
 def other_env(env: str) -> str:
     return GREEN if env == BLUE else BLUE
@@ -121,5 +131,6 @@ class LawStore:
         is_set = F.col("config_key").isin(*values)
         descriptions = stored.where(is_set).select("config_key", "description")
         changed = literal_rows(self.warehouse.spark, rows, BLUE_GREEN_CONFIG).drop("description")
-        described = changed.join(descriptions, "config_key", "left")
+        description = F.coalesce("description", translate_values("config_key", _DESCRIPTIONS))
+        described = changed.join(descriptions, "config_key", "left").withColumn("description", description)
         transaction.replace(SETTINGS, stored.where(~is_set).unionByName(described))
