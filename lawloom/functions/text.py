@@ -45,10 +45,13 @@ def ascii_upper(text: ColumnLike) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
-def contains_text(text: ColumnLike, wanted: str) -> Column:
-    """Whether ``wanted`` occurs literally, whatever the case of its ASCII letters."""
-    literal = "".join(f"\\{char}" if char in string.punctuation else char for char in wanted)
-    return as_column(text).rlike(f"(?i){literal}")
+def contains_text(text: ColumnLike, wanted: str, wildcards: bool = False) -> Column:
+    """Whether ``wanted`` occurs, whatever the case of its ASCII letters.
+
+    With ``wildcards``, '%' stands for any text and '_' for any one character.
+    """
+    patterns = {char: f"\\{char}" for char in string.punctuation} | ({"%": ".*", "_": "."} if wildcards else {})
+    return as_column(text).rlike("(?is)" + wanted.translate(str.maketrans(patterns)))
 
 
 def render(template: str, values: Mapping[str, ColumnLike]) -> Column:

@@ -27,7 +27,8 @@ from lawloom.sources.warehouse import Warehouse
 class Search:
     """Conditions that must all hold, and the slice of the matches to return.
 
-    ``text`` is looked for literally in title and content, whatever the case of its ASCII letters.
+    ``text`` is looked for in title and content, whatever the case of its ASCII letters. It is literal
+    unless ``wildcards`` gives '%' and '_' the meaning that they have in SQL.
     """
 
     text: str | None = None
@@ -36,6 +37,7 @@ class Search:
     status: str | None = None
     limit: int = 50
     offset: int = 0
+    wildcards: bool = False
 
     def matches(self) -> Column:
         condition = F.lit(True)
@@ -43,7 +45,8 @@ class Search:
             if getattr(self, field) is not None:
                 condition &= F.col(field) == getattr(self, field)
         if self.text:
-            condition &= contains_text("title", self.text) | contains_text("content", self.text)
+            in_title, in_content = (contains_text(field, self.text, self.wildcards) for field in ("title", "content"))
+            condition &= in_title | in_content
         return condition
 
 

@@ -3,7 +3,9 @@
 import json
 import math
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
@@ -11,6 +13,7 @@ from typing import NamedTuple
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -59,6 +62,21 @@ class LossyLog(NamedTuple):
         return self.log.send(messages.orderBy("send_order").limit(1), now)
 
 
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, run: Callable[..., object]) -> Iterator[dict[str, Future]]:
+    """Start ``run`` with the parameters of every selected test that uses the requesting fixture.
+
+    On small tables a job mostly waits for planning, so several at once finish much sooner. The results
+    are keyed by test name.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {test.name: pool.submit(run, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in frame.collect()]
 

@@ -104,6 +104,10 @@ def test_search_text_is_literal_and_folds_ascii_only(check):
     check(contains_text("value", "ké"), {"Ké": True, "KÉ": False, "\N{KELVIN SIGN}é": False})
 
 
+def test_wildcards_only_when_asked_for(check):
+    check(contains_text("value", "a%b_.", wildcards=True), {"A\n\nb😀.": True, "ab.": False, "abcd": False})
+
+
 def test_sentence_cut_keeps_the_longest_run_of_pieces(check):
     def cut(text, limit):
         if len(text) <= limit:

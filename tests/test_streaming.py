@@ -18,7 +18,16 @@ from lawloom.streaming.standby import consume_to_standby
 from lawloom.topics import ARTICLE_TOPIC, CONTENT_TOPIC, DATA_TOPICS, LAW_TOPIC, NOTIFICATION_TOPIC, STATUS_TOPIC
 from tests.awkward import awkward_tables
 from tests.cases import STREAM_CASES
-from tests.support import add_file, assert_same_rows, log_record, rows_of, run_sql, values_of
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    log_record,
+    rows_of,
+    run_sql,
+    side_by_side,
+    values_of,
+    write_tables,
+)
 
 
 def forget_last_batch(out_dir):
@@ -29,21 +38,33 @@ def forget_last_batch(out_dir):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, tmp_path_factory):
+    """Each stream fed in three shuffled parts, with a crash before the last: its rows and its data folder."""
+
+    def run(case):
+        rows = awkward_tables(seed=2)
+        feeds = {name: rows.pop(name) for name in ("topic_log", "processing_logs")}
+        data_dir, out_dir = write_tables(folder / str(case), **rows), str(folder / f"{case}-out")
+        for feed in feeds.values():
+            random.Random(0).shuffle(feed)
+        for part in range(3):
+            for name, feed in feeds.items():
+                add_file(data_dir, name, feed[part::3])
+            if part == 2:
+                forget_last_batch(out_dir)
+            result = case.job(spark, data_dir, out_dir=out_dir)
+        return rows_of(result), data_dir
+
+    folder = tmp_path_factory.mktemp("interrupted")
+    with side_by_side(request, run) as runs:
+        yield runs
+
+
 @pytest.mark.parametrize("case", STREAM_CASES, ids=str)
-def test_shuffled_batches_and_a_crash_change_nothing(spark, tables, out_dir, case):
-    rows = awkward_tables(seed=2)
-    feeds = {name: rows.pop(name) for name in ("topic_log", "processing_logs")}
-    data_dir = tables(**rows)
-    for feed in feeds.values():
-        random.Random(0).shuffle(feed)
-
-    for part in range(3):
-        for name, feed in feeds.items():
-            add_file(data_dir, name, feed[part::3])
-        if part == 2:
-            forget_last_batch(out_dir)
-        result = case.job(spark, data_dir, out_dir=out_dir)
-    assert_same_rows(rows_of(result), run_sql(case.sql, data_dir))
+def test_shuffled_batches_and_a_crash_change_nothing(request, interrupted_runs, case):
+    rows, data_dir = interrupted_runs[request.node.name].result()
+    assert_same_rows(rows, run_sql(case.sql, data_dir))
 
 
 def test_a_log_without_files_gives_an_empty_table(spark, tmp_path, out_dir):
