@@ -107,14 +107,21 @@ def open_log(spark: SparkSession, address: str, per_batch: int | None = None) ->
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser(datetime.now(UTC).replace(tzinfo=None, microsecond=0)).parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("lawloom").setLevel(logging.INFO)
+    _log_progress()
     try:
         run(build_session(), **vars(options))
     except FileNotFoundError as error:
         sys.exit(f"lawloom: {error}")
 
 
+def _log_progress() -> None:
+    handler = logging.StreamHandler()
+    handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(message)s"))
+    logger = logging.getLogger("lawloom")
+    logger.addHandler(handler)
+    logger.setLevel(logging.INFO)
+
+
 def _without_none(annotation: Any) -> Any:
     if isinstance(annotation, UnionType):
         return next(member for member in get_args(annotation) if member is not NoneType)
