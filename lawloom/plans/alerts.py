@@ -78,47 +78,8 @@ def error_alert_events(
     A failed validation is a warning; everything else is an error.
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
-    validates = F.col("job_type") == "VALIDATION"
-    api = failed_calls(warehouse.read("api_responses")).select(
-        *named(
-            origin=F.lit("api"),
-            origin_id=F.col("response_id").cast("string"),
-            job_name=F.concat(F.lit("API-"), "endpoint"),
-            severity=F.lit("error"),
-            detail="error_message",
-            raised_at="fetched_at",
-        )
-    )
-    store = (
-        warehouse.read("processing_logs")
-        .where(F.col("status") == "error")
-        .select(
-            *named(
-                origin=F.lit("store"),
-                origin_id=F.col("id").cast("string"),
-                job_name=F.concat(F.lit("DB-"), "action"),
-                severity=F.lit("error"),
-                detail="error_message",
-                raised_at="logged_at",
-            )
-        )
-    )
-    jobs = (
-        warehouse.read("batch_jobs")
-        .where(F.col("status") == "FAILED")
-        .select(
-            *named(
-                origin=F.lit("job"),
-                origin_id="job_id",
-                job_name=F.when(validates, "Data-laws").otherwise(F.col("job_type")),
-                severity=F.when(validates, "warning").otherwise("error"),
-                detail="error_details",
-                raised_at=job_time(),
-            )
-        )
-    )
     columns = ["origin", "origin_id", "job_name", "severity", "detail", "raised_at", "msg_key", "msg_value"]
-    messages = notification_messages(union_all([api, store, jobs]))
+    messages = notification_messages(_failures(warehouse))
     return send_and_return(log or outgoing_log(warehouse), messages, columns, now)
 
 
@@ -152,13 +113,7 @@ def alert_template_render(
         "error_message": "error_class",
         "error_details": F.coalesce("error_message", "error_class"),
     }
-    seconds = F.floor(exact_seconds("start_time", "end_time"))
-    job_values = {
-        "job_name": "job_id",
-        "error_message": "error_details",
-        "duration": F.when(seconds >= 0, F.concat(seconds.cast("string"), F.lit("초"))).otherwise(UNKNOWN),
-        **{counter: whole_number(counter, 0) for counter in ("processed_laws", "processed_articles", "error_count")},
-    }
+    job_values = _job_values()
     health_values = {
         "api_name": "endpoint",
         "status": F.lit("degraded"),
@@ -179,6 +134,34 @@ def alert_template_render(
     )
 
 
+def _failures(warehouse: Warehouse) -> DataFrame:
+    def alerts(origin: str, rows: DataFrame, key: str, **described: ColumnLike) -> DataFrame:
+        return rows.select(*named(origin=F.lit(origin), origin_id=F.col(key).cast("string"), **described))
+
+    calls = failed_calls(warehouse.read("api_responses"))
+    writes = warehouse.read("processing_logs").where(F.col("status") == "error")
+    jobs = warehouse.read("batch_jobs").where(F.col("status") == "FAILED")
+    call_name, write_name = F.concat(F.lit("API-"), "endpoint"), F.concat(F.lit("DB-"), "action")
+    validates = F.col("job_type") == "VALIDATION"
+    job_name, milder = F.when(validates, "Data-laws").otherwise(F.col("job_type")), F.when(validates, "warning")
+    failures = [
+        alerts("api", calls, "response_id", job_name=call_name, detail="error_message", raised_at="fetched_at"),
+        alerts("store", writes, "id", job_name=write_name, detail="error_message", raised_at="logged_at"),
+        alerts("job", jobs, "job_id", job_name=job_name, detail="error_details", raised_at=job_time(), severity=milder),
+    ]
+    return union_all(failures).fillna({"severity": "error"})
+
+
+def _job_values() -> dict[str, ColumnLike]:
+    seconds = F.floor(exact_seconds("start_time", "end_time"))
+    return {
+        "job_name": "job_id",
+        "error_message": "error_details",
+        "duration": F.when(seconds >= 0, F.concat(seconds.cast("string"), F.lit("초"))).otherwise(UNKNOWN),
+        **{counter: whole_number(counter, 0) for counter in ("processed_laws", "processed_articles", "error_count")},
+    }
+
+
 def _degraded_endpoints(responses: DataFrame) -> DataFrame:
     calls = responses.select("response_id", "endpoint", "fetched_at", "response_ms", "error_class").distinct()
     failed_id = F.when(F.col("error_class").isNotNull(), F.col("response_id"))

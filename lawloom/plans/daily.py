@@ -3,16 +3,13 @@
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.clock import LAST_FULL_DAY
-from lawloom.functions.columns import named, or_default
-from lawloom.functions.keys import article_key, content_key, hourly_law_key, master_number, stable_id
-from lawloom.functions.nested import json_omitting_null, json_text, struct_of
-from lawloom.functions.text import non_empty, text_length
-from lawloom.functions.times import time_literal
-from lawloom.operators.envelope import encode
+from lawloom.functions.columns import named
+from lawloom.functions.text import non_empty
+from lawloom.operators.document_messages import document_messages
 from lawloom.operators.sizing import fit_to_messages
 from lawloom.plans.publishing import switch_if_complete
 from lawloom.sources.law_store import LawStore, other_env
@@ -21,11 +18,8 @@ from lawloom.sources.scratch import materialize_counting
 from lawloom.sources.topic_log import TopicLog, outgoing_log
 from lawloom.sources.warehouse import Warehouse
 from lawloom.streaming.standby import CopyLoader
-from lawloom.topics import ARTICLE_TOPIC, CONTENT_TOPIC, LAW_TOPIC
 
 DAILY_JOB_TYPE = "DAILY_PIPELINE"
-# The revision type, "new", under which the feed's laws are announced.
-NEW_REVISION = "신규"
 
 
 def daily_produce_events(
@@ -91,72 +85,6 @@ def daily_load_and_publish(
     )
 
 
-def document_events(documents: DataFrame, run_date: date) -> DataFrame:
-    """One message per trimmed document, for the topic that its ``content_type`` calls for."""
-    sent_at, day = time_literal(run_date), F.lit(run_date.isoformat())
-    master_no = master_number("id")
-    content_size = or_default(text_length("content"), 0)
-    article_count = or_default(F.array_size("articles"), 0).cast("long")
-    first_article = or_default(F.get("articles", 0)["article_no"], 0)
-
-    law = struct_of(
-        "feed_seq",
-        law_id="id",
-        law_master_no=master_no,
-        law_name="title",
-        enforcement_date=day,
-        promulgation_date=day,
-        law_type="doc_type",
-        ministry_name="source",
-        revision_type=F.lit(NEW_REVISION),
-    )
-    content = struct_of(
-        "feed_seq",
-        law_id="id",
-        law_name="title",
-        content="content",
-        enforcement_date=day,
-        law_type="doc_type",
-        article_count=article_count,
-        content_size=F.nullifzero(content_size),
-    )
-    articles = struct_of(
-        "feed_seq",
-        law_id="id",
-        law_master_no=master_no,
-        article_no=first_article,
-        article_count=article_count,
-        articles="articles",
-    )
-
-    event_id = stable_id(F.lit(_run_name(run_date)), "feed_seq")
-    event_type = _by_kind("LAW_UPDATED", "CONTENT_UPDATED", "ARTICLE_UPDATED")
-    data = _by_kind(json_text(law), json_omitting_null(content, "content_size"), json_text(articles))
-    return documents.withColumns(
-        {
-            "topic": _by_kind(LAW_TOPIC, CONTENT_TOPIC, ARTICLE_TOPIC),
-            "event_type": event_type,
-            "event_id": event_id,
-            "msg_key": _by_kind(
-                hourly_law_key("id", sent_at),
-                content_key("id", content_size),
-                article_key(master_no, F.lit(None), first_article),
-            ),
-            "msg_value": encode(event_id, event_type, sent_at, data, correlation_id=F.lit(_run_name(run_date))),
-            "send_order": F.col("feed_seq"),
-            "law_id": F.col("id"),
-            "law_master_no": _by_kind(master_no, None, master_no),
-            "content_size": _by_kind(None, content_size, None),
-            "article_count": _by_kind(None, None, article_count),
-        }
-    )
-
-
-def _by_kind(law: object, content: object, articles: object) -> Column:
-    kind = F.col("content_type")
-    return F.when(kind == "full_text", content).when(kind == "articles", articles).otherwise(law)
-
-
 def _run_name(run_date: date) -> str:
     return f"daily_{run_date:%Y%m%d}"
 
@@ -168,7 +96,7 @@ def _produce(warehouse: Warehouse, log: TopicLog, run_date: date, hooks: Sequenc
     fitted = fit_to_messages(warehouse.read("source_documents")).withColumn("problem", problem)
     documents, expected = materialize_counting(fitted, is_sendable)
 
-    messages = document_events(documents.where(is_sendable), run_date)
+    messages = document_messages(documents.where(is_sendable), run, run_date)
     BatchProducer(log, run, DAILY_JOB_TYPE, run, datetime.combine(run_date, time()), hooks).send(messages, expected)
     with warehouse.transaction() as transaction:
         set_aside = documents.where(~is_sendable).select("feed_seq", "id", "title", "problem", "original_bytes")

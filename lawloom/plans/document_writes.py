@@ -16,7 +16,7 @@ from lawloom.operators.keyed import first_per_key, join_by_key, last_per_key
 from lawloom.operators.sizing import once_per_arrival
 from lawloom.schemas import record
 from lawloom.sources.document_store import DocumentStore
-from lawloom.sources.json_documents import read_documents
+from lawloom.sources.json_documents import read_feed
 from lawloom.sources.scratch import materialize
 from lawloom.sources.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ def document_bulk_load(
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
     stored = warehouse.read_or_empty("legal_documents")
-    feed = read_documents(spark, json_dir) if json_dir else warehouse.read("source_documents")
+    feed = read_feed(spark, json_dir) if json_dir else warehouse.read("source_documents")
 
     missing = labels_that_apply({field: F.col(field).isNull() for field in ("id", *REQUIRED_FIELDS)})
     error = F.when(F.size(missing) > 0, F.concat(F.lit("missing "), F.array_join(missing, ", ")))
@@ -89,10 +89,8 @@ def document_patch(
 
     counts = applied.groupBy(F.col("document_id").alias("id")).agg(F.count("*").alias("patches"))
     described = with_json(_outline(warehouse, "metadata"), "parsed", "metadata", record("language"))
-    return described.join(counts, "id", "left").select(
-        *("id", "title", "doc_type", "category", "status", "content_length", "parsed.language", "tags"),
-        or_default("patches", 0).alias("patches_applied"),
-    )
+    shown = ("id", "title", "doc_type", "category", "status", "content_length", "parsed.language", "tags")
+    return described.join(counts, "id", "left").select(*shown, or_default("patches", 0).alias("patches_applied"))
 
 
 def document_delete(

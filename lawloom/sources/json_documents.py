@@ -1,10 +1,12 @@
 """Reading nested documents from JSON files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lawloom.operators.ordering import with_row_number
 from lawloom.schemas import SOURCE_DOCUMENTS
 from lawloom.sources.files import SharedPath
+from lawloom.sources.scratch import materialize
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,17 +15,34 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     Files of lines are split between tasks; an array has to be read by one. Malformed JSON fails the
     job, since skipping it would lose documents unnoticed.
     """
+    return _with_origin(spark, folder).drop("origin")
+
+
+def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`read_documents`, but those without a ``feed_seq`` follow the others in file order."""
+    documents = materialize(_with_origin(spark, folder))
+    last_given = documents.agg(F.max("feed_seq")).first()[0] or 0
+    unnumbered = documents.where(F.col("feed_seq").isNull()).drop("feed_seq")
+    numbered = with_row_number(unnumbered, "feed_seq", ["origin"])
+    following = numbered.withColumn("feed_seq", F.col("feed_seq") + last_given)
+    return documents.where(F.col("feed_seq").isNotNull()).unionByName(following).drop("origin")
+
+
+def _with_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents with ``origin``, which sorts by file name and then by place in the file."""
     if not SharedPath(spark, folder).exists():
         raise FileNotFoundError(f"The document folder {folder} does not exist")
 
-    def read(multi_line: bool) -> DataFrame:
-        return spark.read.json(folder, SOURCE_DOCUMENTS, multiLine=multi_line, mode="FAILFAST")
+    def read(files: Column, multi_line: bool) -> DataFrame:
+        rows = spark.read.json(folder, SOURCE_DOCUMENTS, multiLine=multi_line, mode="FAILFAST").where(files)
+        origin = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        return rows.withColumn("origin", origin)
 
     array_files = _array_files(spark, folder)
     if not array_files:
-        return read(multi_line=False)
+        return read(F.lit(True), multi_line=False)
     is_array = F.col("_metadata.file_path").isin(array_files)
-    return read(multi_line=False).where(~is_array).unionByName(read(multi_line=True).where(is_array))
+    return read(~is_array, multi_line=False).unionByName(read(is_array, multi_line=True))
 
 
 def _array_files(spark: SparkSession, folder: str) -> list[str]:

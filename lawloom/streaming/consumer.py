@@ -142,6 +142,8 @@ def consume(
 
     ``max_messages`` is exact. After ``max_seconds`` no further batch is begun. Each topic's events go
     to its handler's table, failures to the dead letters, and each run's counters to ``counters``.
+    ``withdrawn`` lists the records that turned out to be resends after they had been handled.
+
     A group should keep its ``topics``, since it never goes back to records that it has passed. Returns
     the group's counters over all its runs, per partition.
     """

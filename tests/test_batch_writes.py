@@ -122,6 +122,15 @@ def test_a_bulk_load_logs_every_document_and_can_be_repeated(spark, tables, out_
     assert values_of(read("reports/bulk_load"), "accepted", "rejected") == [(1, 2)]
 
 
+def test_json_documents_without_a_feed_position_load_in_file_order(spark, tmp_path, out_dir):
+    folder = tmp_path / "json"
+    folder.mkdir()
+    (folder / "1.json").write_text(json.dumps([document("a"), document("b"), document("b", title="later")], indent=1))
+    (folder / "2.json").write_text(json.dumps(document("a", title="later")) + "\n" + json.dumps(document("c")))
+    loaded = document_bulk_load(spark, out_dir, json_dir=str(folder), out_dir=out_dir)
+    assert values_of(loaded, "id", "title") == [("a", "later"), ("b", "later"), ("c", "title")]
+
+
 def test_each_request_is_carried_out_and_logged_once(spark, tables, out_dir):
     requests = [
         ("a", "UPDATE", '{"title": null, "title": "last counts"}'),
