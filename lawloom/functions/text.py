@@ -45,6 +45,11 @@ def ascii_upper(text: ColumnLike) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
+def ascii_lower(text: ColumnLike) -> Column:
+    """Lower-case A to Z and leave every other character alone."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def contains_text(text: ColumnLike, wanted: str, wildcards: bool = False) -> Column:
     """Whether ``wanted`` occurs, whatever the case of its ASCII letters.
 

@@ -28,13 +28,17 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_from_draft(self, text: str, draft: "SharedPath") -> None:
-        """Create a small file by renaming a draft, so that nobody sees it half written."""
-        stream = self._fs.create(draft._path, False)
+    def create(self, content: bytes) -> None:
+        """Write a small file that does not exist yet."""
+        stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_from_draft(self, text: str, draft: "SharedPath") -> None:
+        """Create a small file by renaming a draft, so that nobody sees it half written."""
+        draft.create(text.encode())
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(self.qualified())
 
