@@ -125,6 +125,13 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in ascending order, and how often each occurs."""
+    ordered = np.sort(values)
+    firsts = np.flatnonzero(run_starts(ordered))
+    return ordered[firsts], np.diff(firsts, append=len(ordered))
+
+
 @cache
 def _folding(punctuation: bool) -> np.ndarray:
     table = np.arange(0x110000, dtype=np.uint32)

@@ -89,10 +89,9 @@ def text_features(texts: pa.Array) -> Features:
     hashes = [arrays.scrambled((trait * len(traits) + kind).view(np.uint64)) for kind, trait in enumerate(traits)]
 
     buckets = (np.stack([words.values, *hashes]) >> (64 - _BITS)).view(np.int64)
-    cells = np.sort((rows << _BITS | buckets).ravel())
-    firsts = np.flatnonzero(arrays.run_starts(cells))
-    rows, columns = np.divmod(cells[firsts], _WIDTH)
-    return Features(len(texts), rows, columns, np.sqrt(np.diff(firsts, append=len(cells)) / words.lengths()[rows]))
+    cells, counts = arrays.tally((rows << _BITS | buckets).ravel())
+    rows, columns = cells >> _BITS, cells & (_WIDTH - 1)
+    return Features(len(texts), rows, columns, np.sqrt(counts / words.lengths()[rows]))
 
 
 def fit_ordinal(features: Features, ratings: np.ndarray, penalty: float) -> OrdinalModel:

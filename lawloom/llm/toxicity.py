@@ -1,8 +1,8 @@
 """Scoring toxicity with a linear classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
-This is the model of Wang and Manning, "Baselines and Bigrams" (2012), with a logistic loss. A feature says
-whether a text holds an n-gram at all, so one insult weighs as much in a long text as in a short one. Spark
-counts the n-grams per class, and scoring is a single pass without a shuffle.
+This is the model of Wang and Manning, "Baselines and Bigrams" (2012), with a logistic loss. A feature is the
+square root of an n-gram's frequency in the text, times its ratio. Spark counts the texts that hold each n-gram
+per class, and scoring is a single pass without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -11,6 +11,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,9 @@ NGRAM_SIZES = range(4, 8)
 _BITS = 23
 _BUCKETS = 1 << _BITS
 _FACTOR = np.uint32(0x9E3779B1)
+# Frequencies are per so many characters, in a text that counts as a little longer so that a tiny one is not extreme.
+_PER_CHARACTERS = 1000
+_ADDED_CHARACTERS = 200
 
 
 @dataclass(frozen=True)
@@ -34,9 +38,10 @@ class LogCountRatios:
     ratios: np.ndarray
 
     def features(self, texts: pa.Array) -> Features:
-        rows, buckets = _present_ngrams(texts, self._wanted)
+        rows, buckets, counts = _ngram_counts(texts, self._wanted)
         columns = np.searchsorted(self.buckets, buckets)
-        return Features(len(texts), rows, columns, self.ratios[columns])
+        lengths = (np.asarray(pc.utf8_length(texts)) + _ADDED_CHARACTERS) / _PER_CHARACTERS
+        return Features(len(texts), rows, columns, self.ratios[columns] * np.sqrt(counts / lengths[rows]))
 
     @cached_property
     def _wanted(self) -> np.ndarray:
@@ -66,13 +71,14 @@ def train_toxicity_model(
     max_entries: int = 4_000_000,
     max_features: int = 50_000,
     min_evidence: float = 12.0,
-    penalty: float = 3.0,
+    penalty: float = 2.0,
 ) -> ToxicityModel:
     """Learn from ``labels`` of documents, where 0 or false is harmless and anything else toxic.
 
     The ratios come from a sample, drawn by hashed id, of at most ``max_rows`` labels. The model keeps at most
     ``max_features`` n-grams, those whose G statistic of dependence on the label is highest and at least
     ``min_evidence``. Its weights are fitted on as much of the sample as has ``max_entries`` feature values.
+    Scores assume that both classes are equally common, so a threshold does not depend on the mix of the labels.
 
     Null labels and those without a document are ignored; a repeated one counts each time. Without labels every
     score is 0.5, and with labels of one class it is close to that class.
@@ -81,16 +87,18 @@ def train_toxicity_model(
     sample = materialize(sample.withColumn("label", F.col("label").cast("boolean")))
     scaling = _log_count_ratios(sample, max_features, min_evidence)
     features, toxic = collect_features(sample, scaling.features, max_entries)
-    return ToxicityModel(scaling, *fit_logistic(features, toxic.astype(float), len(scaling.buckets), penalty))
+    weights, intercept = fit_logistic(features, toxic.astype(float), len(scaling.buckets), penalty)
+    prior_odds = toxic.sum() / (len(toxic) - toxic.sum()) if 0 < toxic.sum() < len(toxic) else 1.0
+    return ToxicityModel(scaling, weights, intercept - np.log(prior_odds))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
-    """Add ``score``, the chance that the text is toxic. One without known n-grams gets the model's base rate."""
+    """Add ``score``, the chance of being toxic. For a text without known n-grams the intercept decides."""
     return documents.withColumn("score", map_texts(text_col, model.scores, "double"))
 
 
-def _present_ngrams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The different pairs of a row and the bucket of one of its lower-cased n-grams."""
+def _ngram_counts(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of a row and the bucket of one of its lower-cased n-grams, and how often each occurs."""
     points = arrays.code_points(texts)
     letters = arrays.folded(points.values) + np.uint32(1)
     hashes, cells = letters * _FACTOR, []
@@ -101,8 +109,8 @@ def _present_ngrams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[
             starts = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted.take(buckets))
             rows = arrays.Ragged(starts, np.searchsorted(starts, points.offsets)).row_numbers()
             cells.append((rows << _BITS | buckets[starts])[starts + size <= points.offsets[1:][rows]])
-    present = arrays.distinct(np.concatenate(cells))
-    return present >> _BITS, present & (_BUCKETS - 1)
+    present, counts = arrays.tally(np.concatenate(cells))
+    return present >> _BITS, present & (_BUCKETS - 1), counts
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +119,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for toxic in (False, True):
             for texts in arrays.chunks(batch["text"].filter(np.asarray(batch["label"]) == toxic)):
-                np.add.at(counts[int(toxic)], _present_ngrams(texts)[1], np.int32(1))
+                np.add.at(counts[int(toxic)], _ngram_counts(texts)[1], np.int32(1))
     seen = np.flatnonzero(counts[0] | counts[1]).astype(np.int32)
     yield pa.record_batch({"bucket": seen, "harmless": counts[0, seen], "toxic": counts[1, seen]})
 
