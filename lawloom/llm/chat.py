@@ -94,7 +94,7 @@ def _cut_up(rows: DataFrame, automaton: Automaton, part_turns: int) -> DataFrame
     numbered = with_row_number(materialize(rows.distinct()), "place", ["turn", "role", "text"], ["chat"])
     parts = materialize(_gathered(numbered.withColumn("part", page_index("place", part_turns))))
 
-    @F.udf("array<struct<entry: string, exit: string, cost: bigint>>")
+    @F.udf("array<struct<entry: string, exit: string, cost: bigint>>", useArrow=False)
     def crossings(roles: list[str | None]) -> list[tuple[str, str, int]]:
         return [
             (entry, reached, cost)

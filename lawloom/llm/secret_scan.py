@@ -68,7 +68,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     "[a-z/_-]+",
     "[A-Z/_-]+",
-    "(?:[A-Z]?[a-z]{3,}+|[0-9]*+[/_-])++[0-9]*",
+    "(?:[A-Za-z][a-z]{2,}+|[0-9]*+[/_-])++[0-9]*",
     "[0-9/_+-]+",
     "(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",
     "(?i).*(?:example|placeholder|changeme|abcdefgh|0123456789).*",

@@ -88,7 +88,12 @@ def label_by_rules(urls: DataFrame, rules: Sequence[Rule], *, url_col: str = "ur
 
 
 def train_url_model(
-    labelled: DataFrame, *, url_col: str = "url", label_col: str = "blocked", max_rows: int = 4_000, penalty: float = 0.1
+    labelled: DataFrame,
+    *,
+    url_col: str = "url",
+    label_col: str = "blocked",
+    max_rows: int = 4_000,
+    penalty: float = 0.1,
 ) -> UrlModel:
     """Fit the model to at most ``max_rows`` different labelled URLs, drawn by hash. True or non-zero means block.
 

@@ -112,7 +112,8 @@ def _source_columns(source: dict[str, str], block: bytes, payload: bytes, transf
     checks = {warc_format.digest_matches(of_block, block)} if of_block else set()
     if of_payload:
         # Crawlers differ in whether they digest a chunked payload before or after joining it.
-        checks.add(warc_format.digest_matches(of_payload, payload) or warc_format.digest_matches(of_payload, transferred))
+        as_joined = warc_format.digest_matches(of_payload, payload)
+        checks.add(as_joined or warc_format.digest_matches(of_payload, transferred))
     checks.discard(None)
     return {
         "refers_to": source["warc-record-id"],
