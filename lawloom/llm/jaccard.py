@@ -183,11 +183,15 @@ def _blocks(collisions: DataFrame) -> DataFrame:
 
 
 def _visits(blocks: DataFrame) -> DataFrame:
-    """A row per document and block, its own included, in which another document shares a bucket with it."""
-    entries = blocks.select("id", "copies", "block", F.explode("buckets").alias("bucket"))
-    present = entries.groupBy("bucket", F.col("block").alias("other_block")).count()
-    meeting = entries.join(present, "bucket").where("block != other_block OR count > 1")
-    return meeting.select("id", "copies", "block", "other_block").distinct()
+    """A row per document and block, its own included, in which another document shares a bucket with it.
+
+    Blocks are paired first, so a crowded bucket costs a row per two blocks rather than per document and block.
+    """
+    present = blocks.select("block", F.explode("buckets").alias("bucket")).groupBy("bucket", "block").count()
+    meetings = present.join(present.select("bucket", F.col("block").alias("other_block")), "bucket")
+    tiles = meetings.where("block != other_block OR count > 1").groupBy("block", "other_block")
+    offered = blocks.join(tiles.agg(F.collect_list("bucket").alias("shared")), "block")
+    return offered.where(F.arrays_overlap("buckets", "shared")).select("id", "copies", "block", "other_block")
 
 
 def _verified(tile: pa.Table, similarity: Similarity) -> pa.Table:
