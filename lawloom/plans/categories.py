@@ -1,29 +1,29 @@
 """Proposing categories for documents from their text."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lawloom.functions.columns import named
+from lawloom.operators.frames import union_all
+from lawloom.operators.keyed import join_by_key
+from lawloom.sources.scratch import materialize, materialize_counting
 from lawloom.sources.warehouse import Warehouse
 
-# The model has one weight per category and word. These limits hold whatever the size of the corpus.
-MAX_MODEL_WEIGHTS = 2**24
-MAX_CATEGORIES = 2**14
-MAX_WORDS = 2**15
 SMOOTHING = 0.3
 
-# A run of more than 40 letters or digits counts as several words.
-_WORD = r"[\p{L}\p{M}\p{N}]{1,40}"
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Every document counts as holding this word, whose rows in the model carry what is known of a whole category.
+_ANY_TEXT = ""
+# Sums of decimals do not depend on their order, so equal texts get exactly equal scores.
+_EXACT = "decimal(18,12)"
 
 
 def document_category_predict(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Predict every document's category with naive Bayes over the words of its title and content.
 
     About a fifth of the labelled documents, chosen by a hash of their id, are held out, and the
-    accuracy on them is reported. Predictions are written to ``category_predictions``.
+    accuracy on them is reported. Predictions are written to ``category_predictions``. The model is a
+    table of every word and category that occur together, and documents are scored by a join with it.
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
     documents = warehouse.read("legal_documents").select("id", "category", *named(split=_split(), words=_words()))
@@ -48,34 +48,35 @@ def _words() -> Column:
 
 
 def _with_predictions(documents: DataFrame) -> DataFrame:
-    training = documents.where(F.col("split") == "train")
-    categories = _categories(training)
-    if not categories:
-        return documents.withColumns(
-            {"predicted_category": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        )
-
-    names = F.lit(categories)
-    vocabulary = _commonest_words(training, min(MAX_WORDS, MAX_MODEL_WEIGHTS // len(categories)))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    labelled = training.withColumn("label", (F.array_position(names, F.col("category")) - 1).cast("double"))
-    model = NaiveBayes(smoothing=SMOOTHING).fit(counter.transform(labelled))
-    return model.transform(counter.transform(documents)).withColumns(
-        {
-            "predicted_category": names[F.col("prediction").cast("int")],
-            "confidence": F.array_max(vector_to_array(F.col("probability"))),
-        }
+    words = documents.withColumn("word", F.explode(F.array_append("words", _ANY_TEXT)))
+    model = _model(words.where(F.col("split") == "train").select("word", F.col("category").alias("candidate")))
+    evidence = (
+        join_by_key(words.select("id", "word"), model, ["word"], "inner")
+        .groupBy("id", "candidate")
+        .agg(*named(gain=F.sum("gain"), known_words=F.count_if("stands_for_word"), word_cost=F.max("word_cost")))
     )
+    per_document = Window.partitionBy("id")
+    scored = evidence.withColumn("score", F.col("gain") - F.sum("known_words").over(per_document) * F.col("word_cost"))
+    weighed = scored.withColumn("odds", F.exp(F.col("score") - F.max("score").over(per_document)).cast(_EXACT))
+    best = F.max(F.struct("score", "candidate"))["candidate"]
+    verdicts = weighed.groupBy("id").agg(*named(predicted_category=best, confidence=1 / F.sum("odds").cast("double")))
+    return documents.join(verdicts, "id", "left")
 
 
-def _categories(training: DataFrame) -> list[str]:
-    rows = training.select("category").distinct().take(MAX_CATEGORIES + 1)
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"The documents have more than {MAX_CATEGORIES} categories, too many for one model")
-    return sorted(row["category"] for row in rows)
+def _model(training_words: DataFrame) -> DataFrame:
+    """Multinomial naive Bayes in a form that needs no row for a word which a category lacks.
 
-
-def _commonest_words(training: DataFrame, size: int) -> list[str]:
-    """The words in the most documents. If there is none, one that never occurs, leaving only the priors."""
-    counts = training.select(F.explode("words").alias("word")).groupBy("word").count()
-    return [row["word"] for row in counts.orderBy(F.desc("count"), "word").take(size)] or [""]
+    Each known word of a text costs a category its ``word_cost``, as if the category had never seen it. A row's
+    ``gain`` makes up for that where it has. One row of each word ``stands_for_word`` when they are counted.
+    """
+    is_word = F.col("word") != _ANY_TEXT
+    is_first = F.row_number().over(Window.partitionBy("word").orderBy("candidate")) == 1
+    counts = training_words.groupBy("word", "candidate").count().withColumn("stands_for_word", is_word & is_first)
+    counts, vocabulary = materialize_counting(counts, F.col("stands_for_word"))
+
+    documents, words = (F.sum(F.when(kind, F.col("count")).otherwise(0)) for kind in (~is_word, is_word))
+    categories = counts.groupBy("candidate").agg(
+        *named(word=F.lit(_ANY_TEXT), gain=F.log(documents), word_cost=F.log(words / SMOOTHING + max(vocabulary, 1)))
+    )
+    pairs = counts.where(is_word).withColumn("gain", F.log1p(F.col("count") / SMOOTHING)).drop("count")
+    return materialize(union_all([pairs, categories]).withColumn("gain", F.col("gain").cast(_EXACT)))

@@ -124,6 +124,17 @@ def test_held_out_categories_are_never_learned(spark, tables):
         assert 0 <= row["confidence"] == twin["confidence"] <= 1
 
 
+def test_one_rare_word_decides_among_very_many(spark, tables):
+    filler, stem = " ".join(f"w{number}" for number in range(40_000)), "z" * 40
+    texts = {"harbors": f"{filler} {stem}a", "farming": f"{filler} {stem}b"}
+    # None of these ids is held out.
+    documents = [{"id": name, "title": "", "content": texts[kind], "category": kind} for name, kind in zip("12", texts)]
+    documents += [{"id": f"new {end}", "title": stem + end, "content": "w1"} for end in "ab"]
+    predicted = document_category_predict(spark, tables(legal_documents=documents)).where("split = 'unlabeled'")
+    assert values_of(predicted, "id", "predicted_category") == [("new a", "harbors"), ("new b", "farming")]
+    assert values_of(predicted, "confidence") == pytest.approx([1.3 / 1.6] * 2)
+
+
 @pytest.mark.parametrize(("category", "confidence"), [(None, None), ("only", 1.0)])
 def test_prediction_with_next_to_nothing_to_learn_from(spark, tables, category, confidence):
     data_dir = tables(legal_documents=[{"id": "1", "title": "", "content": "", "category": category}])
