@@ -34,10 +34,11 @@ def sorted_entries(mapping: ColumnLike) -> Column:
 
 def json_entries(members: ColumnLike) -> Column:
     """The sorted entries of a map read from JSON: the last of a repeated key, and no null values."""
-    keys = F.map_keys(members)
+    placed = F.transform(F.map_entries(members), lambda entry, at: struct_of(key=entry["key"], at=at, entry=entry))
+    ordered = F.sort_array(placed)["entry"]
 
-    def counts(entry: Column, index: Column) -> Column:
-        later_keys = F.slice(keys, index + 2, F.size(keys))
-        return entry["value"].isNotNull() & ~F.array_contains(later_keys, entry["key"])
+    def unless_repeated(entry: Column, following: Column) -> Column:
+        return F.when(~entry["key"].eqNullSafe(following["key"]), entry)
 
-    return F.sort_array(F.filter(F.map_entries(members), counts))
+    lasts = F.zip_with(ordered, F.slice(ordered, 2, F.array_size(F.map_keys(members))), unless_repeated)
+    return F.filter(lasts, lambda entry: entry["value"].isNotNull())

@@ -9,17 +9,21 @@ The rules are the same everywhere in the library:
 * Of a repeated member the last counts.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from lawloom.functions.columns import ColumnLike, as_column
 from lawloom.functions.nested import struct_of
 from lawloom.operators.frames import with_computed
-from lawloom.schemas import TEXT, record
+from lawloom.schemas import TEXT, combined, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_misfit"}
 ANY_OBJECT = record("_unread")
+# A member name that no text can know in advance.
+_FRAME = f"_{uuid.uuid4().hex[:16]}"
 
 
 def with_json(frame: DataFrame, name: str, text: ColumnLike, schema: StructType | MapType) -> DataFrame:
@@ -30,18 +34,25 @@ def with_json(frame: DataFrame, name: str, text: ColumnLike, schema: StructType
     text = as_column(text)
     parsed = F.col("_parsed")
     forgiving = _parse_by_level(text, F.regexp_replace(text, r"[{\[]", "$0 "), schema)
-    value = F.when(_fits(parsed), F.get(parsed["values"], 0)).when(_fits(_parse_framed(text, ANY_OBJECT)), forgiving)
+    first = F.get(parsed[_FRAME], 0)
+    fitting = first.dropFields(_FRAME) if isinstance(schema, StructType) else first
+    value = F.when(_fits(parsed), fitting).when(_fits(_parse_framed(text, ANY_OBJECT)), forgiving)
     return with_computed(frame.withColumn("_parsed", _parse_framed(text, schema)), name, value).drop("_parsed")
 
 
-def _parse_framed(text: Column, schema: DataType) -> Column:
-    """Parse the text inside a frame, because ``from_json`` ignores whatever follows the first value."""
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    return F.from_json(framed, record(values=ArrayType(schema), closed=BooleanType(), _misfit=TEXT), _STRICT)
+def _parse_framed(text: Column, schema: StructType | MapType) -> Column:
+    """Parse the text inside a frame, because ``from_json`` ignores whatever follows the first value.
+
+    The frame is an array of the text and an end mark. A text that leaves the array can neither get back
+    into it nor put the mark there itself, as both take the unknown name.
+    """
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_FRAME}":"end"}}]}}'))
+    element = combined(schema, record(_FRAME)) if isinstance(schema, StructType) else schema
+    return F.from_json(framed, record(**{_FRAME: ArrayType(element)}, _misfit=TEXT), _STRICT)
 
 
 def _fits(framed: Column) -> Column:
-    return framed["_misfit"].isNull() & framed["closed"] & (F.size(framed["values"]) == 1)
+    return framed["_misfit"].isNull() & F.get(framed[_FRAME], 1)[_FRAME].isNotNull()
 
 
 def _parse_by_level(text: Column, probe: Column, schema: DataType) -> Column:

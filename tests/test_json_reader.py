@@ -56,6 +56,12 @@ def test_damaged_text_yields_nothing(spark):
     assert_read_as_python_does(spark, [None, *damaged, *followed])
 
 
+def test_a_text_cannot_close_the_frame_around_it(spark):
+    # Made up for the test: texts that end the surrounding array and then try to look whole again.
+    tails = ['],"z":[1', '],"closed":true} junk', '],"values":[{"a":"b"}', ',{"a":"b"}]}', ',{"z":[1', ",[1", "]}"]
+    assert_read_as_python_does(spark, [start + tail for start in ('{"a":"a"}', '{"c":5}') for tail in tails])
+
+
 def test_the_last_of_a_repeated_member_counts(spark):
     texts = [
         '{"a": 1, "a": 2}',
