@@ -1,12 +1,12 @@
 """Reading nested documents from JSON files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.operators.ordering import with_row_number
 from lawloom.schemas import SOURCE_DOCUMENTS
 from lawloom.sources.files import SharedPath
-from lawloom.sources.scratch import materialize
+from lawloom.sources.scratch import materialize, materialize_counting
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,20 +33,27 @@ def _with_origin(spark: SparkSession, folder: str) -> DataFrame:
     if not SharedPath(spark, folder).exists():
         raise FileNotFoundError(f"The document folder {folder} does not exist")
 
-    def read(files: Column, multi_line: bool) -> DataFrame:
-        rows = spark.read.json(folder, SOURCE_DOCUMENTS, multiLine=multi_line, mode="FAILFAST").where(files)
-        origin = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    origin = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+
+    def parsed(multi_line: bool) -> DataFrame:
+        rows = spark.read.json(folder, SOURCE_DOCUMENTS, multiLine=multi_line, mode="FAILFAST")
         return rows.withColumn("origin", origin)
 
-    array_files = _array_files(spark, folder)
-    if not array_files:
-        return read(F.lit(True), multi_line=False)
-    is_array = F.col("_metadata.file_path").isin(array_files)
-    return read(~is_array, multi_line=False).unionByName(read(is_array, multi_line=True))
+    array_files, any_arrays = materialize_counting(_array_files(spark, folder))
+    if not any_arrays:
+        return parsed(multi_line=False)
+
+    # Read as one value, a file of lines costs only its first document.
+    in_array_file = F.col("origin.file_path") == F.col("array_file")
+    from_arrays = parsed(multi_line=True).join(array_files, in_array_file, "left_semi")
+    lines = spark.read.text(folder).where(F.col("value").rlike(r"\S")).withColumn("origin", origin)
+    document = F.from_json("value", SOURCE_DOCUMENTS, {"mode": "FAILFAST"})
+    from_lines = lines.join(array_files, in_array_file, "left_anti").select(F.inline(F.array(document)), "origin")
+    return from_lines.unionByName(from_arrays)
 
 
-def _array_files(spark: SparkSession, folder: str) -> list[str]:
+def _array_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files in whose first block a line opens an array, which no line of a document does."""
     first_blocks = spark.read.text(folder).where(F.col("_metadata.file_block_start") == 0)
-    arrays = first_blocks.where(F.col("value").rlike(r"\A\s*\[")).select("_metadata.file_path").distinct()
-    return [row["file_path"] for row in arrays.collect()]
+    openings = first_blocks.where(F.col("value").rlike(r"\A\s*\["))
+    return openings.select(F.col("_metadata.file_path").alias("array_file")).distinct()

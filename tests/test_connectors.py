@@ -25,6 +25,13 @@ def test_lines_and_arrays_of_documents_may_share_a_folder(spark, tmp_path):
     assert values_of(read_documents(spark, str(tmp_path)), "feed_seq") == [1, 2, 3, 4, 5]
 
 
+def test_a_broken_line_beside_an_array_file_fails_the_read(spark, tmp_path):
+    (tmp_path / "lines.json").write_text('{"feed_seq": 1}\n\n{"feed_seq": \n')
+    (tmp_path / "array.json").write_text('[{"feed_seq": 5}]')
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        read_documents(spark, str(tmp_path)).collect()
+
+
 def test_a_missing_document_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent"):
         read_documents(spark, str(tmp_path / "absent"))
@@ -51,6 +58,7 @@ def notes_table(spark):
 def test_rows_staged_twice_by_a_retried_task_are_stored_once(spark, notes_table):
     row = {"id": 1, "note": "긴 글 " * 30_000, "noted_at": datetime(2025, 3, 9, 2, 30, 0, 1)}
     notes_table.upsert(literal_rows(spark, [{"id": 1, "note": "old"}, {"id": 2, "note": ""}], NOTES))
+    notes_table.create()
     notes_table.upsert(literal_rows(spark, [row, row], NOTES))
     assert values_of(notes_table.read(), *NOTES.names) == [tuple(row.values()), (2, "", None)]
 
