@@ -21,6 +21,13 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def subfolders(self) -> list[str]:
+        return sorted(entry.getPath().toString() for entry in self._fs.listStatus(self._path) if entry.isDirectory())
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -42,6 +49,11 @@ class SharedPath:
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(self.qualified())
 
+    def remove(self) -> None:
+        """Remove the path now. Only for folders that this run created."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Remove the path when the application ends. Only for folders that this run created."""
         self._fs.deleteOnExit(self._path)

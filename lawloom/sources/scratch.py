@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.sources.files import SharedPath
 
+_made_in_scope: ContextVar[list[SharedPath]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -31,16 +36,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/lawloom-{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables that the block makes when it ends, so that a long stream piles none up."""
+    made: list[SharedPath] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and return a reader of the written rows, valid until the application ends.
+    """Compute a frame once and return a reader of the written rows.
 
     Unlike a cache, the table outlives any executor, lets later steps read single columns, and tells
-    the planner its true size.
+    the planner its true size. It lasts until the enclosing :func:`scratch_scope` or the application ends.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
     frame.write.parquet(folder)
-    SharedPath(spark, folder).remove_at_exit()
+    made = SharedPath(spark, folder)
+    made.remove_at_exit()
+    _made_in_scope.get([]).append(made)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

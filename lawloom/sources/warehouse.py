@@ -12,14 +12,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lawloom.concurrency import map_concurrently
 from lawloom.operators.frames import empty_frame
-from lawloom.operators.keyed import having_keys
 from lawloom.schemas import TABLES
+from lawloom.sources.buckets import Buckets
 from lawloom.sources.files import SharedPath
 from lawloom.sources.scratch import new_folder
 
@@ -27,9 +26,6 @@ logger = logging.getLogger(__name__)
 
 Change = Callable[[DataFrame], DataFrame]
 
-# Once more of a table's files than this would be out of date, it is written afresh as a whole.
-MAX_REPLACED_FILES = 50_000
-
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
@@ -52,12 +48,23 @@ class _Table(NamedTuple):
     folders: list[str]
     schema: dict
     file_format: str = "parquet"
-    replaced_files: Sequence[str] = ()
+    buckets: Buckets | None = None
+
+    @classmethod
+    def from_json(cls, fields: dict) -> "_Table":
+        return cls(**fields | {"buckets": fields["buckets"] and Buckets(*fields["buckets"])})
 
     def read(self, spark: SparkSession) -> DataFrame:
         schema = StructType.fromJson(self.schema)
-        rows = spark.read.load(self.folders, self.file_format, schema, **_FORMAT_OPTIONS[self.file_format])
-        return rows.where(~_lies_in(self.replaced_files)) if self.replaced_files else rows
+        if not self.folders:
+            return empty_frame(spark, schema)
+        return spark.read.load(self.folders, self.file_format, schema, **_FORMAT_OPTIONS[self.file_format])
+
+    def near(self, keys: DataFrame) -> "_Table":
+        """The part of the table that may hold the keys."""
+        if self.buckets and self.buckets.key == keys.columns:
+            return self._replace(folders=self.buckets.may_hold(self.folders, keys))
+        return self
 
     def added_to(self, earlier: "_Table | None") -> "_Table":
         return earlier._replace(folders=earlier.folders + self.folders) if earlier else self
@@ -74,7 +81,7 @@ class Warehouse:
         self.root = SharedPath(spark, root).qualified()
         self.version = self._latest_version() if version is None else version
         commit = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
-        self._tables = {name: _Table(**table) for name, table in commit.get("tables", {}).items()}
+        self._tables = {name: _Table.from_json(table) for name, table in commit.get("tables", {}).items()}
         self._notes = commit.get("notes", {})
         given_base = base and SharedPath(spark, base).qualified()
         base = given_base if given_base not in (None, self.root) else commit.get("base")
@@ -103,13 +110,17 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self._require(name).read(self.spark)
 
+    def read_near(self, name: str, keys: DataFrame) -> DataFrame:
+        """At least the rows with one of the ``keys``. Buckets that cannot hold them are not read."""
+        return self._require(name).near(keys).read(self.spark)
+
     def read_or_empty(self, name: str) -> DataFrame:
         """A declared table, without rows if it does not exist yet."""
         table = self._find(name)
         return table.read(self.spark) if table else empty_frame(self.spark, TABLES[name])
 
     def folders(self, name: str) -> list[str]:
-        """The folders that a table needs. If there are several, some of their files may be out of date."""
+        """The folders whose files make up a table."""
         return list(self._require(name).folders)
 
     def feed_path(self, name: str) -> str:
@@ -201,7 +212,12 @@ class Transaction:
     def replace(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> None:
-        self._schedule(name, lambda: self._write(name, rows, file_format, partition_by))
+        """Replace a table. If it was laid out in buckets, it stays so."""
+        former = self._warehouse._tables.get(name)
+        if former and former.buckets and file_format == "parquet" and not partition_by:
+            self._schedule(name, lambda: self._write_buckets(name, rows, former.buckets))
+        else:
+            self._schedule(name, lambda: self._write(name, rows, file_format, partition_by))
 
     def append(self, name: str, rows: DataFrame) -> None:
         self._schedule(name, lambda: self._write(name, rows).added_to(self._warehouse._find(name)))
@@ -213,10 +229,10 @@ class Transaction:
         return written.read(self._warehouse.spark)
 
     def rewrite(self, name: str, keys: DataFrame, change: Change, initial: DataFrame | None = None) -> None:
-        """Apply a ``change`` that affects only rows with one of the distinct ``keys``.
+        """Apply a ``change`` that adds rows, and alters or removes only rows with one of the ``keys``.
 
-        Only the files that hold such a key are read whole and written again, so a small change to a
-        large table stays small. ``initial`` stands in for a table that does not exist yet.
+        The table is laid out in buckets of the key's columns, and only the keys' buckets are replaced,
+        together with any rows appended since. ``initial`` stands in for a table that does not exist yet.
         """
         if initial is not None and not self._warehouse.has(name):
             self._schedule(name, lambda: self._write(name, change(initial)))
@@ -242,24 +258,22 @@ class Transaction:
     def _write(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> _Table:
-        folder = f"{self._warehouse.root}/{name}/{uuid.uuid4().hex}"
+        folder = self._new_folder(name)
         writer = rows.write.options(**_FORMAT_OPTIONS[file_format])
         writer.save(folder, file_format, partitionBy=list(partition_by) or None)
         return _Table([folder], rows.schema.jsonValue(), file_format)
 
+    def _write_buckets(self, name: str, rows: DataFrame, buckets: Buckets) -> _Table:
+        return _Table(buckets.write(rows, self._new_folder(name)), rows.schema.jsonValue(), buckets=buckets)
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self._warehouse.root}/{name}/{uuid.uuid4().hex}"
+
     def _rewritten(self, name: str, keys: DataFrame, change: Change) -> _Table:
-        table = self._warehouse._require(name)
-        rows = table.read(self._warehouse.spark)
-        holders = having_keys(rows.select(*keys.columns, "_metadata.file_path"), keys, keys.columns)
-        room = MAX_REPLACED_FILES - len(table.replaced_files)
-        files = [row["file_path"] for row in holders.select("file_path").distinct().take(room + 1)]
-        if len(files) > room:
-            return self._write(name, change(rows))
-        rest = table._replace(replaced_files=[*table.replaced_files, *files])
-        return self._write(name, change(rows.where(_lies_in(files)))).added_to(rest)
-
-
-def _lies_in(files: Sequence[str]) -> Column:
-    """Whether a row comes from one of the files. Spark does not even open the files that fail this."""
-    paths = ", ".join("'{}'".format(path.replace("'", r"\'")) for path in files)
-    return F.expr(f"_metadata.file_path IN ({paths})") if files else F.lit(False)
+        spark, table = self._warehouse.spark, self._warehouse._require(name)
+        wanted = Buckets.for_size(keys.columns, sum(SharedPath(spark, folder).size() for folder in table.folders))
+        if not table.buckets or table.buckets.key != wanted.key or table.buckets.count < wanted.count:
+            return self._write_buckets(name, change(table.read(spark)), wanted)
+        touched = table.near(keys)
+        rest = table._replace(folders=sorted(set(table.folders) - set(touched.folders)))
+        return self._write_buckets(name, change(touched.read(spark)), table.buckets).added_to(rest)

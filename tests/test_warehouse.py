@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lawloom.concurrency import map_concurrently
 from lawloom.plans.table_upkeep import consolidate_tables
 from lawloom.sources import scratch
+from lawloom.sources.files import SharedPath
 from lawloom.sources.warehouse import ConcurrentCommitError, MissingTableError, Warehouse
 from tests.support import add_file, values_of
 
@@ -37,25 +39,31 @@ def test_every_earlier_version_stays_readable(spark, out_dir):
     assert not warehouse.at(0).has("numbers")
 
 
-@pytest.mark.parametrize(("allowed_files", "rows_written"), [(5, 2), (1, 6)])
-def test_a_keyed_change_rewrites_only_the_files_with_its_keys(
-    spark, tmp_path, out_dir, monkeypatch, allowed_files, rows_written
-):
-    monkeypatch.setattr("lawloom.sources.warehouse.MAX_REPLACED_FILES", allowed_files)
-    data_dir = str(tmp_path / "it's 100% 법")
-    for first in (0, 2, 4):
-        add_file(data_dir, "document_tags", [TAG | {"id": first}, TAG | {"id": first + 1}])
+def test_a_keyed_change_replaces_only_its_buckets_and_the_appended_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lawloom.sources.buckets.BUCKET_BYTES", 1)
+    monkeypatch.setattr("lawloom.sources.buckets.MAX_BUCKETS", 4)
+    folder = str(tmp_path / "it's 100% 법")
+    add_file(folder, "document_tags", [TAG | {"id": number} for number in range(40)])
 
     def marked(rows):
         return rows.withColumn("tag", F.when(F.col("id") == 3, F.concat("tag", F.lit("!"))).otherwise(F.col("tag")))
 
-    for _ in range(2):
-        with Warehouse.for_job(spark, data_dir, out_dir).transaction() as transaction:
+    def folders_after_marking():
+        with Warehouse(spark, folder).transaction() as transaction:
             transaction.rewrite("document_tags", spark.range(3, 4), marked)
+        return set(Warehouse(spark, folder).folders("document_tags"))
 
-    warehouse = Warehouse(spark, out_dir)
-    assert values_of(warehouse.read("document_tags"), "id", "tag") == [(n, "x!!" if n == 3 else "x") for n in range(6)]
-    assert spark.read.parquet(warehouse.folders("document_tags")[-1]).count() == rows_written
+    laid_out, changed = folders_after_marking(), folders_after_marking()
+    assert (len(laid_out), len(changed), len(changed - laid_out)) == (4, 4, 1)
+    warehouse = Warehouse(spark, folder)
+    assert 0 < warehouse.read_near("document_tags", spark.range(3, 4)).count() < 20
+    with warehouse.transaction() as transaction:
+        transaction.append("document_tags", warehouse.at(0).read("document_tags").where("id < 8"))
+    folders_after_marking()
+
+    tags = Warehouse(spark, folder).read("document_tags")
+    assert values_of(tags, "id") == sorted([*range(40), *range(8)])
+    assert values_of(tags.where("tag <> 'x'"), "id", "tag") == [(3, "x!"), (3, "x!!!")]
 
 
 def test_consolidation_merges_folders_and_keeps_rows(spark, out_dir):
@@ -105,3 +113,11 @@ def test_a_missing_table_is_named(spark, out_dir):
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     (file,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert scratch.shared_folder(spark).removeprefix("file:") in file
+
+
+def test_a_scope_removes_the_intermediate_tables_of_its_threads_only(spark):
+    outside = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope():
+        (inside,) = map_concurrently(spark, scratch.materialize, [spark.range(1)])
+        files = [SharedPath(spark, table.inputFiles()[0]) for table in (outside, inside)]
+    assert [file.exists() for file in files] == [True, False]
