@@ -1,7 +1,8 @@
 """The time that jobs take for "now".
 
-No job reads the wall clock: the time is an argument, so that a rerun or a backfill gives the same
-rows. The command line passes the real time; these values apply to Python callers that pass none.
+Jobs read the wall clock only to time themselves. Otherwise the time is an argument, so that a rerun
+or a backfill gives the same rows. The command line passes the real time; these values apply to Python
+callers that pass none.
 All times in the library are naive and mean UTC.
 """
 

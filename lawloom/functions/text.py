@@ -1,5 +1,6 @@
 """Reading, measuring and rendering text values. Nothing is trimmed and only ASCII case is ever folded."""
 
+import re
 import string
 from collections.abc import Mapping
 
@@ -60,12 +61,12 @@ def contains_text(text: ColumnLike, wanted: str, wildcards: bool = False) -> Col
 
 
 def render(template: str, values: Mapping[str, ColumnLike]) -> Column:
-    """Fill the ``{name}`` placeholders of a template from columns. Nulls are shown as ''."""
-    parts = []
-    for literal, name, _, _ in string.Formatter().parse(template):
-        parts.append(F.lit(literal))
-        if name is not None:
-            if name not in values:
-                raise ValueError(f"Unknown placeholder {{{name}}}; this template can use {sorted(values)}")
-            parts.append(as_column(values[name]).cast("string"))
+    """Fill the ``{name}`` placeholders of a template from columns, in one pass. Nulls are shown as ''.
+
+    All other text stays as it is, unknown names and other braces included.
+    """
+    parts = (
+        as_column(values[part[1:-1]]).cast("string") if at % 2 and part[1:-1] in values else F.lit(part)
+        for at, part in enumerate(re.split(r"(\{\w+\})", template))
+    )
     return F.concat_ws("", *parts)

@@ -1,30 +1,40 @@
 """Encoding the documents of the daily feed as law, content and article messages."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lawloom.functions.columns import named, or_default
 from lawloom.functions.keys import article_key, content_key, hourly_law_key, master_number, stable_id
 from lawloom.functions.nested import json_omitting_null, json_text, struct_of
-from lawloom.functions.text import text_length
-from lawloom.functions.times import time_literal
+from lawloom.functions.text import non_empty, text_length
+from lawloom.functions.times import without_dashes
 from lawloom.operators.envelope import encode
 from lawloom.topics import ARTICLE_TOPIC, CONTENT_TOPIC, LAW_TOPIC
 
+RUN_PREFIX = "daily_"
+DAILY_JOB_TYPE = "DAILY_PIPELINE"
 # The revision type, "new", under which the feed's laws are announced.
 NEW_REVISION = "신규"
 
 
-def document_messages(documents: DataFrame, run: str, run_date: date) -> DataFrame:
+def run_name(run_date: Column) -> Column:
+    """The job id and correlation id of a date's run."""
+    return F.concat(F.lit(RUN_PREFIX), without_dashes(run_date))
+
+
+def unsendable_because() -> Column:
+    """Why a trimmed document cannot be sent, or null."""
+    return F.when(~non_empty("id"), "no_id").when(F.col("tier") == "dropped", "too_large")
+
+
+def document_messages(documents: DataFrame, run_date: Column) -> DataFrame:
     """One message per trimmed document, for the topic that its ``content_type`` calls for."""
-    master_no, sent_at = master_number("id"), time_literal(run_date)
+    master_no, sent_at, run = master_number("id"), run_date.cast("timestamp_ntz"), run_name(run_date)
     described = documents.withColumns(
         {
             "topic": _by_kind(LAW_TOPIC, CONTENT_TOPIC, ARTICLE_TOPIC),
             "event_type": _by_kind("LAW_UPDATED", "CONTENT_UPDATED", "ARTICLE_UPDATED"),
-            "event_id": stable_id(F.lit(run), "feed_seq"),
+            "event_id": stable_id(run, "feed_seq"),
             "law_id": F.col("id"),
             "law_master_no": _by_kind(master_no, None, master_no),
             "content_size": _by_kind(None, or_default(text_length("content"), 0), None),
@@ -37,8 +47,8 @@ def document_messages(documents: DataFrame, run: str, run_date: date) -> DataFra
         content_key("law_id", "content_size"),
         article_key("law_master_no", F.lit(None), "article_no"),
     )
-    value = encode("event_id", "event_type", sent_at, _payload(run_date), correlation_id=F.lit(run))
-    return described.withColumns({"msg_key": key, "msg_value": value, "send_order": F.col("feed_seq")})
+    value = encode("event_id", "event_type", sent_at, _payload(run_date), correlation_id=run)
+    return described.select("*", *named(msg_key=key, msg_value=value, subject="law_id", send_order="feed_seq"))
 
 
 def _by_kind(law: object, content: object, articles: object) -> Column:
@@ -46,9 +56,9 @@ def _by_kind(law: object, content: object, articles: object) -> Column:
     return F.when(kind == "full_text", content).when(kind == "articles", articles).otherwise(law)
 
 
-def _payload(run_date: date) -> Column:
+def _payload(run_date: Column) -> Column:
     """Every payload has ``feed_seq``, which orders a law's versions even across partitions."""
-    day = F.lit(run_date.isoformat())
+    day = run_date.cast("string")
     header = named(feed_seq="feed_seq", law_id="law_id", law_name="title", law_type="doc_type", enforcement_date=day)
     law = struct_of(
         *header, "law_master_no", promulgation_date=day, ministry_name="source", revision_type=F.lit(NEW_REVISION)

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from lawloom.functions.columns import named
 from lawloom.functions.nested import struct_of
 from lawloom.operators.frames import union_all
-from lawloom.operators.keyed import join_by_key
+from lawloom.operators.keyed import join_by_key, possibly_having_keys
 from lawloom.sources.scratch import materialize, materialize_counting
 
-_FEW_UNFINISHED = 1_000_000
-
 
 def follow_to_roots(nodes: DataFrame, node: str, parent: str, scope: Sequence[str] = ()) -> DataFrame:
     """Follow each row's ``parent`` to the row whose own parent is null or names no row.
@@ -41,8 +39,7 @@ def follow_to_roots(nodes: DataFrame, node: str, parent: str, scope: Sequence[st
         walks = union_all([latest, *finished]).select(*scope, *named(_next=node, _ahead=walk, _ahead_done="_done"))
         finished.append(latest.where("_done"))
         walking = latest.where(~F.col("_done")).withColumn("_next", walk["root_parent"])
-        if unfinished <= _FEW_UNFINISHED:
-            walks = _possibly_wanted(walks, walking, [*scope, "_next"])
+        walks = possibly_having_keys(walks, walking, [*scope, "_next"], unfinished)
         advanced = walking.join(walks, [*scope, "_next"], "left").withColumns(step).select(*latest.columns)
         latest, remaining = materialize_counting(advanced, ~F.col("_done"))
         if remaining == unfinished:
@@ -73,12 +70,6 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     return labels.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component"))
 
 
-def _possibly_wanted(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, rows whose key ``few`` does not have. Broadcasts 8 bytes per row of ``few``."""
-    digest = F.xxhash64(*keys)
-    return rows.join(F.broadcast(few.select(digest.alias("_wanted"))), digest == F.col("_wanted"), "left_semi")
-
-
 def _least_below(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
 

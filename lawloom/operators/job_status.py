@@ -26,7 +26,7 @@ def job_time() -> Column:
     return F.coalesce("end_time", "start_time")
 
 
-def status_messages(statuses: DataFrame, correlation_id: str | None = None) -> DataFrame:
+def status_messages(statuses: DataFrame, correlation_id: Column | str | None = None) -> DataFrame:
     """Add the message columns to rows with ``event_type``, ``event_time`` and the payload's members.
 
     A failure always reports at least one error, and a job's start is sent before its end.
@@ -39,6 +39,7 @@ def status_messages(statuses: DataFrame, correlation_id: str | None = None) -> D
             "topic": F.lit(STATUS_TOPIC),
             "msg_key": F.when(non_empty("job_id"), F.col("job_id")).otherwise(event_id),
             "msg_value": encode(event_id, "event_type", "event_time", data, correlation_id=F.lit(correlation_id)),
+            "subject": F.col("job_id"),
             "send_order": struct_of("job_id", closes=F.col("event_type") != BATCH_STARTED),
         }
     )
@@ -60,19 +61,29 @@ def status_changes(decoded: DataFrame) -> DataFrame:
     )
 
 
-def job_states(changes: DataFrame) -> DataFrame:
-    """One row per job: its last change, how often it started and failed, and its ``first`` change."""
-    in_log_order = F.struct(*LOG_ORDER)
+def job_states(changes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """One row per job: its last change, how often it started and failed, and its ``first`` change.
+
+    ``earlier`` is a result for other changes, which these are added to in whatever order they came.
+    """
     started = F.col("state") == "RUNNING"
-    current = F.struct("state", "state_time", "job_type", "processed_count", "error_count")
-    history = {
-        "starts": F.count_if(started),
-        "failures": F.count_if(F.col("state") == "FAILED"),
-        "first_started_at": F.min(F.when(started, F.col("state_time"))),
-        "first": F.min_by(F.struct("job_type", "state_time"), in_log_order),
-    }
-    jobs = changes.where(non_empty("job_id")).groupBy("job_id")
-    return jobs.agg(*named(current=F.max_by(current, in_log_order), **history)).select("job_id", "current.*", *history)
+    current = ("state", "state_time", "job_type", "processed_count", "error_count")
+    states = changes.where(non_empty("job_id")).select(
+        "job_id",
+        *current,
+        *named(
+            starts=started.cast("long"),
+            failures=(F.col("state") == "FAILED").cast("long"),
+            first_started_at=F.when(started, F.col("state_time")),
+            first=F.struct(*LOG_ORDER, "job_type", "state_time"),
+            last=F.struct(*LOG_ORDER),
+        ),
+    )
+    merges = {"starts": F.sum, "failures": F.sum, "first_started_at": F.min, "first": F.min, "last": F.max}
+    history = {name: merge(name) for name, merge in merges.items()}
+    jobs = (states if earlier is None else states.unionByName(earlier)).groupBy("job_id")
+    merged = jobs.agg(*named(current=F.max_by(F.struct(*current), "last"), **history))
+    return merged.select("job_id", "current.*", *history)
 
 
 def last_incremental_sync(jobs: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lawloom.functions.columns import ColumnLike
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def _one_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], pick: Callable[[Column, Column], Column]
@@ -29,12 +31,6 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnLi
     return _one_per_key(frame, keys, order, F.max_by)
 
 
-def first_and_last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
-    """Two rows per key, in one pass: its first and its last, which may be the same."""
-    ends = F.array(*(pick(F.struct(*frame.columns), F.struct(*order)) for pick in (F.min_by, F.max_by)))
-    return frame.groupBy(*keys).agg(ends.alias("_ends")).select(F.inline("_ends"))
-
-
 def top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], limit: int) -> DataFrame:
     """Each key's first ``limit`` rows, with ``rank_no`` from 1.
 
@@ -62,6 +58,17 @@ def having_keys(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     return join_by_key(frame, wanted.select(*keys), keys, "left_semi")
 
 
+def possibly_having_keys(frame: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int) -> DataFrame:
+    """At least the rows whose key occurs in ``wanted``, which has ``wanted_rows`` rows.
+
+    If those are few, 8 bytes of each are broadcast, and nearly all other rows are dropped before any shuffle.
+    """
+    if wanted_rows > MAX_BROADCAST_KEYS:
+        return frame
+    digest = F.xxhash64(*keys)
+    return frame.join(F.broadcast(wanted.select(digest.alias("_wanted"))), digest == F.col("_wanted"), "left_semi")
+
+
 def lacking_keys(frame: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``."""
     return join_by_key(frame, unwanted.select(*keys), keys, "left_anti")

@@ -1,7 +1,7 @@
 """Encoding rows of the law tables as keyed messages.
 
-Each function adds ``topic``, ``msg_key``, ``msg_value`` and the payload's derived columns. A message
-without a law id is keyed by its event id.
+Each function adds ``topic``, ``msg_key``, ``msg_value``, ``subject`` and the payload's derived columns.
+A message without a law id is keyed by its event id.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -83,6 +83,12 @@ def gather_articles(articles: DataFrame, *group: str) -> DataFrame:
     )
 
 
+def sent_article(row: Column) -> Column:
+    """The members under which a row of the law's articles is sent."""
+    members = {member: row[member] for member in ("article_no", "article_title", "article_content")}
+    return struct_of(**members, law_id="law_id")
+
+
 def article_messages(gathered: DataFrame, event_id: Column, event_time: Column) -> DataFrame:
     """An ARTICLE_UPDATED message per row of :func:`gather_articles`, keyed by its first article."""
     first = F.col("rows")[0]
@@ -97,12 +103,7 @@ def article_messages(gathered: DataFrame, event_id: Column, event_time: Column)
             "ministry_code": positive_number(first["ministry_code"]),
         }
     )
-
-    def article(row: Column) -> Column:
-        members = {member: row[member] for member in ("article_no", "article_title", "article_content")}
-        return struct_of(**members, law_id="law_id")
-
-    data = struct_of("law_id", "law_master_no", "article_count", articles=F.transform("rows", article))
+    data = struct_of("law_id", "law_master_no", "article_count", articles=F.transform("rows", sent_article))
     key = article_key("law_master_no", "ministry_code", "first_article_no")
     return _enveloped(described, ARTICLE_TOPIC, "ARTICLE_UPDATED", key, json_text(data)).drop("rows")
 
@@ -112,4 +113,5 @@ def _enveloped(
 ) -> DataFrame:
     value = encode("event_id", F.lit(event_type), "event_time", data, correlation_id=F.lit(correlation_id))
     usable_key = F.when(non_empty("law_id"), key).otherwise(F.col("event_id"))
-    return rows.withColumns({"topic": F.lit(topic), "msg_key": usable_key, "msg_value": value})
+    subject = F.col("law_id")
+    return rows.withColumns({"topic": F.lit(topic), "msg_key": usable_key, "msg_value": value, "subject": subject})

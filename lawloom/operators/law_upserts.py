@@ -1,8 +1,9 @@
 """From law, content and article events to rows of the three law tables.
 
-An event becomes one or more *writes*: rows with some columns of a table and a ``write_order``. An
-upsert reduces the writes to one change per key before it meets the stored table, and returns the
-whole table with an ``action`` column: 'inserted', 'updated' or 'kept'.
+An event becomes one or more *writes*: rows with some columns of a table and a ``write_order``, which
+is event order unless the caller passes another. An upsert reduces the writes to one change per key
+before it meets the stored table, and returns the whole table with an ``action`` column: 'inserted',
+'updated' or 'kept'.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lawloom.functions.columns import named, or_default
+from lawloom.functions.columns import ColumnLike, named, or_default
 from lawloom.functions.text import non_empty
 from lawloom.functions.times import time_literal
-from lawloom.operators.envelope import LOG_ORDER, events
+from lawloom.operators.envelope import EVENT_ORDER, events
 from lawloom.operators.frames import union_all
 from lawloom.operators.keyed import join_by_key, lacking_keys, last_per_key
 from lawloom.operators.ordering import with_new_ids
@@ -26,20 +27,15 @@ from lawloom.topics import ARTICLE_TOPIC, CONTENT_TOPIC, LAW_TOPIC
 
 ARTICLE_MEMBERS = ("article_no", "article_title", "article_content")
 
-LAW_PAYLOAD = record("law_id law_name law_type ministry_name enforcement_date promulgation_date feed_seq")
-CONTENT_PAYLOAD = record("law_id law_name content enforcement_date promulgation_date feed_seq")
-ARTICLE_PAYLOAD = record("law_id feed_seq", articles=ArrayType(record(" ".join(ARTICLE_MEMBERS))))
+LAW_PAYLOAD = record("law_id law_name law_type ministry_name enforcement_date promulgation_date")
+CONTENT_PAYLOAD = record("law_id law_name content enforcement_date promulgation_date")
+ARTICLE_PAYLOAD = record("law_id", articles=ArrayType(record(" ".join(ARTICLE_MEMBERS))))
 
 # An update of a law sets these columns. An insert also sets promulgation_date, which then stays.
 LAW_UPDATE_COLUMNS = ("law_name_korean", "law_type_name", "ministry_name", "enforcement_date")
 
 
-def _write_order(*last: str) -> Column:
-    """Event order, except that a daily run's events, which share their time, follow the feed."""
-    return F.struct("event_time", F.col("data.feed_seq").try_cast("long").alias("feed_seq"), *LOG_ORDER, *last)
-
-
-def law_writes(decoded: DataFrame) -> DataFrame:
+def law_writes(decoded: DataFrame, order: Sequence[ColumnLike] = EVENT_ORDER) -> DataFrame:
     """One write per event of the law topic that names its law."""
     return decoded.where((F.col("topic") == LAW_TOPIC) & non_empty("data.law_id")).select(
         *named(
@@ -49,12 +45,12 @@ def law_writes(decoded: DataFrame) -> DataFrame:
             ministry_name="data.ministry_name",
             enforcement_date="data.enforcement_date",
             promulgation_date="data.promulgation_date",
-            write_order=_write_order(),
+            write_order=F.struct(*order),
         )
     )
 
 
-def content_writes(decoded: DataFrame) -> DataFrame:
+def content_writes(decoded: DataFrame, order: Sequence[ColumnLike] = EVENT_ORDER) -> DataFrame:
     """One write per event of the content topic that has data."""
     return decoded.where((F.col("topic") == CONTENT_TOPIC) & F.col("data").isNotNull()).select(
         *named(
@@ -63,12 +59,12 @@ def content_writes(decoded: DataFrame) -> DataFrame:
             article_content="data.content",
             enforcement_date="data.enforcement_date",
             promulgation_date="data.promulgation_date",
-            write_order=_write_order(),
+            write_order=F.struct(*order),
         )
     )
 
 
-def article_writes(decoded: DataFrame) -> DataFrame:
+def article_writes(decoded: DataFrame, order: Sequence[ColumnLike] = EVENT_ORDER) -> DataFrame:
     """One write per article in the events of the article topic. Absent texts are ''."""
     articles = decoded.where(F.col("topic") == ARTICLE_TOPIC).select(
         "*", F.posexplode("data.articles").alias("item_index", "article")
@@ -77,7 +73,7 @@ def article_writes(decoded: DataFrame) -> DataFrame:
         *named(law_key="data.law_id", law_id="data.law_id"),
         *(or_default(f"article.{member}", "").alias(member) for member in ARTICLE_MEMBERS),
         *(F.lit(None).cast("string").alias(level) for level in ("paragraph_no", "item_no", "subitem_no")),
-        _write_order("item_index").alias("write_order"),
+        F.struct(*order, "item_index").alias("write_order"),
     )
 
 
@@ -124,14 +120,15 @@ def _inserts(changes: DataFrame, key: Sequence[str], stamp: Column, highest_id:
 
 
 class TableFeed(NamedTuple):
-    """How one law table is fed from its topic."""
+    """How one law table is fed from its topic. Only a key's first write sets the ``insert_only`` columns."""
 
     table: str
     topic: str
     payload: StructType
     key: Sequence[str]
-    writes: Callable[[DataFrame], DataFrame]
+    writes: Callable[..., DataFrame]
     merge: Callable[[DataFrame, DataFrame, Sequence[str], datetime, int], DataFrame]
+    insert_only: Sequence[str] = ()
 
     def events(self, log: DataFrame) -> DataFrame:
         return events(log, [self.topic], self.payload, "data")
@@ -140,7 +137,7 @@ class TableFeed(NamedTuple):
         return self.merge(stored, writes, self.key, now, highest_id)
 
 
-LAW_FEED = TableFeed("law_list", LAW_TOPIC, LAW_PAYLOAD, ["law_id"], law_writes, upsert_laws)
+LAW_FEED = TableFeed("law_list", LAW_TOPIC, LAW_PAYLOAD, ["law_id"], law_writes, upsert_laws, ["promulgation_date"])
 CONTENT_FEED = TableFeed("law_content", CONTENT_TOPIC, CONTENT_PAYLOAD, ["law_id"], content_writes, upsert_whole_rows)
 ARTICLE_FEED = TableFeed("law_articles", ARTICLE_TOPIC, ARTICLE_PAYLOAD, ARTICLE_KEY, article_writes, upsert_whole_rows)
 FEEDS = (LAW_FEED, CONTENT_FEED, ARTICLE_FEED)

@@ -1,10 +1,12 @@
 """Notification messages and the rooms that they are routed to."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lawloom.functions.columns import translate_values
 from lawloom.functions.keys import notification_key, stable_id
 from lawloom.functions.nested import json_text, struct_of
 from lawloom.functions.text import ascii_upper
@@ -15,14 +17,39 @@ from lawloom.topics import NOTIFICATION_TOPIC
 NOTIFICATION_PAYLOAD = record("title message severity", channels=ArrayType(TEXT))
 
 CHAT_CHANNEL = "slack"
-# The chat rooms of each alert level.
-ROOMS = {
-    "INFO": ["general"],
-    "WARNING": ["alerts"],
-    "ERROR": ["alerts", "critical"],
-    "CRITICAL": ["alerts", "critical"],
+
+
+class Route(NamedTuple):
+    """Where the alerts of one level go in the chat, and whom they mention."""
+
+    rooms: Sequence[str] = ()
+    mentions: Sequence[str] = ()
+    enabled: bool = True
+
+
+# The default route of each alert level.
+ROUTES = {
+    "INFO": Route(["general"]),
+    "WARNING": Route(["alerts"]),
+    "ERROR": Route(["alerts", "critical"]),
+    "CRITICAL": Route(["alerts", "critical"], ["@channel"]),
 }
-CRITICAL_MENTION = "@channel"
+
+
+def route_of(level: Column, routes: Mapping[str, Route]) -> Column:
+    """A level's ``enabled`` flag, with its sorted ``rooms`` and ``mentions``, of which a disabled level has none.
+
+    A level that ``routes`` does not name has its default route.
+    """
+    if unknown := set(routes) - set(ROUTES):
+        raise ValueError(f"Unknown alert levels {sorted(unknown)}; the levels are {list(ROUTES)}")
+
+    def constant(route: Route) -> Column:
+        lists = (sorted(set(names)) if route.enabled else [] for names in (route.rooms, route.mentions))
+        rooms, mentions = (F.lit(names).cast(ArrayType(TEXT)) for names in lists)
+        return struct_of(enabled=F.lit(route.enabled), rooms=rooms, mentions=mentions)
+
+    return F.coalesce(*(F.when(level == name, constant(route)) for name, route in {**ROUTES, **routes}.items()))
 
 
 def notification_messages(alerts: DataFrame) -> DataFrame:
@@ -34,6 +61,7 @@ def notification_messages(alerts: DataFrame) -> DataFrame:
             "topic": F.lit(NOTIFICATION_TOPIC),
             "msg_key": notification_key("severity"),
             "msg_value": encode(event_id, F.lit(DEFAULT_EVENT_TYPE), "raised_at", json_text(data)),
+            "subject": F.col("origin_id"),
             "send_order": F.struct("raised_at", "origin", "origin_id"),
         }
     )
@@ -43,21 +71,21 @@ def notifications(decoded: DataFrame) -> DataFrame:
     """The notification events that have data, with their ``level``. An unknown severity is INFO."""
     severity = ascii_upper("data.severity")
     notices = decoded.where((F.col("topic") == NOTIFICATION_TOPIC) & F.col("data").isNotNull())
-    return notices.withColumn("level", F.when(severity.isin(*ROOMS), severity).otherwise("INFO"))
+    return notices.withColumn("level", F.when(severity.isin(*ROUTES), severity).otherwise("INFO"))
 
 
-def outbox_rows(decoded: DataFrame) -> DataFrame:
-    """One row per notification, channel and room. Only the chat channel has rooms."""
+def outbox_rows(decoded: DataFrame, routes: Mapping[str, Route] = ROUTES) -> DataFrame:
+    """One row per notification of an enabled level, channel and room. Only the chat channel has rooms."""
     channels = F.array_distinct(F.coalesce("data.channels", F.lit([CHAT_CHANNEL])))
     addressed = notifications(decoded).withColumn("channel", F.explode(channels)).where(F.col("channel").isNotNull())
-    is_chat = F.col("channel") == CHAT_CHANNEL
-    return addressed.select(
+    is_chat, route = F.col("channel") == CHAT_CHANNEL, route_of(F.col("level"), routes)
+    return addressed.where(route["enabled"]).select(
         *POSITION,
         "channel",
-        F.explode(F.when(is_chat, translate_values("level", ROOMS)).otherwise(F.lit([""]))).alias("room"),
+        F.explode(F.when(is_chat, route["rooms"]).otherwise(F.lit([""]))).alias("room"),
         "event_id",
         "level",
-        F.when(is_chat & (F.col("level") == "CRITICAL"), CRITICAL_MENTION).alias("mention"),
+        F.when(is_chat & (F.size(route["mentions"]) > 0), F.array_join(route["mentions"], " ")).alias("mention"),
         "data.title",
         "data.message",
     )

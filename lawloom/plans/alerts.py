@@ -16,6 +16,7 @@ from lawloom.operators.envelope import POSITION, events
 from lawloom.operators.frames import union_all
 from lawloom.operators.job_status import job_time
 from lawloom.operators.notifications import NOTIFICATION_PAYLOAD, notification_messages, notifications
+from lawloom.sources.job_ledger import read_ledger
 from lawloom.sources.producer import send_and_return
 from lawloom.sources.topic_log import TopicLog, outgoing_log
 from lawloom.sources.warehouse import Warehouse
@@ -89,11 +90,14 @@ def alert_template_render(
     """Render the chat text of every alert from its template.
 
     Alerts come from failed API calls, finished jobs, critical notifications, and half hours in which
-    an endpoint was degraded. ``templates`` replaces the default texts; a kind that it lacks gets its
-    one-line ``summary`` as ``text``.
+    an endpoint was degraded. The wording is that of ``templates``, or else of the table ``alert_templates``,
+    or else the default one. A kind without a template gets its one-line ``summary`` as ``text``.
     """
-    warehouse, templates = Warehouse(spark, data_dir), TEMPLATES if templates is None else templates
-    responses, jobs = warehouse.read("api_responses"), warehouse.read("batch_jobs")
+    warehouse = Warehouse(spark, data_dir)
+    if templates is None:
+        configured = warehouse.read_or_empty("alert_templates").where(F.col("template_key").isin(*TEMPLATES))
+        templates = dict(configured.groupBy("template_key").agg(F.max("template")).collect()) or TEMPLATES
+    responses, jobs = warehouse.read("api_responses"), read_ledger(warehouse)
 
     def alerts(kind: str, rows: DataFrame, origin_id: ColumnLike, time: ColumnLike, **values: ColumnLike) -> DataFrame:
         values["timestamp"] = F.substring_index(as_column(time).cast("string"), ".", 1)
@@ -140,7 +144,7 @@ def _failures(warehouse: Warehouse) -> DataFrame:
 
     calls = failed_calls(warehouse.read("api_responses"))
     writes = warehouse.read("processing_logs").where(F.col("status") == "error")
-    jobs = warehouse.read("batch_jobs").where(F.col("status") == "FAILED")
+    jobs = read_ledger(warehouse).where(F.col("status") == "FAILED")
     call_name, write_name = F.concat(F.lit("API-"), "endpoint"), F.concat(F.lit("DB-"), "action")
     validates = F.col("job_type") == "VALIDATION"
     job_name, milder = F.when(validates, "Data-laws").otherwise(F.col("job_type")), F.when(validates, "warning")

@@ -25,9 +25,9 @@ from lawloom.operators.api_payloads import (
 from lawloom.operators.job_status import last_incremental_sync
 from lawloom.operators.law_messages import LAW_MESSAGE_INPUT, law_messages
 from lawloom.operators.laws import newest_rows
-from lawloom.operators.ordering import page_index, with_new_ids, with_row_number
+from lawloom.operators.ordering import highest_id, page_index, with_new_ids, with_row_number
 from lawloom.schemas import ARTICLE_NUMBERS
-from lawloom.sources.job_ledger import recorded_sync
+from lawloom.sources.job_ledger import read_ledger, recorded_sync
 from lawloom.sources.law_store import LawStore
 from lawloom.sources.producer import BatchProducer
 from lawloom.sources.scratch import materialize, materialize_counting
@@ -123,7 +123,10 @@ def api_full_load(
             parsed = materialize(endpoint.parse(responses))
             rows = endpoint.rows(parsed)
             latest, loaded = materialize_counting(latest_rows(rows, key))
-            store.replace_copy(run.transaction, table, standby, _stamped(with_new_ids(latest, key, 0), now))
+            is_served = store.has_copy(table, store.active_env)
+            # An id that the active copy has would pair a row up with an unrelated one.
+            numbered = with_new_ids(latest, key, after=highest_id(store.active(table)) if is_served else 0)
+            store.replace_copy(run.transaction, table, standby, _stamped(numbered, now))
             bodies, errors = materialize_counting(unreadable(parsed).distinct())
             run.transaction.replace(f"quarantine/{table}_bodies", bodies)
             run.transaction.replace(f"quarantine/{table}_without_id", rows.where(~non_empty("law_id")).distinct())
@@ -153,7 +156,7 @@ def incremental_collect_publish(
     when everything was sent. Returns the sent laws, marking those that readers do not have yet.
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
-    synced = last_sync_date or last_incremental_sync(warehouse.read_or_empty("batch_jobs")).first()[0]
+    synced = last_sync_date or last_incremental_sync(read_ledger(warehouse, missing_ok=True)).first()[0]
     since = max(synced or now.date() - DEFAULT_LOOKBACK, now.date() - MAX_LOOKBACK)
 
     with recorded_sync(warehouse, "INCREMENTAL_SYNC", now) as run:

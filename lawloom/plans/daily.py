@@ -8,18 +8,15 @@ from pyspark.sql import functions as F
 
 from lawloom.clock import LAST_FULL_DAY
 from lawloom.functions.columns import named
-from lawloom.functions.text import non_empty
-from lawloom.operators.document_messages import document_messages
+from lawloom.operators.document_messages import DAILY_JOB_TYPE, RUN_PREFIX, document_messages, unsendable_because
 from lawloom.operators.sizing import fit_to_messages
-from lawloom.plans.publishing import switch_if_complete
+from lawloom.plans.publishing import REFUSED, switch_if_complete
 from lawloom.sources.law_store import LawStore, other_env
 from lawloom.sources.producer import BatchProducer, SendHook
 from lawloom.sources.scratch import materialize_counting
 from lawloom.sources.topic_log import TopicLog, outgoing_log
 from lawloom.sources.warehouse import Warehouse
-from lawloom.streaming.standby import CopyLoader
-
-DAILY_JOB_TYPE = "DAILY_PIPELINE"
+from lawloom.streaming.copy_loader import CopyLoader
 
 
 def daily_produce_events(
@@ -64,7 +61,7 @@ def daily_load_and_publish(
     """Run the whole day: produce the events, load the standby from them, validate it and switch.
 
     Every step commits its progress, so running the same date again finishes what is left and never
-    loads or switches twice. Returns the row counts per table and the copy that readers ended up on.
+    loads or switches twice. Returns the row counts per table and the copy that readers are on now.
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
     store, log = LawStore(warehouse), log or outgoing_log(warehouse)
@@ -75,28 +72,32 @@ def daily_load_and_publish(
         _produce(warehouse, log, run_date, hooks)
     standby, version_before, version_after = _load_once(store, log, run, end_of_day)
     # A later run may have published this copy already. Switching then would move readers off it.
-    passed = standby == store.active_env or switch_if_complete(store, run, end_of_day)
+    passed = standby == store.active_env or switch_if_complete(store, run, end_of_day, log) != REFUSED
 
     before, after = (LawStore(warehouse.at(version)).row_counts() for version in (version_before, version_after))
     return (
         before.select("table_name", *named(active_rows=other_env(standby), standby_rows_before=standby))
         .join(after.select("table_name", *named(standby_rows_after=standby)), "table_name")
-        .withColumns({"gate_passed": F.lit(passed), "serving_env": F.lit(standby if passed else other_env(standby))})
+        .withColumns({"gate_passed": F.lit(passed), "serving_env": F.lit(store.active_env)})
     )
 
 
+def feed_loader(store: LawStore) -> CopyLoader:
+    """The standby's consumer of the events that daily runs and backfills send."""
+    return CopyLoader(store, store.standby_env, "daily", by_feed_position=True)
+
+
 def _run_name(run_date: date) -> str:
-    return f"daily_{run_date:%Y%m%d}"
+    return RUN_PREFIX + run_date.isoformat().replace("-", "")
 
 
 def _produce(warehouse: Warehouse, log: TopicLog, run_date: date, hooks: Sequence[SendHook]) -> DataFrame:
     run = _run_name(run_date)
-    problem = F.when(~non_empty("id"), "no_id").when(F.col("tier") == "dropped", "too_large")
     is_sendable = F.col("problem").isNull()
-    fitted = fit_to_messages(warehouse.read("source_documents")).withColumn("problem", problem)
+    fitted = fit_to_messages(warehouse.read("source_documents")).withColumn("problem", unsendable_because())
     documents, expected = materialize_counting(fitted, is_sendable)
 
-    messages = document_messages(documents.where(is_sendable), run, run_date)
+    messages = document_messages(documents.where(is_sendable), F.lit(run_date.isoformat()).cast("date"))
     BatchProducer(log, run, DAILY_JOB_TYPE, run, datetime.combine(run_date, time()), hooks).send(messages, expected)
     with warehouse.transaction() as transaction:
         set_aside = documents.where(~is_sendable).select("feed_seq", "id", "title", "problem", "original_bytes")
@@ -112,6 +113,6 @@ def _load_once(store: LawStore, log: TopicLog, run: str, now: datetime) -> tuple
         env = store.standby_env
         version_before = warehouse.note(f"{run}/loading/{env}", warehouse.version)
         warehouse.remember(f"{run}/loading/{env}", version_before)
-        CopyLoader(store, env, "daily").load(log, now)
+        feed_loader(store).load(log, now)
         warehouse.remember(f"{run}/loaded", [env, version_before, warehouse.version])
     return tuple(warehouse.note(f"{run}/loaded"))

@@ -9,10 +9,10 @@ from lawloom.clock import AS_OF
 from lawloom.functions.columns import labels_that_apply, named, or_default
 from lawloom.functions.nested import json_text, struct_of
 from lawloom.functions.text import text_length
-from lawloom.operators.documents import REQUIRED_FIELDS, with_patch, with_tags
+from lawloom.operators.documents import REQUIRED_FIELDS, with_tags
 from lawloom.operators.frames import union_all
 from lawloom.operators.json_reader import with_json
-from lawloom.operators.keyed import first_per_key, join_by_key, last_per_key
+from lawloom.operators.keyed import first_per_key, last_per_key
 from lawloom.operators.sizing import once_per_arrival
 from lawloom.schemas import record
 from lawloom.sources.document_store import DocumentStore
@@ -77,15 +77,14 @@ def document_patch(
     by one run only. Returns the store, with the number of patches that this run applied to each document.
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
-    documents = warehouse.read("legal_documents")
     with warehouse.transaction() as transaction:
         store = DocumentStore(warehouse, transaction, now)
-        requests = store.take_requests("UPDATE")
         problem = F.when(~F.col("is_valid"), "invalid").when(F.col("was_stored").isNull(), "not_found")
-        judged = materialize(_with_presence(with_patch(requests), documents).withColumn("problem", problem))
+        judged = store.take_pending("UPDATE").withColumn("problem", problem)
         applied = judged.where(F.col("problem").isNull())
         store.carry_out(applied)
-        transaction.append("quarantine/patches", judged.dropna(subset="problem").select(*requests.columns, "problem"))
+        set_aside = judged.dropna(subset="problem").select("request_id", "document_id", "action", "details", "problem")
+        transaction.append("quarantine/patches", set_aside)
 
     counts = applied.groupBy(F.col("document_id").alias("id")).agg(F.count("*").alias("patches"))
     described = with_json(_outline(warehouse, "metadata"), "parsed", "metadata", record("language"))
@@ -101,11 +100,10 @@ def document_delete(
     A request is taken up by one run only. Returns what became of every known id.
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
-    documents, tags = warehouse.read("legal_documents"), warehouse.read("document_tags")
+    tags = warehouse.read("document_tags")
     with warehouse.transaction() as transaction:
         store = DocumentStore(warehouse, transaction, now)
-        requests = first_per_key(store.take_requests("DELETE"), ["document_id"], ["request_id"])
-        deletes = materialize(_with_presence(requests, documents))
+        deletes = materialize(first_per_key(store.take_pending("DELETE"), ["document_id"], ["request_id"]))
         store.delete(deletes)
         store.log_requests(deletes.where("was_stored"))
 
@@ -129,11 +127,6 @@ def document_delete(
     )
 
 
-def _with_presence(requests: DataFrame, documents: DataFrame) -> DataFrame:
-    stored = documents.select(*named(document_id="id", was_stored=F.lit(True)))
-    return join_by_key(requests, stored, ["document_id"])
-
-
 def _outline(warehouse: Warehouse, extra: str) -> DataFrame:
     documents = warehouse.read("legal_documents").select(
         "id", "title", "doc_type", "category", "status", extra, text_length("content").alias("content_length")

@@ -16,6 +16,7 @@ from lawloom.operators.law_messages import READING_ORDER
 from lawloom.operators.laws import newest_rows, with_article_count
 from lawloom.operators.ordering import page_index, top_rows, with_row_number
 from lawloom.schemas import ARTICLE_KEY, ARTICLE_NUMBERS
+from lawloom.sources.job_ledger import read_ledger
 from lawloom.sources.law_store import LawStore
 from lawloom.sources.scratch import materialize, materialize_counting
 
@@ -116,7 +117,7 @@ def store_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbers.withColumns(
         {
             "average_articles_per_law": or_default(F.try_divide("total_articles", "total_laws"), 0.0),
-            "last_sync_date": last_incremental_sync(store.warehouse.read_or_empty("batch_jobs")).scalar(),
+            "last_sync_date": last_incremental_sync(read_ledger(store.warehouse, missing_ok=True)).scalar(),
         }
     )
 

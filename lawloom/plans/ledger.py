@@ -23,6 +23,7 @@ from lawloom.operators.job_status import (
 )
 from lawloom.operators.keyed import having_keys
 from lawloom.operators.ordering import top_rows, with_row_number
+from lawloom.sources.job_ledger import read_ledger, record_jobs
 from lawloom.sources.scratch import materialize
 from lawloom.sources.warehouse import Warehouse
 from lawloom.topics import STATUS_TOPIC
@@ -39,7 +40,7 @@ def job_ledger_merge(
     unknown type, go to ``quarantine/status_events``.
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
-    ledger, log = warehouse.read_or_empty("batch_jobs"), warehouse.read("topic_log")
+    ledger, log = read_ledger(warehouse, missing_ok=True), warehouse.read("topic_log")
     changes = materialize(status_changes(events(log, [STATUS_TOPIC], STATUS_PAYLOAD, "event_type", "data")))
     states = job_states(changes).select("job_id", F.struct("*").alias("told"))
 
@@ -68,7 +69,8 @@ def job_ledger_merge(
     unnamed = changes.where(~non_empty("job_id")).withColumn("problem", F.lit("no_job_id"))
     untyped = having_keys(changes, merged.where(~is_accepted), ["job_id"]).withColumn("problem", F.lit("bad_job_type"))
     with warehouse.transaction() as transaction:
-        transaction.replace("batch_jobs", merged.where(is_accepted).drop("action"))
+        told = merged.where(is_accepted & (F.col("action") != "kept"))
+        record_jobs(warehouse, transaction, told.select(*ledger.columns).subtract(ledger))
         transaction.replace("quarantine/status_events", unnamed.unionByName(untyped))
     return merged.where(is_accepted).select(
         "job_id",
@@ -84,13 +86,13 @@ def job_ledger_merge(
 def sync_status_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Update ``sync_status`` from the ledger: per sync type, the last success and the latest attempt."""
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
-    merged = merge_sync_status(warehouse.read_or_empty("sync_status"), warehouse.read("batch_jobs"))
+    merged = merge_sync_status(warehouse.read_or_empty("sync_status"), read_ledger(warehouse))
     return warehouse.save("sync_status", merged).drop("synced_at", "latest_at")
 
 
 def job_metrics(spark: SparkSession, data_dir: str, *, job_ids: Sequence[str] | None = None) -> DataFrame:
     """The given jobs, or all, as typed rows with duration, outcome flags and the rules that they break."""
-    jobs = Warehouse(spark, data_dir).read("batch_jobs")
+    jobs = read_ledger(Warehouse(spark, data_dir))
     if job_ids is not None:
         jobs = jobs.where(F.col("job_id").isin(list(job_ids)))
     unreadable = (F.col(counter).isNotNull() & whole_number(counter).isNull() for counter in _COUNTERS)
@@ -118,7 +120,7 @@ def job_watchlist(
     spark: SparkSession, data_dir: str, *, limit: int = 20, days: int = 7, now: datetime = AS_OF
 ) -> DataFrame:
     """Two lists, newest first: the most 'recent' jobs, and all that 'failed' in the last ``days`` days."""
-    jobs = Warehouse(spark, data_dir).read("batch_jobs")
+    jobs = read_ledger(Warehouse(spark, data_dir))
     order = [newest_first("start_time"), "job_id"]
     failed = jobs.where((F.col("status") == "FAILED") & (F.col("start_time") >= time_literal(now - timedelta(days))))
     lists = {"recent": top_rows(jobs, order, limit), "failed": with_row_number(failed, "rank_no", order)}

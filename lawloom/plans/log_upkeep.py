@@ -11,26 +11,45 @@ from lawloom.functions.keys import partition_of
 from lawloom.functions.text import utf8_size
 from lawloom.functions.times import exact_seconds, time_literal
 from lawloom.operators.envelope import PARTITION, POSITION, of_topics
+from lawloom.operators.keyed import having_keys, lacking_keys, possibly_having_keys
 from lawloom.operators.ordering import with_row_number
+from lawloom.sources.scratch import materialize_counting
 from lawloom.sources.warehouse import CountMismatchError, Warehouse
 from lawloom.topics import DATA_TOPICS, PARTITION_COUNTS, SUCCESSOR_SUFFIX
 
+_RETAINED = "retained_log"
+_EXPIRED = "expired_positions"
+
 
 def topic_retention(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
     """Write the log without the records that outlived their retention, and report what that frees.
 
-    Only partitions with the policy 'delete' and a retention of 0 or more expire. The written log is a
-    snapshot that replaces ``topic_log`` in ``out_dir``; the files it was read from are left alone.
+    Only partitions with the policy 'delete' and a retention of 0 or more expire. The result is the table
+    ``retained_log``; the folder that senders add to is left alone, so its readers miss nothing. A later run
+    takes up the retained records and those that arrived since, and rewrites only the days that lose any.
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
-    log = warehouse.read("topic_log")
+    arrived = _not_yet_judged(warehouse).withColumn("day", F.col("produced_at").cast("date"))
+    retained = warehouse.read(_RETAINED) if warehouse.has(_RETAINED) else arrived.limit(0)
     limited = (F.col("cleanup_policy") == "delete") & (F.col("retention_ms") >= 0)
-    judged = log.join(warehouse.read("topic_partitions").where(limited), PARTITION, "left")
+    limits = warehouse.read("topic_partitions").where(limited)
     is_expired = or_default(exact_seconds("produced_at", time_literal(now)) * 1000 > F.col("retention_ms"), False)
 
-    remaining = warehouse.save("topic_log", judged.where(~is_expired).select(*log.columns))
+    def with_limits(stored: DataFrame) -> DataFrame:
+        return stored.unionByName(arrived).join(limits, PARTITION, "left")
+
+    def unexpired(stored: DataFrame) -> DataFrame:
+        return with_limits(stored).where(~is_expired).select(*arrived.columns)
+
+    judged = with_limits(retained)
+    shrinking_days = retained.join(limits, PARTITION).where(is_expired).select("topic", "day")
+    with warehouse.transaction() as transaction:
+        transaction.rewrite(_RETAINED, shrinking_days, unexpired, initial=retained)
+        transaction.append(_EXPIRED, judged.where(is_expired).select(*POSITION))
+
+    remaining = warehouse.read(_RETAINED)
     kept = remaining.groupBy(*PARTITION).agg(*named(kept_records=F.count("*"), first_kept_offset=F.min("offset_no")))
     expired = (
         judged.where(is_expired)
@@ -79,3 +98,13 @@ def topic_migration(spark: SparkSession, data_dir: str, *, out_dir: str | None =
         if before != after:
             raise CountMismatchError(f"The old topics hold {before} records, but the new ones {after}")
     return new.select(*POSITION, "msg_key", *target, "new_offset")
+
+
+def _not_yet_judged(warehouse: Warehouse) -> DataFrame:
+    """The records that no earlier retention run has kept or expired, found by their positions alone."""
+    log = warehouse.read("topic_log")
+    if not warehouse.has(_RETAINED):
+        return log
+    judged = warehouse.read(_RETAINED).select(*POSITION).unionByName(warehouse.read(_EXPIRED))
+    new, count = materialize_counting(lacking_keys(log.select(*POSITION), judged, POSITION))
+    return having_keys(possibly_having_keys(log, new, POSITION, count), new, POSITION)

@@ -2,18 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
-from lawloom.functions.columns import named, translate_values
+from lawloom.functions.columns import named, translate_values, whole_quotient
 from lawloom.functions.keys import stable_id
-from lawloom.functions.nested import struct_of
-from lawloom.functions.text import non_empty, whole_number
+from lawloom.functions.nested import json_text, struct_of, with_json_member
+from lawloom.functions.text import non_empty, utf8_size, whole_number
 from lawloom.functions.times import time_literal
-from lawloom.operators.envelope import LOG_ORDER, POSITION, dead_letters, encode, sound_records
+from lawloom.operators.envelope import LOG_ORDER, POSITION, dead_letters, sound_records
 from lawloom.operators.job_status import FINAL_STATUSES, job_time, status_messages
-from lawloom.operators.json_reader import with_json
 from lawloom.operators.keyed import last_per_key
 from lawloom.operators.law_messages import (
     LAW_MESSAGE_INPUT,
@@ -22,10 +21,12 @@ from lawloom.operators.law_messages import (
     content_messages,
     gather_articles,
     law_messages,
+    sent_article,
 )
 from lawloom.operators.laws import with_article_count
 from lawloom.operators.ordering import page_index, with_row_number
-from lawloom.schemas import record
+from lawloom.operators.sizing import SAFE_BYTES
+from lawloom.sources.job_ledger import read_ledger
 from lawloom.sources.law_store import LawStore
 from lawloom.sources.producer import send_and_return
 from lawloom.sources.scratch import materialize
@@ -33,6 +34,9 @@ from lawloom.sources.topic_log import TopicLog, outgoing_log
 from lawloom.sources.warehouse import Warehouse
 from lawloom.topics import BATCH_COMPLETED, BATCH_FAILED, BATCH_STARTED
 
+# What a message needs besides its articles, at most.
+_ENVELOPE_BYTES = 4096
+
 _ARTICLE_MESSAGE = [
     "law_master_no",
     "article_count",
@@ -130,22 +134,38 @@ def article_event_parts(
     data_dir: str,
     *,
     rows_per_message: int = 100,
+    max_bytes: int = SAFE_BYTES,
     out_dir: str | None = None,
     log: TopicLog | None = None,
     now: datetime = AS_OF,
 ) -> DataFrame:
-    """Send the published articles of each law in consecutive messages of a bounded number of rows.
+    """Send the published articles of each law in consecutive messages of bounded rows and bytes.
 
-    No task ever holds a whole law, and a large law spreads over the topic's partitions.
+    No task ever holds a whole law, and a large law spreads over the topic's partitions. A part whose rows
+    are long is sent in several pieces. Only an article that alone exceeds ``max_bytes`` makes a larger one.
     """
     store = LawStore(Warehouse.for_job(spark, data_dir, out_dir))
-    articles = store.active("law_articles").where(non_empty("law_id"))
-    numbered = with_row_number(articles, "row_no", READING_ORDER, ["law_id"])
-    gathered = gather_articles(numbered.withColumn("part_no", page_index("row_no", rows_per_message)), "part_no")
-    messages = article_messages(gathered, _articles_id(), _changed_at(now))
-    ordered = messages.withColumn("send_order", F.struct("law_id", "part_no"))
-    columns = ["law_id", "part_no", *_ARTICLE_MESSAGE]
-    return send_and_return(log or outgoing_log(store.warehouse), ordered, columns, now)
+    log = log or outgoing_log(store.warehouse)
+    return _send_in_parts(store.active("law_articles"), rows_per_message, max_bytes, log, now)
+
+
+def long_law_event_parts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rows_per_message: int = 1000,
+    max_bytes: int = SAFE_BYTES,
+    out_dir: str | None = None,
+    log: TopicLog | None = None,
+    now: datetime = AS_OF,
+) -> DataFrame:
+    """Send the laws of ``long_law_articles``, which fill several messages each, in parts that the broker accepts.
+
+    They are cut as in :func:`article_event_parts`.
+    """
+    warehouse = Warehouse.for_job(spark, data_dir, out_dir)
+    articles = warehouse.read("long_law_articles").withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
+    return _send_in_parts(articles, rows_per_message, max_bytes, log or outgoing_log(warehouse), now)
 
 
 def batch_status_event_build(
@@ -166,7 +186,7 @@ def batch_status_event_build(
         processed_count=whole_number("processed_laws", 0),
         error_count=whole_number("error_count", 0),
     )
-    begun = warehouse.read("batch_jobs").where(F.col("status").isin("RUNNING", *FINAL_STATUSES))
+    begun = read_ledger(warehouse).where(F.col("status").isin("RUNNING", *FINAL_STATUSES))
     statuses = begun.select("job_id", "job_type", F.inline(F.array(start, end))).where(F.col("event_type").isNotNull())
     columns = [
         "job_id",
@@ -220,10 +240,31 @@ def _articles_id() -> Column:
 
 
 def _next_tries(retryable: DataFrame) -> DataFrame:
-    """The same messages, with their whole payload, in their next retry state."""
-    with_payload = with_json(retryable, "verbatim", "msg_value", record("data"))
-    payload = F.when(F.col("data").isNotNull(), F.col("verbatim.data"))
-    unchanged = {name: name for name in ("source", "version", "correlation_id", "causation_id", "max_retries")}
-    state = {"message_status": "next_status", "retry_count": "next_retry_count"}
-    value = encode("event_id", "event_type", "event_time", payload, **unchanged, **state)
-    return with_payload.select("topic", "msg_key", *named(msg_value=value, send_order=F.struct(*LOG_ORDER)))
+    """The same texts with their next retry state as last members, which overrule any earlier ones."""
+    original = F.rtrim("msg_value", F.lit(" \t\r\n"))
+    counted = with_json_member(original, "retry_count", F.col("next_retry_count").cast("string"))
+    value = with_json_member(counted, "message_status", F.concat(F.lit('"'), "next_status", F.lit('"')))
+    message = named(msg_value=value, subject="event_id", send_order=F.struct(*LOG_ORDER))
+    return retryable.select("topic", "msg_key", *message)
+
+
+def _send_in_parts(articles: DataFrame, max_rows: int, max_bytes: int, log: TopicLog, now: datetime) -> DataFrame:
+    numbered = with_row_number(articles.where(non_empty("law_id")), "row_no", READING_ORDER, ["law_id"])
+    parts = numbered.withColumn("part_no", page_index("row_no", max_rows))
+    gathered = gather_articles(_with_piece_no(parts, max_bytes - _ENVELOPE_BYTES), "part_no", "piece_no")
+    place = ["law_id", "part_no", "piece_no"]
+    messages = article_messages(gathered, _articles_id(), _changed_at(now)).withColumn("send_order", F.struct(*place))
+    return send_and_return(log, messages, [*place, *_ARTICLE_MESSAGE], now)
+
+
+def _with_piece_no(parts: DataFrame, max_bytes: int) -> DataFrame:
+    """Cut each part into pieces of at most ``max_bytes``.
+
+    A piece holds the articles that start within the same half of that, except one that is itself larger.
+    """
+    article = sent_article(F.struct("article_no", "article_title", "article_content"))
+    sized, half = parts.withColumn("bytes", utf8_size(json_text(article)) + 1), max_bytes // 2
+    in_part = Window.partitionBy("law_id", "part_no")
+    slot = whole_quotient(F.sum("bytes").over(in_part.orderBy("row_no")) - F.col("bytes"), half)
+    piece_no = F.dense_rank().over(in_part.orderBy("slot", F.col("bytes") > half)).cast("long") - 1
+    return sized.withColumn("slot", slot).withColumn("piece_no", piece_no)

@@ -35,29 +35,38 @@ FROM (
 """
 
 
-def _article_events(group: str) -> str:
+def _article_events(articles: str, group: str, part_rows: int = 100) -> str:
     key = "coalesce('ministry_' || ministry_code, law_master_no) || '_group_' || first_article_no // 10"
+    half = (943_718 - 4096) // 2
     return f"""
     WITH placed AS (
         SELECT *, row_number() OVER (
             PARTITION BY law_id ORDER BY article_no NULLS FIRST, paragraph_no NULLS FIRST, item_no NULLS FIRST,
                 subitem_no NULLS FIRST, id
-        ) AS place, (place - 1) // 100 AS part_no
-        FROM {active("law_articles")} WHERE law_id <> ''
+        ) AS place, (place - 1) // {part_rows} AS part_no,
+            strlen(to_json(struct_pack(article_no, article_title, article_content, law_id))::VARCHAR) + 1 AS bytes
+        FROM {articles} WHERE law_id <> ''
+    ),
+    pieces AS (
+        SELECT *, dense_rank() OVER (PARTITION BY law_id, part_no ORDER BY before // {half}, bytes > {half}) - 1
+            AS piece_no
+        FROM (SELECT *, sum(bytes) OVER (PARTITION BY law_id, part_no ORDER BY place) - bytes AS before FROM placed)
     )
     SELECT *, {hashed(key)} AS msg_key FROM (
         SELECT {group}, {master_no("law_id")} AS law_master_no, count(*) AS article_count,
             list(coalesce(article_no, '') ORDER BY place) AS article_nos,
             coalesce(first({whole("article_no")} ORDER BY place), 0) AS first_article_no,
             nullif(first({whole("ministry_code")} ORDER BY place), 0) AS ministry_code
-        FROM placed GROUP BY {group}
+        FROM pieces GROUP BY {group}
     )
     """
 
 
-ARTICLE_EVENT_FIELDS = _article_events("law_id")
+ARTICLE_EVENT_FIELDS = _article_events(active("law_articles"), "law_id")
 
-ARTICLE_PART_FIELDS = _article_events("law_id, part_no")
+ARTICLE_PART_FIELDS = _article_events(active("law_articles"), "law_id, part_no, piece_no")
+
+LONG_LAW_PART_FIELDS = _article_events("long_law_articles", "law_id, part_no, piece_no", part_rows=1000)
 
 BATCH_STATUS_FIELDS = f"""
 SELECT job_id, 'BATCH_STARTED' AS event_type, job_type, start_time AS event_time, 0 AS processed_count, 0 AS error_count

@@ -16,6 +16,8 @@ from lawloom.functions.nested import struct_of
 from lawloom.functions.text import render, utf8_size
 from lawloom.operators.envelope import PARTITION, of_topics
 from lawloom.operators.keyed import top_per_key
+from lawloom.operators.lag import group_lags
+from lawloom.sources.offsets import committed_partitions
 from lawloom.sources.topic_log import TopicLog
 from lawloom.sources.warehouse import Warehouse
 from lawloom.topics import (
@@ -28,7 +30,6 @@ from lawloom.topics import (
     SUCCESSOR_SUFFIX,
 )
 
-CONSUMER_GROUPS = ("blue", "green")
 BYTES_PER_MB = 1_048_576
 GUESSED_RECORD_BYTES = 1024
 
@@ -180,30 +181,11 @@ def consumer_lag(
 ) -> DataFrame:
     """How far each consumer group is behind in every declared partition, in offsets, records and age.
 
-    A group that has never committed stands at the partition's first record.
+    The offsets that consumers have saved in the folder count. A group that has never committed stands
+    at the partition's first record.
     """
     warehouse = Warehouse(spark, data_dir)
-    declared = of_topics(warehouse.read("topic_partitions"), topics)
-    measures = {"begin_offset": F.min("offset_no"), "end_offset": F.max("offset_no") + 1}
-    for group in CONSUMER_GROUPS:
-        is_pending = or_default(F.col("offset_no") >= F.col(f"committed_{group}"), True)
-        measures[f"pending_{group}"] = F.count_if(is_pending)
-        measures[f"oldest_{group}"] = F.min(F.when(is_pending, F.col("produced_at")))
-    backlog = _records(warehouse, log, topics).join(declared, PARTITION).groupBy(*PARTITION).agg(*named(**measures))
-
-    def lag_of(group: str) -> Column:
-        position = F.coalesce(f"committed_{group}", "begin_offset")
-        return struct_of(
-            F.lit(group).alias("consumer_group"),
-            *PARTITION,
-            committed_offset=f"committed_{group}",
-            end_offset="end_offset",
-            offset_lag=F.greatest(F.col("end_offset") - position, F.lit(0)),
-            pending_records=or_default(f"pending_{group}", 0),
-            oldest_pending_at=f"oldest_{group}",
-        )
-
-    return declared.join(backlog, PARTITION, "left").select(F.inline(F.array(*map(lag_of, CONSUMER_GROUPS))))
+    return group_lags(of_topics(committed_partitions(warehouse), topics), _records(warehouse, log, topics))
 
 
 def hot_keys(spark: SparkSession, data_dir: str, *, limit: int = 10, log: TopicLog | None = None) -> DataFrame:

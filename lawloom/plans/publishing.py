@@ -15,16 +15,21 @@ from lawloom.functions.text import text_length
 from lawloom.operators.frames import empty_frame, literal_rows, union_all
 from lawloom.schemas import LAW_TABLES, TABLES, record
 from lawloom.sources.law_store import BLUE, POINTER, LawStore, copy_name
-from lawloom.sources.warehouse import CountMismatchError, Warehouse
+from lawloom.sources.producer import send_notice
+from lawloom.sources.topic_log import TopicLog, outgoing_log
+from lawloom.sources.warehouse import CountMismatchError, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
 COMPLETE_PERCENT = 95
 
+# What can become of a request to switch.
+SWITCHED, REFUSED, SKIPPED = "switched", "refused", "skipped"
+
 _STORE_TABLES = (*LAW_TABLES, "batch_jobs", "sync_status", "legal_documents", "document_tags", "processing_logs")
 _NOT_COMPARED = ("id", "env", "created_at", "updated_at")
-_REFUSED = {"SYNC_STATUS": "FAILED", "DATA_VALIDATION_STATUS": "INVALID"}
-_SWITCH_REPORT = record("previous_env serving_env", gate_passed=BooleanType())
+_NOT_VALID = {"SYNC_STATUS": "FAILED", "DATA_VALIDATION_STATUS": "INVALID"}
+_SWITCH_REPORT = record("previous_env serving_env outcome", gate_passed=BooleanType())
 
 
 def is_complete(standby_rows: Column | int, active_rows: Column | int) -> Column | bool:
@@ -32,36 +37,42 @@ def is_complete(standby_rows: Column | int, active_rows: Column | int) -> Column
     return standby_rows * 100 >= active_rows * COMPLETE_PERCENT
 
 
-def switch_if_complete(store: LawStore, request_id: str, now: datetime) -> bool:
-    """Move readers to the standby if it passes the gate, and return whether they were moved.
+def switch_if_complete(store: LawStore, request_id: str, now: datetime, notices: TopicLog | None = None) -> str:
+    """Move readers to the standby if it passes the gate, and return what became of the request.
 
-    A request that has already moved them is not carried out again, so a retry cannot move them back.
-    If the gate fails, or checking it does, the pointer stays and the settings say so.
+    A request that has already moved them is skipped, so a retry cannot move them back; a rollback
+    undoes it, though. If the gate fails, or checking it does, the pointer stays and the settings say
+    so. A refusal is also announced in ``notices``.
     """
     warehouse, receipt = store.warehouse, f"switches/{request_id}"
     if warehouse.note(receipt):
-        return True
+        return SKIPPED
 
     def commit(values: Mapping[str, object]) -> None:
         with warehouse.transaction() as transaction:
             store.set_settings(transaction, values, "blue_green_switch", now)
             if POINTER in values:
-                transaction.notes[receipt] = values[POINTER]
+                _note_move(warehouse, transaction, receipt)
 
     active, standby = store.active_env, store.standby_env
     commit({"SYNC_STATUS": "SYNCING"})
-    switched = False
     try:
         totals = store.totals()
         if is_complete(totals[standby], totals[active]):
             verdict = {"SYNC_STATUS": "COMPLETED", "DATA_VALIDATION_STATUS": "VALID"}
             commit(_pointing_at(standby, now) | verdict | _record_counts(totals))
-            switched = True
-    finally:
-        if not switched:
-            commit(_REFUSED)
-            logger.warning("Readers stay on %s: %s could not be shown to be complete", active, standby)
-    return switched
+            return SWITCHED
+    except BaseException:
+        commit(_NOT_VALID)
+        raise
+
+    commit(_NOT_VALID)
+    reason = f"Readers stay on {active}: {standby} has only {totals[standby]} rows against {totals[active]}"
+    logger.warning(reason)
+    if notices:
+        title = "Switch refused"
+        send_notice(warehouse.spark, notices, about=receipt, title=title, severity="error", text=reason, now=now)
+    return REFUSED
 
 
 def blue_green_switch(
@@ -69,18 +80,21 @@ def blue_green_switch(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    log: TopicLog | None = None,
     request_id: str | None = None,
     now: datetime = AS_OF,
 ) -> DataFrame:
     """Move readers to the standby copy if it is complete enough, and return the settings afterwards.
 
-    Repeating a ``request_id``, by default the day, does not switch a second time.
+    A refusal sends a notification to ``log``. Repeating a ``request_id``, by default the day, does not
+    switch a second time unless it was rolled back; ``reports/switch`` then says that it was skipped.
     """
     store = LawStore(Warehouse.for_job(spark, data_dir, out_dir))
     previous = store.active_env
-    passed = switch_if_complete(store, request_id or now.date().isoformat(), now)
-    outcome = {"previous_env": previous, "serving_env": store.active_env, "gate_passed": passed}
-    store.warehouse.report("switch", literal_rows(spark, [outcome], _SWITCH_REPORT))
+    outcome = switch_if_complete(store, request_id or now.date().isoformat(), now, log or outgoing_log(store.warehouse))
+    passed = None if outcome == SKIPPED else outcome == SWITCHED
+    report = {"previous_env": previous, "serving_env": store.active_env, "outcome": outcome, "gate_passed": passed}
+    store.warehouse.report("switch", literal_rows(spark, [report], _SWITCH_REPORT))
     return store.settings().drop("description")
 
 
@@ -94,14 +108,14 @@ def blue_green_rollback(
 ) -> DataFrame:
     """Point readers back at the other copy, without a gate, and count the laws they lose and regain.
 
-    Repeating a ``request_id``, by default the day, does not switch a second time.
+    Repeating a ``request_id``, by default the day, does nothing unless a switch has come in between.
     """
     store = LawStore(Warehouse.for_job(spark, data_dir, out_dir))
     receipt = f"rollbacks/{request_id or now.date().isoformat()}"
     if not store.warehouse.note(receipt):
         with store.warehouse.transaction() as transaction:
             store.set_settings(transaction, _pointing_at(store.standby_env, now), "blue_green_rollback", now)
-            transaction.notes[receipt] = store.standby_env
+            _note_move(store.warehouse, transaction, receipt)
 
     def effect_on(table: str) -> DataFrame:
         is_served, is_law = F.col("env") == store.active_env, F.col("law_id").isNotNull()
@@ -227,6 +241,14 @@ def blue_green_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(differences_in, LAW_TABLES))
 
 
+def _note_move(warehouse: Warehouse, transaction: Transaction, receipt: str) -> None:
+    """Record that a request moved the readers. A switch and a rollback void each other's receipt."""
+    latest = warehouse.note("latest_move", receipt)
+    if latest.partition("/")[0] != receipt.partition("/")[0]:
+        transaction.notes[latest] = False
+    transaction.notes.update({receipt: True, "latest_move": receipt})
+
+
 def _pointing_at(env: str, now: datetime) -> dict[str, object]:
     return {POINTER: env, "SWITCH_TIMESTAMP": now.isoformat(timespec="seconds")}
 

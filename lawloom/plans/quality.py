@@ -36,7 +36,11 @@ def law_quality_gate(spark: SparkSession, data_dir: str, *, out_dir: str | None
 
     An empty load fails. The first few issues are included, to say where to start looking.
     """
-    warehouse = Warehouse.for_job(spark, data_dir, out_dir)
+    return quality_verdict(Warehouse.for_job(spark, data_dir, out_dir))
+
+
+def quality_verdict(warehouse: Warehouse) -> DataFrame:
+    """Write the row of :func:`law_quality_gate` to ``reports/quality_gate`` and return it."""
     checked = materialize(_checked_laws(warehouse).select(*LOG_ORDER, "law_id", "issues"))
     order = [*LOG_ORDER, "rule_no"]
     issues = checked.select("*", F.posexplode("issues").alias("rule_no", "issue"))

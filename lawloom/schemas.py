@@ -95,6 +95,12 @@ LAW_ARTICLES = _law_table(
     """
 )
 
+LONG_LAW_ARTICLES = record(
+    "id law_id ministry_code article_no paragraph_no item_no subitem_no article_title article_content", id=LONG
+)
+
+ALERT_TEMPLATES = record("template_key template")
+
 BLUE_GREEN_CONFIG = record("config_key config_value description updated_at updated_by", updated_at=TIME)
 
 BATCH_JOBS = record(
@@ -138,6 +144,8 @@ TABLES = {
     "law_list": LAW_LIST,
     "law_content": LAW_CONTENT,
     "law_articles": LAW_ARTICLES,
+    "long_law_articles": LONG_LAW_ARTICLES,
+    "alert_templates": ALERT_TEMPLATES,
     "blue_green_config": BLUE_GREEN_CONFIG,
     "batch_jobs": BATCH_JOBS,
     "sync_status": SYNC_STATUS,

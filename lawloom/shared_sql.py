@@ -99,7 +99,7 @@ def tags_of(document_id: str, table: str = "document_tags") -> str:
     return f"coalesce((SELECT list_sort(list(DISTINCT tag)) FROM {table} t WHERE t.document_id = {document_id}), [])"
 
 
-def log_terms(topics: str | None = None) -> str:
+def log_terms(topics: str | None = None, log: str = "topic_log") -> str:
     """The tables ``decoded``, ``sound`` and ``events`` of the topics, for a WITH clause.
 
     ``log_no`` numbers the records in log order, and ``event_no`` the events in event order.
@@ -107,7 +107,7 @@ def log_terms(topics: str | None = None) -> str:
     return f"""
     parsed AS (
         SELECT *, {json_object("msg_value")} AS j, row_number() OVER (ORDER BY {LOG_ORDER}) AS log_no
-        FROM topic_log WHERE {f"topic IN ({topics})" if topics else "true"}
+        FROM {log} WHERE {f"topic IN ({topics})" if topics else "true"}
     ),
     members AS (
         SELECT *, j->>'event_id' AS event_id, coalesce(j->>'event_type', 'LAW_UPDATED') AS event_type,

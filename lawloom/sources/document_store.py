@@ -4,13 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
 
 from lawloom.functions.times import time_literal
-from lawloom.operators.documents import fold_patches, patched_documents, pending_requests
+from lawloom.operators.documents import fold_patches, patched_documents, pending_requests, with_patch
 from lawloom.operators.frames import conform, empty_frame
-from lawloom.operators.keyed import lacking_keys, replace_by_key
+from lawloom.operators.keyed import join_by_key, lacking_keys, replace_by_key
 from lawloom.operators.ordering import highest_id, with_new_ids
-from lawloom.schemas import DOCUMENT_TAGS, LEGAL_DOCUMENTS, PROCESSING_LOGS, TABLES
+from lawloom.schemas import DOCUMENT_TAGS, LEGAL_DOCUMENTS, LONG, PROCESSING_LOGS, TABLES, TEXT, record
 from lawloom.sources.scratch import materialize
 from lawloom.sources.warehouse import Change, Transaction, Warehouse
 
@@ -18,6 +19,22 @@ DOCUMENTS = "legal_documents"
 TAGS = "document_tags"
 LOG = "processing_logs"
 DELETE_DETAILS = '{"deleted":true}'
+# The library's own log entries are numbered after this, far above the ids that writers of requests use.
+AUDIT_ID_BASE = 2**62
+
+_HANDLED = "handled_requests"
+_HANDLED_REQUESTS = record(
+    "request_id document_id action",
+    request_id=LONG,
+    fields=ArrayType(TEXT),
+    is_valid=BooleanType(),
+    was_stored=BooleanType(),
+)
+
+
+def handled_requests(warehouse: Warehouse) -> DataFrame:
+    """The requests that any job has taken up. The log is append-only, so there they stay 'pending'."""
+    return warehouse.read(_HANDLED) if warehouse.has(_HANDLED) else empty_frame(warehouse.spark, _HANDLED_REQUESTS)
 
 
 class DocumentStore:
@@ -28,15 +45,20 @@ class DocumentStore:
         self._transaction = transaction
         self._now = now
 
-    def take_requests(self, action: str) -> DataFrame:
-        """The pending requests that no earlier transaction has taken.
+    def take_pending(self, action: str) -> DataFrame:
+        """As :meth:`take`, for the log's pending requests of one kind and the documents stored now."""
+        requests = with_patch(pending_requests(self._warehouse.read(LOG), action))
+        return self.take(requests, self._warehouse.read(DOCUMENTS).select(F.col("id").alias("document_id")))
+
+    def take(self, requests: DataFrame, stored_ids: DataFrame) -> DataFrame:
+        """Mark as handled, and return, those of the requests that no job has taken up before.
 
-        The log is append-only, so a request stays 'pending' there; a note records how far it was read.
+        ``was_stored`` is true if a request's document is among the distinct ``stored_ids``, and null otherwise.
         """
-        requests, progress = pending_requests(self._warehouse.read(LOG), action), f"requests/{action}"
-        taken_until = self._warehouse.note(progress)
-        self._transaction.notes[progress] = requests.agg(F.max("request_id")).first()[0]
-        return requests if taken_until is None else requests.where(F.col("request_id") > taken_until)
+        unhandled = requests.join(handled_requests(self._warehouse), "request_id", "left_anti")
+        taken = materialize(join_by_key(unhandled, stored_ids.withColumn("was_stored", F.lit(True)), ["document_id"]))
+        self._transaction.append(_HANDLED, conform(taken, _HANDLED_REQUESTS))
+        return taken
 
     def put(self, documents: DataFrame, tag_pairs: DataFrame) -> None:
         """Insert or replace whole documents, and add those of the distinct tag pairs that are new."""
@@ -82,7 +104,8 @@ class DocumentStore:
 
     def log(self, entries: DataFrame, order: str) -> None:
         """Append entries to the processing log. One with an ``error_message`` is logged as an error."""
-        rows = conform(with_new_ids(entries, [order], highest_id(self._warehouse.read_or_empty(LOG))), PROCESSING_LOGS)
+        last_id = max(highest_id(self._warehouse.read_or_empty(LOG).where(F.col("id") > AUDIT_ID_BASE)), AUDIT_ID_BASE)
+        rows = conform(with_new_ids(entries, [order], last_id), PROCESSING_LOGS)
         status = F.when(F.col("error_message").isNull(), "success").otherwise("error")
         self._transaction.append(LOG, rows.withColumns({"logged_at": time_literal(self._now), "status": status}))
 

@@ -1,17 +1,42 @@
-"""Recording a job's own run in the job ledger."""
+"""The job ledger: the given table ``batch_jobs``, overruled by the entries that jobs of this library add.
 
+Entries are only ever appended, so recording a job costs the same however long the ledger is, and jobs
+that others add to ``batch_jobs`` later stay visible.
+"""
+
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lawloom.operators.frames import literal_rows
+from lawloom.operators.frames import conform, literal_rows
 from lawloom.operators.job_status import FINAL_STATUSES, merge_sync_status
+from lawloom.operators.keyed import last_per_key, replace_by_key
 from lawloom.schemas import BATCH_JOBS
 from lawloom.sources.warehouse import Transaction, Warehouse
 
+_ENTRIES = "batch_job_entries"
+
+
+def read_ledger(warehouse: Warehouse, missing_ok: bool = False) -> DataFrame:
+    """One row per job, in its latest state."""
+    if not warehouse.has(_ENTRIES):
+        return warehouse.read_or_empty("batch_jobs") if missing_ok else warehouse.read("batch_jobs")
+    latest = last_per_key(warehouse.read(_ENTRIES), ["job_id"], ["entry_no"]).drop("entry_no")
+    return replace_by_key(warehouse.read_or_empty("batch_jobs"), latest, ["job_id"])
+
+
+def record_jobs(warehouse: Warehouse, transaction: Transaction, jobs: DataFrame) -> None:
+    """Make the rows, one per job, their jobs' latest states."""
+    entry_no = F.lit(0).cast("long")
+    if warehouse.has(_ENTRIES):
+        entry_no = F.coalesce(warehouse.read(_ENTRIES).agg(F.max("entry_no") + 1).scalar(), entry_no)
+    transaction.append(_ENTRIES, conform(jobs, BATCH_JOBS).withColumn("entry_no", entry_no))
+
 
 @dataclass
 class SyncRun:
@@ -28,10 +53,11 @@ class SyncRun:
 def recorded_sync(warehouse: Warehouse, job_type: str, now: datetime) -> Iterator[SyncRun]:
     """Enter a job as PENDING, and close it as SUCCESS or FAILED when the block ends.
 
-    Success is committed together with the job's own writes and the new sync date, so the date never
-    runs ahead of the data. A retry at the same ``now`` reuses the ledger row.
+    The job starts at ``now`` and lasts as long as the block and its writes really take. Success is
+    committed together with those writes and the new sync date, so the date never runs ahead of the
+    data. A retry at the same ``now`` reuses the job id.
     """
-    run = SyncRun(f"{job_type}_{now:%Y%m%d_%H%M%S}")
+    run, began = SyncRun(f"{job_type}_{now:%Y%m%d_%H%M%S}"), time.monotonic()
 
     def enter(transaction: Transaction, status: str, **details: object) -> None:
         closed = status in FINAL_STATUSES
@@ -40,23 +66,26 @@ def recorded_sync(warehouse: Warehouse, job_type: str, now: datetime) -> Iterato
             "job_type": job_type,
             "status": status,
             "start_time": now,
-            "end_time": now if closed else None,
+            "end_time": now + timedelta(seconds=time.monotonic() - began) if closed else None,
             "processed_laws": run.processed_laws,
             "processed_articles": run.processed_articles,
             "error_count": run.error_count,
             "created_at": now,
         }
         job = literal_rows(warehouse.spark, [row | details], BATCH_JOBS)
-        others = warehouse.read_or_empty("batch_jobs").where(F.col("job_id") != run.job_id)
-        transaction.replace("batch_jobs", others.unionByName(job))
+        record_jobs(warehouse, transaction, job)
         if closed:
-            transaction.replace("sync_status", merge_sync_status(warehouse.read_or_empty("sync_status"), job))
+            # An earlier try of this job no longer counts as the latest attempt, even if it took longer.
+            latest_at = F.when(F.col("latest_job_id") != run.job_id, F.col("latest_at"))
+            stored = warehouse.read_or_empty("sync_status").withColumn("latest_at", latest_at)
+            transaction.replace("sync_status", merge_sync_status(stored, job))
 
     with warehouse.transaction() as opening:
         enter(opening, "PENDING")
     try:
         with warehouse.transaction() as run.transaction:
             yield run
+            run.transaction.flush()
             enter(run.transaction, "SUCCESS", last_sync_date=now.date())
     except Exception as error:
         with warehouse.transaction() as closing:

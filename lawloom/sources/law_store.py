@@ -37,6 +37,10 @@ def copy_name(table: str, env: str) -> str:
     return f"{env.lower()}/{table}"
 
 
+def _writer_note(table: str, env: str) -> str:
+    return f"{copy_name(table, env)}/sole_writer"
+
+
 def _as_stored(rows: DataFrame, table: str, env: str) -> DataFrame:
     """The files of a copy also keep ``action``, what their write did to each row. Readers do not see it."""
     return conform(rows.withColumn("env", F.lit(env)), combined(TABLES[table], record("action")))
@@ -71,6 +75,9 @@ class LawStore:
     def standby(self, table: str) -> DataFrame:
         return self.copy(table, self.standby_env)
 
+    def has_copy(self, table: str, env: str) -> bool:
+        return self.warehouse.has(copy_name(table, env)) or self.warehouse.has(table)
+
     def copy(self, table: str, env: str) -> DataFrame:
         """One copy of a law table. Until it is first written, that is its rows in the plain table."""
         if self.warehouse.has(copy_name(table, env)):
@@ -88,14 +95,22 @@ class LawStore:
     def replace_copy(self, transaction: Transaction, table: str, env: str, rows: DataFrame) -> None:
         """Make ``rows`` one copy of a law table. Columns that they lack are null."""
         transaction.replace(copy_name(table, env), _as_stored(rows, table, env))
+        transaction.notes[_writer_note(table, env)] = {}
 
-    def change_copy(self, transaction: Transaction, table: str, env: str, keys: DataFrame, change: Change) -> None:
-        """Change the rows with the given keys in one copy; see :meth:`Transaction.rewrite`."""
+    def change_copy(
+        self, transaction: Transaction, table: str, env: str, writer: str, keys: DataFrame, change: Change
+    ) -> None:
+        """Let a named ``writer`` change the rows with the given keys in one copy; see :meth:`Transaction.rewrite`."""
 
         def changed(rows: DataFrame) -> DataFrame:
             return _as_stored(change(rows.drop("action")), table, env)
 
         transaction.rewrite(copy_name(table, env), keys, changed, initial=self.copy(table, env))
+        transaction.notes[_writer_note(table, env)] = {writer: self.last_foreign_version(table, env, writer)}
+
+    def last_foreign_version(self, table: str, env: str, writer: str) -> int:
+        """The version of the warehouse since which nobody but ``writer`` has changed one copy of a table."""
+        return self.warehouse.note(_writer_note(table, env), {}).get(writer, self.warehouse.version)
 
     def highest_id(self, table: str) -> int:
         """The greatest id in either copy, so that a new row never pairs up with an unrelated one."""

@@ -5,18 +5,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lawloom.operators.frames import literal_rows
 from lawloom.operators.job_status import status_messages
+from lawloom.operators.notifications import notification_messages
 from lawloom.schemas import LONG, TIME, record
 from lawloom.sources.scratch import materialize
 from lawloom.sources.topic_log import MESSAGE_COLUMNS, TopicLog
-from lawloom.topics import BATCH_COMPLETED, BATCH_FAILED, BATCH_STARTED
+from lawloom.topics import BATCH_COMPLETED, BATCH_FAILED, BATCH_STARTED, NOTIFICATION_TOPIC, STATUS_TOPIC
 
 logger = logging.getLogger(__name__)
 
 _STATUS = record("job_id job_type event_type", event_time=TIME, processed_count=LONG, error_count=LONG)
+_NOTICE = record("origin origin_id job_name severity detail", raised_at=TIME)
 
 
 class IncompleteSendError(RuntimeError):
@@ -71,7 +73,7 @@ class BatchProducer:
             "error_count": errors,
         }
         rows = literal_rows(messages.sparkSession, [status], _STATUS)
-        self.log.send(status_messages(rows, self.correlation_id), self.now)
+        self.log.send(status_messages(rows, self.correlation_id), self.now, [STATUS_TOPIC])
         logger.info("%s: %s with %d messages sent and %d failed", self.job_id, event_type, processed, errors)
 
 
@@ -80,3 +82,12 @@ def send_and_return(log: TopicLog, messages: DataFrame, columns: Sequence[str],
     built = materialize(messages.select(*dict.fromkeys([*columns, *MESSAGE_COLUMNS])))
     log.send(built, now)
     return built.select(*columns)
+
+
+def send_notice(
+    spark: SparkSession, log: TopicLog, *, about: str, title: str, severity: str, text: str, now: datetime
+) -> None:
+    """Send one notification. Another one ``about`` the same thing, with the same severity, counts as a resend."""
+    notice = {"origin": severity, "origin_id": about, "job_name": title, "severity": severity, "detail": text}
+    rows = literal_rows(spark, [notice | {"raised_at": now}], _NOTICE)
+    log.send(notification_messages(rows), now, [NOTIFICATION_TOPIC])

@@ -1,9 +1,9 @@
 """The message log, kept either in Kafka or in a folder of Parquet files.
 
 Both give records with the columns of ``topic_log``. Both accept *messages*: rows with ``topic``,
-``msg_key``, ``msg_value`` and ``send_order``, any sortable value without ties that says in which
-order the messages of a partition are appended. Sending is at least once; consumers drop resends by
-event id.
+``msg_key``, ``msg_value``, a ``subject`` such as the law or job that they are about, and ``send_order``,
+any sortable value without ties. The messages of one key and subject are appended in that order.
+Sending is at least once; consumers drop resends by event id.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,7 @@ from lawloom.sources.files import SharedPath
 from lawloom.sources.warehouse import Warehouse
 from lawloom.topics import DEFAULT_PARTITION_COUNT, PARTITION_COUNTS
 
-MESSAGE_COLUMNS = ("topic", "msg_key", "msg_value", "send_order")
+MESSAGE_COLUMNS = ("topic", "msg_key", "msg_value", "subject", "send_order")
 
 
 class TopicLog(Protocol):
@@ -37,8 +37,8 @@ class TopicLog(Protocol):
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         """A stream of the topics' records, or of all records, from the earliest one."""
 
-    def send(self, messages: DataFrame, now: datetime) -> int:
-        """Append the messages and return how many were written."""
+    def send(self, messages: DataFrame, now: datetime, topics: Sequence[str] | None = None) -> int:
+        """Append the messages and return how many were written. Naming all their ``topics`` may save work."""
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
@@ -65,23 +65,23 @@ class FolderLog:
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         return of_topics(stream_files(self.spark, self.path, TOPIC_LOG, self.files_per_batch), topics)
 
-    def send(self, messages: DataFrame, now: datetime) -> int:
+    def send(self, messages: DataFrame, now: datetime, topics: Sequence[str] | None = None) -> int:
         """Append the messages, each to its key's partition under the next free offset."""
         partition_count = translate_values("topic", PARTITION_COUNTS, DEFAULT_PARTITION_COUNT)
         placed = messages.select(*MESSAGE_COLUMNS, partition_of("msg_key", partition_count).alias("partition_no"))
         records = with_row_number(placed, "row_no", ["send_order"], PARTITION).withColumns(
-            {"offset_no": self._last_offset() + F.col("row_no"), "produced_at": time_literal(now)}
+            {"offset_no": self._last_offset(topics) + F.col("row_no"), "produced_at": time_literal(now)}
         )
         sent = Observation()
         records.select(*TOPIC_LOG.names).observe(sent, F.count("*").alias("rows")).write.parquet(self.path, "append")
         return sent.get["rows"]
 
-    def _last_offset(self) -> Column:
+    def _last_offset(self, topics: Sequence[str] | None) -> Column:
         """The highest offset in a row's partition, or -1, from a map with one entry per partition."""
         if not SharedPath(self.spark, self.path).exists():
             return F.lit(-1)
         partition = F.struct(*PARTITION)
-        ends = self.read().groupBy(*PARTITION).agg(F.max("offset_no").alias("last_offset"))
+        ends = self.read(topics).groupBy(*PARTITION).agg(F.max("offset_no").alias("last_offset"))
         by_partition = ends.agg(F.map_from_entries(F.collect_list(F.struct(partition, "last_offset")))).scalar()
         return or_default(F.try_element_at(by_partition, partition), -1)
 
@@ -110,7 +110,7 @@ class KafkaLog:
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         return from_kafka_rows(self.spark.readStream.format("kafka").options(**self.source_options(topics)).load())
 
-    def send(self, messages: DataFrame, now: datetime) -> int:
+    def send(self, messages: DataFrame, now: datetime, topics: Sequence[str] | None = None) -> int:
         """Append the messages. Kafka stamps the records with its own time."""
         sent = Observation()
         rows = to_kafka_rows(messages).observe(sent, F.count("*").alias("rows"))
@@ -140,16 +140,16 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 def to_kafka_rows(messages: DataFrame) -> DataFrame:
     """Messages as rows for Spark's Kafka sink.
 
-    Kafka keeps the order of one sender only, so each key is sent by a single task. That task is no
-    narrower a passage than the single partition that receives the key.
+    Kafka keeps the order of one sender only, so one task sends the messages of a key and subject. A key
+    that many subjects share, such as a ministry's, is spread over many tasks.
     """
-    ordered = messages.repartition("topic", "msg_key").sortWithinPartitions("send_order")
+    ordered = messages.repartition("topic", "msg_key", "subject").sortWithinPartitions("send_order")
     return ordered.select("topic", *named(key="msg_key", value="msg_value"))
 
 
-def incoming_log(warehouse: Warehouse) -> FolderLog:
+def incoming_log(warehouse: Warehouse, files_per_batch: int | None = None) -> FolderLog:
     """The log that a job consumes unless it is given another: the table ``topic_log``."""
-    return FolderLog(warehouse.spark, warehouse.feed_path("topic_log"))
+    return FolderLog(warehouse.spark, warehouse.feed_path("topic_log"), files_per_batch)
 
 
 def outgoing_log(warehouse: Warehouse) -> FolderLog:

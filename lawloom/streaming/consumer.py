@@ -2,8 +2,9 @@
 
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,15 @@ from lawloom.schemas import combined
 from lawloom.sources.scratch import materialize_counting, new_folder
 from lawloom.sources.topic_log import TopicLog, incoming_log
 from lawloom.sources.warehouse import Transaction, Warehouse
-from lawloom.streaming.history import Admission, EventHistory
+from lawloom.streaming.copy_loader import DATA_PAYLOAD
+from lawloom.streaming.history import Admission, admit
 from lawloom.streaming.intake import keep_dead_letters, with_failures
 from lawloom.streaming.runner import StreamJob
-from lawloom.streaming.standby import DATA_PAYLOAD
 from lawloom.topics import ARTICLE_TOPIC, CONTENT_TOPIC, LAW_TOPIC, NOTIFICATION_TOPIC, STATUS_TOPIC
 
 DEFAULT_GROUP = "store-writers"
+# A timed run starts with so many records. Its later portions follow from the speed so far and the time left.
+FIRST_TIMED_PORTION = 5000
 
 # For each handled topic: the table that its events go to, and the function that shapes them.
 HANDLERS = {
@@ -50,45 +53,65 @@ class _ConsumerRun:
         self._group_id = group_id
         self._now = now
         self._allowance = math.inf if max_messages is None else max_messages
-        self._deadline = math.inf if max_seconds is None else time.monotonic() + max_seconds
+        self._began = time.monotonic()
+        self._deadline = math.inf if max_seconds is None else self._began + max_seconds
+        self._taken = 0
         self._run_no = job.warehouse.note(job.own("runs"), 0) + 1
 
     def apply(self, batch: DataFrame, transaction: Transaction) -> None:
-        records = self._within_limits(batch, transaction)
+        if self._allowance > 0 and time.monotonic() < self._deadline:
+            self._handle(self._next_portion(batch, transaction), transaction)
+            return
+        self._job.pause()
+        if not self._job.has("counters"):
+            self._handle(batch.limit(0), transaction)
+
+    def _handle(self, records: DataFrame, transaction: Transaction) -> None:
         needs_payload = F.col("topic").isin(*HANDLERS) & (F.col("topic") != NOTIFICATION_TOPIC)
         checked = with_failures(decode(records, _PAYLOAD), F.when(needs_payload, payload_defect()))
-        admission = EventHistory(self._job).admit(transaction, checked)
+        admission = admit(self._job, transaction, checked)
 
-        keep_dead_letters(self._job, transaction, admission.new, self._group_id, self._now)
-        usable = admission.new.where(F.col("failure").isNull())
+        keep_dead_letters(admission, self._group_id, self._now)
         for table, handler in HANDLERS.values():
-            transaction.append(self._job.own(table), handler(usable))
+            admission.keep(table, partial(_handled, handler))
         counters = _counters(records, admission).withColumn("run_no", F.lit(self._run_no))
         transaction.append(self._job.own("counters"), counters)
         transaction.notes[self._job.own("runs")] = self._run_no
 
-    def _within_limits(self, batch: DataFrame, transaction: Transaction) -> DataFrame:
-        """The records to take now: in offset order, after those that an earlier run took of this batch."""
+    def _portion_size(self) -> float:
+        """How many records the limits allow now: in a timed run, those that half the time left should suffice for."""
+        if self._deadline == math.inf:
+            return self._allowance
+        moment = time.monotonic()
+        feasible = self._taken / (moment - self._began) * (self._deadline - moment) / 2 if self._taken else 0
+        return min(self._allowance, max(int(feasible), FIRST_TIMED_PORTION))
+
+    def _next_portion(self, batch: DataFrame, transaction: Transaction) -> DataFrame:
+        """The records to take now: in offset order, after those that were taken of this batch before."""
         cursor = self._job.own("last_taken")
-        last_taken = self._job.warehouse.note(cursor)
+        last_taken, size = self._job.warehouse.note(cursor), self._portion_size()
         waiting = batch.where(F.struct(*POSITION) > _position(last_taken)) if last_taken else batch
-        if self._allowance <= 0 or time.monotonic() >= self._deadline:
-            self._job.pause()
-            return waiting.limit(0)
-
         transaction.notes[cursor] = None
-        if self._allowance == math.inf:
+        if size == math.inf:
             return waiting
+
         positions, count = materialize_counting(waiting.select(*POSITION))
-        allowed, self._allowance = self._allowance, self._allowance - count
-        if count <= allowed:
+        self._allowance -= min(count, size)
+        self._taken += min(count, size)
+        if count <= size:
             return waiting
-        last = with_row_number(positions, "row_no", POSITION).where(F.col("row_no") == allowed).drop("row_no").first()
+        last = with_row_number(positions, "row_no", POSITION).where(F.col("row_no") == size).drop("row_no").first()
         transaction.notes[cursor] = list(last)
-        self._job.pause()
+        self._job.repeat()
         return waiting.where(F.struct(*POSITION) <= _position(last))
 
 
+def _handled(handler: Callable[[DataFrame], DataFrame], events: DataFrame) -> DataFrame:
+    """A handler's rows for the usable events, each with the position of its record."""
+    rows = handler(events.where(F.col("failure").isNull()))
+    return rows.select("*", *(f"write_order.{name}" for name in POSITION if name not in rows.columns))
+
+
 def _position(values: Sequence) -> Column:
     topic, partition_no, offset_no = map(F.lit, values)
     return struct_of(topic=topic, partition_no=partition_no.cast("long"), offset_no=offset_no.cast("long"))
@@ -140,16 +163,17 @@ def consume(
 ) -> DataFrame:
     """Consume from where the group last stopped, until the backlog ends or a limit is reached.
 
-    ``max_messages`` is exact. After ``max_seconds`` no further batch is begun. Each topic's events go
-    to its handler's table, failures to the dead letters, and each run's counters to ``counters``.
-    ``withdrawn`` lists the records that turned out to be resends after they had been handled.
+    ``max_messages`` is exact. With ``max_seconds`` the backlog is taken in bounded portions, and none is
+    begun after that time. Each topic's events go to its handler's table, failures to the dead letters, and
+    each run's counters to ``counters``.
 
     A group should keep its ``topics``, since it never goes back to records that it has passed. Returns
     the group's counters over all its runs, per partition.
     """
     job = StreamJob(Warehouse.for_job(spark, data_dir, out_dir), f"consumer-{group_id}")
     run = _ConsumerRun(job, group_id, max_messages, max_seconds, now)
-    job.drain((log or incoming_log(job.warehouse)).stream(topics), run.apply)
+    files_per_batch = None if max_seconds is None else spark.sparkContext.defaultParallelism
+    job.drain((log or incoming_log(job.warehouse, files_per_batch)).stream(topics), run.apply)
     return _summed(job.read("counters"))
 
 

@@ -9,10 +9,10 @@ from lawloom.clock import AS_OF
 from lawloom.functions.columns import named
 from lawloom.operators.documents import pending_requests, with_patch
 from lawloom.operators.frames import union_all
-from lawloom.operators.keyed import having_keys, join_by_key
+from lawloom.operators.keyed import having_keys, join_by_key, possibly_having_keys
 from lawloom.schemas import PROCESSING_LOGS
-from lawloom.sources.document_store import DocumentStore
-from lawloom.sources.scratch import materialize
+from lawloom.sources.document_store import DocumentStore, handled_requests
+from lawloom.sources.scratch import materialize, materialize_counting
 from lawloom.sources.topic_log import stream_files
 from lawloom.sources.warehouse import Transaction, Warehouse
 from lawloom.streaming.runner import StreamJob
@@ -28,30 +28,33 @@ def document_change_stream(
 ) -> DataFrame:
     """Apply the pending UPDATE and DELETE requests of the processing log in the order of their ids.
 
-    Each batch changes documents, tags and the audit log in one commit. Returns every request with its
-    outcome: 'invalid' for a malformed patch, 'not_found' if the document is absent or an earlier
-    request deleted it, otherwise 'applied'.
+    Each batch changes documents, tags and the audit log in one commit, and skips the requests that a
+    batch job has taken up. Returns every request with its outcome: 'invalid' for a malformed patch,
+    'not_found' if the document is absent or an earlier request deleted it, otherwise 'applied'.
     """
     warehouse = Warehouse.for_job(spark, data_dir, out_dir)
     job = StreamJob(warehouse, "document-changes")
 
     def apply(batch: DataFrame, transaction: Transaction) -> None:
-        documents = warehouse.read("legal_documents")
-        earlier = job.read_like("requests", batch.withColumn("was_stored", F.lit(True)))
-        ever_stored = union_all([documents.select(F.col("id").alias("document_id")), _first_deletes(earlier)])
-        known = ever_stored.select("document_id").distinct().withColumn("was_stored", F.lit(True))
-        new = transaction.append_now(job.own("requests"), join_by_key(batch, known, ["document_id"]))
+        store = DocumentStore(warehouse, transaction, now)
+        batch, count = materialize_counting(batch)
+        documents = warehouse.read("legal_documents").select(F.col("id").alias("document_id"))
+        documents, earlier = (
+            possibly_having_keys(table, batch, ["document_id"], count)
+            for table in (documents, handled_requests(warehouse))
+        )
+        new = store.take(batch, documents.union(_first_deletes(earlier).select("document_id")).distinct())
 
         related = having_keys(earlier, new.select("document_id").distinct(), ["document_id"])
-        requests = new.withColumn("is_new", F.lit(True)).unionByName(related.withColumn("is_new", F.lit(False)))
+        requests = union_all([new.withColumn("is_new", F.lit(True)), related.withColumn("is_new", F.lit(False))])
         applied = materialize(_with_outcome(requests).where(F.col("outcome") == "applied"))
-        DocumentStore(warehouse, transaction, now).carry_out(applied, already_applied=~F.col("is_new"))
+        store.carry_out(applied, already_applied=~F.col("is_new"))
 
     logs = stream_files(spark, warehouse.feed_path("processing_logs"), PROCESSING_LOGS, files_per_batch)
     job.drain(with_patch(pending_requests(logs, "UPDATE", "DELETE")), apply)
 
     changed = F.when((F.col("outcome") == "applied") & (F.col("action") == "UPDATE"), F.col("fields"))
-    return _with_outcome(job.read("requests")).select(
+    return _with_outcome(handled_requests(warehouse)).select(
         "request_id", "document_id", "action", "outcome", *named(changed_fields=F.coalesce(changed, F.array()))
     )
 

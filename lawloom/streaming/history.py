@@ -2,70 +2,72 @@
 
 ``dropDuplicates`` keeps whichever copy a task happens to meet first, and with a watermark it forgets
 ids. Here the first copy *in log order* must win, and resends come days later. So a stream keeps the
-events it has accepted in a table, whose id column each batch is joined with.
+ids that it has accepted in the narrow table ``event_ids``, in which each batch looks its own up.
 
 Partitions are not read in step, so the true first copy can arrive after a later one was accepted.
-The later one is then *withdrawn*, and the job takes back what it derived from it.
+The later one is then *withdrawn*, and the job takes back what it derived from it in the same commit.
+Only then does a batch read ``events``, the table of the accepted events with their payloads.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lawloom.functions.columns import ColumnLike, as_column
 from lawloom.operators.envelope import LOG_ORDER, POSITION, without_resends
+from lawloom.operators.keyed import having_keys, lacking_keys
 from lawloom.sources.scratch import materialize, materialize_counting
 from lawloom.sources.warehouse import Transaction
 from lawloom.streaming.runner import StreamJob
 
+_ID = ["event_id"]
 
-class Admission(NamedTuple):
-    """What a batch did to a stream's events. All three have the columns of the admitted records."""
 
+@dataclass(frozen=True)
+class Admission:
+    """The events that a batch adds and, if it ``withdraws`` any, those that it takes back."""
+
+    job: StreamJob
+    transaction: Transaction
     new: DataFrame
     withdrawn: DataFrame
-    earlier: DataFrame
-
-
-class EventHistory:
-    """The events that a stream has accepted. A batch only ever appends."""
-
-    def __init__(self, job: StreamJob) -> None:
-        self._job = job
-
-    def events(self) -> DataFrame:
-        return self.still_valid(self._job.read("events"))
-
-    def still_valid(self, rows: DataFrame, position: Sequence[ColumnLike] = POSITION) -> DataFrame:
-        """Drop the rows whose record, given by topic, partition and offset, has been withdrawn."""
-        if not self._job.warehouse.has(self._job.own("withdrawn")):
-            return rows
-        withdrawn = self._job.read("withdrawn").toDF(*(f"_withdrawn_{name}" for name in POSITION))
-        same = [as_column(own) == F.col(other) for own, other in zip(position, withdrawn.columns, strict=True)]
-        return rows.join(withdrawn, same, "left_anti")
-
-    def admit(self, transaction: Transaction, records: DataFrame) -> Admission:
-        """Add the events among a batch's records, which have ``event_id`` and the log order columns."""
-        table = self._job.own("events")
-        if not self._job.warehouse.has(table):
-            new = transaction.append_now(table, without_resends(records))
-            return Admission(new, new.limit(0), new.limit(0))
-
-        earlier = self.events()
-        candidates = materialize(without_resends(records))
-        holders = earlier.select("event_id", F.struct(*LOG_ORDER).alias("holder"))
+    withdraws: bool
+
+    def earlier(self) -> DataFrame:
+        """The events of earlier batches that still count. This is the whole history."""
+        return lacking_keys(self.job.read_like("events", self.new), self.withdrawn, _ID)
+
+    def keep(self, table: str, derive: Callable[[DataFrame], DataFrame], key: Sequence[str] = POSITION) -> None:
+        """Keep a table of the stream equal to ``derive`` of its events. A row's ``key`` names its event."""
+        name, added = self.job.own(table), derive(self.new)
+        if self.withdraws:
+            gone = derive(self.withdrawn).select(*key)
+            self.transaction.rewrite(name, gone, lambda stored: lacking_keys(stored, gone, key).unionByName(added))
+        else:
+            self.transaction.append(name, added)
+
+
+def admit(job: StreamJob, transaction: Transaction, records: DataFrame) -> Admission:
+    """Accept the events among a batch's records, which have ``event_id`` and the log order columns."""
+    new, upsets = without_resends(records), 0
+    if job.has("event_ids"):
+        candidates, count = materialize_counting(new)
+        known = job.read_near("event_ids", candidates.select(*_ID), count)
+        holders = known.select(*_ID, F.struct(*LOG_ORDER).alias("holder"))
         comes_first = (F.struct(*LOG_ORDER) < F.col("holder")).alias("comes_first")
         contested, upsets = materialize_counting(
-            candidates.join(holders, "event_id").select("event_id", "holder", comes_first), F.col("comes_first")
+            candidates.join(holders, _ID).select(*_ID, comes_first), F.col("comes_first")
         )
-        resent = contested.where(~F.col("comes_first"))
-        new = transaction.append_now(table, candidates.join(resent, "event_id", "left_anti"))
-        if not upsets:
-            return Admission(new, new.limit(0), earlier)
-
-        displaced = contested.where("comes_first").select(*(f"holder.{name}" for name in POSITION))
-        transaction.append(self._job.own("withdrawn"), displaced)
-        withdrawn, kept = (earlier.join(displaced, list(POSITION), how) for how in ("left_semi", "left_anti"))
-        return Admission(new, withdrawn, kept)
+        new = candidates.join(contested.where(~F.col("comes_first")), _ID, "left_anti")
+
+    if upsets:
+        displaced = contested.where("comes_first").select(*_ID)
+        withdrawn = having_keys(job.read_near("events", displaced, upsets), displaced, _ID)
+        admission = Admission(job, transaction, materialize(new), materialize(withdrawn), withdraws=True)
+        admission.keep("events", lambda events: events, _ID)
+    else:
+        new = transaction.append_now(job.own("events"), new)
+        admission = Admission(job, transaction, new, new.limit(0), withdraws=False)
+    admission.keep("event_ids", lambda events: events.select(*_ID, *LOG_ORDER).dropna(subset=_ID), _ID)
+    return admission

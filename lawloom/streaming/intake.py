@@ -13,7 +13,7 @@ from lawloom.operators.envelope import EVENT_ORDER, POSITION, dead_letters, deco
 from lawloom.schemas import DATE, TOPIC_LOG, combined, record
 from lawloom.sources.topic_log import TopicLog, incoming_log
 from lawloom.sources.warehouse import Transaction, Warehouse
-from lawloom.streaming.history import EventHistory
+from lawloom.streaming.history import Admission, admit
 from lawloom.streaming.runner import StreamJob
 from lawloom.topics import DATA_TOPICS
 
@@ -34,16 +34,13 @@ def with_failures(decoded: DataFrame, payload_failure: Column) -> DataFrame:
     )
 
 
-def keep_dead_letters(job: StreamJob, transaction: Transaction, admitted: DataFrame, group: str, now: datetime) -> None:
-    """Append the failures among newly admitted records to the stream's dead-letter table."""
-    failed = admitted.where(F.col("failure").isNotNull())
-    transaction.append(job.own("dead_letters"), dead_letters(failed, "failure", group, time_literal(now)))
+def keep_dead_letters(admission: Admission, group: str, now: datetime) -> None:
+    """Keep the failures among the admitted records in the stream's table ``dead_letters``."""
 
+    def letters(events: DataFrame) -> DataFrame:
+        return dead_letters(events.where(F.col("failure").isNotNull()), "failure", group, time_literal(now))
 
-def read_dead_letters(job: StreamJob) -> DataFrame:
-    """A stream's dead letters, without those that turned out to be resends."""
-    position = ("original_topic", "original_partition", "original_offset")
-    return EventHistory(job).still_valid(job.read("dead_letters"), position)
+    admission.keep("dead_letters", letters, key=("original_topic", "original_partition", "original_offset"))
 
 
 def dead_letter_stream(
@@ -62,11 +59,11 @@ def dead_letter_stream(
     job = StreamJob(Warehouse.for_job(spark, data_dir, out_dir), f"dead-letters-{group_id}")
 
     def apply(batch: DataFrame, transaction: Transaction) -> None:
-        keep_dead_letters(job, transaction, EventHistory(job).admit(transaction, batch).new, group_id, now)
+        keep_dead_letters(admit(job, transaction, batch), group_id, now)
 
     records = (log or incoming_log(job.warehouse)).stream(DATA_TOPICS)
     job.drain(with_failures(decode(records), payload_defect()).drop("data"), apply)
-    return read_dead_letters(job)
+    return job.read("dead_letters")
 
 
 def event_dedup_stream(
@@ -74,13 +71,12 @@ def event_dedup_stream(
 ) -> DataFrame:
     """Keep a table of the events of all topics: sound records, with each resent message only once."""
     job = StreamJob(Warehouse.for_job(spark, data_dir, out_dir), "distinct-events")
-    history = EventHistory(job)
     records = sound_records((log or incoming_log(job.warehouse)).stream())
     job.drain(
         records.select("event_id", "event_type", *EVENT_ORDER, "msg_key"),
-        lambda batch, transaction: history.admit(transaction, batch),
+        lambda batch, transaction: admit(job, transaction, batch),
     )
-    return history.events().select(*POSITION, "msg_key", "event_id", "event_type", "event_time")
+    return job.read("events").select(*POSITION, "msg_key", "event_id", "event_type", "event_time")
 
 
 def topic_archive_stream(

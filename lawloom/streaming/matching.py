@@ -8,9 +8,10 @@ from lawloom.functions.times import epoch_hour, exact_seconds, seconds_between
 from lawloom.operators.block_join import join_in_blocks
 from lawloom.operators.envelope import EVENT_ORDER, sound_records
 from lawloom.operators.frames import union_all
+from lawloom.sources.scratch import materialize
 from lawloom.sources.topic_log import TopicLog, incoming_log
 from lawloom.sources.warehouse import Transaction, Warehouse
-from lawloom.streaming.history import EventHistory
+from lawloom.streaming.history import admit
 from lawloom.streaming.runner import StreamJob
 from lawloom.topics import CONTENT_TOPIC, LAW_TOPIC
 
@@ -25,25 +26,34 @@ def law_content_match_stream(
 
     A law event that has no text so far gets one row without content columns. A watermarked stream
     join would drop late events and hold the last ones back, so each batch is joined with the
-    accepted events instead and appends only the pairs that it completes.
+    accepted events of its own laws and runs instead, and adds only the pairs that it completes.
     """
     job = StreamJob(Warehouse.for_job(spark, data_dir, out_dir), "law-text-matches")
-    history = EventHistory(job)
 
     def apply(batch: DataFrame, transaction: Transaction) -> None:
-        new, _, earlier = history.admit(transaction, batch)
+        admission = admit(job, transaction, batch)
+        new, withdrawn, earlier = admission.new, admission.withdrawn, admission.new.limit(0)
+        if job.has("events"):
+            related = job.read_near("events", new.select(*_MATCH_KEY), new.count())
+            earlier = materialize(related.join(withdrawn, "event_id", "left_anti"))
         of_new_laws = _pairs(_side(new, "law"), _side(new.unionByName(earlier), "content"), hours)
-        of_earlier_laws = _pairs(_side(earlier, "law"), _side(new, "content"), hours)
-        transaction.append(job.own("matches"), of_new_laws.unionByName(of_earlier_laws))
+        completed = of_new_laws.unionByName(_pairs(_side(earlier, "law"), _side(new, "content"), hours))
+
+        def mended(stored: DataFrame) -> DataFrame:
+            for side in _TOPICS:
+                stored = stored.join(_side(withdrawn, side), [f"{side}_partition", f"{side}_offset"], "left_anti")
+            return completed.unionByName(stored)
+
+        if admission.withdraws:
+            transaction.rewrite(job.own("matches"), withdrawn.select(*_MATCH_KEY), mended)
+        else:
+            transaction.append(job.own("matches"), completed)
 
     records = sound_records((log or incoming_log(job.warehouse)).stream(list(_TOPICS.values())))
     job.drain(records.select("event_id", *EVENT_ORDER, "correlation_id", "data.law_id"), apply)
 
-    matches = job.read("matches")
-    for side, topic in _TOPICS.items():
-        matches = history.still_valid(matches, [F.lit(topic), f"{side}_partition", f"{side}_offset"])
-    law_record = ["law_partition", "law_offset"]
-    unmatched = _side(history.events(), "law").join(matches.select(*law_record).distinct(), law_record, "left_anti")
+    matches, law_record = job.read("matches"), ["law_partition", "law_offset"]
+    unmatched = _side(job.read("events"), "law").join(matches.select(*law_record).distinct(), law_record, "left_anti")
     return union_all([matches, unmatched])
 
 

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lawloom.operators.frames import empty_frame
+from lawloom.operators.keyed import possibly_having_keys
 from lawloom.sources.files import SharedPath
+from lawloom.sources.scratch import scratch_scope
 from lawloom.sources.warehouse import Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -23,18 +25,29 @@ class StreamJob:
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         self.warehouse = warehouse
         self.name = name
-        self._pausing = False
+        self._pausing = self._repeating = False
 
     def own(self, part: str) -> str:
         """The full name of one of this stream's tables or notes."""
         return f"streams/{self.name}/{part}"
 
+    def has(self, table: str) -> bool:
+        return self.warehouse.has(self.own(table))
+
     def read(self, table: str) -> DataFrame:
         return self.warehouse.read(self.own(table))
 
     def read_like(self, table: str, rows: DataFrame) -> DataFrame:
         """A table of this stream, or before its first write no rows in the shape of ``rows``."""
-        return self.read(table) if self.warehouse.has(self.own(table)) else rows.limit(0)
+        return self.read(table) if self.has(table) else rows.limit(0)
+
+    def read_near(self, table: str, keys: DataFrame, count: int) -> DataFrame:
+        """At least the rows with one of the ``count`` keys. For an ordinary batch, the others are never shuffled."""
+        return possibly_having_keys(self.warehouse.read_near(self.own(table), keys), keys, keys.columns, count)
+
+    def repeat(self) -> None:
+        """From within a batch: commit what it wrote, and then see the batch again to take more of it."""
+        self._repeating = True
 
     def pause(self) -> None:
         """From within a batch: keep what it wrote, stop the stream, and see the batch again next time."""
@@ -59,10 +72,12 @@ class StreamJob:
                 batch.write.format("noop").mode("append").save()
                 logger.info("Stream %s skips batch %d, which it had committed before a stop", self.name, batch_no)
                 return
-            began = time.monotonic()
-            with self.warehouse.transaction() as transaction:
-                apply(batch, transaction)
-                transaction.notes[progress] = batch_no - 1 if self._pausing else batch_no
+            began, self._repeating = time.monotonic(), True
+            while self._repeating:
+                self._repeating = False
+                with scratch_scope(), self.warehouse.transaction() as transaction:
+                    apply(batch, transaction)
+                    transaction.notes[progress] = batch_no - 1 if self._pausing or self._repeating else batch_no
             logger.info("Stream %s applied batch %d in %.1f s", self.name, batch_no, time.monotonic() - began)
             if self._pausing:
                 _stop_within_batch(started.result())

@@ -1,4 +1,4 @@
-"""Loading the data topics into one copy of the law store."""
+"""Loading the data topics into the standby copy of the law store."""
 
 from datetime import datetime
 
@@ -6,106 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
-from lawloom.functions.columns import named
-from lawloom.operators.envelope import decode, payload_defect
+from lawloom.functions.columns import named, or_default
+from lawloom.operators.envelope import PARTITION, of_topics
 from lawloom.operators.frames import union_all
-from lawloom.operators.keyed import first_and_last_per_key, having_keys, join_by_key, lacking_keys
-from lawloom.operators.law_upserts import ARTICLE_FEED, CONTENT_FEED, FEEDS, LAW_FEED, TableFeed
-from lawloom.schemas import combined
+from lawloom.operators.lag import group_lags
+from lawloom.operators.law_upserts import ARTICLE_FEED, CONTENT_FEED, LAW_FEED, TableFeed
 from lawloom.sources.law_store import LawStore
-from lawloom.sources.scratch import materialize, materialize_counting
+from lawloom.sources.offsets import committed_partitions
 from lawloom.sources.topic_log import TopicLog, incoming_log
-from lawloom.sources.warehouse import Transaction, Warehouse
-from lawloom.streaming.history import Admission, EventHistory
-from lawloom.streaming.intake import keep_dead_letters, with_failures
-from lawloom.streaming.runner import StreamJob
+from lawloom.sources.warehouse import Warehouse
+from lawloom.streaming.copy_loader import CopyLoader
 from lawloom.topics import DATA_TOPICS
 
-DATA_PAYLOAD = combined(*(feed.payload for feed in FEEDS))
+MAIN_LOG = "log"
 
 
-class CopyLoader:
-    """The consumer of one copy of the store.
-
-    Each copy has a consumer with its own progress, so the copy that becomes the standby after a
-    switch catches up on the events that only the other one has seen.
-    """
-
-    def __init__(self, store: LawStore, env: str, group_id: str) -> None:
-        self._store = store
-        self._env = env
-        self.job = StreamJob(store.warehouse, f"{group_id}-to-{env.lower()}")
-        self._history = EventHistory(self.job)
-
-    def load(self, log: TopicLog, now: datetime) -> None:
-        """Apply the backlog. Each batch commits its dead letters and the tables that it touches together."""
-
-        def apply(batch: DataFrame, transaction: Transaction) -> None:
-            transaction.notes[self.job.own("started_at_version")] = self._started_at_version
-            admission = self._history.admit(transaction, batch)
-            keep_dead_letters(self.job, transaction, admission.new, self._env.lower(), now)
-            changed = admission.new.unionByName(admission.withdrawn).agg(F.collect_set("topic")).first()[0]
-            for feed in FEEDS:
-                if feed.topic in changed:
-                    self._merge(transaction, feed, admission, now)
-
-        self.job.drain(with_failures(decode(log.stream(DATA_TOPICS), DATA_PAYLOAD), payload_defect()), apply)
-
-    def written(self, feed: TableFeed) -> DataFrame:
-        """The stored rows of the keys that this consumer has written, with their ``action``."""
-        written_keys = feed.writes(self._history.events()).select(*feed.key, F.lit(True).alias("is_written"))
-        former_keys = self._before_loading(feed).select(*feed.key, F.lit(True).alias("was_stored"))
-        actions = (
-            union_all([written_keys, former_keys])
-            .groupBy(*feed.key)
-            .agg(*named(is_written=F.bool_or("is_written"), was_stored=F.bool_or("was_stored")))
-            .where("is_written")
-            .select(*feed.key, F.when(F.col("was_stored"), "updated").otherwise("inserted").alias("action"))
-        )
-        return join_by_key(self._store.copy(feed.table, self._env), actions, feed.key, "inner")
-
-    @property
-    def _started_at_version(self) -> int:
-        warehouse = self._store.warehouse
-        return warehouse.note(self.job.own("started_at_version"), warehouse.version)
-
-    def _before_loading(self, feed: TableFeed) -> DataFrame:
-        return LawStore(self._store.warehouse.at(self._started_at_version)).copy(feed.table, self._env)
-
-    def _merge(self, transaction: Transaction, feed: TableFeed, admission: Admission, now: datetime) -> None:
-        """Apply a batch to one table. Earlier writes of its keys compete again, so a late event can lose."""
-        new, withdrawn, earlier = map(feed.writes, admission)
-        touched = new.unionByName(withdrawn).select(*feed.key).distinct()
-
-        def merged(stored: DataFrame) -> DataFrame:
-            writes = new
-            if self._store.warehouse.has(self.job.own("events")):
-                related = having_keys(earlier, touched, feed.key)
-                rivals = materialize(first_and_last_per_key(related, feed.key, ["write_order"]))
-                stored = self._undone(feed, stored, _keys_to_redo(feed, new, withdrawn, rivals))
-                writes = new.unionByName(rivals)
-            return feed.upsert(stored, writes, now, self._store.highest_id(feed.table))
-
-        self._store.change_copy(transaction, feed.table, self._env, touched, merged)
-
-    def _undone(self, feed: TableFeed, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        """The rows, with those of the given keys as they were before this consumer first wrote."""
-        keys, count = materialize_counting(keys)
-        if not count:
-            return stored
-        return lacking_keys(stored, keys, feed.key).unionByName(having_keys(self._before_loading(feed), keys, feed.key))
-
-
-def _keys_to_redo(feed: TableFeed, new: DataFrame, withdrawn: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The keys whose first write, which created their row, is withdrawn or preceded by a late event."""
-    firsts = {"new": new, "withdrawn": withdrawn, "earlier": earlier}
-    per_key = (
-        union_all(writes.select(*feed.key, F.col("write_order").alias(kind)) for kind, writes in firsts.items())
-        .groupBy(*feed.key)
-        .agg(*(F.min(kind).alias(kind) for kind in firsts))
-    )
-    first_before, first_now = F.least("earlier", "withdrawn"), F.least("earlier", "new")
-    return per_key.where(first_before.isNotNull() & ~first_before.eqNullSafe(first_now)).select(*feed.key)
+def load_standby(store: LawStore, log: TopicLog | None, group_id: str, now: datetime) -> CopyLoader:
+    """Run the standby's consumer over the backlog, and return it."""
+    loader = CopyLoader(store, store.standby_env, group_id, monitored=group_id == MAIN_LOG)
+    loader.load(log or incoming_log(store.warehouse), now)
+    return loader
 
 
 def consume_to_standby(
@@ -114,17 +34,16 @@ def consume_to_standby(
     *,
     out_dir: str | None = None,
     log: TopicLog | None = None,
-    group_id: str = "log",
+    group_id: str = MAIN_LOG,
     now: datetime = AS_OF,
 ) -> DataFrame:
     """Load the backlog of the data topics into the standby copy, leaving readers undisturbed.
 
-    Progress is kept per ``group_id``, so give each log its own. Returns one row per written key, read
-    back from the store.
+    Progress is kept per ``group_id``, so give each log its own; the lag monitor follows the default one.
+    Returns one row per written key, read back from the store.
     """
     store = LawStore(Warehouse.for_job(spark, data_dir, out_dir))
-    loader = CopyLoader(store, store.standby_env, group_id)
-    loader.load(log or incoming_log(store.warehouse), now)
+    loader = load_standby(store, log, group_id, now)
 
     def written(feed: TableFeed, **columns: str) -> DataFrame:
         return loader.written(feed).select(F.lit(feed.table).alias("table_name"), *named(**columns), "action")
@@ -135,3 +54,39 @@ def consume_to_standby(
     texts = written(CONTENT_FEED, law_id="law_id", title="law_name_korean", body="article_content")
     laws = written(LAW_FEED, law_id="law_id", title="law_name_korean").distinct()
     return union_all([articles, texts, laws])
+
+
+def consumer_group_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    log: TopicLog | None = None,
+    now: datetime = AS_OF,
+) -> DataFrame:
+    """Load the standby from its consumer group's committed offsets on, and show every group's lag before and after.
+
+    Only declared partitions are read, and a record before the commit does not make a later one a resend.
+    The counts cover all runs of this job into ``out_dir``, and 'before' is where the group would be without them.
+    """
+    store = LawStore(Warehouse.for_job(spark, data_dir, out_dir))
+    loader, log = CopyLoader(store, store.standby_env, "catch-up", monitored=True), log or incoming_log(store.warehouse)
+    starts = committed_partitions(store.warehouse, without_consumer=loader.job.name)
+
+    def uncommitted(records: DataFrame) -> DataFrame:
+        is_pending = or_default(F.col("offset_no") >= F.col(f"committed_{loader.group}"), True)
+        return records.join(starts, PARTITION).where(is_pending).select(*records.columns)
+
+    loader.load(log, now, select=uncommitted)
+
+    reader = ["consumer_group", *PARTITION]
+
+    def lags(partitions: DataFrame, moment: str) -> DataFrame:
+        measures = named(**{f"committed_{moment}": "committed_offset", f"lag_{moment}": "offset_lag"})
+        return group_lags(of_topics(partitions, DATA_TOPICS), log.read(DATA_TOPICS)).select(*reader, *measures)
+
+    moved = lags(starts, "before").join(lags(committed_partitions(store.warehouse), "after"), reader)
+    progress = loader.job.read("progress").withColumn("consumer_group", F.lit(loader.group))
+    counts = ["records_read", "events_loaded"]
+    counted = moved.join(progress, reader, "left").fillna(0, counts)
+    return counted.select(*reader, "committed_before", *counts, "committed_after", "lag_before", "lag_after")

@@ -1,7 +1,7 @@
-"""The keys that loading the standby writes, in DuckDB SQL."""
+"""What loading the standby writes and commits, in DuckDB SQL."""
 
 from lawloom.plans.law_writes_sql import MERGED_ARTICLES, MERGED_CONTENTS, MERGED_LAWS
-from lawloom.shared_sql import DATA_TOPICS, log_terms
+from lawloom.shared_sql import DATA_TOPICS, LAW_TOPIC, STANDBY_ENV, log_terms
 
 WRITTEN_KEYS = f"""
 WITH {log_terms(DATA_TOPICS)}
@@ -13,3 +13,31 @@ SELECT DISTINCT * FROM (
     UNION ALL SELECT 'law_list', law_id, NULL, law_name_korean, NULL, action FROM (WITH {MERGED_LAWS})
 ) WHERE action <> 'kept'
 """
+
+CAUGHT_UP_GROUPS = f"""
+WITH readers AS (
+    SELECT consumer_group, topic, partition_no,
+        CASE consumer_group WHEN 'blue' THEN committed_blue ELSE committed_green END AS committed_before
+    FROM topic_partitions, (VALUES ('blue'), ('green')) groups(consumer_group) WHERE topic IN ({DATA_TOPICS})
+),
+backlog AS (
+    FROM topic_log JOIN readers USING (topic, partition_no)
+    WHERE consumer_group = lower({STANDBY_ENV}) AND coalesce(offset_no >= committed_before, true)
+),
+{log_terms(log="backlog")},
+consumed AS (
+    SELECT consumer_group, topic, partition_no, count(*) AS records, max(offset_no) + 1 AS next_offset
+    FROM backlog GROUP BY ALL
+),
+loaded AS (
+    SELECT consumer_group, topic, partition_no, count(*) AS usable FROM events
+    WHERE payload IS NOT NULL AND (topic <> {LAW_TOPIC} OR law_id <> '') GROUP BY ALL
+),
+ends AS (SELECT topic, partition_no, min(offset_no) AS low, max(offset_no) + 1 AS high FROM topic_log GROUP BY ALL)
+SELECT consumer_group, topic, partition_no, committed_before, coalesce(records, 0) AS records_read,
+    coalesce(usable, 0) AS events_loaded, coalesce(next_offset, committed_before) AS committed_after,
+    greatest(high - coalesce(committed_before, low), 0) AS lag_before,
+    greatest(high - coalesce(committed_after, low), 0) AS lag_after
+FROM readers LEFT JOIN consumed USING (consumer_group, topic, partition_no)
+    LEFT JOIN loaded USING (consumer_group, topic, partition_no) LEFT JOIN ends USING (topic, partition_no)
+"""

@@ -1,5 +1,6 @@
 """Streams that keep a table current: traffic counts, job states, the law replica and the alert outbox."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,12 @@ from lawloom.functions.times import exact_seconds, time_literal
 from lawloom.operators.envelope import EVENT_ORDER, LOG_ORDER, dead_letters, decode, sound_records
 from lawloom.operators.job_status import STATUS_PAYLOAD, job_states, status_changes
 from lawloom.operators.keyed import having_keys, lacking_keys, last_per_key
-from lawloom.operators.notifications import NOTIFICATION_PAYLOAD, outbox_rows
+from lawloom.operators.notifications import NOTIFICATION_PAYLOAD, ROUTES, Route, outbox_rows
 from lawloom.schemas import record
 from lawloom.sources.scratch import materialize
 from lawloom.sources.topic_log import TopicLog, incoming_log
 from lawloom.sources.warehouse import Transaction, Warehouse
-from lawloom.streaming.history import EventHistory
+from lawloom.streaming.history import admit
 from lawloom.streaming.runner import StreamJob
 from lawloom.topics import LAW_CHANGE_TOPIC, NOTIFICATION_TOPIC, STATUS_TOPIC
 
@@ -61,18 +62,20 @@ def job_state_stream(
     job = StreamJob(Warehouse.for_job(spark, data_dir, out_dir), "job-states")
 
     def apply(batch: DataFrame, transaction: Transaction) -> None:
-        new, withdrawn, earlier = map(status_changes, EventHistory(job).admit(transaction, batch))
-        touched = new.unionByName(withdrawn).select("job_id").distinct()
-        states = job_states(new.unionByName(having_keys(earlier, touched, ["job_id"]))).drop("first")
+        admission = admit(job, transaction, batch)
+        changes, redone = status_changes(admission.new), status_changes(admission.withdrawn).select("job_id")
+        if admission.withdraws:
+            changes = changes.unionByName(having_keys(status_changes(admission.earlier()), redone, ["job_id"]))
 
         def refreshed(stored: DataFrame) -> DataFrame:
-            return states.unionByName(lacking_keys(stored, touched, ["job_id"]))
+            return job_states(changes, earlier=lacking_keys(stored, redone, ["job_id"]))
 
-        transaction.rewrite(job.own("states"), touched, refreshed, initial=states.limit(0))
+        touched = changes.select("job_id").union(redone)
+        transaction.rewrite(job.own("states"), touched, refreshed, initial=job_states(changes).limit(0))
 
     records = sound_records((log or incoming_log(job.warehouse)).stream([STATUS_TOPIC]), STATUS_PAYLOAD)
     job.drain(records.select("event_id", "event_type", *EVENT_ORDER, "data"), apply)
-    return job.read("states")
+    return job.read("states").drop("first", "last")
 
 
 def law_cdc_apply_stream(
@@ -117,15 +120,22 @@ def law_cdc_apply_stream(
 
 
 def notification_dispatch_stream(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, log: TopicLog | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    log: TopicLog | None = None,
+    routes: Mapping[str, Route] = ROUTES,
 ) -> DataFrame:
-    """Fill the alert outbox with one row per notification and destination. Resends alert only once."""
+    """Fill the alert outbox with one row per notification and destination. Resends alert only once.
+
+    If a notification's first copy arrives after a resend, its rows take the place of the resend's.
+    """
     job = StreamJob(Warehouse.for_job(spark, data_dir, out_dir), "alert-outbox")
-    history = EventHistory(job)
 
     def apply(batch: DataFrame, transaction: Transaction) -> None:
-        transaction.append(job.own("outbox"), outbox_rows(history.admit(transaction, batch).new))
+        admit(job, transaction, batch).keep("outbox", lambda events: outbox_rows(events, routes))
 
     records = sound_records((log or incoming_log(job.warehouse)).stream([NOTIFICATION_TOPIC]), NOTIFICATION_PAYLOAD)
     job.drain(records.select("event_id", *LOG_ORDER, "data"), apply)
-    return history.still_valid(job.read("outbox")).drop("topic")
+    return job.read("outbox").drop("topic")

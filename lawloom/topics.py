@@ -9,6 +9,9 @@ LAW_CHANGE_TOPIC = "legal-cdc-laws"
 
 DATA_TOPICS = (LAW_TOPIC, CONTENT_TOPIC, ARTICLE_TOPIC)
 
+# The consumer groups of the data topics, one for each copy of the law store.
+CONSUMER_GROUPS = ("blue", "green")
+
 # Partition counts of the topics that the jobs write to.
 PARTITION_COUNTS = {
     LAW_TOPIC: 3,

@@ -75,6 +75,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "legal_documents": [_document(draw, name) for name in [*sorted(set(LAW_IDS[:-5])), *map(str, range(90)), ""]],
         "document_tags": _tags(draw),
         "processing_logs": [_log_row(draw, number) for number in draw.sample(range(-5, 900), 450)],
+        "long_law_articles": [_long_article(draw, number) for number in range(40)],
+    }
+
+
+def _long_article(draw: _Drawer, number: int) -> dict:
+    return {
+        "id": number,
+        "law_id": draw.choice(["LAW-1", "LAW-1", "LAW-2", "", None]),
+        "article_no": draw.choice([None, "1", "3의2", "12"]),
+        "article_content": draw.choice([None, "", '"법😀' * 20_000, "x" * 500_000]),
     }
 
 

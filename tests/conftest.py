@@ -1,6 +1,5 @@
 """Fixtures that all tests share."""
 
-import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -10,7 +9,7 @@ from pyspark.sql import SparkSession
 from lawloom.operators import ordering
 from lawloom.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,8 +41,7 @@ def small_ranges() -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
-    """The folder that holds the sample tables in several sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return sample_folder()
 
 
 @pytest.fixture(scope="session")

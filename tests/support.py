@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -23,6 +24,11 @@ from lawloom.sources.topic_log import TopicLog
 NOON = datetime(2025, 6, 30, 12)
 
 
+def sample_folder() -> Path:
+    """The folder that holds the sample tables in several sizes."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def write_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
     """Write every declared table as a folder of files. Columns that a row omits are null."""
     for name in TABLES:
@@ -58,8 +64,8 @@ class LossyLog(NamedTuple):
 
     log: TopicLog
 
-    def send(self, messages: DataFrame, now: datetime) -> int:
-        return self.log.send(messages.orderBy("send_order").limit(1), now)
+    def send(self, messages: DataFrame, now: datetime, topics: Sequence[str] | None = None) -> int:
+        return self.log.send(messages.orderBy("send_order").limit(1), now, topics)
 
 
 @contextmanager

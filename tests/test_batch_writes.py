@@ -12,6 +12,8 @@ from lawloom.plans.ledger import job_ledger_merge, sync_status_upsert
 from lawloom.plans.ledger_sql import SYNC_STATUS_UPSERT
 from lawloom.plans.log_upkeep import topic_migration, topic_retention
 from lawloom.schemas import TOPIC_LOG
+from lawloom.sources.document_store import AUDIT_ID_BASE
+from lawloom.sources.job_ledger import read_ledger
 from lawloom.sources.law_store import LawStore
 from lawloom.sources.producer import IncompleteSendError
 from lawloom.sources.topic_log import FolderLog
@@ -68,8 +70,8 @@ def test_a_full_load_fills_the_standby_and_records_itself(spark, tables, out_dir
     read = store.warehouse.read
     assert values_of(store.standby("law_list"), "law_id", "law_abbr_name") == [("A", "약칭")]
     assert values_of(store.standby("law_articles"), "law_key", "article_move_after") == [("A", None), ("A", "3")]
-    assert values_of(store.warehouse.at(1).read("batch_jobs"), "job_type", "status") == [("FULL_SYNC", "PENDING")]
-    closed = values_of(read("batch_jobs"), "status", "processed_laws", "processed_articles", "error_count")
+    assert values_of(read_ledger(store.warehouse.at(1)), "job_type", "status") == [("FULL_SYNC", "PENDING")]
+    closed = values_of(read_ledger(store.warehouse), "status", "processed_laws", "processed_articles", "error_count")
     assert closed == [("SUCCESS", "1", "2", "1")]
     assert values_of(read("sync_status"), "sync_type", "last_sync_date") == [("FULL", date(2025, 7, 1))]
     assert values_of(read("quarantine/law_content_bodies"), "body", "problem") == [("<html>", "not_json_object")]
@@ -151,7 +153,8 @@ def test_each_request_is_carried_out_and_logged_once(spark, tables, out_dir):
     read = Warehouse(spark, out_dir).read
     assert values_of(read("legal_documents"), "id", "title") == [("a", "last counts")]
     done = read("processing_logs").where("status = 'success'")
-    assert values_of(done, "id", "document_id", "action") == [(7, "a", "UPDATE"), (8, "b", "DELETE")]
+    logged = values_of(done, "id", "document_id", "action")
+    assert logged == [(AUDIT_ID_BASE + 1, "a", "UPDATE"), (AUDIT_ID_BASE + 2, "b", "DELETE")]
     assert values_of(read("quarantine/patches"), "request_id", "problem") == [(2, "invalid"), (3, "not_found")]
 
     add_file(data_dir, "processing_logs", [{"id": 9, "document_id": "a", "action": "DELETE", "status": "pending"}])

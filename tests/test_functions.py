@@ -122,6 +122,5 @@ def test_sentence_cut_keeps_the_longest_run_of_pieces(check):
 
 
 def test_templates_show_values_verbatim(check):
-    check(render("{{{x}}} 100% {x}", {"x": "value"}), {"{x}%s": "{{x}%s} 100% {x}%s", None: "{} 100% "})
-    with pytest.raises(ValueError, match="placeholder"):
-        render("{typo}", {"x": "value"})
+    check(render("{{x}} 100% {x}", {"x": "value"}), {"{x}%s": "{{x}%s} 100% {x}%s", None: "{} 100% "})
+    check(render("(x) {typo} { x } {", {"x": "value"}), {"a": "(x) {typo} { x } {"})

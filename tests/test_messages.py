@@ -14,6 +14,7 @@ from lawloom.plans.messages import (
     batch_status_event_build,
     content_event_build,
     envelope_decode,
+    envelope_decode,
     law_event_build,
     message_retry_transition,
 )
@@ -92,6 +93,15 @@ def test_article_parts_add_up_to_the_whole_law(spark, tables):
     assert [article["article_no"] for article in whole["data"]["articles"]] == [None, *sorted(numbers[1:])]
 
 
+def test_only_an_oversized_article_makes_an_oversized_part(spark, tables):
+    lengths = [1500, 10, 1900, 1800, 4000, 1, 1700, 9000, 3000, 20] * 3
+    rows = [{"id": n, "env": "BLUE", "law_id": "A", "article_content": "법" * size} for n, size in enumerate(lengths)]
+    parts = values_of(article_event_parts(spark, tables(law_articles=rows), max_bytes=17_000), "piece_no", "msg_value")
+    sent = [[len(item["article_content"]) for item in json.loads(value)["data"]["articles"]] for _, value in parts]
+    assert [length for part in sent for length in part] == lengths
+    assert [part for part, (_, value) in zip(sent, parts, strict=True) if len(value.encode()) > 17_000] == [[9000]] * 3
+
+
 def test_a_job_starts_before_it_ends_even_if_its_times_disagree(spark, tables, out_dir):
     job = {"job_type": "FULL_SYNC", "status": "FAILED", "start_time": NOON, "end_time": datetime(2025, 1, 1)}
     batch_status_event_build(spark, tables(batch_jobs=[job | {"job_id": ""}, job | {"job_id": "j"}]), out_dir=out_dir)
@@ -111,6 +121,29 @@ def test_a_retry_keeps_id_and_data_and_an_exhausted_message_is_kept(spark, table
     assert values_of(Warehouse(spark, out_dir).read("exhausted_messages"), "original_value") == [exhausted["msg_value"]]
 
 
+def test_a_retry_leaves_the_data_as_it_was_written(spark, tables, out_dir):
+    data = '{ "exact": 0.12345678901234567890123, "huge": 1e400, "text": "\\u00e9" }'
+    value = f'{{"event_id": "a", "message_status": "FAILED", "retry_count": "2", "data": {data}}} \n'
+    log = [log_record(LAW_TOPIC, 1) | {"msg_value": value}]
+    message_retry_transition(spark, tables(topic_log=log), out_dir=out_dir)
+    (resent,) = sent_records(spark, out_dir)
+    assert data in resent["msg_value"]
+    assert values_of(envelope_decode(spark, f"{out_dir}/sent"), "message_status", "retry_count") == [("FAILED", 3)]
+
+
+def test_configured_templates_replace_the_default_wording(spark, tables):
+    job = {"job_type": "FULL_SYNC", "start_time": NOON}
+    data_dir = tables(
+        batch_jobs=[job | {"job_id": "{timestamp}", "status": "SUCCESS"}, job | {"job_id": "bad", "status": "FAILED"}],
+        alert_templates=[
+            {"template_key": "batch_success", "template": "{job_name}: 100% of $1, call {on_duty}"},
+            {"template_key": "batch_failure"},
+        ],
+    )
+    texts = values_of(alert_template_render(spark, data_dir), "text")
+    assert texts == ["{timestamp}: 100% of $1, call {on_duty}", "배치 작업 실패: bad"]
+
+
 def test_alerts_use_their_template_or_its_fallback(spark, tables):
     job = {"job_type": "FULL_SYNC", "start_time": NOON, "processed_laws": "12", "error_details": "disk {full}"}
     call = {"response_id": 1, "endpoint": "law_list", "fetched_at": NOON, "error_class": "APIError", "response_ms": 80}
@@ -158,8 +191,18 @@ def test_kafka_rows_convert_both_ways(spark):
     assert records.schema.simpleString() == TOPIC_LOG.simpleString()
     assert tuple(records.first()) == ("t", 2, 5, datetime(2025, 3, 9, 7, 30, 0, 1), None, "법")
 
-    messages = spark.range(20).selectExpr("'t' AS topic", "'k' AS msg_key", "string(id) AS msg_value", "-id send_order")
-    assert [row.value for row in to_kafka_rows(messages).collect()] == [str(n) for n in reversed(range(20))]
+
+def test_a_hot_key_is_sent_by_many_tasks_with_each_law_in_order(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    columns = ("'t' AS topic", "'ministry_0' AS msg_key", "id AS msg_value", "id % 100 AS subject", "-id AS send_order")
+    sent = to_kafka_rows(session.range(500).selectExpr(*columns)).selectExpr("value", "spark_partition_id()").collect()
+
+    assert len({task for _, task in sent}) > 12
+    for law in range(100):
+        values, tasks = zip(*(row for row in sent if row.value % 100 == law), strict=True)
+        assert values == tuple(range(400 + law, -1, -100)) and len(set(tasks)) == 1
 
 
 def test_the_callers_kafka_options_win(spark):

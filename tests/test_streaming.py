@@ -2,19 +2,27 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lawloom.plans.law_writes import law_rows_from_events
 from lawloom.plans.publishing import blue_green_switch
 from lawloom.schemas import LAW_TABLES
+from lawloom.shared_sql import log_terms
 from lawloom.sources.law_store import LawStore
 from lawloom.sources.topic_log import FolderLog
 from lawloom.sources.warehouse import Warehouse
+from lawloom.streaming import consumer
 from lawloom.streaming.consumer import consume
 from lawloom.streaming.document_changes import document_change_stream
 from lawloom.streaming.intake import event_dedup_stream, topic_archive_stream
+from lawloom.streaming.intake_sql import DEAD_LETTERS
+from lawloom.streaming.matching_sql import LAW_CONTENT_MATCHES
 from lawloom.streaming.standby import consume_to_standby
+from lawloom.streaming.views import job_state_stream, notification_dispatch_stream
+from lawloom.streaming.views_sql import ALERT_OUTBOX
 from lawloom.topics import ARTICLE_TOPIC, CONTENT_TOPIC, DATA_TOPICS, LAW_TOPIC, NOTIFICATION_TOPIC, STATUS_TOPIC
 from tests.awkward import awkward_tables
 from tests.cases import STREAM_CASES
@@ -29,6 +37,28 @@ from tests.support import (
     write_tables,
 )
 
+EVENTS = f"WITH {log_terms()} FROM events"
+RECORD, LETTER = "partition_no, offset_no", "original_topic, original_partition, original_offset"
+# Tables that other programs read, with columns that tell their rows apart and the SQL of these rows.
+STORED_TABLES = {
+    "event_dedup_stream": {
+        "distinct-events/events": (RECORD, EVENTS),
+        "distinct-events/event_ids": (RECORD, f"{EVENTS} WHERE event_id IS NOT NULL"),
+    },
+    "notification_dispatch_stream": {"alert-outbox/outbox": (f"{RECORD}, channel, room", ALERT_OUTBOX)},
+    "dead_letter_stream": {"dead-letters-validator/dead_letters": (LETTER, DEAD_LETTERS)},
+    "consume_to_standby": {"log-to-green/dead_letters": (LETTER, DEAD_LETTERS)},
+    "law_content_match_stream": {
+        "law-text-matches/matches": (
+            "law_offset, content_offset",
+            f"FROM ({LAW_CONTENT_MATCHES}) WHERE content_offset IS NOT NULL",
+        )
+    },
+    "consumer_stop_and_resume": {
+        "consumer-store-writers/law_writes": (RECORD, f"{EVENTS} WHERE topic = '{LAW_TOPIC}' AND law_id <> ''")
+    },
+}
+
 
 def forget_last_batch(out_dir):
     """Leave the checkpoint as a crash would, after a batch's writes but before Spark records them."""
@@ -40,7 +70,7 @@ def forget_last_batch(out_dir):
 
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, tmp_path_factory):
-    """Each stream fed in three shuffled parts, with a crash before the last: its rows and its data folder."""
+    """Each stream fed in three shuffled parts, with a crash before the last: its rows and its two folders."""
 
     def run(case):
         rows = awkward_tables(seed=2)
@@ -54,18 +84,25 @@ def interrupted_runs(request, spark, tmp_path_factory):
             if part == 2:
                 forget_last_batch(out_dir)
             result = case.job(spark, data_dir, out_dir=out_dir)
-        return rows_of(result), data_dir
+        return rows_of(result), data_dir, out_dir
 
     folder = tmp_path_factory.mktemp("interrupted")
-    with side_by_side(request, run) as runs:
-        yield runs
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("lawloom.sources.buckets.BUCKET_BYTES", 1)
+        patch.setattr("lawloom.sources.buckets.MAX_BUCKETS", 4)
+        with side_by_side(request, run) as runs:
+            yield runs
 
 
 @pytest.mark.parametrize("case", STREAM_CASES, ids=str)
-def test_shuffled_batches_and_a_crash_change_nothing(request, interrupted_runs, case):
-    rows, data_dir = interrupted_runs[request.node.name].result()
+def test_shuffled_batches_and_a_crash_change_nothing(request, spark, interrupted_runs, case):
+    rows, data_dir, out_dir = interrupted_runs[request.node.name].result()
     assert_same_rows(rows, run_sql(case.sql, data_dir))
 
+    for table, (columns, sql) in STORED_TABLES.get(str(case), {}).items():
+        stored = Warehouse(spark, out_dir).read(f"streams/{table}").selectExpr(*columns.split(", "))
+        assert_same_rows(rows_of(stored), run_sql(f"SELECT {columns} FROM ({sql})", data_dir))
+
 
 def test_a_log_without_files_gives_an_empty_table(spark, tmp_path, out_dir):
     (tmp_path / "topic_log.parquet").mkdir()
@@ -145,6 +182,45 @@ def test_the_consumer_stops_exactly_at_its_limits(spark, tables, out_dir):
     assert values_of(counters.groupBy("run_no").sum("records"), "run_no", "sum(records)") == [(2, 1), (3, 3), (4, 2)]
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_timed_run_stops_midway_and_the_next_one_finishes(spark, tables, out_dir, monkeypatch, files):
+    data_dir = tables()
+    for first in range(files):
+        add_file(data_dir, "topic_log", [log_record(LAW_TOPIC, n, {"law_id": "A"}) for n in range(first, 6, files)])
+    monkeypatch.setattr(consumer, "FIRST_TIMED_PORTION", 2)
+    # On this clock every commit takes a second.
+    monkeypatch.setattr(consumer, "time", SimpleNamespace(monotonic=lambda: Warehouse(spark, out_dir).version))
+
+    timed, rest = (consume(spark, data_dir, out_dir=out_dir, max_seconds=limit) for limit in (2, None))
+    assert 0 < values_of(timed, "records")[0] <= 4
+    assert values_of(rest, "records", "processed_count") == [(6, 6)]
+
+
+@pytest.mark.parametrize("job", [consume_to_standby, job_state_stream, notification_dispatch_stream, consume])
+def test_an_ordinary_later_batch_reads_no_old_payloads(spark, tables, out_dir, monkeypatch, job):
+    def records(first, **envelope):
+        data = {"law_id": "A", "job_id": "j", "articles": [{"article_no": 1}]}
+        topics = enumerate([*DATA_TOPICS, STATUS_TOPIC, NOTIFICATION_TOPIC], first)
+        return [log_record(topic, n, data, event_type="BATCH_STARTED", **envelope) for n, topic in topics]
+
+    data_dir = tables(topic_log=records(10))
+    job(spark, data_dir, out_dir=out_dir)
+    old = [*Path(out_dir).glob("streams/*/events/*/*.parquet"), *Path(data_dir).glob("topic_log.parquet/*")]
+    add_file(data_dir, "topic_log", [*records(0), *records(20), *records(30, event_id="event-10")])
+
+    scanned = set()
+    for method in ("save", "parquet"):
+
+        def spy(writer, *arguments, write=getattr(DataFrameWriter, method), **options):
+            scanned.update(Path(file).name for file in writer._df.inputFiles())
+            write(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, method, spy)
+    job(spark, data_dir, out_dir=out_dir)
+    assert any(file.name in scanned for file in Path(out_dir).glob("streams/*/event_ids/*/*.parquet"))
+    assert len(old) > 1 and scanned.isdisjoint(file.name for file in old)
+
+
 def test_the_consumer_routes_its_topics_to_their_handlers(spark, tables, out_dir):
     handled = {
         "law_writes": log_record(LAW_TOPIC, 1, {"law_id": "A"}),
