@@ -18,7 +18,9 @@ from typing import Any, get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from lawloom import plans, streaming
+from lawloom.operators.notifications import Route
 from lawloom.plans.document_reads import Search
+from lawloom.plans.supervision import RunFailedError
 from lawloom.session import build_session
 from lawloom.sources.scratch import shared_folder
 from lawloom.sources.topic_log import FolderLog, KafkaLog, TopicLog
@@ -35,9 +37,14 @@ def _search(text: str) -> Search:
     return Search(**json.loads(text))
 
 
+def _routes(text: str) -> dict[str, Route]:
+    return {level: Route(**settings) for level, settings in json.loads(text).items()}
+
+
 # How an option is read, by the type of the job's argument. Other types are for Python callers only.
 _OPTION_FORMS = {
     str: {"type": str},
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
@@ -45,6 +52,7 @@ _OPTION_FORMS = {
     Sequence[str]: {"nargs": "+"},
     Sequence[Search]: {"type": _search, "nargs": "+", "metavar": "JSON"},
     Mapping[str, str]: {"type": json.loads, "metavar": "JSON"},
+    Mapping[str, Route]: {"type": _routes, "metavar": "JSON"},
     TopicLog: {"metavar": f"FOLDER|{_KAFKA_SCHEME}HOST:PORT"},
 }
 
@@ -62,9 +70,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser(now: datetime) -> argparse.ArgumentParser:
-    """The parser of all commands, in which times default to ``now``."""
+    """The parser of all commands, in which times default to ``now`` and a failed run ends with an error."""
     today = now.date()
-    from_clock = {"now": now, "run_date": today - timedelta(days=1), "first_day": today}
+    defaults = {"now": now, "run_date": today - timedelta(days=1), "first_day": today, "raise_on_failure": True}
     parser = argparse.ArgumentParser(prog="lawloom", description="Run one of the statute jobs and show its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
@@ -74,7 +82,7 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             form = _OPTION_FORMS.get(_without_none(parameter.annotation))
             if form:
-                default = from_clock.get(parameter.name, parameter.default)
+                default = defaults.get(parameter.name, parameter.default)
                 hint = None if default is None else "default: %(default)s"
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help=hint, **form)
         if "log" in inspect.signature(job).parameters:
@@ -110,7 +118,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     _log_progress()
     try:
         run(build_session(), **vars(options))
-    except FileNotFoundError as error:
+    except (FileNotFoundError, RunFailedError) as error:
         sys.exit(f"lawloom: {error}")
 
 

@@ -10,6 +10,8 @@ from lawloom.plans import (
     alerts_sql,
     api_ingest,
     api_ingest_sql,
+    backfill,
+    backfill_sql,
     categories,
     categories_sql,
     daily,
@@ -18,6 +20,8 @@ from lawloom.plans import (
     document_reads_sql,
     document_writes,
     document_writes_sql,
+    escalation,
+    escalation_sql,
     exports,
     exports_sql,
     key_strategies,
@@ -44,6 +48,8 @@ from lawloom.plans import (
     runs_sql,
     sizing,
     sizing_sql,
+    supervision,
+    supervision_sql,
     traffic,
     traffic_sql,
 )
@@ -134,6 +140,7 @@ BATCH_CASES = [
     Case(messages.content_event_build, messages_sql.CONTENT_EVENT_FIELDS, ["msg_value"]),
     Case(messages.article_event_build, messages_sql.ARTICLE_EVENT_FIELDS, ["msg_value"]),
     Case(messages.article_event_parts, messages_sql.ARTICLE_PART_FIELDS, ["msg_value"]),
+    Case(messages.long_law_event_parts, messages_sql.LONG_LAW_PART_FIELDS, ["msg_value"]),
     Case(messages.batch_status_event_build, messages_sql.BATCH_STATUS_FIELDS, ["msg_value"]),
     Case(messages.message_retry_transition, messages_sql.MESSAGE_RETRY_TRANSITION),
     Case(partitions.partition_metrics, partitions_sql.PARTITION_METRICS),
@@ -161,6 +168,13 @@ BATCH_CASES = [
     Case(sizing.document_trim, sizing_sql.DOCUMENT_TRIM),
     Case(sizing.message_size_tiers, sizing_sql.MESSAGE_SIZE_TIERS),
     Case(sizing.message_size_savings, sizing_sql.MESSAGE_SIZE_SAVINGS),
+    Case(backfill.run_date_backfill, backfill_sql.BACKFILLED_DATES),
+    Case(escalation.failure_escalation, escalation_sql.ESCALATED_ALERTS),
+    Case(
+        supervision.supervised_publish_run,
+        supervision_sql.TASK_OUTCOMES,
+        ["start_time", "end_time", "duration_seconds", "message"],
+    ),
     Case(traffic.topic_volume_forecast, traffic_sql.ACTUAL_AND_AVERAGE_VOLUMES, ["predicted_messages"]),
 ]
 
@@ -172,6 +186,7 @@ STREAM_CASES = [
     Case(intake.topic_archive_stream, intake_sql.ARCHIVE_SUMMARY),
     Case(matching.law_content_match_stream, matching_sql.LAW_CONTENT_MATCHES),
     Case(standby.consume_to_standby, standby_sql.WRITTEN_KEYS),
+    Case(standby.consumer_group_catch_up, standby_sql.CAUGHT_UP_GROUPS),
     Case(views.hourly_event_counts_stream, views_sql.HOURLY_EVENT_COUNTS),
     Case(views.job_state_stream, views_sql.JOB_STATES),
     Case(views.law_cdc_apply_stream, views_sql.LAW_REPLICA),

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from lawloom import cli
+from lawloom.operators.notifications import Route
 from lawloom.sources.topic_log import KafkaLog
 from tests.cases import BATCH_CASES, STREAM_CASES
 from tests.support import values_of
@@ -26,6 +27,13 @@ def test_times_come_from_the_clock_unless_given():
     assert parse("recent_laws", "data", "--now", "2025-07-01T09:00+09:00")["now"] == datetime(2025, 7, 1)
 
 
+def test_flags_and_alert_routes():
+    options = parse("supervised_publish_run", "data", "--no-notify")
+    assert (options["notify"], options["raise_on_failure"]) == (False, True)
+    routes = parse("failure_escalation", "data", "--routes", '{"ERROR": {"rooms": ["pager"]}}')["routes"]
+    assert routes == {"ERROR": Route(["pager"])}
+
+
 def test_a_search_from_the_command_line(spark, tables, out_dir, capsys):
     data_dir = tables(legal_documents=[{"id": name, "title": name, "content": ""} for name in ("100%", "1000")])
     search = ["document_search", data_dir, "--searches", '{"text": "0%"}']
