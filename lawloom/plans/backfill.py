@@ -54,9 +54,10 @@ def run_date_backfill(
     in_range = F.col("run_date").between(*(F.lit(day.isoformat()).cast("date") for day in (start_date, end_date)))
 
     _send_open_dates(store, log, in_range, now)
-    feed_loader(store).load(log, now)
-    finished = warehouse.save(_DATES, warehouse.read(_DATES).withColumn("loaded", F.lit(True)))
-    return finished.where(in_range).drop("loaded")
+    if not warehouse.read(_DATES).where("NOT loaded").isEmpty():
+        feed_loader(store).load(log, now)
+        warehouse.save(_DATES, warehouse.read(_DATES).withColumn("loaded", F.lit(True)))
+    return warehouse.read(_DATES).where(in_range).drop("loaded")
 
 
 def _send_open_dates(store: LawStore, log: TopicLog, in_range: Column, now: datetime) -> None:
