@@ -5,7 +5,8 @@ cross it from any state to any other. The cheapest path through those small tabl
 and the parts are then repaired side by side, at the same total cost as in one piece.
 """
 
-from collections import Counter, defaultdict
+import math
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -16,13 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lawloom.functions.columns import named, or_default
+from lawloom.functions.columns import named, or_default, whole_quotient
+from lawloom.functions.nested import struct_of
 from lawloom.llm.cluster import broadcast_if_few, ship_library
-from lawloom.llm.role_repair import END, START, Automaton, Move, cheapest_paths
+from lawloom.llm.role_repair import END, START, Automaton, Move, joined_crossings, states_between
 from lawloom.operators.keyed import having_keys, join_by_key, lacking_keys
 from lawloom.operators.ordering import page_index, with_row_number
-from lawloom.sources.scratch import materialize
+from lawloom.sources.scratch import materialize, materialize_counting
 
+PARTS_PER_RUN = 1024
+
+_CROSSINGS = "array<struct<entry: string, exit: string, cost: bigint>>"
 _REPAIRED = (
     "part bigint, messages array<struct<role: string, content: string>>, continued boolean, text string, "
     "cost bigint, merges bigint, relabels bigint, insertions bigint"
@@ -65,16 +70,17 @@ def format_chats(
     ``relabels`` and ``insertions``. The texts of the parts, joined in order, are the whole conversation. A part is
     ``continued`` if its first message goes on with the last one of the part before.
 
-    Turns are ordered by ``order_col``, nulls first, and then by role and text. Rows that are equal in all four
-    columns are one turn. A null text is empty, and a null or unknown role is relabelled. The rows without an id
-    form one conversation.
+    Turns are ordered by ``order_col``, nulls first; ties by role, the text's first characters and its hash. Rows
+    that are equal in all four columns are one turn. A null text is empty, and a null or unknown role is relabelled.
+    The rows without an id form one conversation.
     """
     ship_library(turns.sparkSession)
     role, text = F.col(role_col).cast("string"), or_default(F.col(text_col).cast("string"), "")
-    rows = turns.select(*named(chat=id_col, turn=order_col, role=role, text=text))
+    order = struct_of(turn=order_col, role=role, opening=F.left(text, F.lit(32)), digest=F.xxhash64(text))
+    rows = turns.select(*named(chat=id_col, order=order, text=text))
     long_chats = broadcast_if_few(rows.groupBy("chat").count().where(F.col("count") > part_turns).select("chat"))
     short = _gathered(lacking_keys(rows, long_chats, ["chat"]).withColumn("part", F.lit(0).cast("long")))
-    parts = short.withColumns({"entry": F.lit(START), "exit": F.lit(END)})
+    parts = _from_start_to_end(short)
     if not long_chats.isEmpty():
         parts = parts.unionByName(_cut_up(having_keys(rows, long_chats, ["chat"]), automaton, part_turns))
 
@@ -84,38 +90,38 @@ def format_chats(
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
-    ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
+    ordered = F.sort_array(F.collect_set(F.struct("order", "text")))
     parts = rows.groupBy("chat", "part").agg(ordered.alias("turns"))
-    return parts.select("chat", "part", *named(roles="turns.role", texts="turns.text"))
+    return parts.select("chat", "part", *named(roles="turns.order.role", texts="turns.text"))
+
+
+def _from_start_to_end(parts: DataFrame) -> DataFrame:
+    return parts.withColumns({"entry": F.lit(START), "exit": F.lit(END)})
 
 
 def _cut_up(rows: DataFrame, automaton: Automaton, part_turns: int) -> DataFrame:
     """The parts of long conversations, each with the ``entry`` and ``exit`` state of the cheapest whole repair."""
-    numbered = with_row_number(materialize(rows.distinct()), "place", ["turn", "role", "text"], ["chat"])
+    turns, count = materialize_counting(rows.distinct())
+    numbered = with_row_number(turns, "place", ["order"], ["chat"])
     parts = materialize(_gathered(numbered.withColumn("part", page_index("place", part_turns))))
-
-    @F.udf("array<struct<entry: string, exit: string, cost: bigint>>", useArrow=False)
-    def crossings(roles: list[str | None]) -> list[tuple[str, str, int]]:
-        return [
-            (entry, reached, cost)
-            for entry in automaton.legal_turns
-            for ends in (False, True)
-            for reached, (cost, _) in automaton.repairs(roles, entry, ends).items()
-        ]
-
-    costs = parts.select("chat", "part", crossings("roles").alias("crossings"))
-    schema = StructType([parts.schema["chat"], *StructType.fromDDL("part bigint, entry string, exit string")])
-    return join_by_key(parts, costs.groupBy("chat").applyInArrow(_states_at_cuts, schema), ["chat", "part"])
-
-
-def _states_at_cuts(parts: pa.Table) -> pa.Table:
-    parts, steps = parts.sort_by("part"), []
-    for crossings in parts["crossings"]:
-        steps.append(defaultdict(list))
-        for entry, reached, cost in map(dict.values, crossings.as_py()):
-            steps[-1][entry].append((reached, cost, reached))
-    exits = cheapest_paths(steps, START)[END][1]
-    return pa.table({"chat": parts["chat"], "part": parts["part"], "entry": [START, *exits[:-1]], "exit": exits})
+    crossings = F.udf(automaton.crossings, _CROSSINGS, useArrow=False)("roles").alias("crossings")
+    states = _states_at_cuts(parts.select("chat", "part", crossings), math.ceil(count / part_turns))
+    return join_by_key(parts, states, ["chat", "part"])
+
+
+def _states_at_cuts(parts: DataFrame, most_parts: int) -> DataFrame:
+    """Each part's ``entry`` and ``exit``. Runs of parts count as one larger part until a conversation has only one."""
+    stretches = F.sort_array(F.collect_list(F.struct("part", "crossings")))["crossings"].alias("stretches")
+    runs = parts.groupBy("chat", whole_quotient("part", PARTS_PER_RUN).alias("part")).agg(stretches)
+    if most_parts <= PARTS_PER_RUN:
+        runs = _from_start_to_end(runs)
+    else:
+        runs, crossings = materialize(runs), F.udf(joined_crossings, _CROSSINGS, useArrow=False)("stretches")
+        larger = runs.select("chat", "part", crossings.alias("crossings"))
+        runs = join_by_key(runs, _states_at_cuts(larger, math.ceil(most_parts / PARTS_PER_RUN)), ["chat", "part"])
+    walk = F.udf(states_between, "array<struct<entry: string, exit: string>>", useArrow=False)
+    walked = runs.select("chat", "part", F.posexplode(walk("stretches", "entry", "exit")).alias("step", "states"))
+    return walked.select("chat", (F.col("part") * PARTS_PER_RUN + F.col("step")).alias("part"), "states.*")
 
 
 def _repair_parts(

@@ -1,9 +1,11 @@
 """The automaton of legal chat turns, and the cheapest edits that make a run of turns follow it."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple, TypeVar
 
 # A state is the role of the latest message, or one of these two.
@@ -30,6 +32,14 @@ class Move(NamedTuple):
     merged: bool = False
 
 
+class Crossing(NamedTuple):
+    """The least cost of getting through some turns from one state to another."""
+
+    entry: str
+    exit: str
+    cost: float
+
+
 @dataclass(frozen=True)
 class Automaton:
     """Which role may follow which, and what each edit costs.
@@ -58,6 +68,15 @@ class Automaton:
         steps = [self._options[self.known_role(role)] for role in roles]
         return cheapest_paths([*steps, self._options[END]] if ends else steps, state)
 
+    def crossings(self, roles: Sequence[str | None]) -> list[Crossing]:
+        """All ways through the turns, whether or not the conversation ends after them."""
+        return [
+            Crossing(entry, reached, cost)
+            for entry in self.legal_turns
+            for ends in (False, True)
+            for reached, (cost, _) in self.repairs(roles, entry, ends).items()
+        ]
+
     @cached_property
     def _options(self) -> dict[str | None, Options[Move]]:
         given = [None, END, *(role for role in self.legal_turns if role != START)]
@@ -104,6 +123,24 @@ def cheapest_paths(steps: Sequence[Options[Choice]], start: str) -> dict[str, tu
     return {state: (spent, _unwound(trail)) for state, (spent, trail) in best.items()}
 
 
+def joined_crossings(stretches: Sequence[Sequence[Crossing]]) -> list[Crossing]:
+    """The ways through consecutive stretches of turns, given those through each."""
+    steps = list(map(_as_options, stretches))
+    return [Crossing(entry, end, cost) for entry in steps[0] for end, (cost, _) in cheapest_paths(steps, entry).items()]
+
+
+def states_between(stretches: Sequence[Sequence[Crossing]], first: str, last: str) -> list[tuple[str, str]]:
+    """The entry and exit of each stretch on the cheapest way from the state ``first`` to ``last``."""
+    return list(pairwise([first, *cheapest_paths(list(map(_as_options, stretches)), first)[last][1]]))
+
+
+def _as_options(crossings: Sequence[Crossing]) -> Options[str]:
+    options = defaultdict(list)
+    for entry, reached, cost in crossings:
+        options[entry].append((reached, cost, reached))
+    return options
+
+
 def _unwound(trail: tuple | None) -> list:
     choices = []
     while trail:

@@ -67,7 +67,8 @@ def test_each_kind_of_edit(spark):
     ]
 
 
-def test_a_long_conversation_is_repaired_in_parts_at_the_same_cost(spark):
+def test_a_long_conversation_is_repaired_in_parts_at_the_same_cost(spark, monkeypatch):
+    monkeypatch.setattr("lawloom.llm.chat.PARTS_PER_RUN", 4)
     roles = random.Random(4).choices([*ROLES, "user", "user", None], k=300)
     rows = [(7, turn * 10, role, f"[{turn}]") for turn, role in enumerate(roles)]
     repaired = format_chats(turns(spark, [*rows, *rows[:50], (8, 0, "user", "short")]), part_turns=7)
