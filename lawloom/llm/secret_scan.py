@@ -30,7 +30,7 @@ class Span(NamedTuple):
 
 
 class SecretPattern(NamedTuple):
-    """The secret is the pattern's one group, if that has at least ``min_length`` characters."""
+    """The secret is the pattern's one group, if it has ``min_length`` characters. Python and RE2 both read it."""
 
     kind: str
     pattern: str

@@ -58,9 +58,9 @@ def derive_records(records: DataFrame, *, record_col: str = "record", keep: Sequ
 
     A response yields a record of ``warc_type`` 'metadata' and, if it is HTML or plain text, even empty, one of
     type 'conversion'. ``source_intact`` tells whether the response's digests are right; if it has none, it is null
-    and they are computed. A payload that cannot be decoded yields only metadata, with an ``error``. A null or
-    malformed record yields a row with nothing but the ``error``. Other types of record yield nothing, and a
-    repeated response yields the same rows again.
+    and they are computed. A payload that cannot be decoded, or is a compression bomb of over 64 MiB, yields only
+    metadata, with an ``error``. A null or malformed record yields a row with nothing but the ``error``. Other
+    types of record yield nothing, and a repeated response yields the same rows again.
     """
     if clashing := {name.lower() for name in keep} & set(_DERIVED.names):
         raise ValueError(f"The result has its own columns {sorted(clashing)}")
