@@ -2,9 +2,10 @@
 
 Each partition streams its documents through a fixed number of open windows. A piece goes into the fullest window
 that has room for it; if there is none, the fullest window is closed to make way for a new one. Only the windows
-that are open at the end are shuffled, to be merged with those of neighbouring partitions.
+that are open at the end are shuffled, to be merged in groups of bounded size.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lawloom.functions.columns import named, whole_quotient
+from lawloom.functions.columns import named
 from lawloom.llm.cluster import ship_library
 from lawloom.llm.tokenizing import ID_TYPE, encoder_for
-from lawloom.sources.scratch import materialize
+from lawloom.sources.scratch import materialize_counting
 
-# A sequence id is its partition's number, followed by this many bits. The highest of them marks merged leftovers.
+# A sequence id is the number of its partition or group, and this many bits. The highest marks merged leftovers.
 _SEQUENCE_BITS = 32
 _WINDOWS_PER_BATCH = 256
 
@@ -77,26 +78,25 @@ def pack_documents(
     text_col: str = "text",
     capacity: int = 4096,
     open_windows: int = 64,
-    merged_partitions: int = 32,
+    merged_windows: int = 256,
 ) -> DataFrame:
     """Tokenize every row, end it with ``end_id``, and place its pieces in sequences of at most ``capacity`` tokens.
 
     Returns a row per piece: the id, ``start`` and ``length`` within the document's ``doc_tokens``, the ``ids`` as
     little-endian unsigned 32-bit numbers, and the ``offset`` in its ``sequence_id``. Sequence ids have gaps. Only
-    documents longer than a sequence are cut. A task merges the leftovers of ``merged_partitions`` partitions.
+    documents longer than a sequence are cut. Leftovers are merged in groups of about ``merged_windows``.
 
     A null or empty text is just ``end_id``. Every row is packed, whether or not its id is null or repeated.
     ``tokenizer_file`` is read where the application runs and sent to the executors.
     """
-    if min(capacity, open_windows, merged_partitions) < 1:
-        raise ValueError("The capacity and the numbers of open windows and merged partitions must be positive")
+    if min(capacity, open_windows, merged_windows) < 1:
+        raise ValueError("The capacity and the numbers of open and merged windows must be positive")
     ship_library(documents.sparkSession)
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = documents.select(*named(document=id_col, text=F.col(text_col).cast("string")))
     placed = "start long, length long, doc_tokens long, ids binary, sequence_id long, offset long, leftover boolean"
     schema = StructType([texts.schema["document"], *StructType.fromDDL(placed)])
     arrow_schema = to_arrow_schema(schema)
-    ids_per_group = merged_partitions << _SEQUENCE_BITS
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, numbers = OpenWindows(capacity, open_windows), count(TaskContext.get().partitionId() << _SEQUENCE_BITS)
@@ -107,13 +107,15 @@ def pack_documents(
     def merge_leftovers(group: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")])
         pieces = map(Piece, *(rows[name].to_pylist() for name in Piece._fields))
-        windows = OpenWindows(capacity, open_windows * merged_partitions)
-        numbers = count(group[0].as_py() * ids_per_group + (1 << (_SEQUENCE_BITS - 1)))
+        windows = OpenWindows(capacity, len(rows))
+        numbers = count((group[0].as_py() << _SEQUENCE_BITS) + (1 << (_SEQUENCE_BITS - 1)))
         return pa.Table.from_batches([_as_rows([*windows.place(pieces), *windows.leftovers()], numbers, arrow_schema)])
 
     # Writing the first pass pins each piece to one place, even if a retried task sees its rows in another order.
-    packed = materialize(texts.mapInArrow(pack_partition, schema))
-    leftovers = packed.where("leftover").withColumn("group", whole_quotient("sequence_id", ids_per_group))
+    opens_leftover = F.col("leftover") & (F.col("offset") == 0)
+    packed, leftover_windows = materialize_counting(texts.mapInArrow(pack_partition, schema), opens_leftover)
+    groups = max(math.ceil(leftover_windows / merged_windows), 1)
+    leftovers = packed.where("leftover").withColumn("group", F.pmod(F.xxhash64("sequence_id"), F.lit(groups)))
     merged = leftovers.groupBy("group").applyInArrow(merge_leftovers, schema)
     return packed.where("NOT leftover").union(merged).drop("leftover").withColumnRenamed("document", id_col)
 
