@@ -4,7 +4,7 @@ All operators follow the same conventions:
 
 - They take the names of the columns that they read, and ignore all others.
 - Those that add columns keep every row and column of their input. An added column replaces one of its name.
-- A null text is the empty text. Texts are always processed whole, so a task needs memory in proportion to
-  the longest one.
+- A null text is the empty text, and invalid UTF-8 reads as U+FFFD. Texts are always processed whole, so a task
+  needs memory in proportion to the longest one.
 - An empty table gives an empty result with the usual columns.
 """

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from lawloom.functions.columns import named, or_default, whole_quotient
 from lawloom.functions.nested import struct_of
-from lawloom.llm.cluster import broadcast_if_few, ship_library
+from lawloom.llm.cluster import as_text, broadcast_if_few, ship_library
 from lawloom.llm.role_repair import END, START, Automaton, Move, joined_crossings, states_between
 from lawloom.operators.keyed import having_keys, join_by_key, lacking_keys
 from lawloom.operators.ordering import page_index, with_row_number
@@ -75,7 +75,7 @@ def format_chats(
     The rows without an id form one conversation.
     """
     ship_library(turns.sparkSession)
-    role, text = F.col(role_col).cast("string"), or_default(F.col(text_col).cast("string"), "")
+    role, text = as_text(role_col), or_default(as_text(text_col), "")
     order = struct_of(turn=order_col, role=role, opening=F.left(text, F.lit(32)), digest=F.xxhash64(text))
     rows = turns.select(*named(chat=id_col, order=order, text=text))
     long_chats = broadcast_if_few(rows.groupBy("chat").count().where(F.col("count") > part_turns).select("chat"))

@@ -40,6 +40,11 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def as_text(value: ColumnLike) -> Column:
+    """A string that Python can read: bytes that are no UTF-8, as crawls hold them, become U+FFFD."""
+    return F.make_valid_utf8(as_column(value).cast("string"))
+
+
 def map_texts(text: ColumnLike, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """One value per text, computed by ``function`` on small chunks of non-null texts."""
     ship_library(SparkSession.active())
@@ -48,7 +53,7 @@ def map_texts(text: ColumnLike, function: Callable[[pa.Array], pa.Array], result
         return pa.concat_arrays([function(chunk) for chunk in chunks(texts)])
 
     # The mark only keeps the optimizer from copying the call into each filter on its result.
-    return F.arrow_udf(on_batch, result_type).asNondeterministic()(as_column(text).cast("string"))
+    return F.arrow_udf(on_batch, result_type).asNondeterministic()(as_text(text))
 
 
 def with_fields(frame: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:

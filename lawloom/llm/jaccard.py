@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lawloom.functions.columns import named
 from lawloom.llm import arrays, linkage
 from lawloom.llm.arrays import Ragged
-from lawloom.llm.cluster import broadcast_if_few, map_texts
+from lawloom.llm.cluster import as_text, broadcast_if_few, map_texts
 from lawloom.operators.keyed import join_by_key
 from lawloom.sources.scratch import materialize, materialize_counting
 
@@ -110,7 +110,7 @@ def _by_ids(documents: DataFrame, id_col: str, ids: DataFrame, how: str) -> Data
 
 
 def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    texts = documents.select(*named(id=F.col(id_col).cast("long"), text=F.col(text_col).cast("string")))
+    texts = documents.select(*named(id=F.col(id_col).cast("long"), text=as_text(text_col)))
     return texts.where(F.col("id").isNotNull())
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lawloom.functions.columns import named
-from lawloom.llm.cluster import ship_library
+from lawloom.llm.cluster import as_text, ship_library
 from lawloom.llm.tokenizing import ID_TYPE, encoder_for
 from lawloom.sources.scratch import materialize_counting
 
@@ -93,7 +93,7 @@ def pack_documents(
         raise ValueError("The capacity and the numbers of open and merged windows must be positive")
     ship_library(documents.sparkSession)
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    texts = documents.select(*named(document=id_col, text=F.col(text_col).cast("string")))
+    texts = documents.select(*named(document=id_col, text=as_text(text_col)))
     placed = "start long, length long, doc_tokens long, ids binary, sequence_id long, offset long, leftover boolean"
     schema = StructType([texts.schema["document"], *StructType.fromDDL(placed)])
     arrow_schema = to_arrow_schema(schema)

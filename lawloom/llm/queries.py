@@ -33,12 +33,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``. One that is too small to be split for every core is dealt out to them."""
+    documents, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores, "doc_id")
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> quality.OrdinalModel:
     """The model of three grades that the two labels imply: junk, sound but offensive text, and good text."""
     sound = F.when(F.col("toxic") == 1, OFFENSIVE).otherwise(GOOD)
     grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") > 0, sound)
     ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
-    return quality.train_quality_model(read_table(spark, data_dir, "documents"), ratings)
+    return quality.train_quality_model(read_documents(spark, data_dir), ratings)
 
 
 def benchmark_index(spark: SparkSession, data_dir: str) -> decontamination.BenchmarkIndex:
@@ -53,7 +59,7 @@ def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it is ``contaminated``, by which items, and the best score and overlaps among them."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     best = {name: F.array_max(f"leaks.{name}") for name in ("bm25", "question_overlap", "answer_overlap")}
     return decontamination.with_leaks(documents, benchmark_index(spark, data_dir)).select(
         "doc_id", *named(contaminated=F.size("leaks") > 0, item_ids="leaks.item_id", **best)
@@ -69,14 +75,14 @@ def repaired_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its expected grade, the chance that it is better than junk, and whether it is ``kept``."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     graded = quality.with_quality(documents, quality_model(spark, data_dir), MIN_KEPT_GRADE).drop("text")
     return graded.withColumn("kept", F.col("tail_probability") >= MIN_TAIL_PROBABILITY)
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many others share 80% of its five-word runs, its class, and whether it is ``kept``."""
-    return jaccard.jaccard_join(read_table(spark, data_dir, "documents"))
+    return jaccard.jaccard_join(read_documents(spark, data_dir))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +95,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity. The labels of a third, chosen by a checksum of the id, are ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     model = toxicity.train_toxicity_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= MIN_TOXIC_SCORE).cast("int")
     scored = toxicity.with_toxicity(documents, model)
@@ -107,7 +113,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
 
     counts = {f"n_{kind}": F.size(of_kinds(kind)).cast("long") for kind in kinds}
-    return secret_scan.with_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return secret_scan.with_secrets(read_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id", *named(**counts, base_sha256=F.sha2(listed(of_kinds(*kinds)), 256), spans=listed(F.col("secrets")))
     )
 
@@ -119,5 +125,5 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with a checksum of its ids."""
-    pieces = packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = packed_pieces(read_documents(spark, data_dir), tokenizer_dir)
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -61,6 +61,12 @@ def test_odd_rows(spark):
     assert values_of(kept, "doc_id") == [None, None, 0, 1, 2, 3, 4, 6, 7, 10, 12, 20]
 
 
+def test_invalid_utf8_reads_as_replacement_characters(spark):
+    # Made up for the test: texts that end in different stray bytes.
+    given = spark.range(2).selectExpr("id AS doc_id", "string(unhex(concat('61F', id))) AS text")
+    assert values_of(jaccard_join(given), *COLUMNS) == classes_of([0, 1], [(0, 1)])
+
+
 def test_an_empty_table(spark):
     assert values_of(jaccard_join(documents(spark, [])), *COLUMNS) == []
 
