@@ -47,13 +47,16 @@ def _validate(store: LawStore, run_id: str, now: datetime) -> tuple[int, int]:
 
 def _load(store: LawStore, run_id: str, now: datetime) -> tuple[int, int]:
     loader = load_standby(store, None, MAIN_LOG, now)
+    store.warehouse.remember(f"{run_id}/loaded_env", loader.env)
     return loader.written_keys(LAW_FEED).count(), loader.written_keys(ARTICLE_FEED).count()
 
 
 def _switch(store: LawStore, run_id: str, now: datetime) -> tuple[int, int]:
     # Counting comes first, so that nothing can fail once the readers have moved.
     counts = {row.table_name: row for row in store.row_counts().collect()}
-    if switch_if_complete(store, run_id, now) == REFUSED:
+    # Someone may have published the loaded copy already. Switching then would move readers off it.
+    is_published = store.warehouse.note(f"{run_id}/loaded_env") == store.active_env
+    if not is_published and switch_if_complete(store, run_id, now) == REFUSED:
         raise GateRefusedError(f"{store.standby_env} has less than {COMPLETE_PERCENT}% of the rows that are served")
     return counts["law_list"][store.active_env], counts["law_articles"][store.active_env]
 

@@ -7,21 +7,27 @@ on its consumers save their progress in ``consumer_offsets``, in the same commit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lawloom.functions.columns import named
+from lawloom.functions.columns import named, or_default
 from lawloom.operators.envelope import PARTITION
 from lawloom.sources.warehouse import Transaction, Warehouse
 from lawloom.topics import CONSUMER_GROUPS
 
+PROGRESS_COUNTS = ["records_read", "events_loaded"]
 _SAVED = "consumer_offsets"
 
 
-def save_offsets(warehouse: Warehouse, transaction: Transaction, group: str, consumer: str, ends: DataFrame) -> None:
-    """Move a consumer of the group up to ``next_offset`` in each partition of ``ends``, and never back."""
-    offsets = ends.select(*named(consumer_group=F.lit(group), consumer=F.lit(consumer)), *PARTITION, "next_offset")
+def save_progress(warehouse: Warehouse, transaction: Transaction, group: str, consumer: str, batch: DataFrame) -> None:
+    """Move a consumer up to the batch's ``next_offset`` in each partition, never back, and add to its counts."""
+    rows = batch.withColumns({"consumer_group": F.lit(group), "consumer": F.lit(consumer)})
     if warehouse.has(_SAVED):
-        offsets = offsets.unionByName(warehouse.read(_SAVED))
-    furthest = offsets.groupBy("consumer_group", "consumer", *PARTITION).agg(*named(next_offset=F.max("next_offset")))
-    transaction.replace(_SAVED, furthest)
+        rows = rows.unionByName(warehouse.read(_SAVED))
+    totals = named(next_offset=F.max("next_offset"), **{name: or_default(F.sum(name), 0) for name in PROGRESS_COUNTS})
+    transaction.replace(_SAVED, rows.groupBy("consumer_group", "consumer", *PARTITION).agg(*totals))
+
+
+def progress_of(warehouse: Warehouse, consumer: str) -> DataFrame:
+    """The offsets and counts that one consumer has saved."""
+    return warehouse.read(_SAVED).where(F.col("consumer") == consumer)
 
 
 def committed_partitions(warehouse: Warehouse, without_consumer: str | None = None) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lawloom.concurrency import map_concurrently
-from lawloom.functions.columns import named, or_default
+from lawloom.functions.columns import named
 from lawloom.operators.envelope import EVENT_ORDER, LOG_ORDER, PARTITION, decode, payload_defect
 from lawloom.operators.frames import union_all
 from lawloom.operators.keyed import having_keys, join_by_key, lacking_keys
 from lawloom.operators.law_upserts import FEEDS, TableFeed
 from lawloom.schemas import combined, record
 from lawloom.sources.law_store import LawStore
-from lawloom.sources.offsets import save_offsets
+from lawloom.sources.offsets import save_progress
 from lawloom.sources.scratch import materialize, materialize_counting
 from lawloom.sources.topic_log import TopicLog
 from lawloom.sources.warehouse import Transaction
@@ -45,13 +45,12 @@ class CopyLoader:
         self, store: LawStore, env: str, name: str, *, by_feed_position: bool = False, monitored: bool = False
     ) -> None:
         self._store = store
-        self._env = env
         self._monitored = monitored
         self._payload, self._order = DATA_PAYLOAD, EVENT_ORDER
         if by_feed_position:
             self._payload = combined(DATA_PAYLOAD, record("feed_seq"))
             self._order = ("event_time", F.col("data.feed_seq").try_cast("long").alias("feed_seq"), *LOG_ORDER)
-        self.group = env.lower()
+        self.env, self.group = env, env.lower()
         self.job = StreamJob(store.warehouse, f"{name}-to-{self.group}")
 
     def load(self, log: TopicLog, now: datetime, select: Callable[[DataFrame], DataFrame] | None = None) -> None:
@@ -72,13 +71,13 @@ class CopyLoader:
 
     def written_keys(self, feed: TableFeed) -> DataFrame:
         """The keys that this consumer has written in one table, each once."""
-        return self.job.read_like(_spans_table(feed), self._store.copy(feed.table, self._env)).select(*feed.key)
+        return self.job.read_like(_spans_table(feed), self._store.copy(feed.table, self.env)).select(*feed.key)
 
     def written(self, feed: TableFeed) -> DataFrame:
         """The stored rows of the keys that this consumer has written, with their ``action``."""
         former_keys = self._copy_at(feed, self._started_at_version).select(*feed.key).distinct()
         actions = join_by_key(self.written_keys(feed), former_keys.withColumn("action", F.lit("updated")), feed.key)
-        stored = self._store.copy(feed.table, self._env)
+        stored = self._store.copy(feed.table, self.env)
         return join_by_key(stored, actions.fillna({"action": "inserted"}), feed.key, "inner")
 
     @property
@@ -87,23 +86,20 @@ class CopyLoader:
         return warehouse.note(self.job.own("started_at_version"), warehouse.version)
 
     def _copy_at(self, feed: TableFeed, version: int) -> DataFrame:
-        return LawStore(self._store.warehouse.at(version)).copy(feed.table, self._env)
+        return LawStore(self._store.warehouse.at(version)).copy(feed.table, self.env)
 
     def _baseline(self, feed: TableFeed) -> DataFrame:
         """The table as the last other job left it. Undoing a write never goes back further than that."""
-        return self._copy_at(feed, self._store.last_foreign_version(feed.table, self._env, self.job.name))
+        return self._copy_at(feed, self._store.last_foreign_version(feed.table, self.env, self.job.name))
 
     def _keep_progress(self, records: DataFrame, admission: Admission) -> None:
-        """Add the batch to each partition's ``records_read`` and ``events_loaded``, and save the offsets."""
         read = records.select(*PARTITION, *named(records_read=F.lit(1), next_offset=F.col("offset_no") + 1))
         loaded = (
             events.where(F.col("failure").isNull()).select(*PARTITION, F.lit(weight).alias("events_loaded"))
             for events, weight in ((admission.new, 1), (admission.withdrawn, -1))
         )
-        sums = {name: or_default(F.sum(name), 0) for name in ("records_read", "events_loaded")}
-        counted = union_all([read, *loaded, self.job.read_like("progress", read)])
-        admission.transaction.replace(self.job.own("progress"), counted.groupBy(*PARTITION).agg(*named(**sums)))
-        save_offsets(self._store.warehouse, admission.transaction, self.group, self.job.name, read)
+        progress = union_all([read, *loaded])
+        save_progress(self._store.warehouse, admission.transaction, self.group, self.job.name, progress)
 
     def _merge(self, feed: TableFeed, admission: Admission, now: datetime) -> None:
         """Apply a batch to one table. A write counts only if it follows its key's last one so far."""
@@ -134,7 +130,7 @@ class CopyLoader:
         def widened(spans: DataFrame) -> DataFrame:
             return _spans(feed, writes, lacking_keys(spans, redone, feed.key))
 
-        self._store.change_copy(admission.transaction, feed.table, self._env, self.job.name, touched, merged)
+        self._store.change_copy(admission.transaction, feed.table, self.env, self.job.name, touched, merged)
         admission.transaction.rewrite(self.job.own(_spans_table(feed)), touched, widened, initial=known.limit(0))
 
     def _backdated(self, feed: TableFeed, stored: DataFrame, preceding: DataFrame) -> DataFrame:

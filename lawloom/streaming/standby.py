@@ -12,7 +12,7 @@ from lawloom.operators.frames import union_all
 from lawloom.operators.lag import group_lags
 from lawloom.operators.law_upserts import ARTICLE_FEED, CONTENT_FEED, LAW_FEED, TableFeed
 from lawloom.sources.law_store import LawStore
-from lawloom.sources.offsets import committed_partitions
+from lawloom.sources.offsets import PROGRESS_COUNTS, committed_partitions, progress_of
 from lawloom.sources.topic_log import TopicLog, incoming_log
 from lawloom.sources.warehouse import Warehouse
 from lawloom.streaming.copy_loader import CopyLoader
@@ -86,7 +86,5 @@ def consumer_group_catch_up(
         return group_lags(of_topics(partitions, DATA_TOPICS), log.read(DATA_TOPICS)).select(*reader, *measures)
 
     moved = lags(starts, "before").join(lags(committed_partitions(store.warehouse), "after"), reader)
-    progress = loader.job.read("progress").withColumn("consumer_group", F.lit(loader.group))
-    counts = ["records_read", "events_loaded"]
-    counted = moved.join(progress, reader, "left").fillna(0, counts)
-    return counted.select(*reader, "committed_before", *counts, "committed_after", "lag_before", "lag_after")
+    counted = moved.join(progress_of(store.warehouse, loader.job.name), reader, "left").fillna(0, PROGRESS_COUNTS)
+    return counted.select(*reader, "committed_before", *PROGRESS_COUNTS, "committed_after", "lag_before", "lag_after")

@@ -11,6 +11,7 @@ from lawloom.plans import supervision
 from lawloom.plans.backfill import run_date_backfill
 from lawloom.plans.escalation import failure_escalation
 from lawloom.plans.ledger import job_metrics
+from lawloom.plans.publishing import blue_green_switch
 from lawloom.plans.supervision import RunFailedError, supervised_publish_run
 from lawloom.sources.law_store import LawStore
 from lawloom.sources.topic_log import outgoing_log
@@ -61,6 +62,15 @@ def test_a_refused_gate_is_recorded_and_raised_without_notices(spark, tables, ou
     assert not Warehouse(spark, f"{out_dir}/sent").has("topic_log")
 
 
+def test_the_switch_task_leaves_readers_on_a_copy_that_is_published_already(spark, tables, out_dir):
+    data_dir = tables()
+    supervised_publish_run(spark, data_dir, out_dir=out_dir, task="load", notify=False)
+    blue_green_switch(spark, data_dir, out_dir=out_dir)
+    switched = supervised_publish_run(spark, data_dir, out_dir=out_dir, task="switch", notify=False)
+    assert values_of(switched, "task", "status") == [("switch", "SUCCESS")]
+    assert LawStore.open(spark, out_dir).active_env == "GREEN"
+
+
 def test_the_third_failure_in_a_row_is_critical_and_alerts_once_per_room(spark, tables, out_dir):
     statuses = ["FAILED", "SUCCESS", "FAILED", "RUNNING", "FAILED", "FAILED"]
     jobs = [
