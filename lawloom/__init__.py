@@ -1,3 +1,3 @@
 """Spark jobs that ingest, publish, search and monitor a corpus of statutes."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
