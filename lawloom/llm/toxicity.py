@@ -69,15 +69,15 @@ def train_toxicity_model(
     label_col: str = "toxic",
     max_rows: int = 30_000,
     max_entries: int = 4_000_000,
-    max_features: int = 50_000,
     min_evidence: float = 12.0,
+    min_ratio: float = 0.5,
     penalty: float = 2.0,
 ) -> ToxicityModel:
     """Learn from ``labels`` of documents, where 0 or false is harmless and anything else toxic.
 
-    The ratios come from a sample, drawn by hashed id, of at most ``max_rows`` labels. The model keeps at most
-    ``max_features`` n-grams, those whose G statistic of dependence on the label is highest and at least
-    ``min_evidence``. Its weights are fitted on as much of the sample as has ``max_entries`` feature values.
+    The ratios come from a sample, drawn by hashed id, of at most ``max_rows`` labels. A ratio counts as 0 if it
+    is within ``min_ratio`` of that, or may be chance: its G statistic is below ``min_evidence``. The weights
+    are fitted on as many rows of the sample as have ``max_entries`` feature values.
     Scores assume that both classes are equally common, so a threshold does not depend on the mix of the labels.
 
     Null labels and those without a document are ignored; a repeated one counts each time. Without labels every
@@ -85,7 +85,7 @@ def train_toxicity_model(
     """
     sample = labelled_sample(documents, labels, id_col, text_col, label_col, max_rows)
     sample = materialize(sample.withColumn("label", F.col("label").cast("boolean")))
-    scaling = _log_count_ratios(sample, max_features, min_evidence)
+    scaling = _log_count_ratios(sample, min_evidence, min_ratio)
     features, toxic = collect_features(sample, scaling.features, max_entries)
     weights, intercept = fit_logistic(features, toxic.astype(float), len(scaling.buckets), penalty)
     prior_odds = toxic.sum() / (len(toxic) - toxic.sum()) if 0 < toxic.sum() < len(toxic) else 1.0
@@ -124,7 +124,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch({"bucket": seen, "harmless": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _log_count_ratios(sample: DataFrame, max_features: int, min_evidence: float) -> LogCountRatios:
+def _log_count_ratios(sample: DataFrame, min_evidence: float, min_ratio: float) -> LogCountRatios:
+    """The non-zero ratios, of which there is at most one per hash bucket."""
     ship_library(sample.sparkSession)
     all_toxic, all_harmless = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     partial = sample.select("label", "text").mapInArrow(_count_ngrams, "bucket int, harmless int, toxic int")
@@ -134,8 +135,8 @@ def _log_count_ratios(sample: DataFrame, max_features: int, min_evidence: float)
     split = _log_likelihood(toxic, harmless) + _log_likelihood(all_toxic - toxic, all_harmless - harmless)
     evidence = 2 * (split - _log_likelihood(F.lit(all_toxic), F.lit(all_harmless)))
     ratio = F.log((toxic + 1) / (all_toxic + 2)) - F.log((harmless + 1) / (all_harmless + 2))
-    telling = counts.select("bucket", *named(evidence=evidence, ratio=ratio)).where(F.col("evidence") >= min_evidence)
-    kept = telling.orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow().sort_by("bucket")
+    telling = counts.where((evidence >= min_evidence) & (F.abs(ratio) >= min_ratio))
+    kept = telling.select("bucket", ratio.cast("float").alias("ratio")).toArrow().sort_by("bucket")
     return LogCountRatios(np.asarray(kept["bucket"], np.int64), np.asarray(kept["ratio"], np.float32))
 
 
