@@ -39,7 +39,7 @@ def follow_to_roots(nodes: DataFrame, node: str, parent: str, scope: Sequence[st
         walks = union_all([latest, *finished]).select(*scope, *named(_next=node, _ahead=walk, _ahead_done="_done"))
         finished.append(latest.where("_done"))
         walking = latest.where(~F.col("_done")).withColumn("_next", walk["root_parent"])
-        walks = possibly_having_keys(walks, walking, [*scope, "_next"], unfinished)
+        walks = possibly_having_keys(walks, walking, [*scope, "_next"])
         advanced = walking.join(walks, [*scope, "_next"], "left").withColumns(step).select(*latest.columns)
         latest, remaining = materialize_counting(advanced, ~F.col("_done"))
         if remaining == unfinished:

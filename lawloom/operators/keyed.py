@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lawloom.functions.columns import ColumnLike
 
-MAX_BROADCAST_KEYS = 1_000_000
+# The size of a key filter in 64-bit words, at most. It stays selective up to some tens of millions of keys.
+FILTER_WORDS = 1 << 22
 
 
 def _one_per_key(
@@ -58,15 +59,19 @@ def having_keys(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     return join_by_key(frame, wanted.select(*keys), keys, "left_semi")
 
 
-def possibly_having_keys(frame: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int) -> DataFrame:
-    """At least the rows whose key occurs in ``wanted``, which has ``wanted_rows`` rows.
+def possibly_having_keys(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows whose key occurs in ``wanted``. Nearly all others are dropped without being shuffled.
 
-    If those are few, 8 bytes of each are broadcast, and nearly all other rows are dropped before any shuffle.
+    This is a blocked Bloom filter: each wanted key sets three bits of one word, and the words that are in use,
+    never more than ``FILTER_WORDS``, are broadcast.
     """
-    if wanted_rows > MAX_BROADCAST_KEYS:
-        return frame
     digest = F.xxhash64(*keys)
-    return frame.join(F.broadcast(wanted.select(digest.alias("_wanted"))), digest == F.col("_wanted"), "left_semi")
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    places = (F.shiftright(digest, at).bitwiseAND(63).cast("int") for at in (40, 48, 56))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    return frame.join(words, (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask), "left_semi")
 
 
 def lacking_keys(frame: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from lawloom.functions.times import exact_seconds, time_literal
 from lawloom.operators.envelope import PARTITION, POSITION, of_topics
 from lawloom.operators.keyed import having_keys, lacking_keys, possibly_having_keys
 from lawloom.operators.ordering import with_row_number
-from lawloom.sources.scratch import materialize_counting
+from lawloom.sources.scratch import materialize
 from lawloom.sources.warehouse import CountMismatchError, Warehouse
 from lawloom.topics import DATA_TOPICS, PARTITION_COUNTS, SUCCESSOR_SUFFIX
 
@@ -46,7 +46,7 @@ def topic_retention(
     judged = with_limits(retained)
     shrinking_days = retained.join(limits, PARTITION).where(is_expired).select("topic", "day")
     with warehouse.transaction() as transaction:
-        transaction.rewrite(_RETAINED, shrinking_days, unexpired, initial=retained)
+        transaction.rewrite(_RETAINED, shrinking_days, unexpired, initial=retained, sized_like="topic_log")
         transaction.append(_EXPIRED, judged.where(is_expired).select(*POSITION))
 
     remaining = warehouse.read(_RETAINED)
@@ -106,5 +106,5 @@ def _not_yet_judged(warehouse: Warehouse) -> DataFrame:
     if not warehouse.has(_RETAINED):
         return log
     judged = warehouse.read(_RETAINED).select(*POSITION).unionByName(warehouse.read(_EXPIRED))
-    new, count = materialize_counting(lacking_keys(log.select(*POSITION), judged, POSITION))
-    return having_keys(possibly_having_keys(log, new, POSITION, count), new, POSITION)
+    new = materialize(lacking_keys(log.select(*POSITION), judged, POSITION))
+    return having_keys(possibly_having_keys(log, new, POSITION), new, POSITION)

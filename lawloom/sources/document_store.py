@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BooleanType
 from lawloom.functions.times import time_literal
 from lawloom.operators.documents import fold_patches, patched_documents, pending_requests, with_patch
 from lawloom.operators.frames import conform, empty_frame
-from lawloom.operators.keyed import join_by_key, lacking_keys, replace_by_key
+from lawloom.operators.keyed import join_by_key, lacking_keys, possibly_having_keys, replace_by_key
 from lawloom.operators.ordering import highest_id, with_new_ids
 from lawloom.schemas import DOCUMENT_TAGS, LEGAL_DOCUMENTS, LONG, PROCESSING_LOGS, TABLES, TEXT, record
 from lawloom.sources.scratch import materialize
@@ -47,15 +47,16 @@ class DocumentStore:
 
     def take_pending(self, action: str) -> DataFrame:
         """As :meth:`take`, for the log's pending requests of one kind and the documents stored now."""
-        requests = with_patch(pending_requests(self._warehouse.read(LOG), action))
+        requests = pending_requests(self._warehouse.read(LOG), action)
         return self.take(requests, self._warehouse.read(DOCUMENTS).select(F.col("id").alias("document_id")))
 
     def take(self, requests: DataFrame, stored_ids: DataFrame) -> DataFrame:
-        """Mark as handled, and return, those of the requests that no job has taken up before.
+        """Mark as handled, and return with their patches, the requests that no job has taken up before.
 
         ``was_stored`` is true if a request's document is among the distinct ``stored_ids``, and null otherwise.
         """
-        unhandled = requests.join(handled_requests(self._warehouse), "request_id", "left_anti")
+        handled = possibly_having_keys(handled_requests(self._warehouse), requests, ["request_id"])
+        unhandled = with_patch(requests.join(handled, "request_id", "left_anti"))
         taken = materialize(join_by_key(unhandled, stored_ids.withColumn("was_stored", F.lit(True)), ["document_id"]))
         self._transaction.append(_HANDLED, conform(taken, _HANDLED_REQUESTS))
         return taken

@@ -105,7 +105,7 @@ class LawStore:
         def changed(rows: DataFrame) -> DataFrame:
             return _as_stored(change(rows.drop("action")), table, env)
 
-        transaction.rewrite(copy_name(table, env), keys, changed, initial=self.copy(table, env))
+        transaction.rewrite(copy_name(table, env), keys, changed, initial=self.copy(table, env), sized_like=table)
         transaction.notes[_writer_note(table, env)] = {writer: self.last_foreign_version(table, env, writer)}
 
     def last_foreign_version(self, table: str, env: str, writer: str) -> int:

@@ -123,6 +123,10 @@ class Warehouse:
         """The folders whose files make up a table."""
         return list(self._require(name).folders)
 
+    def size(self, name: str) -> int:
+        """The bytes of a table's files."""
+        return sum(SharedPath(self.spark, folder).size() for folder in self.folders(name))
+
     def feed_path(self, name: str) -> str:
         """The plain ``<name>.parquet`` that outside writers add files to, here or in the base."""
         path = f"{self.root}/{name}.parquet"
@@ -228,14 +232,18 @@ class Transaction:
         self._schedule(name, lambda: written.added_to(self._warehouse._find(name)))
         return written.read(self._warehouse.spark)
 
-    def rewrite(self, name: str, keys: DataFrame, change: Change, initial: DataFrame | None = None) -> None:
+    def rewrite(
+        self, name: str, keys: DataFrame, change: Change, initial: DataFrame | None = None, sized_like: str = ""
+    ) -> None:
         """Apply a ``change`` that adds rows, and alters or removes only rows with one of the ``keys``.
 
         The table is laid out in buckets of the key's columns, and only the keys' buckets are replaced,
-        together with any rows appended since. ``initial`` stands in for a table that does not exist yet.
+        together with any rows appended since. ``initial`` stands in for a table that does not exist yet,
+        which gets as many buckets as the table ``sized_like`` would need.
         """
         if initial is not None and not self._warehouse.has(name):
-            self._schedule(name, lambda: self._write(name, change(initial)))
+            buckets = Buckets.for_size(keys.columns, self._warehouse.size(sized_like) if sized_like else 0)
+            self._schedule(name, lambda: self._write_buckets(name, change(initial), buckets))
         else:
             self._schedule(name, lambda: self._rewritten(name, keys, change))
 
@@ -271,7 +279,7 @@ class Transaction:
 
     def _rewritten(self, name: str, keys: DataFrame, change: Change) -> _Table:
         spark, table = self._warehouse.spark, self._warehouse._require(name)
-        wanted = Buckets.for_size(keys.columns, sum(SharedPath(spark, folder).size() for folder in table.folders))
+        wanted = Buckets.for_size(keys.columns, self._warehouse.size(name))
         if not table.buckets or table.buckets.key != wanted.key or table.buckets.count < wanted.count:
             return self._write_buckets(name, change(table.read(spark)), wanted)
         touched = table.near(keys)

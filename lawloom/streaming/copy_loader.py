@@ -20,7 +20,7 @@ from lawloom.operators.law_upserts import FEEDS, TableFeed
 from lawloom.schemas import combined, record
 from lawloom.sources.law_store import LawStore
 from lawloom.sources.offsets import save_progress
-from lawloom.sources.scratch import materialize, materialize_counting
+from lawloom.sources.scratch import materialize
 from lawloom.sources.topic_log import TopicLog
 from lawloom.sources.warehouse import Transaction
 from lawloom.streaming.history import Admission, admit
@@ -107,8 +107,8 @@ class CopyLoader:
         touched = writes.unionByName(withdrawn).select(*feed.key).distinct()
         known = _spans(feed, writes).limit(0)
         if has_history := self.job.has(_spans_table(feed)):
-            touched, count = materialize_counting(touched)
-            known = materialize(self.job.read_near(_spans_table(feed), touched, count))
+            touched = materialize(touched)
+            known = materialize(self.job.read_near(_spans_table(feed), touched))
 
         redone = touched.limit(0)
         if admission.withdraws:

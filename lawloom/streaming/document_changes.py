@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
 from lawloom.functions.columns import named
-from lawloom.operators.documents import pending_requests, with_patch
+from lawloom.operators.documents import pending_requests
 from lawloom.operators.frames import union_all
 from lawloom.operators.keyed import having_keys, join_by_key, possibly_having_keys
 from lawloom.schemas import PROCESSING_LOGS
 from lawloom.sources.document_store import DocumentStore, handled_requests
-from lawloom.sources.scratch import materialize, materialize_counting
+from lawloom.sources.scratch import materialize
 from lawloom.sources.topic_log import stream_files
 from lawloom.sources.warehouse import Transaction, Warehouse
 from lawloom.streaming.runner import StreamJob
@@ -37,11 +37,10 @@ def document_change_stream(
 
     def apply(batch: DataFrame, transaction: Transaction) -> None:
         store = DocumentStore(warehouse, transaction, now)
-        batch, count = materialize_counting(batch)
+        batch = materialize(batch)
         documents = warehouse.read("legal_documents").select(F.col("id").alias("document_id"))
         documents, earlier = (
-            possibly_having_keys(table, batch, ["document_id"], count)
-            for table in (documents, handled_requests(warehouse))
+            possibly_having_keys(table, batch, ["document_id"]) for table in (documents, handled_requests(warehouse))
         )
         new = store.take(batch, documents.union(_first_deletes(earlier).select("document_id")).distinct())
 
@@ -51,7 +50,7 @@ def document_change_stream(
         store.carry_out(applied, already_applied=~F.col("is_new"))
 
     logs = stream_files(spark, warehouse.feed_path("processing_logs"), PROCESSING_LOGS, files_per_batch)
-    job.drain(with_patch(pending_requests(logs, "UPDATE", "DELETE")), apply)
+    job.drain(pending_requests(logs, "UPDATE", "DELETE"), apply)
 
     changed = F.when((F.col("outcome") == "applied") & (F.col("action") == "UPDATE"), F.col("fields"))
     return _with_outcome(handled_requests(warehouse)).select(

@@ -52,8 +52,8 @@ def admit(job: StreamJob, transaction: Transaction, records: DataFrame) -> Admis
     """Accept the events among a batch's records, which have ``event_id`` and the log order columns."""
     new, upsets = without_resends(records), 0
     if job.has("event_ids"):
-        candidates, count = materialize_counting(new)
-        known = job.read_near("event_ids", candidates.select(*_ID), count)
+        candidates = materialize(new)
+        known = job.read_near("event_ids", candidates.select(*_ID))
         holders = known.select(*_ID, F.struct(*LOG_ORDER).alias("holder"))
         comes_first = (F.struct(*LOG_ORDER) < F.col("holder")).alias("comes_first")
         contested, upsets = materialize_counting(
@@ -63,7 +63,7 @@ def admit(job: StreamJob, transaction: Transaction, records: DataFrame) -> Admis
 
     if upsets:
         displaced = contested.where("comes_first").select(*_ID)
-        withdrawn = having_keys(job.read_near("events", displaced, upsets), displaced, _ID)
+        withdrawn = having_keys(job.read_near("events", displaced), displaced, _ID)
         admission = Admission(job, transaction, materialize(new), materialize(withdrawn), withdraws=True)
         admission.keep("events", lambda events: events, _ID)
     else:

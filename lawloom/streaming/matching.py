@@ -34,7 +34,7 @@ def law_content_match_stream(
         admission = admit(job, transaction, batch)
         new, withdrawn, earlier = admission.new, admission.withdrawn, admission.new.limit(0)
         if job.has("events"):
-            related = job.read_near("events", new.select(*_MATCH_KEY), new.count())
+            related = job.read_near("events", new.select(*_MATCH_KEY))
             earlier = materialize(related.join(withdrawn, "event_id", "left_anti"))
         of_new_laws = _pairs(_side(new, "law"), _side(new.unionByName(earlier), "content"), hours)
         completed = of_new_laws.unionByName(_pairs(_side(earlier, "law"), _side(new, "content"), hours))

@@ -41,9 +41,9 @@ class StreamJob:
         """A table of this stream, or before its first write no rows in the shape of ``rows``."""
         return self.read(table) if self.has(table) else rows.limit(0)
 
-    def read_near(self, table: str, keys: DataFrame, count: int) -> DataFrame:
-        """At least the rows with one of the ``count`` keys. For an ordinary batch, the others are never shuffled."""
-        return possibly_having_keys(self.warehouse.read_near(self.own(table), keys), keys, keys.columns, count)
+    def read_near(self, table: str, keys: DataFrame) -> DataFrame:
+        """At least the rows with one of the keys, and few others. The table is not shuffled to find them."""
+        return possibly_having_keys(self.warehouse.read_near(self.own(table), keys), keys, keys.columns)
 
     def repeat(self) -> None:
         """From within a batch: commit what it wrote, and then see the batch again to take more of it."""

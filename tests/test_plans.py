@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lawloom.operators import block_join
-from lawloom.operators.keyed import join_by_key, last_per_key
+from lawloom.operators import block_join, keyed
+from lawloom.operators.keyed import join_by_key, last_per_key, possibly_having_keys
 from lawloom.plans.document_reads import processing_log_latest
 from lawloom.plans.law_reads import recent_laws
 from lawloom.plans.quality import law_quality_issues
@@ -67,3 +67,13 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(spark, monkeypa
     assert values_of(joined, "a", "b") == values_of(left.join(right, "key"), "a", "b")
     per_task = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert max(per_task) < sum(per_task) / 4
+
+
+@pytest.mark.parametrize(("words", "most_kept"), [(keyed.FILTER_WORDS, 1001), (128, 4000)])
+def test_a_key_filter_of_any_size_keeps_all_wanted_rows_unshuffled(session, plan_of, monkeypatch, words, most_kept):
+    monkeypatch.setattr(keyed, "FILTER_WORDS", words)
+    history, batch = (session.range(rows).selectExpr("nullif(string(id), '0') AS key") for rows in (50_000, 1000))
+    kept = possibly_having_keys(history, batch, ["key"])
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(kept)) == ["_groupingexpression"]
+    keys = values_of(kept, "key")
+    assert set(keys) >= set(values_of(batch, "key")) and len(keys) <= most_kept
