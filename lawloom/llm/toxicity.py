@@ -24,6 +24,7 @@ from lawloom.sources.scratch import materialize
 NGRAM_SIZES = range(4, 8)
 _BITS = 23
 _BUCKETS = 1 << _BITS
+_BUCKETS_PER_BATCH = 1 << 18
 _FACTOR = np.uint32(0x9E3779B1)
 # Frequencies are per so many characters, in a text that counts as a little longer so that a tiny one is not extreme.
 _PER_CHARACTERS = 1000
@@ -120,8 +121,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for toxic in (False, True):
             for texts in arrays.chunks(batch["text"].filter(np.asarray(batch["label"]) == toxic)):
                 np.add.at(counts[int(toxic)], _ngram_counts(texts)[1], np.int32(1))
-    seen = np.flatnonzero(counts[0] | counts[1]).astype(np.int32)
-    yield pa.record_batch({"bucket": seen, "harmless": counts[0, seen], "toxic": counts[1, seen]})
+    for first in range(0, _BUCKETS, _BUCKETS_PER_BATCH):
+        seen = np.flatnonzero(counts[:, first : first + _BUCKETS_PER_BATCH].any(axis=0)).astype(np.int32) + first
+        yield pa.record_batch({"bucket": seen, "harmless": counts[0, seen], "toxic": counts[1, seen]})
 
 
 def _log_count_ratios(sample: DataFrame, min_evidence: float, min_ratio: float) -> LogCountRatios:
@@ -129,7 +131,9 @@ def _log_count_ratios(sample: DataFrame, min_evidence: float, min_ratio: float)
     ship_library(sample.sparkSession)
     all_toxic, all_harmless = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     partial = sample.select("label", "text").mapInArrow(_count_ngrams, "bucket int, harmless int, toxic int")
-    counts = partial.groupBy("bucket").agg(*named(toxic=F.sum("toxic"), harmless=F.sum("harmless")))
+    # Each task has summed its own counts, so they are shuffled as they are rather than hashed once more.
+    totals = named(toxic=F.sum("toxic"), harmless=F.sum("harmless"))
+    counts = partial.repartition("bucket").groupBy("bucket").agg(*totals)
 
     toxic, harmless = F.col("toxic"), F.col("harmless")
     split = _log_likelihood(toxic, harmless) + _log_likelihood(all_toxic - toxic, all_harmless - harmless)
