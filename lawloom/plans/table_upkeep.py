@@ -1,9 +1,12 @@
 """Upkeep of the tables that jobs append to."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lawloom.operators.frames import literal_rows
 from lawloom.schemas import LONG, record
+from lawloom.sources.buckets import bucket_of
 from lawloom.sources.warehouse import Warehouse
 
 
@@ -11,10 +14,15 @@ def consolidate_tables(spark: SparkSession, data_dir: str, *, max_folders: int =
     """Rewrite, in place, the tables that many small appends have spread over too many folders.
 
     Every micro-batch adds a folder to a stream's tables, which slows down reading them. Run this on a
-    job's ``out_dir`` between its runs. Returns the tables that were rewritten.
+    job's ``out_dir`` between its runs. Folders count per bucket. A table that others add files to is left
+    alone, so that their later files still show. Returns the tables that were rewritten.
     """
     warehouse = Warehouse(spark, data_dir)
-    folder_counts = {name: len(warehouse.folders(name)) for name in warehouse.written_tables()}
+    folder_counts = {
+        name: max(Counter(map(bucket_of, warehouse.folders(name))).values(), default=0)
+        for name in warehouse.written_tables()
+        if warehouse.feed_path(name) not in warehouse.folders(name)
+    }
     scattered = {name: count for name, count in folder_counts.items() if count > max(max_folders, 1)}
     with warehouse.transaction() as transaction:
         for name in scattered:

@@ -14,6 +14,11 @@ _GROWTH = 4
 _COLUMN = "key_bucket"
 
 
+def bucket_of(folder: str) -> str:
+    """The number of the bucket that a table's folder holds, or '' if its rows are in no bucket."""
+    return folder.partition(f"/{_COLUMN}=")[2]
+
+
 class Buckets(NamedTuple):
     key: list[str]
     count: int
@@ -37,7 +42,7 @@ class Buckets(NamedTuple):
         if self.count == 1:
             return list(folders)
         touched = {"", *map(str, keys.agg(F.collect_set(self._number())).first()[0])}
-        return [folder for folder in folders if folder.partition(f"/{_COLUMN}=")[2] in touched]
+        return [folder for folder in folders if bucket_of(folder) in touched]
 
     def _number(self) -> Column:
         if self.count == 1:

@@ -78,6 +78,16 @@ def test_consolidation_merges_folders_and_keeps_rows(spark, out_dir):
     assert values_of(warehouse.read("numbers"), "id") == [0, 1, 2]
 
 
+def test_consolidation_hides_no_later_file_of_a_feed(spark, tables, out_dir):
+    data_dir = tables(document_tags=[TAG])
+    warehouse = Warehouse.for_job(spark, data_dir, out_dir)
+    with warehouse.transaction() as transaction:
+        transaction.append("document_tags", warehouse.read("document_tags"))
+    assert consolidate_tables(spark, out_dir, max_folders=1).isEmpty()
+    add_file(data_dir, "document_tags", [TAG])
+    assert Warehouse(spark, out_dir).read("document_tags").count() == 3
+
+
 def test_the_second_of_two_writers_is_refused(spark, out_dir):
     first, second = Warehouse(spark, out_dir), Warehouse(spark, out_dir)
     first.save("numbers", spark.range(1))
