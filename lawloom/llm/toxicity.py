@@ -76,10 +76,10 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``labels`` of documents, where 0 or false is harmless and anything else toxic.
 
-    The ratios come from a sample, drawn by hashed id, of at most ``max_rows`` labels. A ratio counts as 0 if it
-    is within ``min_ratio`` of that, or may be chance: its G statistic is below ``min_evidence``. The weights
-    are fitted on as many rows of the sample as have ``max_entries`` feature values.
-    Scores assume that both classes are equally common, so a threshold does not depend on the mix of the labels.
+    The ratios come from a sample, drawn by hashed id, of at most ``max_rows`` labels. A ratio is set to 0 if it
+    is smaller than ``min_ratio``, or may be chance because its G statistic is below ``min_evidence``. The weights
+    are fitted on as many rows of the sample as have ``max_entries`` feature values. Scores assume that both
+    classes are equally common, so a threshold does not depend on the mix of the labels.
 
     Null labels and those without a document are ignored; a repeated one counts each time. Without labels every
     score is 0.5, and with labels of one class it is close to that class.
