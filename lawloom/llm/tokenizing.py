@@ -3,21 +3,49 @@
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched, islice, pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lawloom.llm.arrays import chunks
+from lawloom.llm.arrays import chunks, span_hashes
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 500_000
-_CHUNK_BYTES = 4 << 20
+MAX_REMEMBERED_WORDS = 600_000
+_CHUNK_BYTES = 2 << 20
 _WORDS_PER_CALL = 256
 
 
+class _WordIds:
+    """The ids of the words met first, in arrays that take a third of the memory of a dictionary."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._hashes, self._places = _hashes_of(self._words), np.zeros(1, np.int32)
+
+    def look_up(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Each word's ids, and which words are unknown. The ids given for those mean nothing."""
+        places = self._places.take(np.searchsorted(self._hashes, _hashes_of(words)), mode="clip")
+        return self._ids.take(places), pc.not_equal(self._words.take(places), words)
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        if len(self._words) < MAX_REMEMBERED_WORDS:
+            hashes = _hashes_of(words)
+            order = np.argsort(hashes)
+            slots = np.searchsorted(self._hashes, hashes[order])
+            self._hashes = np.insert(self._hashes, slots, hashes[order])
+            self._places = np.insert(self._places, slots, order + len(self._words))
+            self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, ids])
+
+
+def _hashes_of(words: pa.Array) -> np.ndarray:
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_buffer()
+    bounds = np.cumsum(np.append(1, pc.binary_length(words)))
+    return span_hashes(np.frombuffer(b" " + joined.to_pybytes(), np.uint8), bounds[:-1], bounds[1:])
+
+
 class Encoder:
     """Gives each text's ids, without added special tokens, as little-endian unsigned 32-bit numbers.
 
@@ -33,7 +61,7 @@ class Encoder:
         self._tokenizer.no_padding()
         drops_spaces = not self._tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids
         self._by_word = drops_spaces and bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = _WordIds()
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         if self._by_word:
@@ -47,23 +75,22 @@ class Encoder:
     def _word_by_word(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
         coded = split.values.dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._remembered.get, words))
-
-        new = {place: words[place] for place, known in enumerate(ids) if known is None}
-        for place, encoded in zip(new, self._encode_words(list(new.values())), strict=True):
-            ids[place] = encoded
-        room = MAX_REMEMBERED_WORDS - len(self._remembered)
-        self._remembered.update((word, ids[place]) for place, word in islice(new.items(), room))
+        ids, is_new = self._remembered.look_up(coded.dictionary)
+        new_words = coded.dictionary.filter(is_new)
+        new_ids = pa.array(self._encode_words(new_words.to_pylist()), pa.binary())
+        self._remembered.add(new_words, new_ids)
 
-        per_word = pa.ListArray.from_arrays(split.offsets, pa.array(ids, pa.binary()).take(coded.indices))
+        ids = pc.replace_with_mask(ids, is_new, new_ids)
+        per_word = pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices))
         return pc.binary_join(per_word, b"").to_pylist()
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Encode many words as one text, and cut its ids where the tokens' offsets pass into the next word."""
         for some in batched(words, _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
             ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
+            word_starts = np.cumsum([0, *(len(word) + 1 for word in some)])
+            bounds = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID_TYPE.itemsize
             yield from (ids[start:end] for start, end in pairwise(bounds.tolist()))
 
 
