@@ -5,6 +5,9 @@
 3. Documents that collide are put into the same block where they fit. Each text then goes once to every block
    that it shares a bucket with, rather than once per band or per pair.
 4. There the full n-gram sets are compared, and the verified links are joined into classes.
+
+A crowd of near copies would send every text to each of its many blocks. Its texts are therefore first compared with
+the crowd's centre, and those that provably all link with each other meet only the texts outside their clique.
 """
 
 import math
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lawloom.functions.columns import named
-from lawloom.llm import arrays, linkage
+from lawloom.llm import arrays, cliques, linkage
 from lawloom.llm.arrays import Ragged
 from lawloom.llm.cluster import as_text, broadcast_if_few, map_texts
 from lawloom.operators.keyed import join_by_key
@@ -29,6 +32,8 @@ from lawloom.sources.scratch import materialize, materialize_counting
 SMALL_BLOCK_ROWS = 128
 SMALL_BLOCKS = 32
 MAX_BLOCK_NGRAMS = 500_000
+# Looking for cliques takes two more passes over the colliding texts, which only a group of this many blocks repays.
+CROWD_BLOCKS = 32
 _COLUMNS_AT_ONCE = 2048
 
 
@@ -145,16 +150,24 @@ def _sketches(texts: pa.Array, ngram_words: int, banding: Banding) -> pa.Array:
 
 
 def _classes(documents: DataFrame, members: DataFrame, id_col: str, text_col: str, similarity: Similarity) -> DataFrame:
-    blocks = _blocks(_collisions(linkage.representatives(members, "size", "buckets")))
+    homes = _homes(_collisions(linkage.representatives(members, "size", "buckets")))
+    in_crowd = F.col("parts") >= CROWD_BLOCKS
+    blocks, any_crowd = materialize_counting(_blocks(homes.withColumn("clique", F.lit(None).cast("long"))), in_crowd)
     wanted = _texts(documents, id_col, text_col).join(broadcast_if_few(blocks.select("id")), "id", "left_semi")
     texts = wanted.groupBy("id").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+    if any_crowd:
+        texts = materialize(texts)
+        crowds = blocks.where(in_crowd).select("id", "home", "part", "parts").join(texts, "id")
+        sets_of = partial(_block_sets, ngram_words=similarity.ngram_words)
+        close = materialize(cliques.clique_members(crowds, sets_of, similarity.threshold))
+        blocks = materialize(_blocks(homes.join(close, "id", "left")))
     tiles = join_by_key(_visits(blocks), texts, ["id"], "inner").select("*", *linkage.tile_key())
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verified(tile, similarity)
 
     found = tiles.groupBy("low_block", "high_block").applyInArrow(verify, linkage.TILE_LINKS)
-    return linkage.link_classes(members, found)
+    return linkage.link_classes(members, found.unionByName(cliques.clique_links(blocks)) if any_crowd else found)
 
 
 def _collisions(sketches: DataFrame) -> DataFrame:
@@ -164,8 +177,8 @@ def _collisions(sketches: DataFrame) -> DataFrame:
     return materialize(banded.join(broadcast_if_few(buckets.where("documents > 1").drop("documents")), "bucket"))
 
 
-def _blocks(collisions: DataFrame) -> DataFrame:
-    """Each colliding document's ``block`` and shared ``buckets``.
+def _homes(collisions: DataFrame) -> DataFrame:
+    """Each colliding document's group, named ``home``, and its shared ``buckets``.
 
     Any assignment gives the same candidates. Grouping by the least id within two collisions makes most of them
     neighbours, and unlike whole components it lets no long chain grow into one group.
@@ -173,30 +186,42 @@ def _blocks(collisions: DataFrame) -> DataFrame:
     near = collisions.withColumn("home", F.min("least").over(Window.partitionBy("id")))
     farther = join_by_key(collisions, near.groupBy("bucket").agg(F.min("home").alias("home")), ["bucket"])
     homes = farther.groupBy("id", "copies", "size").agg(*named(home=F.min("home"), buckets=F.collect_list("bucket")))
-    homes = materialize(homes)
+    return materialize(homes)
+
 
+def _blocks(homes: DataFrame) -> DataFrame:
+    """Cut the ``clique`` of each home, and its other documents, into ``parts``. Each ``part`` is a ``block``."""
+    group = ["home", "clique"]
     to_spread = F.least(F.count("*") / SMALL_BLOCK_ROWS, F.lit(SMALL_BLOCKS))
     parts = F.ceil(F.greatest(to_spread, F.count("*") / linkage.MAX_BLOCK_ROWS, F.sum("size") / MAX_BLOCK_NGRAMS))
-    salted = join_by_key(homes, homes.groupBy("home").agg(parts.alias("parts")), ["home"])
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts"))
-    return materialize(salted.select("id", "copies", "buckets", block.alias("block")))
+    sized = join_by_key(homes, homes.groupBy(*group).agg(parts.alias("parts")), group)
+    salted = sized.withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    return salted.withColumn("block", F.xxhash64("home", F.isnull("clique"), "part"))
 
 
 def _visits(blocks: DataFrame) -> DataFrame:
-    """A row per document and block, its own included, in which another document shares a bucket with it.
+    """A row per document and block, its own included, in which one from outside its clique shares a bucket with it.
 
     Blocks are paired first, so a crowded bucket costs a row per two blocks rather than per document and block.
+    Before that they are paired with whole cliques, so the blocks of one clique never meet in a join.
     """
-    present = blocks.select("block", F.explode("buckets").alias("bucket")).groupBy("bucket", "block").count()
-    meetings = present.join(present.select("bucket", F.col("block").alias("other_block")), "bucket")
+    placed = blocks.select("clique", "block", F.explode("buckets").alias("bucket"))
+    present = placed.groupBy("bucket", "clique", "block").count()
+    others = present.select("bucket", *named(other_clique="clique", other_block="block"))
+    near = present.join(others.drop("other_block").distinct(), "bucket")
+    apart = near.where("clique IS NULL OR clique IS DISTINCT FROM other_clique")
+    meetings = join_by_key(apart, others, ["bucket", "other_clique"], "inner")
     tiles = meetings.where("block != other_block OR count > 1").groupBy("block", "other_block")
     offered = blocks.join(tiles.agg(F.collect_list("bucket").alias("shared")), "block")
     return offered.where(F.arrays_overlap("buckets", "shared")).select("id", "copies", "block", "other_block")
 
 
+def _block_sets(texts: pa.ChunkedArray, ngram_words: int) -> list[np.ndarray]:
+    return [ngrams for chunk in arrays.chunks(texts.combine_chunks()) for ngrams in ngram_sets(chunk, ngram_words)]
+
+
 def _verified(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    texts = arrays.chunks(tile["text"].combine_chunks())
-    sets = [ngrams for chunk in texts for ngrams in ngram_sets(chunk, similarity.ngram_words)]
+    sets = _block_sets(tile["text"], similarity.ngram_words)
     sizes = np.array([len(ngrams) for ngrams in sets])
     left, right, pairs = linkage.tile_sides(tile)
     common = _intersection_sizes(Ragged.of_lengths(np.concatenate(sets), sizes), left, right)

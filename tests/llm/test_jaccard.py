@@ -3,9 +3,11 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from lawloom.llm import cluster, jaccard
+from lawloom.llm.cliques import is_close
 from lawloom.llm.jaccard import Banding, drop_near_copies, jaccard_join
 from tests.llm.support import classes_of, documents, edited, prose, table, with_clashes
 from tests.support import values_of
@@ -39,10 +41,45 @@ def corpus():
 def test_links_and_classes_match_all_pairs(spark, corpus, monkeypatch, tiny_limits):
     if tiny_limits:
         monkeypatch.setattr(jaccard, "SMALL_BLOCK_ROWS", 7)
+        monkeypatch.setattr(jaccard, "CROWD_BLOCKS", 4)
         monkeypatch.setattr(cluster, "MAX_BROADCAST_ROWS", 0)
     assert values_of(jaccard_join(documents(spark, corpus)), *COLUMNS) == brute_force(corpus)
 
 
+def test_a_tight_crowd_is_counted_exactly_without_pairing_its_blocks(spark, monkeypatch):
+    draw, sent, visits_of = random.Random(3), [], jaccard._visits
+    original = prose(draw, 200)
+    texts = [edited(draw, original, changes) for changes in [1, 2] * 200 + [4]]
+    texts += texts[:5]
+
+    def recorded_visits(blocks):
+        sent.append(visits_of(blocks))
+        return sent[-1]
+
+    monkeypatch.setattr(jaccard, "SMALL_BLOCK_ROWS", 12)
+    monkeypatch.setattr(jaccard, "_visits", recorded_visits)
+    assert values_of(jaccard_join(documents(spark, texts)), *COLUMNS) == brute_force(texts)
+    assert sent[0].count() < 2 * len(texts)
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 0.9])
+@pytest.mark.parametrize("size", [1, 10, 18, 40, 45])
+def test_sets_close_to_a_centre_link_even_if_their_changes_are_disjoint(threshold, size):
+    centre = np.arange(size)
+    changes = [(missing, extra) for missing in range(size + 1) for extra in range(2 * size)]
+    close = [(m, e) for m, e in changes if is_close(np.arange(m, size + e), centre, threshold)]
+    assert (0, 0) in close
+    assert all((size - m1 - m2) / (size + e1 + e2) >= threshold for m1, e1 in close for m2, e2 in close)
+
+
+def test_a_crowd_of_few_long_texts_leaves_blocks_empty(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "MAX_BLOCK_NGRAMS", 60)
+    monkeypatch.setattr(jaccard, "CROWD_BLOCKS", 4)
+    draw = random.Random(4)
+    texts = [edited(draw, original, 1) for original in [prose(draw, 150) for _ in range(12)] for _ in range(3)]
+    assert values_of(jaccard_join(documents(spark, texts)), *COLUMNS) == brute_force(texts)
+
+
 def test_odd_rows(spark):
     draw = random.Random(2)
     huge, words = prose(draw, 200_000), prose(draw, 15).split()
