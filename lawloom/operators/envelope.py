@@ -18,7 +18,7 @@ from lawloom.functions.text import non_empty, whole_number
 from lawloom.functions.times import iso_text, iso_time
 from lawloom.operators.frames import with_computed
 from lawloom.operators.json_reader import with_json
-from lawloom.operators.keyed import first_per_key
+from lawloom.operators.keyed import first_per_key, join_by_key
 from lawloom.schemas import record
 from lawloom.topics import EVENT_TYPES, LAW_TOPIC, MESSAGE_STATUSES
 
@@ -92,6 +92,14 @@ def without_resends(records: DataFrame) -> DataFrame:
     return first_per_key(apart, ["event_id", "_unnamed"], LOG_ORDER).drop("_unnamed")
 
 
+def resent_positions(records: DataFrame) -> DataFrame:
+    """The positions of the records that :func:`without_resends` drops, found without reading their payloads."""
+    with_id = records.where(F.col("event_id").isNotNull()).select("event_id", F.struct(*LOG_ORDER).alias("place"))
+    firsts = with_id.groupBy("event_id").agg(*named(first=F.min("place"), copies=F.count("*")))
+    repeated = join_by_key(with_id, firsts.where("copies > 1"), ["event_id"], "inner")
+    return repeated.where("place > first").select("place.*").select(*POSITION)
+
+
 def events(log: DataFrame, topics: Sequence[str] | None, payload: StructType, *columns: ColumnLike) -> DataFrame:
     """The events of ``topics``: their id, time and position, and ``columns`` of the decoded record.
 

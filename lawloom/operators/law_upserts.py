@@ -3,7 +3,7 @@
 An event becomes one or more *writes*: rows with some columns of a table and a ``write_order``, which
 is event order unless the caller passes another. An upsert reduces the writes to one change per key
 before it meets the stored table, and returns the whole table with an ``action`` column: 'inserted',
-'updated' or 'kept'.
+'updated' or 'kept'. Writes from the log positions in ``resent``, if that is given, do not count.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,9 +17,9 @@ from pyspark.sql.types import ArrayType, StructType
 from lawloom.functions.columns import ColumnLike, named, or_default
 from lawloom.functions.text import non_empty
 from lawloom.functions.times import time_literal
-from lawloom.operators.envelope import EVENT_ORDER, events
+from lawloom.operators.envelope import EVENT_ORDER, POSITION, of_topics, sound_records
 from lawloom.operators.frames import union_all
-from lawloom.operators.keyed import join_by_key, lacking_keys, last_per_key
+from lawloom.operators.keyed import join_by_key, lacking_keys
 from lawloom.operators.ordering import with_new_ids
 from lawloom.schemas import ARTICLE_KEY, record
 from lawloom.sources.scratch import materialize
@@ -77,9 +77,11 @@ def article_writes(decoded: DataFrame, order: Sequence[ColumnLike] = EVENT_ORDER
     )
 
 
-def upsert_laws(stored: DataFrame, writes: DataFrame, key: Sequence[str], now: datetime, highest_id: int) -> DataFrame:
+def upsert_laws(
+    stored: DataFrame, writes: DataFrame, key: Sequence[str], now: datetime, highest_id: int, resent: DataFrame | None
+) -> DataFrame:
     """Update every stored row of a law in place from its last write, and insert the new laws."""
-    changes = writes.groupBy(*key).agg(
+    changes = _counted(writes, resent).groupBy(*key).agg(
         F.max_by(F.struct(*LAW_UPDATE_COLUMNS), "write_order").alias("latest"),
         F.min_by("promulgation_date", "write_order").alias("promulgation_date"),
     )
@@ -98,14 +100,26 @@ def upsert_laws(stored: DataFrame, writes: DataFrame, key: Sequence[str], now: d
 
 
 def upsert_whole_rows(
-    stored: DataFrame, writes: DataFrame, key: Sequence[str], now: datetime, highest_id: int
+    stored: DataFrame, writes: DataFrame, key: Sequence[str], now: datetime, highest_id: int, resent: DataFrame | None
 ) -> DataFrame:
-    """Let each key's last write replace all its stored rows, under the lowest of their ids."""
-    changes = _with_stored_row(last_per_key(writes, key, ["write_order"]).drop("write_order"), stored, key)
+    """Let each key's last write replace all its stored rows, under the lowest of their ids.
+
+    The winners are chosen and numbered on their keys alone, and one join then fetches their texts. So ``writes``
+    is read twice, and no two of them may have the same ``write_order``.
+    """
+    latest = _counted(writes, resent).groupBy(*key).agg(F.max("write_order").alias("write_order"))
+    changes = _with_stored_row(latest, stored, key)
     stamp = time_literal(now)
     updated = changes.where(F.col("id").isNotNull()).withColumns({"updated_at": stamp, "action": F.lit("updated")})
     kept = lacking_keys(stored, updated, key).withColumn("action", F.lit("kept"))
-    return union_all([kept, updated, _inserts(changes, key, stamp, highest_id)])
+    winners = union_all([updated, _inserts(changes, key, stamp, highest_id)]).drop(*key)
+    return union_all([kept, writes.join(winners, "write_order").drop("write_order")])
+
+
+def _counted(writes: DataFrame, resent: DataFrame | None) -> DataFrame:
+    if resent is None:
+        return writes
+    return writes.join(resent, [F.col("write_order")[name] == F.col(name) for name in POSITION], "left_anti")
 
 
 def _with_stored_row(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -127,14 +141,17 @@ class TableFeed(NamedTuple):
     payload: StructType
     key: Sequence[str]
     writes: Callable[..., DataFrame]
-    merge: Callable[[DataFrame, DataFrame, Sequence[str], datetime, int], DataFrame]
+    merge: Callable[[DataFrame, DataFrame, Sequence[str], datetime, int, DataFrame | None], DataFrame]
     insert_only: Sequence[str] = ()
 
-    def events(self, log: DataFrame) -> DataFrame:
-        return events(log, [self.topic], self.payload, "data")
+    def records(self, log: DataFrame) -> DataFrame:
+        """The sound records of the topic, resends included."""
+        return sound_records(of_topics(log, [self.topic]), self.payload).select("event_id", *EVENT_ORDER, "data")
 
-    def upsert(self, stored: DataFrame, writes: DataFrame, now: datetime, highest_id: int) -> DataFrame:
-        return self.merge(stored, writes, self.key, now, highest_id)
+    def upsert(
+        self, stored: DataFrame, writes: DataFrame, now: datetime, highest_id: int, resent: DataFrame | None = None
+    ) -> DataFrame:
+        return self.merge(stored, writes, self.key, now, highest_id, resent)
 
 
 LAW_FEED = TableFeed("law_list", LAW_TOPIC, LAW_PAYLOAD, ["law_id"], law_writes, upsert_laws, ["promulgation_date"])

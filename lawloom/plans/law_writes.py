@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawloom.clock import AS_OF
-from lawloom.operators.envelope import POSITION, payload_defect
+from lawloom.operators.envelope import POSITION, payload_defect, resent_positions, without_resends
+from lawloom.operators.keyed import lacking_keys
 from lawloom.operators.law_upserts import (
     ARTICLE_FEED,
     ARTICLE_MEMBERS,
@@ -83,7 +84,7 @@ def article_rows_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sent_rows(warehouse: Warehouse, feed: TableFeed, *columns: str) -> DataFrame:
-    writes = feed.writes(feed.events(warehouse.read("topic_log")))
+    writes = feed.writes(without_resends(feed.records(warehouse.read("topic_log"))))
     return writes.select("*", "write_order.*").select("partition_no", "offset_no", *columns, "event_time")
 
 
@@ -91,11 +92,12 @@ def _merge(warehouse: Warehouse, feed: TableFeed, now: datetime) -> DataFrame:
     """Commit the merged table and the rejected events, and read the table back with ``stored_id``."""
     store = LawStore(warehouse)
     standby = store.standby_env
-    events = materialize(feed.events(warehouse.read("topic_log")).withColumn("problem", payload_defect()))
-    merged = feed.upsert(store.standby(feed.table), feed.writes(events), now, store.highest_id(feed.table))
+    records = materialize(feed.records(warehouse.read("topic_log")).withColumn("problem", payload_defect()))
+    resent = materialize(resent_positions(records))
+    merged = feed.upsert(store.standby(feed.table), feed.writes(records), now, store.highest_id(feed.table), resent)
     with warehouse.transaction() as transaction:
         store.replace_copy(transaction, feed.table, standby, merged)
-        rejected = events.where(F.col("problem").isNotNull()).select(*POSITION, "event_id", "problem")
-        transaction.replace(f"quarantine/{feed.table}_events", rejected)
+        rejected = records.where(F.col("problem").isNotNull()).select(*POSITION, "event_id", "problem")
+        transaction.replace(f"quarantine/{feed.table}_events", lacking_keys(rejected, resent, POSITION))
     written = warehouse.read(copy_name(feed.table, standby))
     return written.withColumn("stored_id", F.when(F.col("action") != "inserted", F.col("id")))

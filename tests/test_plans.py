@@ -9,6 +9,7 @@ from lawloom.operators import block_join, keyed
 from lawloom.operators.keyed import join_by_key, last_per_key, possibly_having_keys
 from lawloom.plans.document_reads import processing_log_latest
 from lawloom.plans.law_reads import recent_laws
+from lawloom.plans.law_writes import article_upsert
 from lawloom.plans.quality import law_quality_issues
 from tests.support import values_of
 
@@ -44,6 +45,22 @@ def test_only_the_active_copy_and_the_needed_columns_are_read(session, awkward_d
     assert "law_detail_link" not in plan
 
 
+def test_an_upsert_shuffles_no_payload_and_each_text_once(session, awkward_dir, monkeypatch, capsys):
+    frame_type = type(session.range(0))
+    writer_of = frame_type.write.fget
+
+    def explained_writer(frame):
+        frame.explain("formatted")
+        return writer_of(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(explained_writer))
+    article_upsert(session, awkward_dir)
+    shuffles = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert not any("data#" in columns for columns in shuffles)
+    with_texts = [columns for columns in shuffles if "article_content#" in columns]
+    assert sorted("sent" if "write_order#" in columns else "stored" for columns in with_texts) == ["sent", "stored"]
+
+
 def test_hot_keys_shrink_before_the_shuffle(session, awkward_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(processing_log_latest(session, awkward_dir)))
     rows = session.range(10).withColumn("key", F.col("id") % 2)
