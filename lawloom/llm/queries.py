@@ -103,8 +103,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the matches of each pattern, a digest of their spans, and all spans as kind:start:end."""
-    kinds = [pattern.kind for pattern in secret_scan.PATTERNS]
+    """Per document: the whole matches of each pattern, a digest of their spans, and all spans as kind:start:end."""
+    scanner = secret_scan.Scanner(whole_matches=True)
+    kinds = [pattern.kind for pattern in scanner.patterns]
 
     def of_kinds(*wanted: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*wanted))
@@ -113,7 +114,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
 
     counts = {f"n_{kind}": F.size(of_kinds(kind)).cast("long") for kind in kinds}
-    return secret_scan.with_secrets(read_documents(spark, data_dir).select("doc_id", "text")).select(
+    return secret_scan.with_secrets(read_documents(spark, data_dir).select("doc_id", "text"), scanner).select(
         "doc_id", *named(**counts, base_sha256=F.sha2(listed(of_kinds(*kinds)), 256), spans=listed(F.col("secrets")))
     )
 

@@ -31,6 +31,28 @@ SELECT doc_id, len(list_filter(assigned, lambda found: length(found) >= 6)) AS n
 FROM matches
 """
 
+SECRET_PATTERN_DIGESTS = """
+WITH patterns(place, kind, pattern, min_length) AS (
+    VALUES (1, 'assign', '(?i:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 6),
+        (2, 'access', '(AKIA[A-Z0-9]+)', 20), (3, 'hex', '([0-9a-f]+)', 24)
+),
+split AS (
+    SELECT *, regexp_split_to_array(plain, pattern) AS gaps, regexp_extract_all(plain, pattern) AS matches,
+        regexp_extract_all(plain, pattern, 1) AS secrets
+    FROM (SELECT DISTINCT doc_id, regexp_replace(text, '[^ -~]', '?', 'g') AS plain FROM documents), patterns
+),
+spans AS (
+    SELECT doc_id, place, kind, length(array_to_string(gaps[:n] || matches[:n], '')) AS stop,
+        stop - length(matches[n]) AS start
+    FROM (SELECT *, generate_subscripts(matches, 1) AS n FROM split) WHERE length(secrets[n]) >= min_length
+)
+SELECT doc_id, sha256(coalesce(listed, '')) AS base_sha256
+FROM documents LEFT JOIN (
+    SELECT doc_id, string_agg(concat_ws(':', kind, start, stop), ',' ORDER BY start, place) AS listed
+    FROM spans GROUP BY doc_id
+) USING (doc_id)
+"""
+
 NEAR_COPY_CLASSES = r"""
 WITH RECURSIVE split AS (SELECT doc_id, regexp_extract_all(lower(text), '\S+') AS words FROM documents),
 ngrams AS MATERIALIZED (

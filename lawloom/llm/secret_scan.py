@@ -79,16 +79,21 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 
 @dataclass(frozen=True)
 class Scanner:
-    """What counts as a secret. A candidate that wholly matches an entry of ``allow_list`` has no entropy spans."""
+    """What counts as a secret. A candidate that wholly matches an entry of ``allow_list`` has no entropy spans.
+
+    A pattern's span is its secret alone or, with ``whole_matches``, all that it matched, such as an assignment
+    from its name to the end of its value.
+    """
 
     patterns: Sequence[SecretPattern] = PATTERNS
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
     def spans(self, text: str) -> list[Span]:
         """Ordered by start, and then as the kinds are listed. Only spans of different kinds can overlap."""
         found = [
-            Span(kind, *match.span(1))
+            Span(kind, *match.span(0 if self.whole_matches else 1))
             for kind, pattern, min_length in self.patterns
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= min_length
